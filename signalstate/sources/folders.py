@@ -1,0 +1,99 @@
+"""Folders on any Hadoop-compatible file system, and the shared place for a job's own output.
+
+Writers fill a hidden draft folder and then rename it, so readers see a write wholly or not at
+all. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cache, cached_property
+from tempfile import TemporaryDirectory
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path as seen by a Spark session. ``folder / name`` is a child."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._file_system.exists(self._location)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of the children that Spark does not treat as hidden."""
+        if not self.exists():
+            return []
+        children = self._file_system.listStatus(self._location)
+        names = (child.getPath().getName() for child in children)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def draft(self) -> Folder:
+        """A fresh child that readers of this folder ignore."""
+        return self / f"_draft-{uuid4().hex}"
+
+    def rename(self, target: Folder) -> None:
+        """Move the folder to a path that must not be taken yet."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise FileExistsError(f"Could not publish {self.path} as {target.path}")
+        # Hadoop moves a folder *into* a target that appeared in the meantime.
+        if (target / self._location.getName()).exists():
+            raise FileExistsError(f"Another writer published {target.path} first")
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the Parquet folder ``name``, which appears only once it is complete."""
+        draft = self.draft()
+        rows.write.parquet(draft.path)
+        draft.rename(self / name)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` here as a new Parquet table and return that table."""
+        rows.write.parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def work_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder below the one that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out; it then gets a temporary folder that lasts
+    as long as the process.
+    """
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = _local_root().name
+    return Folder(spark, root) / f"{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives executors."""
+    return work_folder(rows.sparkSession, purpose).store(rows)
+
+
+@cache
+def _local_root() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="signalstate-", ignore_cleanup_errors=True)
