@@ -1,8 +1,6 @@
 """Strict JSON objects: their fields as text, and the JSON types of their fields."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,29 +13,31 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNPARSED,
 }
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
-# What from_json leaves in a text field that held an array, an object or a non-integer number.
-_RESPELLED = r'^(?:[\[{]|-?\d++\.\d++(?:E-?\d++)?\z|"-?Infinity"\z)'
-_NEGATIVE_ZERO = r"-0[\s,}]"
+# What from_json leaves in a text field that held an array, an object, an overflowing number, a
+# fraction or minus zero. These tests run on every record, so patterns are the last resort.
+_RESPELLED = r"""
+startswith({value}, '[') OR startswith({value}, '{{') OR startswith({value}, '"')
+OR (NOT contains({value}, ':') AND contains({value}, '.') AND {value} RLIKE '^[-0-9.E]+$')
+"""
+_NEGATIVE_ZERO = r"('0' IN ({values}) AND {text} RLIKE r'-0[\s,}}]')"
 
 # Walks over the tokens of an object. A number or a bracketed value at the top level is gathered
 # in `open` and, once complete, moved to `done` as a JSON string.
 _QUOTE_VALUES = r"""
 aggregate(
     transform(
-        regexp_extract_all({text}, r'"{string_body}"|[\[\]{{}}]|[\s,:]++|[^"\[\]{{}}\s,:]++', 0),
-        token -> struct(token AS text, int(token IN ('[', '{{')) - int(token IN (']', '}}')) AS step)
+        regexp_extract_all({text}, r'"(?:[^"\\]++|\\.)*+"|[\[\]{{}}]|[\s,:]++|[-+.\w]++', 0),
+        text -> struct(text AS text, int(text IN ('[', '{{')) - int(text IN (']', '}}')) AS step)
     ),
     struct(0 AS depth, '' AS done, '' AS open),
     (seen, token) -> CASE
-        WHEN seen.depth + token.step > 1
-            THEN struct(seen.depth + token.step AS depth, seen.done, seen.open || token.text AS open)
-        WHEN seen.depth > 1 OR token.text RLIKE '^[-0-9]'
-            THEN struct(
-                1 AS depth,
-                seen.done || btrim(to_json(array(seen.open || token.text)), '[]') AS done,
-                '' AS open)
+        WHEN seen.depth + token.step > 1 THEN struct(
+            seen.depth + token.step AS depth, seen.done AS done, seen.open || token.text AS open)
+        WHEN seen.depth > 1 OR token.text RLIKE '^[-0-9]' THEN struct(
+            1 AS depth,
+            seen.done || btrim(to_json(array(seen.open || token.text)), '[]') AS done,
+            '' AS open)
         ELSE struct(seen.depth + token.step AS depth, seen.done || token.text AS done, '' AS open)
     END,
     seen -> seen.done
@@ -58,12 +58,14 @@ def is_object(fields: Column) -> Column:
     return fields.isNotNull() & fields[_UNPARSED].isNull()
 
 
-def may_be_respelled(text: Column, values: Sequence[Column]) -> Column:
+def may_be_respelled(text_column: str, value_columns: Sequence[str]) -> Column:
     """Whether the parser may have changed the spelling of one of these parsed values.
 
     It writes ``1.50`` as ``1.5`` and ``-0`` as ``0``, and drops the spaces in arrays and objects.
     """
-    return reduce(or_, [value.rlike(_RESPELLED) for value in values], text.rlike(_NEGATIVE_ZERO))
+    tests = [_RESPELLED.format(value=value) for value in value_columns]
+    zero = _NEGATIVE_ZERO.format(values=", ".join(value_columns), text=text_column)
+    return F.expr(" OR ".join([*tests, zero]))
 
 
 def quote_values(text_column: str) -> Column:
@@ -72,17 +74,18 @@ def quote_values(text_column: str) -> Column:
     Parsing the result gives every value exactly as it was written. This is slow, so keep it for
     the rows that :func:`may_be_respelled` picks.
     """
-    return F.expr(_QUOTE_VALUES.format(text=text_column, string_body=_STRING_BODY))
+    return F.expr(_QUOTE_VALUES.format(text=text_column))
 
 
 def tagged_members(text: Column) -> Column:
     """The top-level members of a strict JSON object, for :func:`describe_member`; else null.
 
-    Every string is given a leading ``s`` before parsing. That changes no object's validity, and
-    keeps ``"7"`` apart from ``7`` once both are text.
+    A space is put after every unescaped quote before parsing. That changes no object's validity,
+    and it keeps ``"7"`` apart from ``7`` once both are text.
     """
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-    return F.from_json(tagged, "map<string, string>", _STRICT)
+    for escaped in ("\\", '"'):
+        text = F.replace(text, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
+    return F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), "map<string, string>", _STRICT)
 
 
 def last_members(members: Column) -> Column:
@@ -101,7 +104,7 @@ def describe_member(name: Column, value: Column) -> tuple[Column, Column]:
     initial = F.substring(value, 1, 1)
     kind = (
         F.when(value.isNull(), "null")
-        .when(initial == "s", "string")
+        .when(initial == " ", "string")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")

@@ -9,18 +9,14 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.columns import ColumnOrName, as_column
 from signalstate.functions.numbers import finite, parse_integer
-from signalstate.signals import VEHICLE_SIGNALS, Signal, Signals
+from signalstate.signals import VEHICLE_SIGNALS, Signal, Signals, check_signals
+
+_SLOT_READERS = {"float_value": finite, "int_value": parse_integer, "string_value": as_column}
 
 
 def slot_value(slot: str) -> Column:
     """The typed content of a slot, or null if it is unreadable."""
-    if slot == "float_value":
-        return finite(slot)
-    if slot == "int_value":
-        return parse_integer(slot)
-    if slot == "string_value":
-        return F.col(slot)
-    raise ValueError(f"Events have no slot named {slot!r}")
+    return _SLOT_READERS[slot](slot)
 
 
 def is_signal(signal: Signal) -> Column:
@@ -40,6 +36,7 @@ def only_for(signal: Signal, value: ColumnOrName = "reading") -> Column:
 
 def signal_values(signals: Signals = VEHICLE_SIGNALS) -> dict[str, Column]:
     """One typed expression per state column; an event fills at most one of them."""
+    check_signals(signals)
     return {signal.column: only_for(signal, slot_value(signal.slot)) for signal in signals}
 
 

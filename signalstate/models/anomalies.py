@@ -41,7 +41,7 @@ def anomaly_scores(history: DataFrame, order: Order = BY_DEVICE_TIME) -> DataFra
     per_sensor = judged.groupBy("did", "utc_day", "sensor_name").agg(
         F.sum(count).alias("n_events"),
         *(
-            _excess(F.sum(count * F.col(name).cast("int")), F.sum(count * F.col(f"{name}_rate"))).alias(name)
+            _excess(count * F.col(name).cast("int"), count * F.col(f"{name}_rate")).alias(name)
             for name in SYMPTOMS
         ),
     )
@@ -129,10 +129,12 @@ def _fleet_norms(outcomes: DataFrame) -> DataFrame:
 
 def _doubling_band(size: Column) -> Column:
     """1 for sizes below 2, and one more for each doubling."""
-    return F.least(F.floor(F.log2(F.greatest(size, F.lit(1)))), F.lit(_MAX_BAND - 1)).cast("int") + 1
+    doublings = F.floor(F.log2(F.greatest(size, F.lit(1))))
+    return F.least(doublings, F.lit(_MAX_BAND - 1)).cast("int") + 1
 
 
-def _excess(observed: Column, expected: Column) -> Column:
-    """The Poisson deviance residual of a count that is too high; 0 for any other."""
+def _excess(seen: Column, usual: Column) -> Column:
+    """Aggregate: the Poisson deviance residual if more was seen than is usual, else 0."""
+    observed, expected = F.sum(seen), F.sum(usual)
     deviance = 2 * (observed * F.log(observed / expected) - (observed - expected))
     return F.when(observed > expected, F.round(F.sqrt(F.abs(deviance)), 4)).otherwise(0.0)

@@ -29,7 +29,8 @@ def fit_clocks(
     moment, clock = F.col("instant"), F.col("device_ts")
     comparable = clock.between(moment - MAX_CLOCK_ERROR_MS, moment + MAX_CLOCK_ERROR_MS)
     usable = timed(history.where(F.col("did").isNotNull())).where(comparable)
-    points = materialize(usable.select("did", moment, (clock - moment).alias("error")), "clock-points")
+    error = (clock - moment).alias("error")
+    points = materialize(usable.select("did", moment, error), "clock-points")
 
     lines = _fit(points, F.lit(True))
     for _ in range(refits):

@@ -51,7 +51,8 @@ def predict(training: DataFrame, moments: DataFrame) -> DataFrame:
     weighted rows per combination of bands, however long the history is.
     """
     counts = training.groupBy(*LEVELS, "ignition").agg(F.count("*").alias("weight"))
-    cells = materialize(counts.repartition(1).sortWithinPartitions(*counts.columns), "ignition-cells")
+    # In one sorted file the cells add up in the same order every time, and so the fit is the same.
+    cells = materialize(counts.repartition(1).sortWithinPartitions(counts.columns), "cells")
     on, total = cells.select(F.sum(F.col("weight") * F.col("ignition")), F.sum("weight")).first()
     if not on or on == total:
         # With one class or none there is nothing to tell apart: fall back on Laplace's rule.
@@ -69,7 +70,8 @@ def predict_held_out(history: DataFrame, held_out_days: int = 3) -> DataFrame:
     """Predict the ignition samples of the last days that have any, learning from earlier ones."""
     moments = materialize(labelled_moments(history), "ignition-moments")
     day = utc_day("device_ts")
-    last_days = moments.select(day.alias("day")).distinct().orderBy(F.desc("day")).take(held_out_days)
+    calendar = moments.select(day.alias("day")).distinct()
+    last_days = calendar.orderBy(F.desc("day")).take(held_out_days)
     is_held_out = day.isin([row.day for row in last_days])
     scored = predict(moments.where(~is_held_out), moments.where(is_held_out))
     return scored.drop(*LEVELS)

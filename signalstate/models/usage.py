@@ -45,7 +45,8 @@ def cluster(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     if not vehicles:
         return stored.select(*profiles.columns, F.lit(0).alias("cluster_no"))
 
-    ranked = running(stored.withColumn("fleet", F.lit(0)), ["fleet"], Order(("place",), 2**16), rank=rows_so_far())
+    one_series = stored.withColumn("fleet", F.lit("all"))
+    ranked = running(one_series, ["fleet"], Order(("place",), 2**16), rank=rows_so_far())
     centres = _centres(ranked, _equal_group(F.col("rank") - 1, vehicles, clusters))
     for _ in range(MAX_ITERATIONS):
         earlier, centres = centres, _centres(stored, _nearest(centres))
@@ -70,7 +71,9 @@ def _centres(profiles: DataFrame, group: Column) -> Centres:
 
 def _nearest(centres: Centres) -> Column:
     speed, stopped = map(F.col, FEATURES)
-    distances = F.array(*(F.hypot(speed - x, stopped - y) for x, y in centres))
+    # As one array the centres stay data, so Spark need not compile new code for each iteration.
+    points = F.lit([list(centre) for centre in centres])
+    distances = F.transform(points, lambda point: F.hypot(speed - point[0], stopped - point[1]))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

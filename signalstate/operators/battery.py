@@ -59,7 +59,8 @@ def parked_drain(history: DataFrame, order: Order = BY_DEVICE_TIME) -> DataFrame
     )
 
     def stayed_parked(earlier: Column, later: Column) -> Column:
-        never_on = (earlier["ignition"] == 0) & earlier["last_on_ts"].eqNullSafe(later["last_on_ts"])
+        not_switched_on = earlier["last_on_ts"].eqNullSafe(later["last_on_ts"])
+        never_on = (earlier["ignition"] == 0) & not_switched_on
         return never_on & (later["reading"] <= earlier["reading"])
 
     charge = context.where("is_soc").drop("is_soc", "sensor_name")

@@ -8,6 +8,7 @@ from signalstate.functions.readings import only_for, slot_value
 from signalstate.functions.times import instant, utc_day
 from signalstate.schemas import SERIES_KEY, STRING
 from signalstate.signals import Signal, Signals
+from signalstate.sources.folders import materialize
 
 # Each signal becomes a column, and Spark plans wider tables poorly.
 MAX_STATE_COLUMNS = 2_000
@@ -67,11 +68,19 @@ def validate(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return judged.select(*events.columns, verdict.alias("verdict"))
 
 
-def verdict_counts(validated: DataFrame) -> DataFrame:
-    """Events and vehicles per UTC day of arrival, sensor and verdict."""
-    return validated.groupBy(utc_day("row_time").alias("utc_day"), "sensor_name", "verdict").agg(
-        F.count("*").alias("n_events"), F.count_distinct("did").alias("n_vehicles")
+def report_and_faults(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events and vehicles per UTC day of arrival, sensor and verdict; and the faulty events.
+
+    Both come from one pass: sound events are counted per vehicle, faulty ones kept one by one.
+    """
+    groups = ["utc_day", "sensor_name", "verdict"]
+    fault = F.when(F.col("verdict") != "ok", F.struct(*validated.columns))
+    keyed = validated.withColumns({"utc_day": utc_day("row_time"), "fault": fault})
+    counts = materialize(keyed.groupBy(*groups, "did", "fault").count(), "verdicts")
+    report = counts.groupBy(groups).agg(
+        F.sum("count").alias("n_events"), F.count_distinct("did").alias("n_vehicles")
     )
+    return report, counts.where(F.col("verdict") != "ok").select("fault.*")
 
 
 def _with_catalog_values(events: DataFrame, catalog: DataFrame, how: str) -> DataFrame:

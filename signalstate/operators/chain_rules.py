@@ -1,6 +1,8 @@
 """The parts of :mod:`signalstate.operators.chains` that run inside tasks, on Arrow batches.
 
 Rows arrive sorted by group and time. A batch holds many groups, and all are handled at once.
+A row's ``skipped`` counts samples right after it that were passed over and are not in the batch.
+
 This module is sent to executors by value, so it must import nothing else from the package.
 """
 
@@ -30,11 +32,11 @@ class PlausibleRise:
         """For each row, the row chosen after it, or the end of its group."""
         times, values = _numbers(rows, "device_ts"), _numbers(rows, "reading")
         here = np.arange(len(rows))
-        chosen = here + self.max_skipped + 1
+        chosen = here + self.max_skipped + 1 - _numbers(rows, "skipped")
         for distance in range(self.max_skipped, 0, -1):
             there = np.minimum(here + distance, len(rows) - 1)
             allowed = self.allows(values[there] - values, times[there] - times)
-            chosen = np.where(allowed, here + distance, chosen)
+            chosen = np.where(allowed, np.minimum(here + distance, chosen), chosen)
         return np.minimum(chosen, ends)
 
 
@@ -106,49 +108,67 @@ def walk(
         here = np.arange(len(rows))
         leader = np.maximum.accumulate(np.where(chosen, here, 0))
         prior = pa.array(np.roll(leader, 1), mask=here == starts)
-        yield (
-            rows.append_column("chosen", pa.array(chosen))
-            .append_column("prior_ts", rows["device_ts"].take(prior))
-            .append_column("prior_reading", rows["reading"].take(prior))
+        yield _with_columns(
+            rows,
+            chosen=chosen,
+            prior_ts=rows["device_ts"].take(prior),
+            prior_reading=rows["reading"].take(prior),
         )
 
 
 def link(
     batches: Iterable[pa.RecordBatch], group: Sequence[str], rule: Rule
 ) -> Iterator[pa.RecordBatch]:
-    """For every way the chain can enter a slice, the last row it chooses there, as ``exit_ts``.
+    """For every way the chain can enter a slice, the last row that it chooses there.
 
     It enters from a ``borrowed`` row that has no successor before the slice, or else starts
-    afresh at the slice's own first row.
+    afresh at the slice's own first row. Adds ``exit_ts`` and ``exit_reading`` to those rows.
     """
     for rows, starts, ends in _whole_groups(batches, group):
         here = np.arange(len(rows))
+        borrowed_before = np.append(0, np.cumsum(_numbers(rows, "borrowed")))
+        first_own = starts + borrowed_before[ends] - borrowed_before[starts]
         successors = rule.successors(rows, ends)
         exits = np.where(successors < ends, successors, here)
-        borrowed = _numbers(rows, "borrowed")
-        reaches_slice = borrowed & ((exits == here) | ~borrowed[exits])
-        opens_slice = ~borrowed & ((here == starts) | np.roll(borrowed, 1))
         while not np.array_equal(further := exits[exits], exits):
             exits = further
-        links = rows.append_column("exit_ts", rows["device_ts"].take(exits))
-        yield links.filter(pa.array(reaches_slice | opens_slice))
+        links = _with_columns(
+            rows,
+            skipped=np.maximum(first_own - here - 1, 0),
+            exit_ts=rows["device_ts"].take(exits),
+            exit_reading=rows["reading"].take(exits),
+        )
+        yield links.filter(pa.array((here <= first_own) & (successors >= first_own)))
 
 
 def stitch(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], group: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Of each slice's links, the one that the chain really takes."""
-    series, leader = None, None
+    """Follow the links. Gives each slice the last row chosen before it; null for the first one."""
+    series = None
     for links, starts, ends in _whole_groups(batches, group):
-        entries, exits = _numbers(links, "device_ts"), _numbers(links, "exit_ts")
+        entries, afresh = _numbers(links, "device_ts"), ~_numbers(links, "borrowed")
+        exit_times, exit_readings = _numbers(links, "exit_ts"), _numbers(links, "exit_reading")
         firsts = np.unique(starts)
-        taken = []
+        taken, leaders = [], []
         for first, key in zip(firsts, links.select(keys).take(firsts).to_pylist(), strict=True):
-            known = entries[first : ends[first]] == (leader if key == series else None)
-            afresh = ends[first] - 1
-            taken.append(first + known.argmax() if known.any() else afresh)
-            series, leader = key, exits[taken[-1]]
-        yield links.take(taken)
+            if key != series:
+                series, leader = key, (None, None)
+            own = slice(first, ends[first])
+            # A slice that has only borrowed samples may offer no way in, and is then passed over.
+            for way in first + np.flatnonzero((entries[own] == leader[0]) | afresh[own])[:1]:
+                taken.append(way)
+                leaders.append(leader)
+                leader = exit_times[way], exit_readings[way]
+        yield _with_columns(
+            links.take(pa.array(taken, pa.int64())),
+            device_ts=pa.array([time for time, _ in leaders], pa.int64()),
+            reading=pa.array([value for _, value in leaders], pa.float64()),
+        )
+
+
+def _with_columns(rows: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({**dict(zip(rows.column_names, rows.columns, strict=True)), **columns})
 
 
 def _numbers(rows: pa.RecordBatch, name: str) -> np.ndarray:

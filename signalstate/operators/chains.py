@@ -44,7 +44,7 @@ def follow_chains(
 
     ``prior_ts`` and ``prior_reading`` are those of the last chosen sample before each sample.
     """
-    rows = samples.select(*keys, "device_ts", "reading")
+    rows = samples.select(*keys, "device_ts", "reading", F.lit(0).cast(BIGINT).alias("skipped"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     long_series = materialize(sizes.where(F.col("_size") > long_series_samples), "long-series")
     if long_series.isEmpty():
@@ -65,11 +65,11 @@ def follow_chains(
 def _walk(rows: DataFrame, group: Sequence[str], rule: Rule) -> DataFrame:
     marked = schema(rows.schema, chosen=BOOLEAN, prior_ts=BIGINT, prior_reading=DOUBLE)
     walk = partial(chain_rules.walk, group=group, rule=rule)
-    return _arranged(rows, group, group).mapInArrow(walk, marked)
+    return _arranged(rows, group, group).mapInArrow(walk, marked).drop("skipped")
 
 
 def _entries(rows: DataFrame, keys: Sequence[str], rule: Rule, order: Order) -> DataFrame:
-    """For each slice that does not start afresh, the borrowed sample from which it is entered."""
+    """For each slice but a series' first, a borrowed copy of the last sample chosen before it."""
     group = [*keys, SLICE]
     if isinstance(rule, Deadband):
         borrowed = _borrow_time(rows, rule.heartbeat_ms, order)
@@ -77,11 +77,12 @@ def _entries(rows: DataFrame, keys: Sequence[str], rule: Rule, order: Order) ->
         borrowed = _borrow_rows(rows, keys, rule.max_skipped + 1)
     candidates = rows.unionByName(borrowed.withColumn("borrowed", F.lit(True)))
 
-    linked = schema(candidates.schema, exit_ts=BIGINT)
+    linked = schema(candidates.schema, exit_ts=BIGINT, exit_reading=DOUBLE).toNullable()
     link = partial(chain_rules.link, group=group, rule=rule)
     links = _arranged(candidates, group, group).mapInArrow(link, linked)
     stitch = partial(chain_rules.stitch, keys=list(keys), group=group)
-    return _arranged(links, keys, group).mapInArrow(stitch, linked).where("borrowed").drop("exit_ts")
+    leaders = _arranged(links, keys, group).mapInArrow(stitch, linked).dropna(subset="device_ts")
+    return leaders.withColumn("borrowed", F.lit(True)).select(rows.columns)
 
 
 def _borrow_time(rows: DataFrame, reach_ms: int, order: Order) -> DataFrame:
@@ -96,7 +97,8 @@ def _borrow_rows(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     from_end = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(F.desc("device_ts")))
     tails = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
     series = Window.partitionBy(*keys).orderBy("device_ts")
-    before = F.collect_list(F.struct("device_ts", "reading")).over(series.rowsBetween(-count, -1))
+    sample = F.struct("device_ts", "reading", "skipped")
+    before = F.collect_list(sample).over(series.rowsBetween(-count, -1))
     return (
         tails.withColumns({"_before": before, "_opens": F.lag(SLICE).over(series) != F.col(SLICE)})
         .where("_opens")

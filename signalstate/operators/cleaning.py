@@ -19,7 +19,7 @@ VEHICLE_DEADBAND = Deadband(
 
 
 def clean_odometer(history: DataFrame, rule: PlausibleRise = ODOMETER_RISE) -> DataFrame:
-    """Judge every odometer sample against the last trusted one.
+    """Check every odometer sample against the last trusted one.
 
     A plausible rise is ``accepted`` and anything else ``rejected``. After three rejections in a
     row the odometer is taken to have been reset, and an implausible sample becomes a new

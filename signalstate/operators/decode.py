@@ -72,7 +72,8 @@ def _with_field_text(records: DataFrame, fields: PayloadFormat) -> DataFrame:
     """Add ``_text``: the declared fields as written, or null if the payload is no object."""
     names = [field.name for field in fields]
     payload, parsed = F.col("payload"), F.col("_parsed")
-    respelled = json_text.may_be_respelled(payload, [parsed[f.name] for f in fields if f.is_text])
+    texts = [f"_parsed.`{field.name}`" for field in fields if field.is_text]
+    respelled = json_text.may_be_respelled("payload", texts)
     verbatim = json_text.parse_fields(json_text.quote_values("payload"), names)
     return records.withColumn("_parsed", json_text.parse_fields(payload, names)).withColumn(
         "_text", F.when(json_text.is_object(parsed), F.when(respelled, verbatim).otherwise(parsed))

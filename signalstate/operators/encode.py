@@ -15,7 +15,7 @@ from signalstate.schemas import DOUBLE, LOG_RECORD
 def wire_columns(fields: PayloadFormat) -> list[Column]:
     """A payload's columns under their JSON names. JSON has no NaN or infinity: they become null."""
     return [
-        (finite(field.column) if field.data_type == DOUBLE else F.col(field.column)).alias(field.name)
+        (finite if field.data_type == DOUBLE else F.col)(field.column).alias(field.name)
         for field in fields
     ]
 

@@ -16,6 +16,7 @@ from signalstate.schemas import (
     POSITIONED_HISTORY,
     VALUE_SLOTS,
 )
+from signalstate.sources.folders import materialize
 
 
 def history_rows(events: DataFrame) -> DataFrame:
@@ -37,10 +38,16 @@ def overwrite_audit(events: DataFrame) -> DataFrame:
 
     ``verdict`` is ``erased`` if a value became null, else ``value_changed``, else
     ``metadata_changed`` if only the tag or a time differs, else ``same``.
+
+    Few keys repeat, so they are first picked out by their hash and only their events compared.
     """
+    hashed = events.withColumn("key_hash", F.xxhash64(*HISTORY_KEY))
+    repeats = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = hashed.join(materialize(repeats, "repeated-keys"), "key_hash", "left_semi")
+
     record = F.struct(*ARRIVAL, "row_time")
     content = F.struct(*EVENT_CONTENT)
-    per_content = events.groupBy(*HISTORY_KEY, *EVENT_CONTENT).agg(
+    per_content = suspects.groupBy(*HISTORY_KEY, *EVENT_CONTENT).agg(
         F.count("*").alias("copies"), F.min(record).alias("first"), F.max(record).alias("last")
     )
     per_key = per_content.groupBy(*HISTORY_KEY).agg(

@@ -2,18 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalstate.functions.ranking import arrival
 
 
+def hash_first(keys: Sequence[str]) -> list[Column]:
+    """The key columns behind their hash, for steps that sort rows only to group them.
+
+    Spark's sort is fast while its first column tells rows apart, which a vehicle id does not.
+    """
+    return [F.xxhash64(*keys), *map(F.col, keys)]
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of each key's rows, the whole row with the greatest ``order`` columns; nulls rank lowest.
 
     Spark applies the rank limit before the shuffle too, so each task sends one row per key.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    newest_first = Window.partitionBy(*hash_first(keys)).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
@@ -21,7 +29,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def last_arrivals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's last record to arrive, whole, and the number of its records as ``versions``."""
     rest = F.struct(*(name for name in records.columns if name not in keys))
-    per_key = records.groupBy(*keys).agg(
+    per_key = records.groupBy(*hash_first(keys)).agg(
         F.max_by(rest, arrival()).alias("last"), F.count("*").alias("versions")
     )
     return per_key.select(*keys, "last.*", "versions")

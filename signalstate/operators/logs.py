@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.functions import json_text
-from signalstate.functions.columns import ColumnOrName, once
+from signalstate.functions.columns import ColumnOrName
 from signalstate.operators.decode import decode
 from signalstate.operators.keyed import last_arrivals
 from signalstate.operators.sequences import BY_ARRIVAL, Order, previous, rows_so_far, running
 from signalstate.payloads import RAW_PAYLOAD, PayloadFormat
-from signalstate.schemas import POSITION
+from signalstate.schemas import ARRIVAL, POSITION
 
 LOG_PARTITIONS = 16
 
@@ -21,22 +21,21 @@ def partition_of(*key: ColumnOrName, partitions: int = LOG_PARTITIONS) -> Column
     return F.pmod(F.xxhash64(*key), F.lit(partitions)).cast("int")
 
 
-def rekey_by_device(
-    raw_records: DataFrame, partitions: int = LOG_PARTITIONS, order: Order = BY_ARRIVAL
-) -> DataFrame:
+def rekey_by_device(raw_records: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """A new log of the valid records, keyed by the vehicle inside each payload.
 
-    A vehicle's records share one partition and keep their order; records without a vehicle are
-    spread evenly. Offsets count from 0 without gaps. ``source_partition`` and ``source_offset``
-    say where a record came from.
+    A vehicle's records share one partition; records without a vehicle are spread evenly. The new
+    offsets rise in arrival order, with gaps. ``source_partition`` and ``source_offset`` say where
+    a record came from. Sorting comes before decoding, so that its sampling parses nothing.
     """
+    numbered = raw_records.orderBy(*ARRIVAL).withColumn("place", F.monotonically_increasing_id())
     home = F.when(F.col("did").isNull(), partition_of(*POSITION, partitions=partitions)).otherwise(
         partition_of("did", partitions=partitions)
     )
-    valid = decode(raw_records).where(F.col("reason").isNull()).withColumn("home", home)
-    return running(valid, ["home"], order, place=rows_so_far()).select(
-        F.col("home").alias("log_partition"),
-        (F.col("place") - 1).alias("log_offset"),
+    valid = decode(numbered).where(F.col("reason").isNull())
+    return valid.select(
+        home.alias("log_partition"),
+        F.col("place").alias("log_offset"),
         "row_time",
         F.col("did").alias("record_key"),
         "payload",
@@ -138,9 +137,10 @@ def key_audit(events: DataFrame) -> DataFrame:
 
 def field_census(records: DataFrame, declared: PayloadFormat = RAW_PAYLOAD) -> DataFrame:
     """Which top-level fields senders use, in which JSON types, how often and since when."""
-    objects = records.withColumn("members", once(json_text.tagged_members(F.col("payload"))))
+    objects = records.withColumn("members", json_text.tagged_members(F.col("payload")))
     entries = objects.withColumn("entries", json_text.last_members(F.col("members")))
     name, kind = json_text.describe_member(F.col("key"), F.col("value"))
+    # Before a plain inline Spark would add a filter on the entries that parses them once more.
     return (
         entries.select("row_time", F.inline_outer("entries"))
         .where(F.col("key").isNotNull())

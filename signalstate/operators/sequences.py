@@ -227,7 +227,8 @@ def _join_pieces(
 ) -> DataFrame:
     """Merge neighbouring pieces of runs that share a key and a slice."""
     window = Window.partitionBy(*keys, SLICE).orderBy("_start")
-    joins = F.col("_may_continue") & continues(F.col("_before"), F.col("first"))
+    before = F.col("_before")
+    joins = F.col("_may_continue") & before.isNotNull() & continues(before, F.col("first"))
     opened = F.sum(F.when(joins, 0).otherwise(1))
     neighbours = {
         "_before": F.lag("last").over(window),

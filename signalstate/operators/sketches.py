@@ -1,10 +1,11 @@
-"""Estimates from summaries of a fixed size, for questions whose exact answer costs a big shuffle."""
+"""Estimates from summaries of a fixed size, where the exact answer would cost a large shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.functions.columns import once
 from signalstate.functions.times import DAY_MS, HOUR_MS, instant, period_start, utc_day
+from signalstate.operators.lookups import stack
 from signalstate.schemas import HISTORY_KEY
 
 # 2**15 registers give distinct counts a standard error of about 0.6%.
@@ -31,24 +32,23 @@ def hourly_activity_sketches(events: DataFrame) -> DataFrame:
 
 def activity_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct vehicles and history keys per hour, per day and overall, from hourly sketches."""
-    periods = F.create_map(
-        *(F.lit("hour"), F.col("hour_start")),
-        *(F.lit("day"), period_start("hour_start", DAY_MS)),
-        *(F.lit("all"), F.lit(0)),
-    )
-    return (
-        sketches.select("*", F.explode(periods).alias("grain", "period_start"))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.sum("n_events").alias("n_events"),
-            F.hll_sketch_estimate(F.hll_union_agg("vehicles", True)).alias("approx_vehicles"),
-            F.hll_sketch_estimate(F.hll_union_agg("history_keys", True)).alias("approx_history_keys"),
-        )
-    )
+    totals = [
+        F.coalesce(F.sum("n_events"), F.lit(0)).alias("n_events"),
+        F.hll_sketch_estimate(F.hll_union_agg("vehicles", True)).alias("approx_vehicles"),
+        F.hll_sketch_estimate(F.hll_union_agg("history_keys", True)).alias("approx_history_keys"),
+    ]
+    grains = {
+        grain: sketches.withColumn("period_start", period_start("hour_start", length))
+        .groupBy("period_start")
+        .agg(*totals)
+        for grain, length in (("hour", HOUR_MS), ("day", DAY_MS))
+    }
+    overall = sketches.agg(F.lit(0).alias("period_start"), *totals)
+    return stack("grain", {**grains, "all": overall})
 
 
 def latency_percentiles(events: DataFrame) -> DataFrame:
-    """Per UTC day, the delay from measurement to gateway (``uplink``) and on to the log (``ingest``)."""
+    """Daily delays from measurement to gateway (``uplink``) and on to the log (``ingest``)."""
     received = F.col("received")
     legs = F.create_map(
         *(F.lit("uplink"), received - instant("event_time")),
@@ -86,17 +86,14 @@ def busiest_keys(records: DataFrame, count: int = 10, tracked: int = TRACKED_KEY
     offered = F.when(F.array_contains("top.item", F.col("spare")), F.col("top")).otherwise(
         F.array_append("top", spare)
     )
-    candidates = F.flatten(F.collect_list(offered))
-    ranked = F.sort_array(
-        F.transform(candidates, lambda c: F.struct((-c["count"]).alias("deficit"), c["item"].alias("key")))
+    estimates = F.transform(
+        F.flatten(F.collect_list(offered)),
+        lambda key: F.struct(key["count"].alias("approx_records"), key["item"].alias("record_key")),
     )
+    top = F.slice(F.sort_array(estimates, asc=False), 1, count)
+    rank_no = (F.col("pos") + 1).alias("rank_no")
     return (
-        shards.agg(F.slice(ranked, 1, count).alias("top"), F.sum("size").alias("total_records"))
+        shards.agg(top.alias("top"), F.sum("size").alias("total_records"))
         .select(F.posexplode("top"), "total_records")
-        .select(
-            (F.col("pos") + 1).alias("rank_no"),
-            F.col("col.key").alias("record_key"),
-            (-F.col("col.deficit")).alias("approx_records"),
-            "total_records",
-        )
+        .select(rank_no, "col.record_key", "col.approx_records", "total_records")
     )

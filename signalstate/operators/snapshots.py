@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.functions.numbers import round_hundredths
-from signalstate.functions.readings import only_for
 from signalstate.functions.times import sender_text
 from signalstate.operators.encode import encode
 from signalstate.operators.logs import partition_of
-from signalstate.operators.readings import readings
 from signalstate.payloads import RAW_PAYLOAD
 from signalstate.signals import SLOT_TAGS, VEHICLE_SIGNALS, Signal, Signals
 
@@ -19,46 +17,34 @@ MAX_MAGNITUDE = 1e15
 def fragment(snapshots: DataFrame, signals: Signals = VEHICLE_SIGNALS) -> DataFrame:
     """One raw log record per usable value of each snapshot, as a vehicle would have sent it.
 
-    Floats are rounded to hundredths and integers cut toward zero. Offsets are unique but say
-    nothing about time, so fold the result with :func:`state_by_device_time`.
+    Floats are rounded to hundredths and integers cut toward zero. Offsets rise with device time
+    and then with the value, so ingesting the log in arrival order leaves the newest readings.
     """
-    received = F.coalesce("received_ts", "device_ts")
-    stamped = snapshots.dropna(subset=["did", "device_ts"]).withColumns(
+    events = snapshots.dropna(subset=["did", "device_ts"]).select(
+        "did",
+        "device_ts",
+        F.coalesce("received_ts", "device_ts").alias("row_time"),
+        F.inline(F.array(*map(_fragment, signals))),
+    )
+    ordered = events.where(F.abs("value") < MAX_MAGNITUDE).orderBy("device_ts", "did", "value")
+    value, is_float = F.col("value"), F.col("value_type") == SLOT_TAGS["float_value"]
+    filled = ordered.withColumns(
         {
-            "row_time": received,
+            "log_partition": partition_of("did"),
+            "log_offset": F.monotonically_increasing_id(),
+            "float_value": F.when(is_float, round_hundredths(value)),
+            "int_value": F.when(~is_float, value.cast("bigint").cast("string")),
+            "string_value": F.lit(None).cast("string"),
             "event_time": sender_text("device_ts"),
-            "received_time": sender_text(received),
+            "received_time": sender_text("row_time"),
         }
     )
-    events = stamped.select("*", F.inline(F.array(*map(_fragment, signals))))
-    filled = events.where(F.col("float_value").isNotNull() | F.col("int_value").isNotNull())
-    positioned = filled.withColumns(
-        {"log_partition": partition_of("did"), "log_offset": F.monotonically_increasing_id()}
-    )
-    return encode(positioned, RAW_PAYLOAD, sparse=True)
-
-
-def state_by_device_time(events: DataFrame, signals: Signals = VEHICLE_SIGNALS) -> DataFrame:
-    """Each vehicle's readings with the greatest device time; ties go to the greater value."""
-    sample = F.struct("device_ts", "reading")
-    newest = [
-        F.max(only_for(signal, sample))["reading"].cast(signal.data_type).alias(signal.column)
-        for signal in signals
-    ]
-    per_vehicle = readings(events, signals).groupBy("did")
-    return per_vehicle.agg(*newest, F.max("device_ts").alias("last_ts"))
+    return encode(filled, RAW_PAYLOAD, sparse=True)
 
 
 def _fragment(signal: Signal) -> Column:
-    """The sensor name, tag and slots of the event for one column of a snapshot."""
-    value = F.col(signal.column).cast("double")
-    usable = F.when(F.abs(value) < MAX_MAGNITUDE, value)
-    is_float = signal.slot == "float_value"
-    unused = F.lit(None)
     return F.struct(
         F.lit(signal.sensor).alias("sensor_name"),
         F.lit(SLOT_TAGS[signal.slot]).alias("value_type"),
-        (round_hundredths(usable) if is_float else unused).cast("double").alias("float_value"),
-        (unused if is_float else usable.cast("bigint")).cast("string").alias("int_value"),
-        unused.cast("string").alias("string_value"),
+        F.col(signal.column).cast("double").alias("value"),
     )

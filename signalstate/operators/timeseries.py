@@ -16,6 +16,7 @@ from signalstate.operators.readings import samples
 from signalstate.operators.sequences import BY_DEVICE_TIME, Order, runs
 from signalstate.schemas import SERIES_KEY
 from signalstate.signals import ODOMETER, VEHICLE_SIGNALS, Signals
+from signalstate.sources.folders import materialize
 
 
 def value_intervals(
@@ -57,7 +58,8 @@ def coarsen(rollups: DataFrame, length_ms: int = DAY_MS) -> DataFrame:
     """Rollups over longer periods, computed from shorter ones instead of from the samples."""
     parts = rollups.withColumnRenamed("period_start", "part_start")
     count = F.col("n_samples")
-    return parts.groupBy(*SERIES_KEY, period_start("part_start", length_ms).alias("period_start")).agg(
+    period = period_start("part_start", length_ms).alias("period_start")
+    return parts.groupBy(*SERIES_KEY, period).agg(
         F.sum(count).alias("n_samples"),
         F.min("min_reading").alias("min_reading"),
         F.max("max_reading").alias("max_reading"),
@@ -106,7 +108,8 @@ def resample(
 
     odo, span = F.col("odo"), F.col("next_ts") - F.col("odo_ts")
     between = odo + (F.col("next_odo") - odo) * (F.col("grid_ts") - F.col("odo_ts")) / span
-    interpolated = grid.withColumn("odo", F.when(span <= max_interpolation_ms, between).otherwise(odo))
+    is_close = span <= max_interpolation_ms
+    interpolated = grid.withColumn("odo", F.when(is_close, between).otherwise(odo))
     return interpolated.select("did", "grid_ts", *columns)
 
 
@@ -117,39 +120,38 @@ def end_of_day_states(
 
     Silent vehicles keep their last state. Give ``days`` to compute only those again.
     """
-    daily = (
-        samples(history, signals)
-        .groupBy("did", utc_day("device_ts").alias("day"))
-        .agg(
-            *_closing_readings(signals),
-            F.count("*").alias("n_samples"),
-            F.max("device_ts").alias("last_ts"),
-        )
+    per_day = samples(history, signals).groupBy("did", utc_day("device_ts").alias("utc_day"))
+    totals = [F.count("*").alias("n_samples"), F.max("device_ts").alias("last_ts")]
+    daily = materialize(per_day.agg(*_closing_readings(signals), *totals), "daily-readings")
+
+    # Samples lie within one century, so the calendar has 36,525 rows at most.
+    all_days = daily.select(F.sort_array(F.collect_set("utc_day")).alias("days"))
+    calendar = F.broadcast(
+        all_days.select(F.posexplode("days"), F.size("days")).toDF("day_no", "utc_day", "end")
     )
-    # Samples lie within one century, which bounds the calendar.
-    calendar = daily.select(F.collect_set("day")).scalar()
-    if days is not None:
-        calendar = F.array_intersect(calendar, F.lit(list(days)).cast("array<date>"))
 
-    forward = Window.partitionBy("did").orderBy("day")
+    forward = Window.partitionBy("did").orderBy("day_no")
     columns = [signal.column for signal in signals]
-    states = daily.withColumns(
-        {**_carried_forward(columns, forward), "next_day": F.lead("day").over(forward)}
-    ).withColumn("calendar", calendar)
-
-    def is_covered(day: Column) -> Column:
-        return (day >= F.col("day")) & F.coalesce(day < F.col("next_day"), F.lit(True))
-
-    n_samples = F.when(F.col("utc_day") == F.col("day"), F.col("n_samples")).otherwise(0)
-    return states.withColumn("utc_day", F.explode(F.filter("calendar", is_covered))).select(
-        "did", "utc_day", *columns, n_samples.alias("n_samples"), "last_ts"
+    holds_until = F.coalesce(F.lead("day_no").over(forward), F.col("end")) - 1
+    states = daily.join(calendar, "utc_day").withColumns(
+        {**_carried_forward(columns, forward), "holds_until": holds_until}
+    )
+    covered = F.posexplode(F.sequence("day_no", "holds_until")).alias("days_silent", "day_no")
+    n_samples = F.when(F.col("days_silent") == 0, F.col("n_samples")).otherwise(0)
+    snapshots = (
+        states.select("did", *columns, "n_samples", "last_ts", covered)
+        .join(calendar, "day_no")
+        .select("did", "utc_day", *columns, n_samples.alias("n_samples"), "last_ts")
     )
+    return snapshots if days is None else snapshots.where(F.col("utc_day").isin(list(days)))
 
 
 def _closing_readings(signals: Signals) -> list[Column]:
     """Aggregates: each signal's last reading in the group, as its typed state column."""
     return [
-        F.max_by("reading", only_for(signal, "device_ts")).cast(signal.data_type).alias(signal.column)
+        F.max_by("reading", only_for(signal, "device_ts"))
+        .cast(signal.data_type)
+        .alias(signal.column)
         for signal in signals
     ]
 

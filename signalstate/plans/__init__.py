@@ -2,5 +2,5 @@
 
 Every public function in a ``jobs`` module takes ``(spark, data_dir)`` and returns a DataFrame.
 Tables that a job writes on the way go to a new folder below ``spark.checkpoint.dir``. Where SQL can
-state a job's result, a ``.sql`` file of the same name beside it does, and the tests compare the two.
+state a job's result, a ``.sql`` file of the same name beside it does; the tests compare the two.
 """

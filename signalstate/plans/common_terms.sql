@@ -2,7 +2,8 @@
 WITH
 -- Records of the three JSON logs, with the payload as `doc` if it is an object.
 json_records AS NOT MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
+    SELECT *,
+        CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
     FROM (
         SELECT 'raw_log' AS log_name, * FROM raw_log
         UNION ALL BY NAME SELECT 'normalized_log' AS log_name, * FROM normalized_log
@@ -13,7 +14,7 @@ event_records AS NOT MATERIALIZED (
     SELECT log_name, log_partition, log_offset, row_time, record_key, payload,
         doc ->> 'did' AS did,
         TRY_CAST(doc ->> 'timestamp' AS BIGINT) AS device_ts,
-        CASE log_name WHEN 'raw_log' THEN doc ->> 'name' ELSE doc ->> 'sensor_name' END AS sensor_name,
+        doc ->> (CASE log_name WHEN 'raw_log' THEN 'name' ELSE 'sensor_name' END) AS sensor_name,
         doc ->> 'value_type' AS value_type,
         TRY_CAST(doc ->> 'float_value' AS DOUBLE) AS float_value,
         doc ->> 'string_value' AS string_value,
@@ -25,7 +26,7 @@ event_records AS NOT MATERIALIZED (
             WHEN regexp_full_match(coalesce(payload, ''), '[ \t\r\n]*') THEN 'empty'
             WHEN doc IS NULL THEN 'not_object'
             WHEN (doc ->> 'timestamp') IS NOT NULL
-                AND (device_ts IS NULL OR NOT regexp_full_match(doc ->> 'timestamp', ' *[+-]?\d+ *'))
+                AND (device_ts IS NULL OR (doc ->> 'timestamp') NOT SIMILAR TO ' *[+-]?\d+ *')
                 THEN 'bad_timestamp'
             WHEN (doc ->> 'float_value') IS NOT NULL AND isfinite(float_value) IS NOT TRUE
                 THEN 'bad_float'
@@ -68,7 +69,7 @@ interpreted AS NOT MATERIALIZED (
     FROM (
         SELECT *,
             TRY_CAST(regexp_extract(int_value, '^ *[+-]?\d+ *$') AS INT) AS integer_value,
-            '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)$' AS zoned
+            '^\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)$' AS zoned
         FROM (
             SELECT 'signal_events' AS log_name, * FROM signal_events
             UNION ALL BY NAME SELECT 'history_store' AS log_name, * FROM history_store

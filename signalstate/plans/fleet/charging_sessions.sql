@@ -11,7 +11,10 @@ rises AS (
         first(device_ts ORDER BY soc DESC, device_ts) AS end_ts,
         min(soc) AS start_soc,
         max(soc) AS end_soc
-    FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY did ORDER BY device_ts) AS run FROM steps)
+    FROM (
+        SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY did ORDER BY device_ts) AS run
+        FROM steps
+    )
     GROUP BY did, run
 )
 SELECT *, (end_soc - start_soc) * 3600000 / (end_ts - start_ts) AS points_per_hour

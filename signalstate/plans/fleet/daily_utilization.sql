@@ -3,7 +3,8 @@ WITH holds AS (
         greatest(device_ts, day_no * 86400000) AS from_ts,
         least(until_ts, (day_no + 1) * 86400000) AS to_ts
     FROM (
-        SELECT *, unnest(generate_series(device_ts // 86400000, (until_ts - 1) // 86400000)) AS day_no
+        SELECT *,
+            unnest(generate_series(device_ts // 86400000, (until_ts - 1) // 86400000)) AS day_no
         FROM (
             SELECT *, least(
                 lead(device_ts) OVER (PARTITION BY did, sensor_name ORDER BY device_ts),

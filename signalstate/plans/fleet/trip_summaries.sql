@@ -16,5 +16,6 @@ SELECT trips.did, start_ts, end_ts,
     max(speed) AS max_speed,
     count(speed) AS speed_samples
 FROM trips
-JOIN samples ON samples.did = trips.did AND device_ts BETWEEN start_ts AND coalesce(end_ts, device_ts)
+JOIN samples
+    ON samples.did = trips.did AND device_ts BETWEEN start_ts AND coalesce(end_ts, device_ts)
 GROUP BY ALL

@@ -10,26 +10,27 @@ from signalstate.operators.lookups import stack
 from signalstate.payloads import NORMALIZED_PAYLOAD, payload_columns
 from signalstate.schemas import POSITION, VALUE_SLOTS
 from signalstate.sources import documents
-from signalstate.sources.dataset import read_table
+from signalstate.sources.dataset import json_log, read_table
 from signalstate.sources.folders import materialize, work_folder
 from signalstate.sources.stores import quarantine_table
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid raw records into a typed table, whether numbers came quoted or bare."""
-    return materialize(accepted(decode(read_table(spark, data_dir, "raw_log"))), "typed-events")
+    events = accepted(decode(json_log(spark, data_dir, "raw_log").read()))
+    return materialize(events, "typed-events")
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw records that cannot be decoded, each with its reason."""
     quarantine = quarantine_table(work_folder(spark, "quarantine"))
-    quarantine.append(rejected(decode(read_table(spark, data_dir, "raw_log"))))
+    quarantine.append(rejected(decode(json_log(spark, data_dir, "raw_log").read())))
     return quarantine.read()
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized event of every valid raw record, as a batch job for backfills."""
-    events = normalize(accepted(decode(read_table(spark, data_dir, "raw_log"))))
+    events = normalize(accepted(decode(json_log(spark, data_dir, "raw_log").read())))
     key = F.col("did").alias("did_key")
     return events.select(*POSITION, key, *payload_columns(NORMALIZED_PAYLOAD))
 
@@ -45,7 +46,7 @@ def encode_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state changelog as typed rows, telling states, deletions and broken records apart."""
-    return decode_changelog(read_table(spark, data_dir, "state_log"))
+    return decode_changelog(json_log(spark, data_dir, "state_log").read())
 
 
 def route_signals(spark: SparkSession, data_dir: str) -> DataFrame:

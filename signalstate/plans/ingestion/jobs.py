@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalstate.payloads import NORMALIZED_PAYLOAD, payload_columns
 from signalstate.schemas import POSITION
-from signalstate.sources.dataset import open_log, read_table
+from signalstate.sources.dataset import json_log, read_table
 from signalstate.sources.folders import work_folder
 from signalstate.sources.stores import before_the_log, history_table, logged_state_table
 from signalstate.streaming.archive import Archive
@@ -17,7 +17,7 @@ from signalstate.streaming.writers import HistorySink, Normalizer, StateSink
 def ingest_history_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into both stores; return each vehicle's state and its history's size."""
     ingestion = Ingestion(work_folder(spark, "ingestion"))
-    ingestion.run(open_log(spark, data_dir, "raw_log"))
+    ingestion.run(json_log(spark, data_dir, "raw_log"))
     sizes = ingestion.history().groupBy("did").agg(F.count("*").alias("history_rows"))
     return ingestion.state().join(sizes, "did", "right")
 
@@ -28,14 +28,14 @@ def rebuild_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     ingestion.adopt(
         read_table(spark, data_dir, "history_store"), read_table(spark, data_dir, "state_store")
     )
-    ingestion.run(open_log(spark, data_dir, "raw_log"), replace=True)
+    ingestion.run(json_log(spark, data_dir, "raw_log"), replace=True)
     return ingestion.history()
 
 
 def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into a normalized log keyed by vehicle; return what was published."""
     normalizer = Normalizer(work_folder(spark, "normalizer"))
-    normalizer.catch_up(open_log(spark, data_dir, "raw_log").stream())
+    normalizer.catch_up(json_log(spark, data_dir, "raw_log").stream())
     key = F.col("record_key").alias("did_key")
     return normalizer.log.read().select(*POSITION, key, *payload_columns(NORMALIZED_PAYLOAD))
 
@@ -45,7 +45,7 @@ def stream_history_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "history-sink")
     history = history_table(folder / "history")
     history.replace(before_the_log(read_table(spark, data_dir, "history_store")))
-    HistorySink(folder, history).catch_up(open_log(spark, data_dir, "normalized_log").stream())
+    HistorySink(folder, history).catch_up(json_log(spark, data_dir, "normalized_log").stream())
     return history.read().drop(*POSITION)
 
 
@@ -54,12 +54,12 @@ def stream_state_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "state-sink")
     state = logged_state_table(folder / "state")
     state.replace(before_the_log(read_table(spark, data_dir, "state_store")))
-    StateSink(folder, state).catch_up(open_log(spark, data_dir, "state_log").stream())
+    StateSink(folder, state).catch_up(json_log(spark, data_dir, "state_log").stream())
     return state.read().drop(*POSITION)
 
 
 def archive_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every raw record, unchanged, into daily folders; return the archive's manifest."""
     archive = Archive(work_folder(spark, "archive"))
-    await_all([archive.start(open_log(spark, data_dir, "raw_log").stream())])
+    await_all([archive.start(json_log(spark, data_dir, "raw_log").stream())])
     return archive.manifest()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalstate.operators.encode import normalize
 from signalstate.operators.lookups import head
 from signalstate.schemas import HISTORY_KEY, POSITION
-from signalstate.sources.dataset import open_log, read_table
+from signalstate.sources.dataset import event_log, read_table
 from signalstate.sources.folders import work_folder
 from signalstate.streaming.activity import ActivitySessions, SilenceAlerts
 from signalstate.streaming.feeds import AuditHistory, ChangeFeed, LowBatteryAlerts
@@ -104,4 +104,4 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, *, in_order: bool = False) -> DataFrame:
-    return open_log(spark, data_dir, "signal_events", in_order=in_order).stream()
+    return event_log(spark, data_dir, in_order=in_order).stream()

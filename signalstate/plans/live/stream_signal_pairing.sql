@@ -4,7 +4,7 @@ FROM (
     SELECT * FROM typed_events WHERE did IS NOT NULL AND instant IS NOT NULL AND speed IS NOT NULL
 ) AS moving
 LEFT JOIN (SELECT * FROM typed_events WHERE odo IS NOT NULL) AS partner
-    ON partner.did = moving.did AND partner.instant BETWEEN moving.instant - 10000 AND moving.instant
+    ON partner.did = moving.did AND moving.instant - partner.instant BETWEEN 0 AND 10000
 QUALIFY row_number() OVER (
     PARTITION BY moving.arrival ORDER BY partner.instant DESC, partner.arrival DESC
 ) = 1

@@ -6,8 +6,8 @@ from signalstate.operators import logs, sketches
 from signalstate.operators.decode import accepted, decode
 from signalstate.operators.lookups import head, stack
 from signalstate.schemas import POSITION
-from signalstate.sources.dataset import read_table
-from signalstate.sources.folders import materialize
+from signalstate.sources.dataset import json_log, read_table
+from signalstate.sources.folders import materialize, work_folder
 
 JSON_LOGS = ("raw_log", "normalized_log", "state_log")
 HEAD_RECORDS = 10
@@ -16,7 +16,7 @@ HEAD_RECORDS = 10
 def rekey_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw log keyed by each payload's vehicle; return where every record went."""
     rekeyed = logs.rekey_by_device(read_table(spark, data_dir, "raw_log"))
-    return logs.record_moves(materialize(rekeyed, "rekeyed-log"))
+    return logs.record_moves(work_folder(spark, "rekeyed-log").store(rekeyed, "log_partition"))
 
 
 def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles whose raw records are keyless, wrongly keyed or spread over partitions."""
-    return logs.key_audit(accepted(decode(read_table(spark, data_dir, "raw_log"))))
+    return logs.key_audit(accepted(decode(json_log(spark, data_dir, "raw_log").read())))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use, to spot schema drift."""
-    return logs.field_census(read_table(spark, data_dir, "raw_log"))
+    return logs.field_census(json_log(spark, data_dir, "raw_log").read())
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ SELECT log_name, log_partition,
     count(DISTINCT record_key) AS distinct_keys,
     max(key_records) AS top_key_records
 FROM (
-    SELECT *, count(record_key) OVER (PARTITION BY log_name, log_partition, record_key) AS key_records
+    SELECT *,
+        count(record_key) OVER (PARTITION BY log_name, log_partition, record_key) AS key_records
     FROM (
         SELECT log_name, log_partition, log_offset, row_time, record_key FROM json_records
-        UNION ALL SELECT 'signal_events', log_partition, log_offset, row_time, did FROM signal_events
+        UNION ALL
+        SELECT 'signal_events', log_partition, log_offset, row_time, did FROM signal_events
     )
 )
 GROUP BY ALL

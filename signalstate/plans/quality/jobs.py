@@ -1,7 +1,6 @@
 """Jobs that show where events or stores are stale, faulty or at odds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalstate.operators import audits, catalog
 from signalstate.sources.dataset import read_table
@@ -12,8 +11,9 @@ def signal_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that break the catalog's rules; count verdicts per day and sensor."""
     events = read_table(spark, data_dir, "signal_events")
     validated = catalog.validate(events, read_table(spark, data_dir, "signal_catalog"))
-    work_folder(spark, "quality").publish("quarantine", validated.where(F.col("verdict") != "ok"))
-    return catalog.verdict_counts(validated)
+    report, faults = catalog.report_and_faults(validated)
+    work_folder(spark, "quality").publish("quarantine", faults)
+    return report
 
 
 def signal_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ FROM (
     WHERE isfinite(state_value)
 )
 FULL JOIN (
-    SELECT did, sensor_name, arg_max(reading, device_ts) AS history_value, max(device_ts) AS history_ts
+    SELECT did, sensor_name,
+        arg_max(reading, device_ts) AS history_value, max(device_ts) AS history_ts
     FROM stored_events
     WHERE did IS NOT NULL AND reading IS NOT NULL AND device_ts IS NOT NULL
     GROUP BY ALL

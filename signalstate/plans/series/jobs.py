@@ -40,4 +40,5 @@ def odometer_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deadband_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a history that keeps a reading only when it has moved enough from the last one kept."""
-    return materialize(cleaning.thin(read_table(spark, data_dir, "history_store")), "thinned-history")
+    kept = cleaning.thin(read_table(spark, data_dir, "history_store"))
+    return materialize(kept, "thinned-history")

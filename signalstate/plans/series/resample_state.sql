@@ -12,7 +12,7 @@ steps AS (
     WINDOW series AS (PARTITION BY did, sensor_name ORDER BY device_ts)
 )
 SELECT cells.did, grid_ts,
-    max(CASE WHEN span <= 600000 THEN odo + rise * (grid_ts - device_ts) / span ELSE odo END) AS odo,
+    max(odo + CASE WHEN span <= 600000 THEN rise * (grid_ts - device_ts) / span ELSE 0 END) AS odo,
     max(soc) AS soc,
     max(speed) AS speed,
     max(ignition) AS ignition

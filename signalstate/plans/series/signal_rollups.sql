@@ -6,6 +6,7 @@ SELECT grain, did, sensor_name, device_ts // length_ms * length_ms AS period_sta
     arg_min(reading, device_ts) AS first_reading,
     arg_max(reading, device_ts) AS last_reading
 FROM (
-    SELECT *, unnest(['hour', 'day']) AS grain, unnest([3600000, 86400000]) AS length_ms FROM samples
+    SELECT *, unnest(['hour', 'day']) AS grain, unnest([3600000, 86400000]) AS length_ms
+    FROM samples
 )
 GROUP BY ALL

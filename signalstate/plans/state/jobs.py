@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from signalstate.functions.ranking import Recency
 from signalstate.operators import catalog, lookups, snapshots, state
 from signalstate.operators.decode import accepted, decode
+from signalstate.operators.readings import readings
 from signalstate.payloads import state_payload
 from signalstate.schemas import POSITION
-from signalstate.sources.dataset import read_table
+from signalstate.sources.dataset import json_log, read_table
 from signalstate.sources.folders import materialize, work_folder
 from signalstate.sources.stores import (
     before_the_log,
@@ -21,7 +22,7 @@ from signalstate.sources.stores import (
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw log to a table of each vehicle's latest odometer, charge, speed and ignition."""
     folder = work_folder(spark, "latest-state")
-    states, rejects = state.state_and_rejects(read_table(spark, data_dir, "raw_log"))
+    states, rejects = state.state_and_rejects(json_log(spark, data_dir, "raw_log").read())
     quarantine_table(folder / "quarantine").append(rejects)
     table = state_table(folder / "state")
     table.replace(states)
@@ -36,7 +37,7 @@ def latest_state_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_state_record_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state by record time, for vehicles whose records span several partitions."""
-    events = accepted(decode(read_table(spark, data_dir, "raw_log")))
+    events = accepted(decode(json_log(spark, data_dir, "raw_log").read()))
     partitions = F.size(F.collect_set("log_partition")).cast("bigint")
     return state.latest_state(events, recency=Recency.RECORD_TIME, n_partitions=partitions)
 
@@ -62,11 +63,11 @@ def state_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace rows of a copy of the stored state from the changelog, and say what became of each."""
+    """Replace rows of a copy of the stored state from the changelog; say what became of each."""
     table = logged_state_table(work_folder(spark, "state"))
     table.replace(before_the_log(read_table(spark, data_dir, "state_store")))
     seeded = table.version()
-    changes = accepted(decode(read_table(spark, data_dir, "state_log"), state_payload()))
+    changes = accepted(decode(json_log(spark, data_dir, "state_log").read(), state_payload()))
     table.upsert(changes.where(F.col("did").isNotNull()))
     return table.outcomes(since=seeded).drop(*POSITION)
 
@@ -84,8 +85,9 @@ def catalog_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split wide snapshots into a raw log, and fold that like any other into a state table."""
     records = snapshots.fragment(read_table(spark, data_dir, "device_snapshots"))
-    events = accepted(decode(materialize(records, "raw-log")))
-    return materialize(snapshots.state_by_device_time(events), "state")
+    events = readings(accepted(decode(materialize(records, "raw-log"))))
+    states = state.latest_state(events, last_ts=F.max("device_ts"))
+    return materialize(states.drop("event_time", "ingestion_time"), "state")
 
 
 def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the streams of one application share their generated code, and keep all of it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,8 +17,27 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Without its native library Hadoop starts a process for every local file that it creates or
+# renames. These settings avoid the side files and link checks that multiply that cost.
+LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. The master and resources are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("signalstate").config(map=settings).getOrCreate()
+
+
+def local_session(
+    cores: int | str = "*", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, for development and tests."""
+    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": "8"}
+    return build_session({**LOCAL_DISK_SETTINGS, **local, **(overrides or {})})

@@ -6,7 +6,7 @@ from math import inf
 
 from pyspark.sql.types import DataType, StructType
 
-from signalstate.schemas import DOUBLE, INT, STRING, schema
+from signalstate.schemas import DOUBLE, INT, LOG_RECORD, LOGGED_EVENT, STRING, schema
 
 # An event has one slot per value type: the type each slot is read as, and its tag on the wire.
 SLOT_TYPES = {"float_value": DOUBLE, "int_value": INT, "string_value": STRING}
@@ -42,6 +42,17 @@ IGNITION = Signal("ignition_status", "ignition", "int_value", low=0, high=1)
 VEHICLE_SIGNALS = (ODOMETER, SOC, SPEED, IGNITION)
 
 
+def check_signals(signals: Signals) -> None:
+    """Refuse a signal list from which no state can be built."""
+    taken = {*LOGGED_EVENT.fieldNames(), *LOG_RECORD.fieldNames(), "ingestion_time", "reason"}
+    for signal in signals:
+        if signal.slot not in SLOT_TYPES:
+            raise ValueError(f"Events have no slot named {signal.slot!r}")
+        if not signal.column.isidentifier() or signal.column.lower() in taken:
+            raise ValueError(f"{signal.column!r} cannot be the column of {signal.sensor!r}")
+        taken.add(signal.column.lower())
+
+
 def signal_schema(signals: Signals = VEHICLE_SIGNALS) -> StructType:
     """One typed column per signal."""
     return schema(**{signal.column: signal.data_type for signal in signals})

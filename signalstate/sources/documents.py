@@ -68,8 +68,8 @@ class DocumentCollection:
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Replace whole documents by ``_id``. Doing so twice is harmless, so no tag is kept."""
         documents = self.shape.documents(latest_per_key(rows, self.shape.keys, ARRIVAL))
-        writer = documents.write.format("mongodb").mode("append")
-        writer.options(operationType="replace", upsertDocument=True, **self.options).save()
+        options = {"operationType": "replace", "upsertDocument": True, **self.options}
+        documents.write.save(format="mongodb", mode="append", **options)
 
 
 def _wire_schema(fields: PayloadFormat) -> StructType:

@@ -31,6 +31,14 @@ class Folder:
         """Whether there is anything at this path."""
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether this path is a single file."""
+        return self._file_system.isFile(self._location)
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._location)
@@ -61,9 +69,9 @@ class Folder:
         rows.write.parquet(draft.path)
         draft.rename(self / name)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` here as a new Parquet table and return that table."""
-        rows.write.parquet(self.path)
+        rows.write.partitionBy(*partition_by).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     @cached_property

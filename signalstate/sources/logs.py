@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalstate.schemas import LOG_RECORD
+from signalstate.schemas import LOG_RECORD, POSITION
 from signalstate.sources.folders import Folder
 
+# A stream that works off a backlog saves its progress after about this much input.
+BACKLOG_BATCH_BYTES = 256 * 2**30
 # By default a file stream passes over files a week older than the newest one it has seen.
 _NO_AGE_LIMIT = "36500d"
 
@@ -39,30 +41,38 @@ class FileLog:
     A stream takes files by modification time, up to ``max_batch_bytes`` at once. Without that
     limit a batch holds every file not yet read. Jobs that need batches in arrival order must go
     without it unless the files were written in that order.
+
+    ``tasks`` shuffles the records over that many tasks, for files too few to keep all cores busy.
     """
 
     location: Folder
     schema: StructType = field(default_factory=lambda: LOG_RECORD)
     file_format: str = "parquet"
-    max_batch_bytes: int | None = None
+    max_batch_bytes: int | None = BACKLOG_BATCH_BYTES
+    tasks: int | None = None
 
     def read(self) -> DataFrame:
         """The records so far."""
-        reader = self.location.spark.read.option("recursiveFileLookup", True)
-        return reader.load(self.location.path, self.file_format, self.schema, mode="FAILFAST")
+        reader = self.location.spark.read.option("mode", "FAILFAST")
+        return self._spread(reader.load(self.location.path, self.file_format, self.schema))
 
     def stream(self) -> DataFrame:
         """The records so far and those yet to come. Fails at once if the log does not exist."""
+        path = self.location.path
         if not self.location.exists():
-            raise FileNotFoundError(f"There is no log at {self.location.path}")
-        reader = self.location.spark.readStream.options(
-            recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT, mode="FAILFAST"
-        )
+            raise FileNotFoundError(f"There is no log at {path}")
+        if self.location.is_file():
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
+        reader = self.location.spark.readStream.options(maxFileAge=_NO_AGE_LIMIT, mode="FAILFAST")
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        parent, slash, name = self.location.path.rstrip("/").rpartition("/")
-        return reader.load(f"{parent}{slash}{{{name}}}", self.file_format, self.schema)
+        return self._spread(reader.load(path, self.file_format, self.schema))
+
+    def _spread(self, loaded: DataFrame) -> DataFrame:
+        records = loaded.select(self.schema.fieldNames())
+        return records.repartition(self.tasks, *POSITION) if self.tasks else records
 
 
 @dataclass(frozen=True)

@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalstate.operators.keyed import clustered, latest_per_key, matching
+from signalstate.operators.keyed import clustered, hash_first, latest_per_key, matching
 from signalstate.schemas import BIGINT, BOOLEAN, schema
 from signalstate.sources.folders import Folder
+from signalstate.sources.logs import BACKLOG_BATCH_BYTES
 
 _VERSION = "_version"
 _DELETED = "_deleted"
+_MAX_PUSHED_VALUES = 1_000
 
 
 class Upsertable(Protocol):
@@ -57,6 +59,7 @@ class AppendTable:
         """All rows and those yet to come."""
         self.folder.create()
         reader = self.folder.spark.readStream.schema(self.schema)
+        reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
@@ -113,10 +116,19 @@ class KeyedTable:
         parts = self._parts()
         return self._visible(self._scan(parts), parts)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are part of the key."""
+    def lookup(self, wanted: DataFrame, prune_by: str | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, whose columns are part of the key.
+
+        If ``wanted`` has few values in the column ``prune_by``, they are pushed into the scan,
+        which then skips the row groups that hold none of them.
+        """
         parts = self._parts()
-        return self._visible(matching(self._scan(parts), wanted), parts)
+        rows = self._scan(parts)
+        if parts and prune_by:
+            values = [row[0] for row in wanted.select(prune_by).distinct().take(_MAX_PUSHED_VALUES)]
+            if len(values) < _MAX_PUSHED_VALUES and None not in values:
+                rows = rows.where(F.col(prune_by).isin(values))
+        return self._visible(matching(rows, wanted) if parts else rows, parts)
 
     def outcomes(self, since: int, rewritten: str = "replaced") -> DataFrame:
         """The current rows, with what the writes after version ``since`` did to each.
@@ -128,7 +140,7 @@ class KeyedTable:
         values = [name for name in self.schema.fieldNames() if name not in self.keys]
         per_key = (
             self._scan(self._parts())
-            .groupBy(*self.keys)
+            .groupBy(*hash_first(self.keys))
             .agg(
                 F.max_by(F.struct(*values, _DELETED), rank).alias("winner"),
                 F.max_by(~F.col(_DELETED), F.when(version <= since, rank)).alias("existed"),
@@ -194,7 +206,7 @@ class KeyedTable:
     def _merge_small_parts(self, parts: list[_Part]) -> None:
         newest = parts[-1]
         small = list(
-            takewhile(lambda part: not part.is_snapshot and part.writes <= newest.writes, parts[::-1])
+            takewhile(lambda p: not p.is_snapshot and p.writes <= newest.writes, reversed(parts))
         )
         if len(small) >= self.merge_after:
             merged = _Part(small[-1].first, newest.last, newest.tag)

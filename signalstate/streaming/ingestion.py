@@ -18,19 +18,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalstate.functions.ranking import Recency
 from signalstate.schemas import POSITION
-from signalstate.signals import VEHICLE_SIGNALS, Signals
+from signalstate.signals import VEHICLE_SIGNALS, Signals, check_signals
 from signalstate.sources.folders import Folder
-from signalstate.sources.logs import Log
+from signalstate.sources.logs import Log, LogSink
 from signalstate.sources.stores import before_the_log, history_table, logged_state_table
+from signalstate.sources.tables import Upsertable
 from signalstate.streaming.job import await_all
 from signalstate.streaming.state import StatePublisher
-from signalstate.streaming.writers import HistoryWriter, Normalizer, StateSink
+from signalstate.streaming.writers import Forwarder, HistoryWriter, Normalizer, StateSink
 
 
 class Generation:
     """One set of outputs, together with the progress that belongs to them."""
 
     def __init__(self, folder: Folder, signals: Signals, recency: Recency):
+        self.folder = folder
         self.history = history_table(folder / "history")
         self.state = logged_state_table(folder / "state", signals)
         self.normalizer = Normalizer(folder / "normalizer")
@@ -69,6 +71,9 @@ class Ingestion:
     signals: Signals = VEHICLE_SIGNALS
     recency: Recency = Recency.ARRIVAL
 
+    def __post_init__(self) -> None:
+        check_signals(self.signals)
+
     def run(
         self, source: Log, *, replace: bool = False, interval: str | None = None
     ) -> list[StreamingQuery]:
@@ -90,6 +95,30 @@ class Ingestion:
             self.current().catch_up(records)
         return self.current().follow(records, interval) if interval else []
 
+    def mirror(
+        self,
+        *,
+        normalized_log: LogSink | None = None,
+        state_log: LogSink | None = None,
+        history: Upsertable | None = None,
+        state: Upsertable | None = None,
+        interval: str | None = None,
+    ) -> list[StreamingQuery]:
+        """Start one stream for each outside system that is to get a copy of an output."""
+        current = self.current()
+        folder = current.folder / "mirrors"
+        events, changes = current.normalizer.log, current.state_publisher.changelog
+        copies = []
+        if normalized_log:
+            copies.append((Forwarder(folder / "normalized_log", normalized_log), events))
+        if state_log:
+            copies.append((Forwarder(folder / "state_log", state_log), changes))
+        if history:
+            copies.append((HistoryWriter(folder / "history", history), events))
+        if state:
+            copies.append((StateSink(folder / "state", state, self.signals), changes))
+        return [job.start(log.stream(), interval) for job, log in copies]
+
     def adopt(self, history: DataFrame, state: DataFrame) -> None:
         """Start from stores that were kept elsewhere. Logged events replace their rows."""
         current = self.current()

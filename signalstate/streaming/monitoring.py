@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from signalstate.schemas import BIGINT, DOUBLE, LOGGED_EVENT, STRING, schema
 from signalstate.sources.folders import Folder
 from signalstate.sources.tables import AppendTable
-from signalstate.streaming.job import Batch, StreamJob, cached
+from signalstate.streaming.job import Batch, StreamJob
 
 _TALLY = schema(
     run_id=STRING,
@@ -24,8 +24,8 @@ _TALLY = schema(
 class Meter(StreamJob):
     """Appends to ``ledger`` how many records each batch of each run held, per value of ``by``.
 
-    Around a ``job`` that keeps one row per record, it records what that job has written. On its
-    own it reads positions only, and so keeps up with the end of a log at little cost.
+    Around a ``job`` without streaming state, it records what that job has written. On its own it
+    reads positions only, and so keeps up with the end of a log at little cost.
     """
 
     def __init__(self, folder: Folder, job: StreamJob | None = None, by: str = "log_partition"):
@@ -36,18 +36,14 @@ class Meter(StreamJob):
         self.ledger = AppendTable(folder / "ledger", schema(group, _TALLY))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.job.transform(stream) if self.job else stream.select(self.by, "log_offset")
+        return stream if self.job else stream.select(self.by, "log_offset")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.job:
-            self._tally(rows, batch, busy_seconds=None)
-            return
-        with cached(rows):
+        busy_seconds = None
+        if self.job:
             began = time.monotonic()
-            self.job.write(rows, batch)
-            self._tally(rows, batch, time.monotonic() - began)
-
-    def _tally(self, rows: DataFrame, batch: Batch, busy_seconds: float | None) -> None:
+            self.job.write(self.job.transform(rows), batch)
+            busy_seconds = time.monotonic() - began
         tallies = rows.groupBy(self.by).agg(
             F.lit(batch.run_id).alias("run_id"),
             F.lit(batch.number).alias("batch_no"),

@@ -1,15 +1,15 @@
 """Pairing each speed reading with the odometer reading measured just before it.
 
 A stream-to-stream join would form every pair within reach before the nearest could be picked,
-and cannot correct a row when a better partner arrives. This job stores both sides by vehicle and
-minute, and pairs up again just the minutes that a batch touches.
+and cannot correct a row when a better partner arrives. This job stores both sides by day,
+vehicle and minute, and pairs up again just the minutes that a batch touches.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalstate.functions.readings import is_signal
-from signalstate.functions.times import MINUTE_MS, SECOND_MS, period_start
+from signalstate.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, period_start
 from signalstate.operators.readings import readings, timed
 from signalstate.schemas import ARRIVAL, BIGINT, DOUBLE, INT, LOG_POSITION, STRING, schema
 from signalstate.signals import ODOMETER, SPEED
@@ -17,9 +17,11 @@ from signalstate.sources.folders import Folder
 from signalstate.sources.tables import KeyedTable
 from signalstate.streaming.job import Batch, StreamJob, cached
 
-_MINUTE = ("did", "minute")
+_MINUTE = ("day", "did", "minute")
 _MOMENT = (*_MINUTE, "instant")
-_READING = schema(LOG_POSITION, did=STRING, minute=BIGINT, instant=BIGINT, reading=DOUBLE)
+_READING = schema(
+    LOG_POSITION, day=BIGINT, did=STRING, minute=BIGINT, instant=BIGINT, reading=DOUBLE
+)
 _PAIR = schema(_READING, odo_instant=BIGINT, odo=DOUBLE)
 
 
@@ -30,7 +32,7 @@ class SpeedOdometerPairs(StreamJob):
         super().__init__(folder)
         self.reach_ms = reach_ms
         self._odometers = KeyedTable(folder / "odometers", _READING, _MOMENT, ARRIVAL)
-        self._pairs = KeyedTable(folder / "pairs", _PAIR, (*ARRIVAL, *_MINUTE))
+        self._pairs = KeyedTable(folder / "pairs", _PAIR, (*_MINUTE, *ARRIVAL))
 
     def pairs(self) -> DataFrame:
         """One row per speed reading so far, with its best partner so far."""
@@ -51,16 +53,18 @@ class SpeedOdometerPairs(StreamJob):
             period_start(moment, MINUTE_MS), period_start(serves_until, MINUTE_MS), F.lit(MINUTE_MS)
         )
         filed = timed(readings(stream, [SPEED, ODOMETER])).withColumn("minute", F.explode(minutes))
-        return filed.select(*_READING.fieldNames(), is_speed.alias("is_speed"))
+        dated = filed.withColumn("day", period_start("minute", DAY_MS))
+        return dated.select(*_READING.fieldNames(), is_speed.alias("is_speed"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         columns = _READING.fieldNames()
         with cached(rows):
             self._odometers.upsert(rows.where(~F.col("is_speed")), batch.tag)
             touched = rows.select(*_MINUTE)
-            speeds = rows.where("is_speed").select(columns)
-            speeds = speeds.union(self._pairs.lookup(touched).select(columns))
-            self._pairs.upsert(self._pair(speeds, self._odometers.lookup(touched)), batch.tag)
+            odometers = self._odometers.lookup(touched, prune_by="day")
+            earlier_speeds = self._pairs.lookup(touched, prune_by="day")
+            speeds = rows.where("is_speed").select(columns).union(earlier_speeds.select(columns))
+            self._pairs.upsert(self._pair(speeds, odometers), batch.tag)
 
     def _pair(self, speeds: DataFrame, odometers: DataFrame) -> DataFrame:
         """The window sees each millisecond at most twice, however many events share it."""

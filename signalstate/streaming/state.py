@@ -27,7 +27,7 @@ from signalstate.signals import VEHICLE_SIGNALS, Signals
 from signalstate.sources.folders import Folder
 from signalstate.sources.stores import state_table
 from signalstate.sources.tables import AppendTable, KeyedTable
-from signalstate.streaming.job import Batch, StreamJob, cached
+from signalstate.streaming.job import Batch, StreamJob
 
 # monotonically_increasing_id numbers the rows of one task within this range.
 _ROWS_PER_TASK = 2**33
@@ -124,9 +124,7 @@ class FleetStatus(StreamJob):
         return latest_state(stream)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            stored = self.vehicles.lookup(rows.select("did"))
-            self.vehicles.upsert(merge_state(stored, rows), batch.tag)
+        self.vehicles.upsert(merge_state(self.vehicles.read(), rows), batch.tag)
         self._refresh()
 
     def _refresh(self) -> None:

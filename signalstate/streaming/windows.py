@@ -1,4 +1,4 @@
-"""Statistics over windows of measurement time: always correctable, or final after a grace period."""
+"""Statistics over windows of measurement time: ever correctable, or final after a grace period."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,9 @@ class SpeedWindows(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder, length_ms: int = 10 * MINUTE_MS, slide_ms: int = 5 * MINUTE_MS):
+    def __init__(
+        self, folder: Folder, length_ms: int = 10 * MINUTE_MS, slide_ms: int = 5 * MINUTE_MS
+    ):
         super().__init__(folder)
         self.length_ms = length_ms
         self.slide_ms = slide_ms
@@ -109,7 +111,7 @@ class FinalWindows(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The windows that a batch closes, together with all of the batch's readings."""
-        readings = self._judge(stream)
+        readings = self._screen(stream)
         closed = self._close_windows(readings.where(F.col("reason").isNull()))
         return closed.unionByName(readings, allowMissingColumns=True)
 
@@ -124,7 +126,7 @@ class FinalWindows(StreamJob):
             closed = last_closed.union(kept.where(is_window).select(start))
             self._last_closed.replace(closed.select(F.max(start).alias("window_start")))
 
-    def _judge(self, events: DataFrame) -> DataFrame:
+    def _screen(self, events: DataFrame) -> DataFrame:
         moment, logged = F.col("instant"), F.col("row_time")
         start = period_start(moment, self.length_ms)
         reason = (

@@ -55,13 +55,13 @@ class DecodingJob(StreamJob):
         self.fields = fields
         self.quarantine = quarantine_table(folder / "quarantine")
 
-    def judge(self, records: DataFrame) -> DataFrame:
+    def screen(self, records: DataFrame) -> DataFrame:
         """The records with their typed fields and their ``reason`` for rejection, if any."""
         return decode(records, self.fields)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        return self.judge(stream).withColumn("payload", only_if_rejected)
+        return self.screen(stream).withColumn("payload", only_if_rejected)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
@@ -105,9 +105,9 @@ class StateSink(DecodingJob):
         super().__init__(folder, state_payload(signals))
         self.state = Retrying(state)
 
-    def judge(self, records: DataFrame) -> DataFrame:
+    def screen(self, records: DataFrame) -> DataFrame:
         reason = F.coalesce("reason", F.when(F.col("did").isNull(), "no_did"))
-        return super().judge(records).withColumn("reason", reason)
+        return super().screen(records).withColumn("reason", reason)
 
     def write_valid(self, rows: DataFrame, batch: Batch) -> None:
         self.state.upsert(rows, batch.tag)
