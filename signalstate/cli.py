@@ -1,5 +1,6 @@
 """Ingest vehicle signals, look into the stores, and run reports."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -23,6 +24,8 @@ from signalstate.streaming.job import await_all
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("signalstate").setLevel(logging.INFO)
     options.command(options)
 
 

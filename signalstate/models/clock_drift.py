@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from signalstate.operators.joins import join_per_key
-from signalstate.operators.readings import timed
-from signalstate.operators.sequences import Order
+from signalstate.operators.readings import timed, with_sound_clock
+from signalstate.operators.sequences import BY_DEVICE_TIME, Order
 from signalstate.sources.folders import materialize
 
 # A larger difference is a wrong date on one side, not a drifting clock.
@@ -23,8 +23,8 @@ def fit_clocks(
 ) -> DataFrame:
     """Per vehicle, a line through its clock error (device time minus event time) over time.
 
-    Each refit uses the points near the previous line. ``offset_ms`` is the error at the vehicle's
-    earliest point. A vehicle is left out if any fit has too few points or too short a span.
+    Each refit uses the points near the previous line. ``offset_ms`` is the error at ``origin``, the
+    vehicle's earliest point. It is left out if any fit has too few points or too short a span.
     """
     moment, clock = F.col("instant"), F.col("device_ts")
     comparable = clock.between(moment - MAX_CLOCK_ERROR_MS, moment + MAX_CLOCK_ERROR_MS)
@@ -44,9 +44,24 @@ def fit_clocks(
         "n_kept",
         _unless_negligible(F.col("offset")).alias("offset_ms"),
         _unless_negligible(F.col("slope") * DAY_MS).alias("drift_ms_per_day"),
+        "origin",
     )
 
 
+def correct_times(history: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Add ``corrected_ts``: the device time less the error that :func:`fit_clocks` found.
+
+    Only rows with a believable device time and a fitted clock are returned.
+    """
+    rows = join_per_key(
+        with_sound_clock(history), materialize(clocks, "clocks"), ["did"], BY_DEVICE_TIME
+    )
+    clock_elapsed = F.col("device_ts") - F.col("origin") - F.col("offset_ms")
+    true_elapsed = F.try_divide(clock_elapsed, 1 + F.col("drift_ms_per_day") / DAY_MS)
+    corrected = F.col("origin") + F.round(true_elapsed).try_cast("bigint")
+    return rows.select(*history.columns, corrected.alias("corrected_ts"))
+
+
 def _fit(points: DataFrame, is_kept: Column) -> DataFrame:
     """One least-squares line per vehicle, from sums that are combined before the shuffle."""
     kept = F.when(is_kept, F.col("instant"))

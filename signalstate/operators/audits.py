@@ -153,6 +153,22 @@ def contradictions(events: DataFrame, order: Order = BY_ARRIVAL) -> DataFrame:
     )
 
 
+def id_variants(events: DataFrame) -> DataFrame:
+    """The vehicle ids that differ from a busier one only in case, outer spaces or leading zeros.
+
+    Ids compare exactly, so each of these splits a vehicle's state and history in two.
+    """
+    plain = F.regexp_replace(F.lower(F.trim("did")), "^0+", "")
+    ids = events.where(F.col("did").isNotNull()).groupBy("did").count().withColumn("plain", plain)
+    busiest = ids.groupBy("plain").agg(
+        F.min_by("did", F.struct(-F.col("count"), "did")).alias("likely_did"),
+        F.max("count").alias("likely_did_events"),
+    )
+    variants = ids.join(busiest, "plain").where(F.col("did") != F.col("likely_did"))
+    n_events = F.col("count").alias("n_events")
+    return variants.select("did", n_events, "likely_did", "likely_did_events")
+
+
 def _last_updates(events: DataFrame, signals: Signals) -> DataFrame:
     """For every ``did``, null included, and every signal: where and when it last had a reading."""
     record = F.struct(arrival().alias("position"), "row_time")

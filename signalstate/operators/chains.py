@@ -28,7 +28,9 @@ from signalstate.sources.folders import materialize
 # Executors then need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(chain_rules)
 
-LONG_SERIES_SAMPLES = 20_000
+# A series is long once it exceeds a tenth of one core's share of all samples, within these limits.
+_MIN_LONG_SAMPLES = 20_000
+_MAX_SHORT_SAMPLES = 2_000_000
 # Slices are much wider than the stretch they borrow, which keeps copies and links few.
 CHAIN_ORDER = Order(("device_ts",), 4 * HOUR_MS)
 
@@ -38,30 +40,35 @@ def follow_chains(
     keys: Sequence[str],
     rule: Rule,
     order: Order = CHAIN_ORDER,
-    long_series_samples: int = LONG_SERIES_SAMPLES,
+    long_series_samples: int | None = None,
 ) -> DataFrame:
     """Mark the samples that ``rule`` has ``chosen``, starting with each series' first.
 
     ``prior_ts`` and ``prior_reading`` are those of the last chosen sample before each sample.
     """
     rows = samples.select(*keys, "device_ts", "reading", F.lit(0).cast(BIGINT).alias("skipped"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    long_series = materialize(sizes.where(F.col("_size") > long_series_samples), "long-series")
+    long_series = _long_series(rows, keys, long_series_samples)
     if long_series.isEmpty():
         return _walk(rows, keys, rule)
 
-    sliced = (
-        join_per_key(rows, long_series, keys, order, "left")
-        .withColumns({SLICE: order.slice(), "borrowed": F.lit(False)})
-        .withColumn("_is_long", F.col("_size").isNotNull())
-        .drop("_size")
+    sliced = join_per_key(rows, long_series, keys, order, "left").withColumns(
+        {SLICE: F.when(F.col("_is_long"), order.slice()).otherwise(0), "borrowed": F.lit(False)}
     )
     entries = _entries(sliced.where("_is_long").drop("_is_long"), keys, rule, order)
-    own = sliced.withColumn(SLICE, F.when(F.col("_is_long"), F.col(SLICE)).otherwise(0))
-    walked = _walk(own.drop("_is_long").unionByName(entries), [*keys, SLICE], rule)
+    walked = _walk(sliced.drop("_is_long").unionByName(entries), [*keys, SLICE], rule)
     return walked.where(~F.col("borrowed")).drop(SLICE, "borrowed")
 
 
+def _long_series(rows: DataFrame, keys: Sequence[str], limit: int | None) -> DataFrame:
+    """The keys of the series that would hold up or overflow a task, marked ``_is_long``."""
+    sizes = materialize(rows.groupBy(*keys).count(), "series-sizes")
+    if limit is None:
+        total = sizes.select(F.sum("count")).first()[0] or 0
+        share = total // rows.sparkSession.sparkContext.defaultParallelism
+        limit = min(max(share // 10, _MIN_LONG_SAMPLES), _MAX_SHORT_SAMPLES)
+    return sizes.where(F.col("count") > limit).select(*keys, F.lit(True).alias("_is_long"))
+
+
 def _walk(rows: DataFrame, group: Sequence[str], rule: Rule) -> DataFrame:
     marked = schema(rows.schema, chosen=BOOLEAN, prior_ts=BIGINT, prior_reading=DOUBLE)
     walk = partial(chain_rules.walk, group=group, rule=rule)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from signalstate.functions import json_text
 from signalstate.functions.columns import once
 from signalstate.functions.numbers import parse_decimal, parse_integer
+from signalstate.functions.times import instant
 from signalstate.payloads import RAW_PAYLOAD, Field, PayloadFormat, payload_columns, state_payload
-from signalstate.schemas import DOUBLE, POSITION, REJECTED_RECORD
+from signalstate.schemas import DOUBLE, ENVELOPE, POSITION, REJECTED_RECORD, STRING, schema
 from signalstate.signals import VEHICLE_SIGNALS, Signals
 
 _JSON_WHITESPACE = " \t\r\n"
@@ -68,6 +70,28 @@ def decode_changelog(records: DataFrame, signals: Signals = VEHICLE_SIGNALS) ->
     )
 
 
+def salvage(rejects: DataFrame) -> DataFrame:
+    """The raw events that can be recovered from quarantined records without guessing.
+
+    That covers objects in single quotes or inside an array, a ``timestamp`` sent as ISO-8601
+    text, and a decimal comma. ``item_no`` numbers the objects of one record from 0.
+    """
+    all_text = schema(**{field.name: STRING for field in RAW_PAYLOAD})
+    objects = F.from_json("payload", ArrayType(all_text), {"allowSingleQuotes": "true"})
+    items = rejects.select(
+        *ENVELOPE.fieldNames(),
+        F.col("reason").alias("rejected_as"),
+        F.posexplode(objects).alias("item_no", "item"),
+    )
+    item = F.col("item")
+    millis = F.coalesce(instant(item["timestamp"]).cast("string"), item["timestamp"])
+    # With three digits after it, a comma could as well separate thousands.
+    number = F.regexp_replace(item["float_value"], r"^(-?\d+),(\d{1,2})$", "$1.$2")
+    repaired = F.to_json(item.withField("timestamp", millis).withField("float_value", number))
+    events = accepted(decode(items.withColumn("payload", repaired).drop("item")))
+    return events.where(F.col("did").isNotNull())
+
+
 def _with_field_text(records: DataFrame, fields: PayloadFormat) -> DataFrame:
     """Add ``_text``: the declared fields as written, or null if the payload is no object."""
     names = [field.name for field in fields]

@@ -31,30 +31,40 @@ def current_states(requests: DataFrame, state: DataFrame) -> DataFrame:
     return answers.select("request_id", *stored.columns).fillna({"is_found": False})
 
 
-def states_as_of(
-    requests: DataFrame,
+def with_past_state(
+    moments: DataFrame,
     history: DataFrame,
     signals: Signals = VEHICLE_SIGNALS,
     order: Order = BY_DEVICE_TIME,
 ) -> DataFrame:
-    """The state of each request's vehicle at ``to_ts``, rebuilt from the history.
+    """Add the state that each row's ``did`` had at its ``device_ts``, rebuilt from the history.
 
     ``oldest_ts`` and ``newest_ts`` span the device times of the readings that were chosen.
     """
-    moment = _bound("to_ts", _END_OF_TIME).alias("device_ts")
     values = {signal.column: latest(only_for(signal).cast(signal.data_type)) for signal in signals}
     times = {f"{signal.column}_ts": latest(only_for(signal, "device_ts")) for signal in signals}
     dated = readings(history.where(F.col("device_ts").isNotNull()), signals)
-    probes = requests.select("request_id", "did", moment)
-    return as_of_join(probes, dated, ["did"], order, **values, **times).select(
-        "request_id",
-        "did",
+    return as_of_join(moments, dated, ["did"], order, **values, **times).select(
+        *moments.columns,
         *values,
         F.array_min(F.array(*times)).alias("oldest_ts"),
         F.array_max(F.array(*times)).alias("newest_ts"),
     )
 
 
+def states_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """The state of each request's vehicle at ``to_ts``, or its last one if that is null."""
+    moments = requests.select("request_id", "did", _bound("to_ts", _END_OF_TIME).alias("device_ts"))
+    return with_past_state(moments, history).drop("device_ts")
+
+
+def freeze_frames(history: DataFrame, fault_sensor: str = "fault_code") -> DataFrame:
+    """Every reported fault with the state that its vehicle was in at that moment."""
+    reported = history.where((F.col("sensor_name") == fault_sensor) & (F.col("string_value") != ""))
+    faults = reported.select("did", "device_ts", F.col("string_value").alias("fault")).dropna()
+    return with_past_state(faults, history)
+
+
 def range_summaries(
     requests: DataFrame, history: DataFrame, order: Order = BY_DEVICE_TIME
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.columns import ColumnOrName, as_column
 from signalstate.functions.times import HOUR_MS
+from signalstate.operators.keyed import hash_first
 from signalstate.schemas import ARRIVAL
 
 SLICE = "_slice"
@@ -63,7 +64,7 @@ class Fold:
         nearest = F.min_by if self.backward else F.max_by
         return nearest(value, F.when(value.isNotNull(), rank))
 
-    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+    def over(self, value: Column, group: Sequence[ColumnOrName], order: Sequence[str]) -> Column:
         """The fold as a window expression. A row with nulls in ``order`` always comes first."""
         direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
         window = Window.partitionBy(*group).orderBy(*map(direction, order))
@@ -212,7 +213,7 @@ def _fold_slices(
 ) -> DataFrame:
     folded = sliced.unionByName(seeds, allowMissingColumns=True).withColumns(
         {
-            name: fold.over(F.col(_input(name)), [*keys, SLICE], order.columns)
+            name: fold.over(F.col(_input(name)), hash_first([*keys, SLICE]), order.columns)
             for name, fold in folds.items()
         }
     )

@@ -99,4 +99,41 @@ arrival_states AS NOT MATERIALIZED (
     FROM interpreted
     WHERE did IS NOT NULL
     GROUP BY log_name, did
+),
+-- Three fits of each vehicle's clock error, each over the points near the one before.
+clock_points AS (
+    SELECT did, device_ts - instant AS y, instant,
+        (instant - min(instant) OVER (PARTITION BY did)) / 86400000 AS x,
+        min(instant) OVER (PARTITION BY did) AS origin,
+        count(*) OVER (PARTITION BY did) AS n_points
+    FROM stored_events
+    WHERE did IS NOT NULL AND device_ts BETWEEN instant - 1800000 AND instant + 1800000
+),
+first_fit AS (
+    SELECT did, regr_intercept(y, x) AS a, regr_slope(y, x) AS b
+    FROM clock_points
+    GROUP BY did
+    HAVING count(*) >= 10 AND max(instant) - min(instant) >= 86400000
+),
+second_fit AS (
+    SELECT did, regr_intercept(y, x) AS a, regr_slope(y, x) AS b
+    FROM clock_points JOIN first_fit AS fit USING (did)
+    WHERE abs(y - fit.a - fit.b * x) <= 30000
+    GROUP BY did
+    HAVING count(*) >= 10 AND max(instant) - min(instant) >= 86400000
+),
+third_fit AS (
+    SELECT did, origin, n_points, count(*) AS n_kept,
+        regr_intercept(y, x) AS a, regr_slope(y, x) AS b
+    FROM clock_points JOIN second_fit AS fit USING (did)
+    WHERE abs(y - fit.a - fit.b * x) <= 30000
+    GROUP BY did, origin, n_points
+    HAVING count(*) >= 10 AND max(instant) - min(instant) >= 86400000
+),
+clocks AS (
+    SELECT did, n_points, n_kept,
+        CASE WHEN abs(a) < 0.001 THEN 0 ELSE a END AS offset_ms,
+        CASE WHEN abs(b) < 0.001 THEN 0 ELSE b END AS drift_ms_per_day,
+        origin
+    FROM third_fit
 )

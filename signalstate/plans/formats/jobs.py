@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalstate.operators import readings, snapshots
-from signalstate.operators.decode import accepted, decode, decode_changelog, rejected
+from signalstate.operators.decode import accepted, decode, decode_changelog, rejected, salvage
 from signalstate.operators.encode import encode, normalize
 from signalstate.operators.lookups import stack
 from signalstate.payloads import NORMALIZED_PAYLOAD, payload_columns
@@ -28,6 +28,11 @@ def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def salvage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can be recovered from undecodable raw records without guessing."""
+    return salvage(decode_rejects(spark, data_dir))
+
+
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized event of every valid raw record, as a batch job for backfills."""
     events = normalize(accepted(decode(json_log(spark, data_dir, "raw_log").read())))

@@ -45,6 +45,11 @@ def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.states_as_of(requests, read_table(spark, data_dir, "history_store"))
 
 
+def fault_freeze_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault code with the odometer, charge, speed and ignition at which it was raised."""
+    return lookups.freeze_frames(read_table(spark, data_dir, "history_store"))
+
+
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three rows of the history and of the state, in key order."""
     events = read_table(spark, data_dir, "history_store").select(

@@ -1,31 +1 @@
-WITH points AS (
-    SELECT did, device_ts - instant AS y, instant,
-        (instant - min(instant) OVER (PARTITION BY did)) / 86400000 AS x,
-        count(*) OVER (PARTITION BY did) AS n_points
-    FROM stored_events
-    WHERE did IS NOT NULL AND device_ts BETWEEN instant - 1800000 AND instant + 1800000
-),
-first_fit AS (
-    SELECT did, regr_intercept(y, x) AS a, regr_slope(y, x) AS b
-    FROM points
-    GROUP BY did
-    HAVING count(*) >= 10 AND max(instant) - min(instant) >= 86400000
-),
-second_fit AS (
-    SELECT did, regr_intercept(y, x) AS a, regr_slope(y, x) AS b
-    FROM points JOIN first_fit AS fit USING (did)
-    WHERE abs(y - fit.a - fit.b * x) <= 30000
-    GROUP BY did
-    HAVING count(*) >= 10 AND max(instant) - min(instant) >= 86400000
-),
-third_fit AS (
-    SELECT did, n_points, count(*) AS n_kept, regr_intercept(y, x) AS a, regr_slope(y, x) AS b
-    FROM points JOIN second_fit AS fit USING (did)
-    WHERE abs(y - fit.a - fit.b * x) <= 30000
-    GROUP BY did, n_points
-    HAVING count(*) >= 10 AND max(instant) - min(instant) >= 86400000
-)
-SELECT did, n_points, n_kept,
-    CASE WHEN abs(a) < 0.001 THEN 0 ELSE a END AS offset_ms,
-    CASE WHEN abs(b) < 0.001 THEN 0 ELSE b END AS drift_ms_per_day
-FROM third_fit
+SELECT did, n_points, n_kept, offset_ms, drift_ms_per_day FROM clocks

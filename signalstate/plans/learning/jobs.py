@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalstate.models import anomalies, battery_range, clock_drift, ignition, usage
+from signalstate.schemas import HISTORY_KEY
 from signalstate.sources.dataset import read_table
 
 
 def clock_drift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's clock offset and drift, so that device times can be corrected."""
-    return clock_drift.fit_clocks(read_table(spark, data_dir, "history_store"))
+    return clock_drift.fit_clocks(read_table(spark, data_dir, "history_store")).drop("origin")
+
+
+def clock_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true time of every history row whose vehicle's clock could be fitted."""
+    history = read_table(spark, data_dir, "history_store")
+    return clock_drift.correct_times(history.select(*HISTORY_KEY), clock_drift.fit_clocks(history))
 
 
 def battery_range_model(spark: SparkSession, data_dir: str) -> DataFrame:

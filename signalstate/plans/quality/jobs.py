@@ -40,3 +40,8 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that turn an odometer back or report movement with the ignition off."""
     return audits.contradictions(read_table(spark, data_dir, "signal_events"))
+
+
+def vehicle_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled vehicle ids that split one vehicle in two, each with the id likely meant."""
+    return audits.id_variants(read_table(spark, data_dir, "signal_events"))

@@ -6,6 +6,7 @@ all. Like Spark's streaming checkpoints, this needs a file system with atomic re
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cache, cached_property
 from tempfile import TemporaryDirectory
@@ -14,6 +15,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -91,10 +94,17 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = _local_root().name
-    return Folder(spark, root) / f"{purpose}-{uuid4().hex}"
+    folder = Folder(spark, root) / f"{purpose}-{uuid4().hex}"
+    logger.info("Writing to %s", folder.path)
+    return folder
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

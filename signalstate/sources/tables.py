@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalstate.operators.keyed import clustered, hash_first, latest_per_key, matching
-from signalstate.schemas import BIGINT, BOOLEAN, schema
+from signalstate.schemas import ARRIVAL, BIGINT, BOOLEAN, schema
 from signalstate.sources.folders import Folder
 from signalstate.sources.logs import BACKLOG_BATCH_BYTES
 
@@ -55,11 +55,12 @@ class AppendTable:
         reader = self.folder.spark.read.schema(self.schema)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """All rows and those yet to come."""
+    def stream(self, *, in_order: bool = False) -> DataFrame:
+        """All rows and those yet to come. With ``in_order`` no batch ends within one write."""
         self.folder.create()
         reader = self.folder.spark.readStream.schema(self.schema)
-        reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
+        if not in_order:
+            reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
@@ -112,9 +113,21 @@ class KeyedTable:
         return _version(self._parts())
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
+        """The current rows. Filters on key columns reach the Parquet scan.
+
+        Only the snapshot rows whose key was written again need a winner picked. While those keys
+        are few enough for Spark to broadcast, the rest of the snapshot is not shuffled at all.
+        """
         parts = self._parts()
-        return self._visible(self._scan(parts), parts)
+        snapshot = self._scan([part for part in parts if part.is_snapshot])
+        later = [part for part in parts if not part.is_snapshot]
+        if not later:
+            return self._visible(snapshot)
+        changes, key_hash = self._scan(later), F.xxhash64(*self.keys)
+        changed = changes.select(key_hash.alias("_changed")).distinct()
+        untouched = snapshot.join(changed, key_hash == F.col("_changed"), "left_anti")
+        contested = snapshot.join(changed, key_hash == F.col("_changed"), "left_semi")
+        return self._visible(untouched.union(self._winners(contested.union(changes))))
 
     def lookup(self, wanted: DataFrame, prune_by: str | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are part of the key.
@@ -128,7 +141,7 @@ class KeyedTable:
             values = [row[0] for row in wanted.select(prune_by).distinct().take(_MAX_PUSHED_VALUES)]
             if len(values) < _MAX_PUSHED_VALUES and None not in values:
                 rows = rows.where(F.col(prune_by).isin(values))
-        return self._visible(matching(rows, wanted) if parts else rows, parts)
+        return self._visible(self._winners(matching(rows, wanted)) if parts else rows)
 
     def outcomes(self, since: int, rewritten: str = "replaced") -> DataFrame:
         """The current rows, with what the writes after version ``since`` did to each.
@@ -235,10 +248,32 @@ class KeyedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.order, _VERSION])
 
-    def _visible(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
-        if not all(part.is_snapshot for part in parts):
-            rows = self._winners(rows).where(~F.col(_DELETED))
-        return rows.drop(_VERSION, _DELETED)
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """An existing table in a format that has MERGE, such as Delta Lake or Iceberg.
+
+    The stream writers take it in place of a :class:`KeyedTable`, and the same row wins.
+    """
+
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str] = ARRIVAL
+
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+        """Merge rows by key. Doing so twice is harmless, so no tag is kept."""
+        columns = rows.sparkSession.table(self.name).columns
+        incoming = latest_per_key(rows, self.keys, self.order).select(columns).alias("incoming")
+        same_key = " AND ".join(f"incoming.{key} <=> {self.name}.{key}" for key in self.keys)
+        new_rank, old_rank = (
+            F.struct(*(f"{side}.{name}" for name in self.order)) for side in ("incoming", self.name)
+        )
+        merge = incoming.mergeInto(self.name, F.expr(same_key))
+        merge.whenMatched(new_rank >= old_rank).updateAll().whenNotMatched().insertAll().merge()
 
 
 @dataclass(frozen=True)

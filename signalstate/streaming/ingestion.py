@@ -89,8 +89,7 @@ class Ingestion:
         if replace:
             name = uuid4().hex
             self._generation(name).catch_up(records)
-            switches = self.folder / "current"
-            (switches / f"{len(switches.names()) + 1:06d}-{name}").create()
+            self._switch_to(name)
         elif not interval:
             self.current().catch_up(records)
         return self.current().follow(records, interval) if interval else []
@@ -129,8 +128,8 @@ class Ingestion:
 
     def current(self) -> Generation:
         """The outputs that readers are meant to see."""
-        switches = (self.folder / "current").names()
-        return self._generation(switches[-1].partition("-")[2] if switches else "initial")
+        _, name = self._last_switch()
+        return self._generation(name)
 
     def history(self) -> DataFrame:
         """One row per vehicle, sensor and device time."""
@@ -144,5 +143,14 @@ class Ingestion:
         """The raw records that could not be decoded."""
         return self.current().normalizer.quarantine.read()
 
+    def _last_switch(self) -> tuple[int, str]:
+        """Each switch is an empty folder named for its number and the generation it leads to."""
+        number, name = max((self.folder / "current").names(), default="0-initial").split("-")
+        return int(number), name
+
+    def _switch_to(self, name: str) -> None:
+        number, _ = self._last_switch()
+        (self.folder / "current" / f"{number + 1:06d}-{name}").create()
+
     def _generation(self, name: str) -> Generation:
         return Generation(self.folder / "generations" / name, self.signals, self.recency)

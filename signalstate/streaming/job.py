@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from signalstate.sources.folders import Folder
+from signalstate.sources.folders import Folder, is_local
 
 # State grows with the fleet and never expires, so it is kept on disk rather than on the heap.
 # These apply only where the session has not chosen otherwise.
@@ -115,9 +115,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back afterwards."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # Partitions of state are never coalesced, and Spark's 200 overwhelm a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -23,7 +23,8 @@ EVENTS_PER_VEHICLE = {
     "busy": 800, "a": 400, "A": 400, "a ": 300, "": 200, "Prüf-7": 200, None: 80, "rare": 6, "1": 1,
 }
 LIMITS_MS = [1_000, 10_000, *(minutes * MINUTE_MS for minutes in (1, 5, 10, 15, 30, 60, 120))]
-SENSORS = ["odometer", "soc", "speed", "ignition_status"] * 5 + ["gear", "temp", "Speed", "", None]
+OTHER_SENSORS = ["gear", "temp", "fault_code", "Speed", "", None]
+SENSORS = ["odometer", "soc", "speed", "ignition_status"] * 5 + OTHER_SENSORS
 ODD_INTEGERS = [
     None, "", "+7", "007", " 7 ", "7\n", "\t7", "-3", "255", "12.5", "3e1", "٧", "2147483648",
 ]

@@ -1,13 +1,17 @@
-"""What is handed to the Kafka and MongoDB connectors. Neither system is contacted."""
+"""What is handed to Kafka, MongoDB and table formats with MERGE. None of them is contacted."""
 
 from datetime import datetime, timezone
 from unittest.mock import Mock, patch
 
+import pytest
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrameWriter
 
 from signalstate.operators.history import history_rows
+from signalstate.schemas import HISTORY_KEY
 from signalstate.sources.documents import HISTORY_DOCUMENT, DocumentCollection
 from signalstate.sources.logs import KafkaLog, to_kafka
+from signalstate.sources.tables import CatalogTable
 from tests.builders import START, event_log, json_log, reading, tuples
 
 
@@ -52,3 +56,10 @@ def test_a_collection_gets_the_last_arrival_of_each_id(spark):
     }
     documents = tuples(writer._df, "_id.did", "_id.sensor_name", "_id.timestamp", "int_value")
     assert documents == [("a", "soc", None, "2"), ("b", "soc", None, "3")]
+
+
+def test_a_merge_is_well_formed_though_plain_parquet_cannot_run_it(spark, folder):
+    rows = history_rows(event_log(spark, [reading("a", "soc", 1)]))
+    spark.catalog.createTable("merge_target", folder.path, "parquet", rows.schema)
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        CatalogTable("merge_target", HISTORY_KEY).upsert(rows)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from signalstate.functions.times import DAY_MS, HOUR_MS, SECOND_MS
+from signalstate.functions.times import DAY_MS, HOUR_MS, SECOND_MS, instant
 from signalstate.models import anomalies, clock_drift, ignition, usage
 from signalstate.operators.readings import samples
 from signalstate.plans.learning import jobs
@@ -24,8 +24,11 @@ def test_clock_drift_is_recovered_despite_outliers(spark):
         return {"did": did, "event_time": time_text(moment), "device_ts": moment + error}
 
     rows = [point("a", hour) for hour in range(100)] + [point("brief", hour) for hour in range(24)]
-    (fit,) = clock_drift.fit_clocks(frame(spark, HISTORY, rows)).collect()
-    assert tuple(fit) == ("a", 100, 95, pytest.approx(4_000), pytest.approx(240))
+    history = frame(spark, HISTORY, rows)
+    clocks = clock_drift.fit_clocks(history)
+    assert tuples(clocks) == [("a", 100, 95, pytest.approx(4_000), pytest.approx(240), START)]
+    corrected = clock_drift.correct_times(history, clocks)
+    assert corrected.where(F.col("corrected_ts") == instant("event_time")).count() == 95
 
 
 def test_clusters_are_stable_and_beat_equal_groups(spark, data_dir):

@@ -7,13 +7,13 @@ from math import isfinite
 
 import pytest
 
-from signalstate.operators.decode import accepted, decode, rejected
+from signalstate.operators.decode import accepted, decode, rejected, salvage
 from signalstate.operators.logs import field_census
 from signalstate.payloads import NORMALIZED_PAYLOAD, RAW_PAYLOAD, payload_columns, state_payload
 from signalstate.plans.formats.jobs import encode_keyed_json, export_documents
 from signalstate.sources.dataset import read_table
 from tests import brute_force
-from tests.builders import json_log, tuples
+from tests.builders import START, json_log, tuples
 
 
 def escaped(character: str) -> str:
@@ -95,6 +95,29 @@ def test_accepted_and_rejected_records_make_up_the_log(spark, payloads):
     assert accepted(decoded).count() == len(payloads) - len(rejects)
 
 
+def test_only_unambiguous_damage_is_salvaged(spark):
+    damaged = [
+        "{'did': 'a', 'timestamp': 1}",
+        '[{"did": "b", "float_value": 1.5}, {}, {"did": "c"}]',
+        '{"did": "d", "timestamp": "2026-03-07T01:00:00+01:00"}',
+        '{"did": "e", "float_value": "12,5"}',
+        '{"did": "f", "float_value": "12,500"}',
+        '{"did": "g", "timestamp": "soon"}',
+        '{"did": "h", "float_value": 12',
+        '[{"did": "i"}, {"did": "cut',
+        '{"did": "valid"}',
+        None,
+    ]
+    recovered = salvage(rejected(decode(json_log(spark, damaged))))
+    assert tuples(recovered, "did", "item_no", "rejected_as", "device_ts", "float_value") == [
+        ("a", 0, "not_object", 1, None),
+        ("b", 0, "not_object", None, 1.5),
+        ("c", 2, "not_object", None, None),
+        ("d", 0, "bad_timestamp", START, None),
+        ("e", 0, "bad_float", None, 12.5),
+    ]
+
+
 def test_census_matches_a_plain_json_parser(spark, payloads):
     kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
     expected = Counter(
