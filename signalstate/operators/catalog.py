@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from signalstate.functions.ranking import arrival
 from signalstate.functions.readings import only_for, slot_value
 from signalstate.functions.times import instant, utc_day
+from signalstate.operators.joins import join_per_key
+from signalstate.operators.sequences import BY_ARRIVAL
 from signalstate.schemas import SERIES_KEY, STRING
 from signalstate.signals import Signal, Signals
 from signalstate.sources.folders import materialize
@@ -84,15 +86,12 @@ def report_and_faults(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_catalog_values(events: DataFrame, catalog: DataFrame, how: str) -> DataFrame:
-    """Join events with their catalog entry and read the slot that it names.
-
-    Spark broadcasts the catalog if its size allows, and otherwise splits the skewed join.
-    """
+    """Join events with their catalog entry and read the slot that it names."""
     slot = F.col("value_slot")
     number = F.when(slot == "float_value", slot_value("float_value")).when(
         slot == "int_value", slot_value("int_value")
     )
     text = F.when(slot == "string_value", slot_value("string_value"))
     entries = catalog.withColumnRenamed("value_type", "expected_tag")
-    joined = events.join(entries, "sensor_name", how)
+    joined = join_per_key(events, entries, ["sensor_name"], BY_ARRIVAL, how)
     return joined.withColumns({"number_value": number, "text_value": text})

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.operators.encode import normalize
+from signalstate.operators.joins import join_per_key
 from signalstate.operators.keyed import last_arrivals
+from signalstate.operators.sequences import BY_ARRIVAL
 from signalstate.schemas import (
     ARRIVAL,
     EVENT_CONTENT,
@@ -43,7 +45,7 @@ def overwrite_audit(events: DataFrame) -> DataFrame:
     """
     hashed = events.withColumn("key_hash", F.xxhash64(*HISTORY_KEY))
     repeats = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
-    suspects = hashed.join(materialize(repeats, "repeated-keys"), "key_hash", "left_semi")
+    suspects = join_per_key(hashed, materialize(repeats, "repeated-keys"), ["key_hash"], BY_ARRIVAL)
 
     record = F.struct(*ARRIVAL, "row_time")
     content = F.struct(*EVENT_CONTENT)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.ranking import arrival
 
+SALT = "_salt"
+_SALT_VALUES = 1_024
+
 
 def hash_first(keys: Sequence[str]) -> list[Column]:
     """The key columns behind their hash, for steps that sort rows only to group them.
@@ -16,6 +19,11 @@ def hash_first(keys: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*keys), *map(F.col, keys)]
 
 
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Add the column ``SALT``, which splits rows that share a join key into many small groups."""
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALT_VALUES)))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of each key's rows, the whole row with the greatest ``order`` columns; nulls rank lowest.
 

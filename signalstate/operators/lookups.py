@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.functions.readings import only_for
+from signalstate.operators.joins import join_per_key
 from signalstate.operators.readings import readings
 from signalstate.operators.sequences import (
     BY_DEVICE_TIME,
@@ -23,11 +24,14 @@ from signalstate.signals import VEHICLE_SIGNALS, Signals
 _BEGINNING_OF_TIME = -(2**63)
 _END_OF_TIME = 2**63 - 1
 
+_BY_REQUEST = Order(("request_id",), 2**16)
+
 
 def current_states(requests: DataFrame, state: DataFrame) -> DataFrame:
     """The stored state of each request's vehicle, and whether there ``is_found`` one."""
+    asked = requests.select("request_id", "did")
     stored = state.withColumn("is_found", F.lit(True))
-    answers = requests.select("request_id", "did").join(stored, "did", "left")
+    answers = join_per_key(asked, stored, ["did"], _BY_REQUEST, "left")
     return answers.select("request_id", *stored.columns).fillna({"is_found": False})
 
 

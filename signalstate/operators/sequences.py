@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.columns import ColumnOrName, as_column
 from signalstate.functions.times import HOUR_MS
-from signalstate.operators.keyed import hash_first
+from signalstate.operators.keyed import SALT, hash_first, with_salt
 from signalstate.schemas import ARRIVAL
 
 SLICE = "_slice"
@@ -115,24 +115,24 @@ def as_of_join(
     """Give each probe the folds of its key's ``rows`` as they stood at the probe's moment.
 
     Both sides hold ``keys`` and the columns of ``order``; rows at the very moment count as before
-    it. Probes are sorted in among the rows, so no pairs are formed. Equal probes are answered
-    once, and only the slices that hold a probe are shuffled in full.
+    it. Probes are sorted in among the rows, so no pairs are formed, and only the slices that hold
+    a probe are shuffled in full. A moment that is asked for very often is answered once per salt.
     """
+    keys = list(keys)
     moment = [*keys, *order.columns]
-    asked = probes.select(moment).dropna().distinct().withColumn(SLICE, order.slice())
+    salted = with_salt(probes)
+    asked = salted.select(*moment, SALT).dropna().distinct()
+    asked = asked.withColumns({SLICE: order.slice(), _IS_PROBE: F.lit(True)})
     known = _with_inputs(rows, folds).select(*moment, *map(_input, folds))
-    known = known.withColumn(SLICE, order.slice())
+    known = known.withColumns({SLICE: order.slice(), _IS_PROBE: F.lit(False)})
 
-    def with_probes(side: DataFrame, shared: Sequence[str]) -> DataFrame:
-        relevant = side.join(asked.select(*shared).distinct(), list(shared), "left_semi")
-        return relevant.withColumn(_IS_PROBE, F.lit(False)).unionByName(
-            asked.withColumn(_IS_PROBE, F.lit(True)), allowMissingColumns=True
-        )
+    def only_asked(side: DataFrame, columns: list[str]) -> DataFrame:
+        return side.join(asked.select(columns).distinct(), columns, "left_semi")
 
-    seeds = _seeds(with_probes(known, keys), keys, order, folds)
-    nearby = with_probes(known, [*keys, SLICE])
-    answers = _fold_slices(nearby, seeds, keys, order.then(_IS_PROBE), folds).where(_IS_PROBE)
-    return probes.join(answers.drop(_IS_PROBE), moment, "left")
+    seeds = _seeds(known.unionByName(asked, allowMissingColumns=True), keys, order, folds)
+    nearby = only_asked(known, [*keys, SLICE]).unionByName(asked, allowMissingColumns=True)
+    folded = _fold_slices(nearby, only_asked(seeds, keys), keys, order.then(_IS_PROBE), folds)
+    return salted.join(folded.where(_IS_PROBE), [*moment, SALT], "left").drop(SALT, _IS_PROBE)
 
 
 def runs(

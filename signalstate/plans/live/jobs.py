@@ -64,7 +64,7 @@ def stream_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep speed statistics per vehicle over ten minutes, sliding by five."""
     job = SpeedWindows(work_folder(spark, "speed-windows"))
     job.catch_up(_events(spark, data_dir))
-    return job.table.read()
+    return job.windows()
 
 
 def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:

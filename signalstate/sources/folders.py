@@ -40,6 +40,8 @@ class Folder:
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is nothing at {self.path}")
         return self._file_system.getContentSummary(self._location).getLength()
 
     def create(self) -> None:

@@ -30,6 +30,7 @@ from signalstate.schemas import (
 from signalstate.signals import SOC, VEHICLE_SIGNALS, Signals, signal_schema
 from signalstate.sources.folders import Folder
 from signalstate.sources.tables import AppendTable, KeyedTable
+from signalstate.streaming.deduplication import first_arrivals, with_key_counts
 from signalstate.streaming.job import Batch, StreamJob, cached
 
 CHANGE = schema(LOG_POSITION, did=STRING, sensor_name=STRING, previous_reading=DOUBLE)
@@ -113,11 +114,7 @@ class LowBatteryAlerts(StreamJob):
 
 
 class AuditHistory(StreamJob):
-    """Appends to ``table`` the first arrival of each history key, and never changes a row.
-
-    ``dropDuplicates`` keeps an arbitrary row of a batch, not the first to arrive. Here the state
-    store only counts each key's events. A key is new if the batch accounts for its whole count.
-    """
+    """Appends to ``table`` the first arrival of each history key, and never changes a row."""
 
     output_mode = "update"
 
@@ -126,17 +123,10 @@ class AuditHistory(StreamJob):
         self.table = AppendTable(folder / "table", POSITIONED_HISTORY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rest = [name for name in LOGGED_EVENT.fieldNames() if name not in HISTORY_KEY]
-        events = stream.select(*HISTORY_KEY, F.struct(arrival(), *rest).alias("event"))
-        counts = stream.groupBy(*HISTORY_KEY).agg(F.count("*").alias("ever_seen"))
-        return events.unionByName(counts, allowMissingColumns=True)
+        return with_key_counts(stream.select(LOGGED_EVENT.fieldNames()), HISTORY_KEY)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        per_key = rows.groupBy(*HISTORY_KEY).agg(
-            F.min("event").alias("first"), (F.count("event") == F.max("ever_seen")).alias("is_new")
-        )
-        firsts = per_key.where("is_new").select(*HISTORY_KEY, "first.*")
-        self.table.append(history_rows(firsts), batch.tag)
+        self.table.append(history_rows(first_arrivals(rows, HISTORY_KEY)), batch.tag)
 
 
 def _after_state(stored: DataFrame, rows: DataFrame) -> DataFrame:

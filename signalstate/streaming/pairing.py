@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.readings import is_signal
 from signalstate.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, period_start
+from signalstate.operators.keyed import SALT, with_salt
 from signalstate.operators.readings import readings, timed
 from signalstate.schemas import ARRIVAL, BIGINT, DOUBLE, INT, LOG_POSITION, STRING, schema
 from signalstate.signals import ODOMETER, SPEED
@@ -67,18 +68,19 @@ class SpeedOdometerPairs(StreamJob):
             self._pairs.upsert(self._pair(speeds, odometers), batch.tag)
 
     def _pair(self, speeds: DataFrame, odometers: DataFrame) -> DataFrame:
-        """The window sees each millisecond at most twice, however many events share it."""
+        """Speeds of one millisecond enter the window once per salt, however many they are."""
+        salted, probe = with_salt(speeds), [*_MOMENT, SALT]
         offers = odometers.select(*_MOMENT, F.struct("instant", "reading").alias("offer"))
-        timeline = offers.unionByName(speeds.select(*_MOMENT).distinct(), allowMissingColumns=True)
+        timeline = offers.unionByName(salted.select(probe).distinct(), allowMissingColumns=True)
         is_speed = F.col("offer").isNull()
         so_far = Window.partitionBy(*_MINUTE).orderBy("instant", is_speed)
         partners = (
             timeline.withColumn("partner", F.last("offer", ignorenulls=True).over(so_far))
             .where(is_speed & (F.col("instant") - F.col("partner.instant") <= self.reach_ms))
             .select(
-                *_MOMENT,
+                *probe,
                 F.col("partner.instant").alias("odo_instant"),
                 F.col("partner.reading").alias("odo"),
             )
         )
-        return speeds.join(partners, list(_MOMENT), "left")
+        return salted.join(partners, probe, "left")

@@ -5,16 +5,27 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.columns import once
 from signalstate.functions.readings import in_range
-from signalstate.functions.times import HOUR_MS, MINUTE_MS, instant, period_start
+from signalstate.functions.times import HOUR_MS, MINUTE_MS, instant, period_start, utc_day
 from signalstate.operators.readings import signal_rows, timed
-from signalstate.schemas import BIGINT, DOUBLE, ENVELOPE, INT, SERIES_KEY, STRING, schema
+from signalstate.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    ENVELOPE,
+    INT,
+    POSITION,
+    SERIES_KEY,
+    STRING,
+    schema,
+)
 from signalstate.signals import SPEED
 from signalstate.sources.folders import Folder
 from signalstate.sources.tables import AppendTable, KeyedTable
+from signalstate.streaming.deduplication import first_arrivals, with_key_counts
 from signalstate.streaming.job import Batch, StreamJob, cached
 
-SPEED_WINDOW = schema(
-    did=STRING, window_start=BIGINT, n_readings=BIGINT, mean_speed=DOUBLE, max_speed=INT
+SPEED_TOTALS = schema(
+    utc_day=DATE, did=STRING, window_start=BIGINT, n_readings=BIGINT, total=BIGINT, max_speed=INT
 )
 SIGNAL_WINDOW = schema(
     did=STRING,
@@ -37,13 +48,15 @@ DIVERTED_READING = schema(
 
 
 class SpeedWindows(StreamJob):
-    """Upserts into ``table`` the speed statistics of overlapping windows whenever they change.
+    """Upserts the speed statistics of overlapping windows whenever a batch changes them.
 
     A resent event counts once. No event is too late, so the state is never evicted; where that
     costs too much, use :class:`FinalWindows`.
     """
 
     output_mode = "update"
+    _SAME_READING = ("did", "device_ts", "instant", "speed")
+    _SAME_WINDOW = ("utc_day", "did", "window_start")
 
     def __init__(
         self, folder: Folder, length_ms: int = 10 * MINUTE_MS, slide_ms: int = 5 * MINUTE_MS
@@ -51,28 +64,36 @@ class SpeedWindows(StreamJob):
         super().__init__(folder)
         self.length_ms = length_ms
         self.slide_ms = slide_ms
-        self.table = KeyedTable(folder / "table", SPEED_WINDOW, ["did", "window_start"])
+        self._totals = KeyedTable(folder / "table", SPEED_TOTALS, self._SAME_WINDOW)
+
+    def windows(self) -> DataFrame:
+        """One row per vehicle and window that has readings."""
+        mean = (F.col("total") / F.col("n_readings")).alias("mean_speed")
+        return self._totals.read().select("did", "window_start", "n_readings", mean, "max_speed")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         speeds = timed(signal_rows(stream, [SPEED]).where(in_range([SPEED])))
+        typed = speeds.withColumn("speed", F.col("reading").cast("int"))
+        return with_key_counts(typed.select(*self._SAME_READING, *POSITION), self._SAME_READING)
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
         window = F.window(
             F.timestamp_millis("instant"), _duration(self.length_ms), _duration(self.slide_ms)
         )
-        return (
-            speeds.select("did", "device_ts", "instant", F.col("reading").cast("int"))
-            .distinct()
-            .groupBy("did", window)
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.avg("reading").alias("mean_speed"),
-                F.max("reading").alias("max_speed"),
-            )
-            .withColumn("window_start", F.unix_millis("window.start"))
+        start = F.unix_millis("window.start")
+        entries = first_arrivals(rows, self._SAME_READING).select("did", "speed", window)
+        one_each = entries.select(utc_day(start), "did", start, F.lit(1), "speed", "speed")
+        with cached(self._add_up(one_each.toDF(*SPEED_TOTALS.fieldNames()))) as added:
+            stored = self._totals.lookup(added.select(*self._SAME_WINDOW), prune_by="utc_day")
+            self._totals.upsert(self._add_up(stored.unionByName(added)), batch.tag)
+
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*self._SAME_WINDOW).agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("total").alias("total"),
+            F.max("max_speed").alias("max_speed"),
         )
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(rows, batch.tag)
-
 
 class FinalWindows(StreamJob):
     """Appends each vehicle's hourly signal statistics to ``windows`` once, when they are final.

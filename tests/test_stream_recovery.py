@@ -29,7 +29,7 @@ EVENT_STREAMS = [
     (ChangeFeed, lambda job: job.feed.read(), "stream_state_changes", IN_ORDER),
     (LowBatteryAlerts, lambda job: job.alerts.read(), "stream_low_battery_alerts", IN_ORDER),
     (AuditHistory, lambda job: job.table.read(), "stream_immutable_history", IN_ORDER),
-    (SpeedWindows, lambda job: job.table.read(), "stream_speed_windows", SHUFFLED),
+    (SpeedWindows, SpeedWindows.windows, "stream_speed_windows", SHUFFLED),
     (ActivitySessions, lambda job: job.sessions.read(), "stream_activity_sessions", SHUFFLED),
     (SilenceAlerts, SilenceAlerts.alerts, "stream_silence_alerts", IN_ORDER),
     (SilenceAlerts, SilenceAlerts.alerts, "stream_silence_alerts", SHUFFLED),
