@@ -1,7 +1,7 @@
 """Inferring whether the ignition is on from the other signals, to stand in for lost events.
 
-What gives a running vehicle away is that it moves and that it reports often. The features are
-therefore the latest speed and the age of each signal's latest sample, cut into bands.
+A running vehicle gives itself away by moving and by reporting often, and a switch by the samples
+sent along with it. The features are therefore how long ago each kind of sample was last seen.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,31 +16,31 @@ from signalstate.operators.sequences import BY_DEVICE_TIME, Order, latest, runni
 from signalstate.signals import IGNITION, ODOMETER, SOC, SPEED
 from signalstate.sources.folders import materialize
 
-# Band 0 is an age below 4 seconds, and each band reaches four times as far as the one before.
-# The last band also holds signals that were never seen.
-AGE_BANDS = 8
-PREDICTORS = (ODOMETER, SOC, SPEED)
-# The number of values of each feature. The speed's age band comes in two: standing and moving.
-LEVELS = {"odo_age": AGE_BANDS, "soc_age": AGE_BANDS, "speed_age": 2 * AGE_BANDS}
+# An age's band is the number of these limits that it reaches; band 0 is the very same moment.
+AGE_LIMITS_MS = (1, *(SECOND_MS * 4**power for power in range(1, 8)))
+AGES = ("odometer_age", "soc_age", "moving_age", "standing_age", "any_age")
+FEATURES = (*AGES, "is_moving")
 REGULARIZATION = 0.01
 
 
 def labelled_moments(history: DataFrame, order: Order = BY_DEVICE_TIME) -> DataFrame:
     """Every ignition sample with the features that the other signals had up to that moment."""
-    context = running(
-        samples(history).withColumn("is_label", is_signal(IGNITION)),
-        ["did"],
-        order.then("is_label"),
-        speed=latest(only_for(SPEED)),
-        **{f"{signal.column}_ts": latest(only_for(signal, "device_ts")) for signal in PREDICTORS},
-    )
-    features = {f"{s.column}_age": _age_band(F.col(f"{s.column}_ts")) for s in PREDICTORS}
-    features["speed_age"] += F.when(F.col("speed") > 0, AGE_BANDS).otherwise(0)
-    return context.where("is_label").select(
+    kinds = {
+        "odometer": is_signal(ODOMETER),
+        "soc": is_signal(SOC),
+        "moving": only_for(SPEED) > 0,
+        "standing": only_for(SPEED) == 0,
+    }
+    last_seen = {kind: latest(F.when(test, F.col("device_ts"))) for kind, test in kinds.items()}
+    marked = samples(history).withColumn("is_label", is_signal(IGNITION))
+    context = running(marked, ["did"], order.then("is_label"), **last_seen).where("is_label")
+    is_moving = F.coalesce(F.col("moving") == F.greatest("moving", "standing"), F.lit(False))
+    return context.withColumn("any", F.greatest(*kinds)).select(
         "did",
         "device_ts",
         F.col("reading").cast("int").alias("ignition"),
-        *(feature.alias(name) for name, feature in features.items()),
+        *(_age_band(kind).alias(f"{kind}_age") for kind in (*kinds, "any")),
+        is_moving.alias("is_moving"),
     )
 
 
@@ -50,7 +50,7 @@ def predict(training: DataFrame, moments: DataFrame) -> DataFrame:
     Moments with equal features are counted first. The regression then iterates over at most two
     weighted rows per combination of bands, however long the history is.
     """
-    counts = training.groupBy(*LEVELS, "ignition").agg(F.count("*").alias("weight"))
+    counts = training.groupBy(*FEATURES, "ignition").agg(F.count("*").alias("weight"))
     # In one sorted file the cells add up in the same order every time, and so the fit is the same.
     cells = materialize(counts.repartition(1).sortWithinPartitions(counts.columns), "cells")
     on, total = cells.select(F.sum(F.col("weight") * F.col("ignition")), F.sum("weight")).first()
@@ -61,8 +61,8 @@ def predict(training: DataFrame, moments: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         labelCol="ignition", weightCol="weight", regParam=REGULARIZATION, tol=1e-4
     )
-    model = regression.fit(cells.withColumn("features", _one_hot()))
-    scored = model.transform(moments.withColumn("features", _one_hot()))
+    model = regression.fit(cells.withColumn("features", _feature_vector()))
+    scored = model.transform(moments.withColumn("features", _feature_vector()))
     return scored.select(*moments.columns, vector_to_array("probability")[1].alias("p_on"))
 
 
@@ -74,17 +74,17 @@ def predict_held_out(history: DataFrame, held_out_days: int = 3) -> DataFrame:
     last_days = calendar.orderBy(F.desc("day")).take(held_out_days)
     is_held_out = day.isin([row.day for row in last_days])
     scored = predict(moments.where(~is_held_out), moments.where(is_held_out))
-    return scored.drop(*LEVELS)
+    return scored.drop(*FEATURES)
 
 
-def _age_band(seen_at: Column) -> Column:
-    seconds = (F.col("device_ts") - seen_at) / SECOND_MS
-    band = F.when(seconds < 1, 0).otherwise(F.floor(F.log2(seconds) / 2))
-    return F.least(band, F.lit(AGE_BANDS - 1)).cast("int")
+def _age_band(seen_at: str) -> Column:
+    """What was never seen falls into the last band."""
+    reached = (f"if(device_ts - `{seen_at}` < {limit}, 0, 1)" for limit in AGE_LIMITS_MS)
+    return F.expr(" + ".join(reached))
 
 
-def _one_hot() -> Column:
-    indicators = [
-        f"double({name} = {level})" for name, levels in LEVELS.items() for level in range(levels)
-    ]
-    return array_to_vector(F.expr(f"array({', '.join(indicators)})"))
+def _feature_vector() -> Column:
+    """One indicator per age and limit. Unlike one-hot coding, that keeps near bands alike."""
+    is_younger = [f"{age} <= {band}" for age in AGES for band in range(len(AGE_LIMITS_MS))]
+    indicators = F.expr(f"array({', '.join(is_younger)}, is_moving)")
+    return array_to_vector(indicators.cast("array<double>"))

@@ -48,44 +48,14 @@ class Deadband:
     heartbeat_ms: int
 
     def successors(self, rows: pa.RecordBatch, ends: np.ndarray) -> np.ndarray:
-        """For each row, the row chosen after it, or the end of its group.
-
-        Every row skips ahead over aligned blocks of rows that all stay close to it, first in
-        doubling and then in halving block sizes. That takes O(n log n) even for a flat signal.
-        """
+        """For each row, the row chosen after it, or the end of its group."""
         times, values = _numbers(rows, "device_ts"), _numbers(rows, "reading")
         sensors = pc.index_in(rows["sensor_name"], pa.array(list(self.bands))).to_numpy()
-        band = np.array(list(self.bands.values()))[sensors]
-        ahead = np.arange(1, len(rows) + 1)
-
-        def skip(active: np.ndarray, level: int) -> np.ndarray:
-            start = ahead[active]
-            stop = start + (1 << level)
-            block = np.minimum(start >> level, len(lows[level]) - 1)
-            close = (
-                (stop <= ends[active])
-                & (times[np.minimum(stop, len(rows)) - 1] - times[active] < self.heartbeat_ms)
-                & (highs[level][block] - values[active] <= band[active])
-                & (values[active] - lows[level][block] <= band[active])
-            )
-            ahead[active[close]] = stop[close]
-            return close
-
-        lows, highs, stopped = [], [], []
-        moving = np.arange(len(rows))
-        while len(moving):
-            level = len(stopped)
-            blocks = np.arange(0, len(rows), 1 << level)
-            lows.append(np.minimum.reduceat(values, blocks))
-            highs.append(np.maximum.reduceat(values, blocks))
-            aligned = (ahead[moving] >> level) % 2 == 1
-            passed = ~aligned
-            passed[aligned] = skip(moving[aligned], level)
-            stopped.append(moving[~passed])
-            moving = moving[passed]
-        for level in reversed(range(len(stopped) - 1)):
-            skip(np.concatenate(stopped[level + 1 :]), level)
-        return ahead
+        bands = np.array(list(self.bands.values()))[sensors]
+        # Leaving out the step back between groups gives one rising clock for the whole batch.
+        clock = np.cumsum(np.clip(np.diff(times, prepend=times[0]), 0, self.heartbeat_ms))
+        heartbeats = np.searchsorted(clock, clock + self.heartbeat_ms)
+        return _first_departures(values, bands, np.minimum(heartbeats, ends))
 
 
 Rule = PlausibleRise | Deadband
@@ -155,11 +125,12 @@ def stitch(
             if key != series:
                 series, leader = key, (None, None)
             own = slice(first, ends[first])
-            # A slice that has only borrowed samples may offer no way in, and is then passed over.
-            for way in first + np.flatnonzero((entries[own] == leader[0]) | afresh[own])[:1]:
-                taken.append(way)
+            ways_in = first + np.flatnonzero((entries[own] == leader[0]) | afresh[own])
+            # A slice that has only borrowed samples may offer none, and is then passed over.
+            if len(ways_in):
+                taken.append(ways_in[0])
                 leaders.append(leader)
-                leader = exit_times[way], exit_readings[way]
+                leader = exit_times[ways_in[0]], exit_readings[ways_in[0]]
         yield _with_columns(
             links.take(pa.array(taken, pa.int64())),
             device_ts=pa.array([time for time, _ in leaders], pa.int64()),
@@ -167,6 +138,38 @@ def stitch(
         )
 
 
+def _first_departures(values: np.ndarray, bands: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each row, the first later row whose value is outside its band, or else its limit.
+
+    Stepping row by row would be quadratic for a flat signal. So every row jumps over whole blocks
+    of rows whose extremes lie within its band. The blocks of level k hold 2**k rows.
+    """
+    cursors = np.arange(1, len(values) + 1)
+
+    def try_jump(rows: np.ndarray, level: int) -> np.ndarray:
+        blocks = np.arange(0, len(values), 2**level)
+        block = np.minimum(cursors[rows] // 2**level, len(blocks) - 1)
+        above = np.maximum.reduceat(values, blocks)[block] - values[rows]
+        below = values[rows] - np.minimum.reduceat(values, blocks)[block]
+        fits = cursors[rows] + 2**level <= limits[rows]
+        jumped = fits & (np.maximum(above, below) <= bands[rows])
+        cursors[rows[jumped]] += 2**level
+        return jumped
+
+    # Ever larger blocks, until one of them holds the departure.
+    climbing, stopped_at = np.arange(len(values)), []
+    while len(climbing):
+        level = len(stopped_at)
+        goes_on = cursors[climbing] % 2 ** (level + 1) == 0
+        goes_on[~goes_on] = try_jump(climbing[~goes_on], level)
+        stopped_at.append(climbing[~goes_on])
+        climbing = climbing[goes_on]
+    # Then ever smaller blocks within that one.
+    for level in reversed(range(len(stopped_at) - 1)):
+        try_jump(np.concatenate(stopped_at[level + 1 :]), level)
+    return cursors
+
+
 def _with_columns(rows: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({**dict(zip(rows.column_names, rows.columns, strict=True)), **columns})
 

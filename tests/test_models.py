@@ -68,7 +68,7 @@ def test_ignition_beats_the_base_rate_without_seeing_held_out_labels(spark, flee
     assert scored.p_on.between(0, 1).all()
     base_rate = labels.reading[labels.device_ts < cutoff].mean()
     error, base_error = (((p - scored.ignition) ** 2).mean() for p in (scored.p_on, base_rate))
-    assert error <= 0.9 * base_error
+    assert error <= 0.7 * base_error
 
     is_held_out = (F.col("sensor_name") == IGNITION.sensor) & (F.col("device_ts") >= cutoff)
     opposite = F.when(F.col("int_value") == "0", "1").when(F.col("int_value") == "1", "0")
@@ -80,7 +80,8 @@ def test_ignition_beats_the_base_rate_without_seeing_held_out_labels(spark, flee
 def test_ignition_features_ignore_later_samples(spark):
     so_far = [("a", "speed", 0, 0), ("a", "soc", 60_000, 80), ("a", "ignition_status", 60_000, 1)]
     features = ignition.labelled_moments(history_of(spark, [*so_far, ("a", "speed", 60_001, 90)]))
-    assert tuples(features, "odo_age", "soc_age", "speed_age") == [(ignition.AGE_BANDS - 1, 0, 2)]
+    never = len(ignition.AGE_LIMITS_MS)
+    assert tuples(features, *ignition.FEATURES) == [(never, 0, never, 3, 0, False)]
 
 
 def test_ignition_is_a_coin_toss_without_training_data(spark):
