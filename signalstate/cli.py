@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.functions.ranking import Recency
 from signalstate.operators.catalog import catalog_signals
 from signalstate.payloads import state_payload
@@ -15,7 +16,6 @@ from signalstate.schemas import CATALOG_ENTRY, HISTORY_KEY, POSITION
 from signalstate.session import build_session
 from signalstate.signals import VEHICLE_SIGNALS
 from signalstate.sources.documents import HISTORY_DOCUMENT, DocumentCollection, DocumentShape
-from signalstate.sources.folders import Folder
 from signalstate.sources.logs import FileLog, KafkaLog
 from signalstate.streaming.ingestion import Ingestion
 from signalstate.streaming.job import await_all

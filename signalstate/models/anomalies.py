@@ -10,12 +10,12 @@ exceeds what a vehicle's own situations lead one to expect.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.readings import in_range, only_for
 from signalstate.functions.times import MINUTE_MS, SECOND_MS, utc_day
 from signalstate.operators.readings import signal_rows, with_sound_clock
 from signalstate.operators.sequences import BY_DEVICE_TIME, Order, previous, running
 from signalstate.signals import SPEED, VEHICLE_SIGNALS
-from signalstate.sources.folders import materialize
 
 # A step is wild if no more than this share of the fleet's steps in its situation is as large.
 WILD_SHARE = 0.05
@@ -68,10 +68,11 @@ def _count_outcomes(history: DataFrame, order: Order) -> DataFrame:
         "reading", F.when(in_range(), F.col("reading"))
     )
     sampled_at = F.when(F.col("reading").isNotNull(), F.col("device_ts"))
+    turn = F.coalesce(*(only_for(signal, F.lit(n)) for n, signal in enumerate(VEHICLE_SIGNALS)))
     context = running(
-        events,
+        events.withColumn("turn", turn),
         ["did"],
-        order.then("sensor_name"),
+        order.then("turn"),
         **{signal.column: previous(only_for(signal)) for signal in VEHICLE_SIGNALS},
         **{f"{s.column}_ts": previous(only_for(s, sampled_at)) for s in VEHICLE_SIGNALS},
     )

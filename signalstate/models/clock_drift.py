@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.readings import timed, with_sound_clock
 from signalstate.operators.sequences import BY_DEVICE_TIME, Order
-from signalstate.sources.folders import materialize
 
 # A larger difference is a wrong date on one side, not a drifting clock.
 MAX_CLOCK_ERROR_MS = 30 * MINUTE_MS
@@ -15,7 +15,7 @@ MIN_POINTS = 10
 MIN_SPAN_MS = DAY_MS
 NEGLIGIBLE = 0.001
 
-_BY_INSTANT = Order(("instant",), HOUR_MS)
+_BY_INSTANT = Order("instant", HOUR_MS)
 
 
 def fit_clocks(

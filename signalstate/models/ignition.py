@@ -9,12 +9,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.readings import is_signal, only_for
 from signalstate.functions.times import SECOND_MS, utc_day
 from signalstate.operators.readings import samples
 from signalstate.operators.sequences import BY_DEVICE_TIME, Order, latest, running
 from signalstate.signals import IGNITION, ODOMETER, SOC, SPEED
-from signalstate.sources.folders import materialize
 
 # An age's band is the number of these limits that it reaches; band 0 is the very same moment.
 AGE_LIMITS_MS = (1, *(SECOND_MS * 4**power for power in range(1, 8)))

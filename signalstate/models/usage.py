@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.operators.readings import samples
 from signalstate.operators.sequences import Order, rows_so_far, running
 from signalstate.signals import SPEED
-from signalstate.sources.folders import materialize
 
 FEATURES = ("mean_speed", "stopped_percent")
 MIN_SAMPLES = 10
@@ -46,7 +46,7 @@ def cluster(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         return stored.select(*profiles.columns, F.lit(0).alias("cluster_no"))
 
     one_series = stored.withColumn("fleet", F.lit("all"))
-    ranked = running(one_series, ["fleet"], Order(("place",), 2**16), rank=rows_so_far())
+    ranked = running(one_series, ["fleet"], Order("place", 2**16), rank=rows_so_far())
     centres = _centres(ranked, _equal_group(F.col("rank") - 1, vehicles, clusters))
     for _ in range(MAX_ITERATIONS):
         earlier, centres = centres, _centres(stored, _nearest(centres))

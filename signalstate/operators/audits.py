@@ -1,19 +1,19 @@
 """Checks on how far the latest state can be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.columns import once
 from signalstate.functions.numbers import finite
 from signalstate.functions.ranking import arrival
-from signalstate.functions.readings import is_signal, numeric_reading, only_for
+from signalstate.functions.readings import numeric_reading, only_for
 from signalstate.functions.times import DAY_MS, HOUR_MS, instant
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.readings import readings, signal_rows
 from signalstate.operators.sequences import BY_ARRIVAL, Order, greatest_before, previous, running
 from signalstate.schemas import ARRIVAL, POSITION, SERIES_KEY
 from signalstate.signals import IGNITION, ODOMETER, SPEED, VEHICLE_SIGNALS, Signals
-from signalstate.sources.folders import materialize
 
 
 def signal_freshness(
@@ -131,26 +131,31 @@ def late_events(events: DataFrame, order: Order = BY_ARRIVAL) -> DataFrame:
 
 def contradictions(events: DataFrame, order: Order = BY_ARRIVAL) -> DataFrame:
     """The events that turn an odometer back, or report movement while the ignition is off."""
-    seen = F.struct("reading", "row_time")
     context = running(
         readings(events, [ODOMETER, SPEED, IGNITION]),
         ["did"],
         order,
-        odometer=previous(only_for(ODOMETER, seen)),
-        ignition=previous(only_for(IGNITION, seen)),
+        odometer=previous(only_for(ODOMETER)),
+        odometer_at=previous(only_for(ODOMETER, "row_time")),
+        ignition=previous(only_for(IGNITION)),
+        ignition_at=previous(only_for(IGNITION, "row_time")),
     )
-    reading = F.col("reading")
-    backwards = is_signal(ODOMETER) & (reading < F.col("odometer.reading"))
-    moving_while_off = is_signal(SPEED) & (reading > 0) & (F.col("ignition.reading") == 0)
-    earlier = F.when(backwards, F.col("odometer")).otherwise(F.col("ignition"))
-    return context.where(backwards | moving_while_off).select(
-        *POSITION,
-        "did",
-        F.when(backwards, "odometer_backwards").otherwise("moving_while_off").alias("issue"),
-        reading,
-        earlier["reading"].alias("earlier_reading"),
-        earlier["row_time"].alias("earlier_row_time"),
+
+    def finding(issue: str, compared_with: str) -> Column:
+        return F.struct(
+            F.lit(issue).alias("issue"),
+            "reading",
+            F.col(compared_with).alias("earlier_reading"),
+            F.col(f"{compared_with}_at").alias("earlier_row_time"),
+        )
+
+    backwards = only_for(ODOMETER) < F.col("odometer")
+    moving_while_off = (only_for(SPEED) > 0) & (F.col("ignition") == 0)
+    found = F.when(backwards, finding("odometer_backwards", "odometer")).otherwise(
+        finding("moving_while_off", "ignition")
     )
+    flagged = context.where(backwards | moving_while_off).withColumn("finding", found)
+    return flagged.select(*POSITION, "did", "finding.*")
 
 
 def id_variants(events: DataFrame) -> DataFrame:

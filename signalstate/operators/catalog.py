@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.ranking import arrival
 from signalstate.functions.readings import only_for, slot_value
 from signalstate.functions.times import instant, utc_day
@@ -10,7 +11,6 @@ from signalstate.operators.joins import join_per_key
 from signalstate.operators.sequences import BY_ARRIVAL
 from signalstate.schemas import SERIES_KEY, STRING
 from signalstate.signals import Signal, Signals
-from signalstate.sources.folders import materialize
 
 # Each signal becomes a column, and Spark plans wider tables poorly.
 MAX_STATE_COLUMNS = 2_000

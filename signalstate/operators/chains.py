@@ -17,13 +17,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.times import HOUR_MS
 from signalstate.operators import chain_rules
 from signalstate.operators.chain_rules import Deadband, Rule
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.sequences import SLICE, Order
 from signalstate.schemas import BIGINT, BOOLEAN, DOUBLE, schema
-from signalstate.sources.folders import materialize
 
 # Executors then need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(chain_rules)
@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(chain_rules)
 _MIN_LONG_SAMPLES = 20_000
 _MAX_SHORT_SAMPLES = 2_000_000
 # Slices are much wider than the stretch they borrow, which keeps copies and links few.
-CHAIN_ORDER = Order(("device_ts",), 4 * HOUR_MS)
+CHAIN_ORDER = Order("device_ts", 4 * HOUR_MS)
 
 
 def follow_chains(

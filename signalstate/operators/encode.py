@@ -1,11 +1,8 @@
 """From typed rows to log records with a vehicle key and a JSON payload."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalstate.functions.columns import ColumnOrName
 from signalstate.functions.numbers import finite
 from signalstate.functions.times import ingestion_text
 from signalstate.payloads import NORMALIZED_PAYLOAD, PayloadFormat
@@ -20,14 +17,9 @@ def wire_columns(fields: PayloadFormat) -> list[Column]:
     ]
 
 
-def json_object(members: Sequence[ColumnOrName], *, sparse: bool = False) -> Column:
-    """Columns as one JSON object. Nulls are written out unless it is ``sparse``."""
-    return F.to_json(F.struct(*members), {"ignoreNullFields": str(sparse).lower()})
-
-
 def with_payload(rows: DataFrame, fields: PayloadFormat, *, sparse: bool = False) -> DataFrame:
-    """Add ``record_key``, which is the vehicle, and the JSON ``payload``."""
-    payload = json_object(wire_columns(fields), sparse=sparse)
+    """Add the vehicle as ``record_key``, and a JSON ``payload``; a ``sparse`` one omits nulls."""
+    payload = F.to_json(F.struct(*wire_columns(fields)), {"ignoreNullFields": str(sparse).lower()})
     return rows.withColumns({"record_key": F.col("did"), "payload": payload})
 
 

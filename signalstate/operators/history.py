@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.operators.encode import normalize
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.keyed import last_arrivals
@@ -18,7 +19,6 @@ from signalstate.schemas import (
     POSITIONED_HISTORY,
     VALUE_SLOTS,
 )
-from signalstate.sources.folders import materialize
 
 
 def history_rows(events: DataFrame) -> DataFrame:

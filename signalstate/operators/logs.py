@@ -1,7 +1,5 @@
 """Upkeep and inspection of logs: re-keying, compaction, profiles and completeness."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +92,7 @@ def offset_gaps(records: DataFrame, order: Order = BY_ARRIVAL) -> DataFrame:
     neighbours = running(
         records,
         ["log_partition"],
-        replace(order, columns=("log_offset",)),
+        order,
         offset_before=previous("log_offset"),
         row_time_before=previous("row_time"),
     )

@@ -1,7 +1,4 @@
-"""Answering many requests against the two stores at once, and previewing tables."""
-
-from collections.abc import Mapping, Sequence
-from functools import reduce
+"""Answering many questions against the two stores at once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +21,7 @@ from signalstate.signals import VEHICLE_SIGNALS, Signals
 _BEGINNING_OF_TIME = -(2**63)
 _END_OF_TIME = 2**63 - 1
 
-_BY_REQUEST = Order(("request_id",), 2**16)
+_BY_REQUEST = Order("request_id", 2**16)
 
 
 def current_states(requests: DataFrame, state: DataFrame) -> DataFrame:
@@ -110,20 +107,5 @@ def range_summaries(
     )
 
 
-def head(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows in key order, nulls last, numbered from 1 as ``row_no``."""
-    first = rows.orderBy(*map(F.asc_nulls_last, keys)).limit(count)
-    rank = F.struct(*(part for key in keys for part in (F.col(key).isNull(), F.col(key))))
-    gathered = F.sort_array(F.collect_list(F.struct(rank, F.struct("*").alias("row"))))
-    numbered = first.agg(gathered.alias("rows")).select(F.posexplode("rows.row"))
-    return numbered.select((F.col("pos") + 1).alias("row_no"), "col.*")
-
-
-def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several tables together, each with its table's name in the column ``label``."""
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
-    return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), labelled)
-
-
 def _bound(name: str, if_open: int) -> Column:
     return F.coalesce(name, F.lit(if_open))

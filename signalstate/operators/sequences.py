@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from signalstate.functions.columns import ColumnOrName, as_column
 from signalstate.functions.times import HOUR_MS
 from signalstate.operators.keyed import SALT, hash_first, with_salt
-from signalstate.schemas import ARRIVAL
 
 SLICE = "_slice"
 _IS_PROBE = "_is_probe"
@@ -25,24 +24,39 @@ Aggregate = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Order:
-    """The columns that order a key's rows. The first is a non-null integer, cut every ``width``."""
+    """How a key's rows are ordered: by a BIGINT ``column`` that is cut every ``width``.
 
-    columns: tuple[str, ...]
+    An INT or BOOLEAN ``tie_breaker`` may settle ties. Neither column may hold nulls.
+    """
+
+    column: str
     width: int
+    tie_breaker: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns to sort by."""
+        return [self.column, self.tie_breaker] if self.tie_breaker else [self.column]
 
     def slice(self) -> Column:
         """The number of a row's slice. It never falls along the order."""
-        return F.expr(f"`{self.columns[0]}` div {self.width}")
+        return F.expr(f"`{self.column}` div {self.width}")
+
+    def rank_in_slice(self) -> Column:
+        """The order within a slice as one number, which unlike a struct allows hash aggregation."""
+        if not self.tie_breaker:
+            return F.col(self.column)
+        return F.col(self.column) % self.width * 2**32 + F.col(self.tie_breaker).cast("int")
 
-    def then(self, *tie_breakers: str) -> "Order":
-        """The same order, with ties settled by more columns."""
-        return replace(self, columns=(*self.columns, *tie_breakers))
+    def then(self, tie_breaker: str) -> "Order":
+        """The same order, with ties settled by this column."""
+        return replace(self, tie_breaker=tie_breaker)
 
 
 # A slice holds at most 65,536 records of each log partition.
-BY_ARRIVAL = Order(ARRIVAL, 2**16)
+BY_ARRIVAL = Order("log_offset", 2**16, "log_partition")
 # The history has one row per sensor and millisecond at most: 3.6 million in a slice.
-BY_DEVICE_TIME = Order(("device_ts",), HOUR_MS)
+BY_DEVICE_TIME = Order("device_ts", HOUR_MS)
 
 
 @dataclass(frozen=True)
@@ -114,12 +128,12 @@ def as_of_join(
 ) -> DataFrame:
     """Give each probe the folds of its key's ``rows`` as they stood at the probe's moment.
 
-    Both sides hold ``keys`` and the columns of ``order``; rows at the very moment count as before
+    Both sides hold ``keys`` and the ``order``'s column; rows at the very moment count as before
     it. Probes are sorted in among the rows, so no pairs are formed, and only the slices that hold
     a probe are shuffled in full. A moment that is asked for very often is answered once per salt.
     """
     keys = list(keys)
-    moment = [*keys, *order.columns]
+    moment = [*keys, order.column]
     salted = with_salt(probes)
     asked = salted.select(*moment, SALT).dropna().distinct()
     asked = asked.withColumns({SLICE: order.slice(), _IS_PROBE: F.lit(True)})
@@ -149,14 +163,14 @@ def runs(
     its ``first`` and ``last`` row, ``n_rows``, ``next_start`` (the order value of the row after
     it) and one column per measure. A measure's aggregate must be ``min``, ``max`` or ``sum``.
 
-    Runs are found within slices; then only each slice's first and last run meet to be joined up.
+    The ``order`` must have no ties. Runs are found within slices, and then only each slice's first
+    and last run meet to be joined up.
     """
-    (start,) = order.columns
     row = F.struct(*(name for name in rows.columns if name not in keys))
     single_rows = rows.select(
         *keys,
         order.slice().alias(SLICE),
-        F.col(start).alias("_start"),
+        F.col(order.column).alias("_start"),
         row.alias("first"),
         *(value.alias(name) for name, (_, value) in measures.items()),
     ).repartition(*keys, SLICE)
@@ -192,7 +206,7 @@ def _seeds(
 ) -> DataFrame:
     """One row per slice whose inputs are the folds over the key's other slices."""
     inputs = {_input(name): fold for name, fold in folds.items()}
-    rank = F.struct(*order.columns) if len(order.columns) > 1 else F.col(order.columns[0])
+    rank = order.rank_in_slice()
     summaries = sliced.groupBy(*keys, SLICE).agg(
         *(fold.summary(F.col(name), rank).alias(name) for name, fold in inputs.items())
     )
@@ -217,7 +231,7 @@ def _fold_slices(
             for name, fold in folds.items()
         }
     )
-    return folded.where(F.col(order.columns[0]).isNotNull()).drop(SLICE, *map(_input, folds))
+    return folded.where(F.col(order.column).isNotNull()).drop(SLICE, *map(_input, folds))
 
 
 def _join_pieces(

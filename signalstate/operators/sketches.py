@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalstate.functions.columns import once
 from signalstate.functions.times import DAY_MS, HOUR_MS, instant, period_start, utc_day
-from signalstate.operators.lookups import stack
+from signalstate.operators.listings import stack
 from signalstate.schemas import HISTORY_KEY
 
 # 2**15 registers give distinct counts a standard error of about 0.6%.

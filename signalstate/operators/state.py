@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.ranking import Recency, arrival, last_known
 from signalstate.functions.readings import signal_values
 from signalstate.functions.times import ingestion_text
@@ -11,7 +12,6 @@ from signalstate.operators.readings import readings
 from signalstate.operators.sequences import BY_ARRIVAL, Order, latest, running
 from signalstate.schemas import POSITION, REJECTED_RECORD, SERIES_KEY
 from signalstate.signals import VEHICLE_SIGNALS, Signals
-from signalstate.sources.folders import materialize
 
 
 def latest_state(

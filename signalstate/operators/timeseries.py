@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.readings import only_for
 from signalstate.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, period_start, utc_day
 from signalstate.operators.readings import samples
 from signalstate.operators.sequences import BY_DEVICE_TIME, Order, runs
 from signalstate.schemas import SERIES_KEY
 from signalstate.signals import ODOMETER, VEHICLE_SIGNALS, Signals
-from signalstate.sources.folders import materialize
 
 
 def value_intervals(

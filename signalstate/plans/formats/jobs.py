@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize, work_folder
 from signalstate.operators import readings, snapshots
 from signalstate.operators.decode import accepted, decode, decode_changelog, rejected, salvage
 from signalstate.operators.encode import encode, normalize
-from signalstate.operators.lookups import stack
+from signalstate.operators.listings import stack
 from signalstate.payloads import NORMALIZED_PAYLOAD, payload_columns
 from signalstate.schemas import POSITION, VALUE_SLOTS
 from signalstate.sources import documents
 from signalstate.sources.dataset import json_log, read_table
-from signalstate.sources.folders import materialize, work_folder
 from signalstate.sources.stores import quarantine_table
 
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalstate.folders import materialize, work_folder
 from signalstate.operators import history, lookups
 from signalstate.operators.keyed import clustered
+from signalstate.operators.listings import head, stack
 from signalstate.schemas import HISTORY_KEY, POSITION
 from signalstate.sources.dataset import read_table
-from signalstate.sources.folders import materialize, work_folder
 from signalstate.sources.stores import before_the_log, history_table
 
 PREVIEW_ROWS = 3
@@ -57,7 +58,7 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     states = read_table(spark, data_dir, "state_store").drop("ingestion_time")
     previews = {
-        "history": lookups.head(events, HISTORY_KEY, PREVIEW_ROWS),
-        "state": lookups.head(states, ["did"], PREVIEW_ROWS),
+        "history": head(events, HISTORY_KEY, PREVIEW_ROWS),
+        "state": head(states, ["did"], PREVIEW_ROWS),
     }
-    return lookups.stack("store_name", previews)
+    return stack("store_name", previews)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalstate.folders import work_folder
 from signalstate.payloads import NORMALIZED_PAYLOAD, payload_columns
 from signalstate.schemas import POSITION
 from signalstate.sources.dataset import json_log, read_table
-from signalstate.sources.folders import work_folder
 from signalstate.sources.stores import before_the_log, history_table, logged_state_table
 from signalstate.streaming.archive import Archive
 from signalstate.streaming.ingestion import Ingestion

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalstate.folders import work_folder
 from signalstate.operators.encode import normalize
-from signalstate.operators.lookups import head
+from signalstate.operators.listings import head
 from signalstate.schemas import HISTORY_KEY, POSITION
 from signalstate.sources.dataset import event_log, read_table
-from signalstate.sources.folders import work_folder
 from signalstate.streaming.activity import ActivitySessions, SilenceAlerts
 from signalstate.streaming.feeds import AuditHistory, ChangeFeed, LowBatteryAlerts
 from signalstate.streaming.pairing import SpeedOdometerPairs

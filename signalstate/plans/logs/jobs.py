@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalstate.folders import materialize, work_folder
 from signalstate.operators import logs, sketches
 from signalstate.operators.decode import accepted, decode
-from signalstate.operators.lookups import head, stack
+from signalstate.operators.listings import head, stack
 from signalstate.schemas import POSITION
 from signalstate.sources.dataset import json_log, read_table
-from signalstate.sources.folders import materialize, work_folder
 
 JSON_LOGS = ("raw_log", "normalized_log", "state_log")
 HEAD_RECORDS = 10

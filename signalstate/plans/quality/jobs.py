@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalstate.folders import work_folder
 from signalstate.operators import audits, catalog
 from signalstate.sources.dataset import read_table
-from signalstate.sources.folders import work_folder
 
 
 def signal_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalstate.folders import materialize, work_folder
 from signalstate.operators import cleaning, timeseries
-from signalstate.operators.lookups import stack
+from signalstate.operators.listings import stack
 from signalstate.sources.dataset import read_table
-from signalstate.sources.folders import materialize, work_folder
 from signalstate.sources.tables import DailyTable
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize, work_folder
 from signalstate.functions.ranking import Recency
 from signalstate.operators import catalog, lookups, snapshots, state
 from signalstate.operators.decode import accepted, decode
@@ -10,7 +11,6 @@ from signalstate.operators.readings import readings
 from signalstate.payloads import state_payload
 from signalstate.schemas import POSITION
 from signalstate.sources.dataset import json_log, read_table
-from signalstate.sources.folders import materialize, work_folder
 from signalstate.sources.stores import (
     before_the_log,
     logged_state_table,

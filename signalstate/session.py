@@ -7,11 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let the streams of one application share their generated code, and keep all of it.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # Streams run the same plans over and over, so keep all of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from signalstate import schemas
+from signalstate.folders import Folder
 from signalstate.signals import state_schema
-from signalstate.sources.folders import Folder
 from signalstate.sources.logs import FileLog
 
 TABLES = {

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalstate.operators.encode import json_object, wire_columns
+from signalstate.folders import Folder
+from signalstate.operators.encode import wire_columns
 from signalstate.operators.keyed import latest_per_key
 from signalstate.payloads import NORMALIZED_PAYLOAD, PayloadFormat, state_payload
 from signalstate.schemas import ARRIVAL, HISTORY_KEY, schema
-from signalstate.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,7 @@ STATE_DOCUMENT = DocumentShape(state_payload(), ["did"])
 
 def write_documents(rows: DataFrame, shape: DocumentShape, folder: Folder) -> None:
     """Export rows to a new folder as JSON lines, with nulls written out."""
-    documents = shape.documents(rows)
-    documents.select(json_object(documents.columns)).write.text(folder.path)
+    shape.documents(rows).write.json(folder.path, ignoreNullFields=False)
 
 
 def read_documents(shape: DocumentShape, folder: Folder) -> DataFrame:

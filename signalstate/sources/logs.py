@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalstate.folders import Folder
 from signalstate.schemas import LOG_RECORD, POSITION
-from signalstate.sources.folders import Folder
 
 # A stream that works off a backlog saves its progress after about this much input.
 BACKLOG_BATCH_BYTES = 256 * 2**30

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.schemas import (
     ARRIVAL,
     HISTORY_KEY,
@@ -12,7 +13,6 @@ from signalstate.schemas import (
     schema,
 )
 from signalstate.signals import VEHICLE_SIGNALS, Signals, state_schema
-from signalstate.sources.folders import Folder
 from signalstate.sources.tables import AppendTable, KeyedTable
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalstate.folders import Folder
 from signalstate.operators.keyed import clustered, hash_first, latest_per_key, matching
 from signalstate.schemas import ARRIVAL, BIGINT, BOOLEAN, schema
-from signalstate.sources.folders import Folder
 from signalstate.sources.logs import BACKLOG_BATCH_BYTES
 
 _VERSION = "_version"

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.functions.readings import is_signal
 from signalstate.functions.times import HOUR_MS, MINUTE_MS, period_start
 from signalstate.operators.readings import timed
 from signalstate.schemas import BIGINT, STRING, schema
 from signalstate.signals import SPEED
-from signalstate.sources.folders import Folder
 from signalstate.sources.tables import KeyedTable
 from signalstate.streaming.job import Batch, StreamJob, cached
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalstate.folders import Folder
 from signalstate.functions.times import utc_day
 from signalstate.schemas import DATE, LOG_RECORD, schema
-from signalstate.sources.folders import Folder
 from signalstate.streaming.job import trigger
 
 ARCHIVED_RECORD = schema(LOG_RECORD, utc_day=DATE)

@@ -8,6 +8,7 @@ the sliced windows of :mod:`signalstate.operators.sequences`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.functions.ranking import arrival
 from signalstate.functions.readings import in_range, only_for
 from signalstate.operators.history import history_rows
@@ -28,7 +29,6 @@ from signalstate.schemas import (
     schema,
 )
 from signalstate.signals import SOC, VEHICLE_SIGNALS, Signals, signal_schema
-from signalstate.sources.folders import Folder
 from signalstate.sources.tables import AppendTable, KeyedTable
 from signalstate.streaming.deduplication import first_arrivals, with_key_counts
 from signalstate.streaming.job import Batch, StreamJob, cached
@@ -131,5 +131,6 @@ class AuditHistory(StreamJob):
 
 def _after_state(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """A batch's rows, marked ``is_new``, behind stored rows that sort before any record."""
-    carried = stored.withColumns({"log_offset": F.lit(-(2**63)), "is_new": F.lit(False)})
+    position = {"log_offset": F.lit(-(2**63)), "log_partition": F.lit(-1)}
+    carried = stored.withColumns({**position, "is_new": F.lit(False)})
     return rows.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)

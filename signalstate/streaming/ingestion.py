@@ -16,10 +16,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from signalstate.folders import Folder
 from signalstate.functions.ranking import Recency
 from signalstate.schemas import POSITION
 from signalstate.signals import VEHICLE_SIGNALS, Signals, check_signals
-from signalstate.sources.folders import Folder
 from signalstate.sources.logs import Log, LogSink
 from signalstate.sources.stores import before_the_log, history_table, logged_state_table
 from signalstate.sources.tables import Upsertable

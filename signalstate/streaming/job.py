@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from signalstate.sources.folders import Folder, is_local
+from signalstate.folders import Folder, is_local
 
 # State grows with the fleet and never expires, so it is kept on disk rather than on the heap.
 # These apply only where the session has not chosen otherwise.

@@ -1,13 +1,17 @@
 """What streams have consumed, and how far they are behind their logs."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from signalstate.folders import Folder
+from signalstate.operators.listings import stack
 from signalstate.schemas import BIGINT, DOUBLE, LOGGED_EVENT, STRING, schema
-from signalstate.sources.folders import Folder
+from signalstate.sources.logs import Log
 from signalstate.sources.tables import AppendTable
 from signalstate.streaming.job import Batch, StreamJob
 
@@ -54,32 +58,51 @@ class Meter(StreamJob):
         )
         self.ledger.append(tallies, batch.tag)
 
+    def records_per_run(self, columns: Sequence[str]) -> DataFrame:
+        """Per value of ``by``, the records of the first runs that had any: one column per run."""
+        ledger = self.ledger.read()
+        runs = ledger.groupBy("run_id").agg(F.min("batch_no").alias("first")).orderBy("first")
+        run_ids = [run.run_id for run in runs.take(len(columns))]
+        totals = (
+            F.sum(F.when(F.col("run_id") == run_id, F.col("n_records")).otherwise(0)).alias(name)
+            for name, run_id in zip_longest(columns, run_ids)
+        )
+        return ledger.groupBy(self.by).agg(*totals)
 
-def consumer_lag(log: Meter, writer: Meter) -> DataFrame:
-    """Per partition, a writer's backlog at each time that the log or the writer ``moved`` on.
 
-    Only the two ledgers are read, so this can be asked at any time while the streams run.
-    ``records_per_second`` is the writer's pace, and ``is_current`` marks a partition's newest row.
-    """
-    moves = log.ledger.read().withColumn("moved", F.lit("log"))
-    moves = moves.union(writer.ledger.read().withColumn("moved", F.lit("writer")))
-    in_order = Window.partitionBy("log_partition").orderBy("observed_at", "moved")
-    by_writer = F.col("moved") == "writer"
-
-    def so_far(aggregate: Callable[[Column], Column], name: str, side: Column) -> Column:
-        return aggregate(F.when(side, F.col(name))).over(in_order)
-
-    consumed = F.coalesce(so_far(F.sum, "n_records", by_writer), F.lit(0))
-    # The writer can get to a record before the meter on the log does.
-    logged = F.greatest(so_far(F.sum, "n_records", ~by_writer), consumed)
-    return moves.select(
-        "log_partition",
-        "observed_at",
-        "moved",
-        F.max("greatest_offset").over(in_order).alias("end_offset"),
-        so_far(F.max, "greatest_offset", by_writer).alias("consumed_offset"),
-        consumed.alias("consumed_records"),
-        (logged - consumed).alias("lag_records"),
-        F.try_divide("n_records", "busy_seconds").alias("records_per_second"),
-        F.lead("moved").over(in_order).isNull().alias("is_current"),
-    )
+class WatchedWriter:
+    """Runs a writer with one meter on it and another on its log."""
+
+    def __init__(self, writer: StreamJob):
+        self.log_meter = Meter(writer.folder / "log_meter")
+        self.writer_meter = Meter(writer.folder, writer)
+
+    def start(self, log: Log, interval: str | None = None) -> list[StreamingQuery]:
+        """Start both streams, as :meth:`StreamJob.start` would the writer alone."""
+        meters = (self.log_meter, self.writer_meter)
+        return [meter.start(log.stream(), interval) for meter in meters]
+
+    def lag(self) -> DataFrame:
+        """Per partition, the backlog at each time that the log or the writer ``moved`` on.
+
+        Only the two ledgers are read, so this can be asked at any time while the streams run.
+        ``records_per_second`` is the writer's pace; ``is_current`` marks a partition's newest row.
+        """
+        ledgers = {"log": self.log_meter.ledger.read(), "writer": self.writer_meter.ledger.read()}
+        so_far = Window.partitionBy("log_partition").orderBy("observed_at", "moved")
+        by_writer = F.col("moved") == "writer"
+        records, offset = F.col("n_records"), F.col("greatest_offset")
+        consumed = F.sum(F.when(by_writer, records).otherwise(0)).over(so_far)
+        logged = F.sum(F.when(~by_writer, records)).over(so_far)
+        return stack("moved", ledgers).select(
+            "log_partition",
+            "observed_at",
+            "moved",
+            F.max(offset).over(so_far).alias("end_offset"),
+            F.max(F.when(by_writer, offset)).over(so_far).alias("consumed_offset"),
+            consumed.alias("consumed_records"),
+            # The writer can get to a record before the meter on the log does.
+            F.greatest(logged - consumed, F.lit(0)).alias("lag_records"),
+            F.try_divide(records, "busy_seconds").alias("records_per_second"),
+            F.lead("moved").over(so_far).isNull().alias("is_current"),
+        )

@@ -8,13 +8,13 @@ vehicle and minute, and pairs up again just the minutes that a batch touches.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.functions.readings import is_signal
 from signalstate.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, period_start
 from signalstate.operators.keyed import SALT, with_salt
 from signalstate.operators.readings import readings, timed
 from signalstate.schemas import ARRIVAL, BIGINT, DOUBLE, INT, LOG_POSITION, STRING, schema
 from signalstate.signals import ODOMETER, SPEED
-from signalstate.sources.folders import Folder
 from signalstate.sources.tables import KeyedTable
 from signalstate.streaming.job import Batch, StreamJob, cached
 

@@ -4,7 +4,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame
 
-from signalstate.sources.folders import Folder, work_folder
+from signalstate.folders import Folder, work_folder
 from signalstate.sources.tables import AppendTable
 from signalstate.streaming.job import Batch, StreamJob
 

@@ -7,6 +7,7 @@ holds one row per key. There is no watermark, because a parked vehicle must keep
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.functions.ranking import Recency, arrival
 from signalstate.operators.decode import accepted, decode
 from signalstate.operators.encode import encode
@@ -24,7 +25,6 @@ from signalstate.schemas import (
     schema,
 )
 from signalstate.signals import VEHICLE_SIGNALS, Signals
-from signalstate.sources.folders import Folder
 from signalstate.sources.stores import state_table
 from signalstate.sources.tables import AppendTable, KeyedTable
 from signalstate.streaming.job import Batch, StreamJob

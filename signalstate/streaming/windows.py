@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.functions.columns import once
 from signalstate.functions.readings import in_range
 from signalstate.functions.times import HOUR_MS, MINUTE_MS, instant, period_start, utc_day
@@ -19,7 +20,6 @@ from signalstate.schemas import (
     schema,
 )
 from signalstate.signals import SPEED
-from signalstate.sources.folders import Folder
 from signalstate.sources.tables import AppendTable, KeyedTable
 from signalstate.streaming.deduplication import first_arrivals, with_key_counts
 from signalstate.streaming.job import Batch, StreamJob, cached

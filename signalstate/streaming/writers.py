@@ -10,13 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import Folder
 from signalstate.operators.decode import accepted, decode, rejected
 from signalstate.operators.encode import normalize, with_payload
 from signalstate.operators.history import history_rows
 from signalstate.payloads import NORMALIZED_PAYLOAD, RAW_PAYLOAD, PayloadFormat, state_payload
 from signalstate.schemas import HISTORY, LOG_RECORD, schema
 from signalstate.signals import VEHICLE_SIGNALS, Signals
-from signalstate.sources.folders import Folder
 from signalstate.sources.logs import LogSink
 from signalstate.sources.stores import quarantine_table
 from signalstate.sources.tables import AppendTable, Upsertable

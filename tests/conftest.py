@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from signalstate.folders import Folder
 from signalstate.session import local_session
-from signalstate.sources.folders import Folder
 from tests.odd_dataset import write_odd_dataset
 
 pytest.register_assert_rewrite("tests.compare")

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from signalstate.folders import Folder
 from signalstate.schemas import ARRIVAL
-from signalstate.sources.folders import Folder
 from signalstate.sources.tables import AppendTable
 from signalstate.streaming.job import StreamJob
 

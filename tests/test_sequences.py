@@ -23,7 +23,7 @@ from tests.compare import assert_same_rows
 
 POINT = schema(key=STRING, time=BIGINT, value=BIGINT)
 SAMPLE = schema(did=STRING, sensor_name=STRING, device_ts=BIGINT, reading=DOUBLE)
-each_width = pytest.mark.parametrize("order", [Order(("time",), w) for w in (1, 7, 10**6)])
+each_width = pytest.mark.parametrize("order", [Order("time", w) for w in (1, 7, 10**6)])
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +112,7 @@ def test_join_per_key_is_a_plain_join_whether_or_not_it_broadcasts(spark, points
     rows = frame(spark, POINT, points)
     summary = spark.createDataFrame([("dense", 1), ("single", 2), ("other", 3)], ["key", "n"])
     for limit in (0, 10**6):
-        joined = join_per_key(rows, summary, ["key"], Order(("time",), 7), how, limit)
+        joined = join_per_key(rows, summary, ["key"], Order("time", 7), how, limit)
         assert_same_rows(joined, rows.join(summary, "key", how))
 
 
@@ -163,7 +163,7 @@ def test_chains_equal_a_walk_over_each_series(spark, series, rule, width, long_s
         for did, samples in series.items()
         for time, value in samples
     )
-    order = Order(("device_ts",), width)
+    order = Order("device_ts", width)
     marked = follow_chains(frame(spark, SAMPLE, rows), SERIES_KEY, rule, order, long_series)
     expected = [
         (did, *mark) for did in sorted(series) for mark in chosen_one_by_one(series[did], rule)

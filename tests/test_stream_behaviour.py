@@ -16,9 +16,10 @@ from signalstate.streaming.activity import ActivitySessions, SilenceAlerts
 from signalstate.streaming.archive import Archive
 from signalstate.streaming.feeds import AuditHistory
 from signalstate.streaming.job import STATE_STORE_DEFAULTS, await_all
-from signalstate.streaming.monitoring import Meter, consumer_lag
+from signalstate.streaming.monitoring import WatchedWriter
 from signalstate.streaming.preview import peek
 from signalstate.streaming.state import StatePublisher
+from signalstate.streaming.stores import EventStores
 from signalstate.streaming.windows import FinalWindows
 from signalstate.streaming.writers import HistoryWriter, Retrying, StateSink
 from tests.builders import START, event_log, json_log, reading, time_text, tuples
@@ -120,23 +121,34 @@ def test_the_state_sink_replaces_whole_rows_and_deletes_nothing(spark, folder):
 def test_lag_grows_with_the_log_and_shrinks_with_the_writer(spark, folder):
     log = AppendTable(folder / "log", LOGGED_EVENT)
     history = history_table(folder / "history")
-    end, writer = Meter(folder / "end"), Meter(folder / "writer", HistoryWriter(folder, history))
+    watched = WatchedWriter(HistoryWriter(folder / "writer", history))
 
     def current():
-        now = consumer_lag(end, writer).where("is_current")
+        now = watched.lag().where("is_current")
         return tuples(now, "end_offset", "consumed_offset", "lag_records")
 
     log.append(event_log(spark, [at(0), at(1)]))
-    await_all(meter.start(log.stream()) for meter in (end, writer))
+    await_all(watched.start(log))
     log.append(event_log(spark, [at(2), at(3), at(4)], first_offset=10))
-    end.catch_up(log.stream())
+    watched.log_meter.catch_up(log.stream())
     assert current() == [(12, 1, 3)]
-    writer.catch_up(log.stream())
+    watched.writer_meter.catch_up(log.stream())
     assert current() == [(12, 12, 0)]
-    assert consumer_lag(end, writer).where("records_per_second > 0").count() == 2
+    assert watched.lag().where("records_per_second > 0").count() == 2
     assert tuples(history.read(), "log_offset") == [(12,)]
 
 
+def test_a_second_run_consumes_only_new_events_and_keeps_silent_vehicles(spark, folder):
+    log = AppendTable(folder / "log", LOGGED_EVENT)
+    for offset, events in ((0, [at(0, "a", 10), at(1, "b", 20)]), (2, [at(2, "a", 30)])):
+        log.append(event_log(spark, events, offset))
+        stores = EventStores(folder, metered=True)
+        stores.catch_up(log)
+    assert tuples(stores.meter.records_per_run(["first", "second"])) == [("a", 1, 1), ("b", 1, 0)]
+    assert tuples(stores.per_vehicle(), "did", "speed") == [("a", 30), ("b", 20)]
+    assert tuples(stores.per_series()) == [("a", "speed", 1, 2, 2, 1), ("b", "speed", 1, 1, 1, 1)]
+
+
 def test_the_archive_replays_as_the_log_it_was_made_from(spark, folder, odd_dir):
     records = read_table(spark, odd_dir, "raw_log")
     log, archive = AppendTable(folder / "log", LOG_RECORD), Archive(folder / "archive")

@@ -8,10 +8,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from signalstate.folders import work_folder
 from signalstate.operators.timeseries import end_of_day_states
 from signalstate.schemas import BIGINT, STRING, schema
 from signalstate.sources.dataset import read_table
-from signalstate.sources.folders import work_folder
 from signalstate.sources.tables import AppendTable, DailyTable, KeyedTable
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows
