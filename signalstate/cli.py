@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from signalstate.payloads import state_payload
 from signalstate.plans.registry import all_jobs
 from signalstate.schemas import CATALOG_ENTRY, HISTORY_KEY, POSITION
 from signalstate.session import build_session
-from signalstate.signals import VEHICLE_SIGNALS
 from signalstate.sources.documents import HISTORY_DOCUMENT, DocumentCollection, DocumentShape
 from signalstate.sources.logs import FileLog, KafkaLog
 from signalstate.streaming.ingestion import Ingestion
@@ -26,7 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("signalstate").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        raise SystemExit(f"signalstate: {error}") from error
 
 
 def ingest(options: Namespace) -> None:
@@ -35,8 +38,14 @@ def ingest(options: Namespace) -> None:
         source = KafkaLog(_spark(), options.kafka, options.source)
     else:
         source = FileLog(Folder(_spark(), options.source), file_format=options.format)
-    ingestion = _ingestion(options, Recency(options.latest_by))
-    await_all(ingestion.run(source, replace=options.replace, interval=options.follow))
+    ingestion = _ingestion(options)
+    rules = ingestion.rules()
+    if options.catalog:
+        catalog = _spark().read.schema(CATALOG_ENTRY).parquet(options.catalog)
+        rules = replace(rules, signals=catalog_signals(catalog))
+    if options.latest_by:
+        rules = replace(rules, recency=Recency(options.latest_by))
+    await_all(ingestion.run(source, rules, replace=options.replace, interval=options.follow))
 
 
 def mirror(options: Namespace) -> None:
@@ -50,24 +59,24 @@ def mirror(options: Namespace) -> None:
         uri, database, *collections = options.collections
         shapes = {
             "history": HISTORY_DOCUMENT,
-            "state": DocumentShape(state_payload(ingestion.signals), ["did"]),
+            "state": DocumentShape(state_payload(ingestion.rules().signals), ["did"]),
         }
         for (store, shape), collection in zip(shapes.items(), collections, strict=True):
             place = {"connection.uri": uri, "database": database, "collection": collection}
             targets[store] = DocumentCollection(shape, place)
     if not targets:
-        raise SystemExit("mirror needs --topics, --collections or both")
+        raise ValueError("mirror needs --topics, --collections or both")
     await_all(ingestion.mirror(interval=options.follow, **targets))
 
 
 def state(options: Namespace) -> None:
     """Show the latest state."""
-    _show(_having(_existing(options).state(), did=options.did).orderBy("did"), options)
+    _show(_having(_ingestion(options).state(), did=options.did).orderBy("did"), options)
 
 
 def history(options: Namespace) -> None:
     """Show the event history."""
-    rows = _having(_existing(options).history(), did=options.did, sensor_name=options.sensor)
+    rows = _having(_ingestion(options).history(), did=options.did, sensor_name=options.sensor)
     if options.between:
         rows = rows.where(F.col("device_ts").between(*options.between))
     _show(rows.orderBy(*HISTORY_KEY), options)
@@ -75,12 +84,12 @@ def history(options: Namespace) -> None:
 
 def rejects(options: Namespace) -> None:
     """Show the raw records that could not be decoded."""
-    _show(_existing(options).rejects().orderBy(*POSITION), options)
+    _show(_ingestion(options).rejects().orderBy(*POSITION), options)
 
 
 def compact(options: Namespace) -> None:
     """Rewrite both stores in key order, and list the folders that are no longer needed."""
-    current = _existing(options).current()
+    current = _ingestion(options).current()
     for table in (current.history, current.state):
         table.compact()
         for path in table.superseded():
@@ -105,7 +114,6 @@ def run(options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     stores = ArgumentParser(add_help=False)
     stores.add_argument("stores", help="the folder that holds the outputs of ingestion")
-    stores.add_argument("--catalog", help="a Parquet signal catalog, in place of the four signals")
     follows = ArgumentParser(add_help=False)
     follows.add_argument("--follow", metavar="INTERVAL", help="keep running, as in '10 seconds'")
     shows = ArgumentParser(add_help=False)
@@ -124,7 +132,8 @@ def _parser() -> ArgumentParser:
     option("--source", required=True, help="the raw log: a file, a folder or a topic")
     option("--format", choices=["parquet", "json"], default="parquet", help="of the source's files")
     option("--kafka", metavar="SERVERS", help="read the source as a topic on these brokers")
-    option("--latest-by", choices=[recency.value for recency in Recency], default="arrival")
+    option("--latest-by", choices=[recency.value for recency in Recency])
+    option("--catalog", help="a Parquet signal catalog, in place of the four usual signals")
     option("--replace", action="store_true", help="rebuild both stores from the first record")
 
     option = add(mirror, stores, follows).add_argument
@@ -153,18 +162,8 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _ingestion(options: Namespace, recency: Recency = Recency.ARRIVAL) -> Ingestion:
-    signals = VEHICLE_SIGNALS
-    if options.catalog:
-        signals = catalog_signals(_spark().read.schema(CATALOG_ENTRY).parquet(options.catalog))
-    return Ingestion(Folder(_spark(), options.stores), signals, recency)
-
-
-def _existing(options: Namespace) -> Ingestion:
-    ingestion = _ingestion(options)
-    if not ingestion.folder.exists():
-        raise SystemExit(f"There are no stores at {options.stores}")
-    return ingestion
+def _ingestion(options: Namespace) -> Ingestion:
+    return Ingestion(Folder(_spark(), options.stores))
 
 
 def _having(rows: DataFrame, **values: str | None) -> DataFrame:

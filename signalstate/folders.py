@@ -7,6 +7,7 @@ all. Like Spark's streaming checkpoints, this needs a file system with atomic re
 from __future__ import annotations
 
 import logging
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cache, cached_property
 from tempfile import TemporaryDirectory
@@ -65,7 +66,7 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise FileExistsError(f"Could not publish {self.path} as {target.path}")
         # Hadoop moves a folder *into* a target that appeared in the meantime.
-        if (target / self._location.getName()).exists():
+        if not target.is_file() and (target / self._location.getName()).exists():
             raise FileExistsError(f"Another writer published {target.path} first")
 
     def publish(self, name: str, rows: DataFrame) -> None:
@@ -74,6 +75,18 @@ class Folder:
         rows.write.parquet(draft.path)
         draft.rename(self / name)
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write the small file ``name``, which appears only once it is complete."""
+        draft = self.draft()
+        with closing(self._file_system.create(draft._location)) as stream:
+            stream.write(text.encode())
+        draft.rename(self / name)
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return stream.readAllBytes().decode()
+
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` here as a new Parquet table and return that table."""
         rows.write.partitionBy(*partition_by).parquet(self.path)

@@ -10,6 +10,7 @@ The four stages are separate streams with their own progress, so either store ca
 fail without holding back the other's data.
 """
 
+import json
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalstate.folders import Folder
 from signalstate.functions.ranking import Recency
 from signalstate.schemas import POSITION
-from signalstate.signals import VEHICLE_SIGNALS, Signals, check_signals
+from signalstate.signals import VEHICLE_SIGNALS, Signal, Signals, check_signals
 from signalstate.sources.logs import Log, LogSink
 from signalstate.sources.stores import before_the_log, history_table, logged_state_table
 from signalstate.sources.tables import Upsertable
@@ -28,17 +29,40 @@ from signalstate.streaming.state import StatePublisher
 from signalstate.streaming.writers import Forwarder, HistoryWriter, Normalizer, StateSink
 
 
+@dataclass(frozen=True)
+class StateRules:
+    """Which signals the state has, and which of a signal's readings is its latest."""
+
+    signals: Signals = VEHICLE_SIGNALS
+    recency: Recency = Recency.ARRIVAL
+
+    def __post_init__(self) -> None:
+        check_signals(self.signals)
+
+    def to_json(self) -> dict:
+        """All that shapes the saved state, as plain values."""
+        signals = [[signal.sensor, signal.column, signal.slot] for signal in self.signals]
+        return {"signals": signals, "recency": self.recency.value}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "StateRules":
+        """The inverse of :meth:`to_json`."""
+        return cls([Signal(*signal) for signal in saved["signals"]], Recency(saved["recency"]))
+
+
 class Generation:
-    """One set of outputs, together with the progress that belongs to them."""
+    """One set of outputs, together with the progress and the rules that belong to them."""
 
-    def __init__(self, folder: Folder, signals: Signals, recency: Recency):
-        self.folder = folder
+    def __init__(self, parent: Folder, name: str, rules: StateRules):
+        self.name = name
+        self.rules = rules
+        self.folder = folder = parent / "generations" / name
         self.history = history_table(folder / "history")
-        self.state = logged_state_table(folder / "state", signals)
+        self.state = logged_state_table(folder / "state", rules.signals)
         self.normalizer = Normalizer(folder / "normalizer")
         self.history_writer = HistoryWriter(folder / "history_writer", self.history)
-        self.state_publisher = StatePublisher(folder / "state_publisher", signals, recency)
-        self.state_sink = StateSink(folder / "state_sink", self.state, signals)
+        self.state_publisher = StatePublisher(folder / "publisher", rules.signals, rules.recency)
+        self.state_sink = StateSink(folder / "state_sink", self.state, rules.signals)
 
     def catch_up(self, records: DataFrame) -> None:
         """Run each stage until it has worked off what the stage before it produced."""
@@ -64,18 +88,18 @@ class Generation:
 class Ingestion:
     """The application's entry point and the way to its stores, all kept below ``folder``.
 
-    ``signals`` and ``recency`` shape the saved state; to change them, run with ``replace``.
+    The highest-numbered file in ``folder/current`` names the generation that readers see.
     """
 
     folder: Folder
-    signals: Signals = VEHICLE_SIGNALS
-    recency: Recency = Recency.ARRIVAL
-
-    def __post_init__(self) -> None:
-        check_signals(self.signals)
 
     def run(
-        self, source: Log, *, replace: bool = False, interval: str | None = None
+        self,
+        source: Log,
+        rules: StateRules | None = None,
+        *,
+        replace: bool = False,
+        interval: str | None = None,
     ) -> list[StreamingQuery]:
         """Ingest a raw log, creating missing outputs and continuing existing ones.
 
@@ -84,15 +108,24 @@ class Ingestion:
 
         ``replace`` disregards all saved progress and rebuilds both stores from the log's first
         record. Readers see the old stores until the new ones are complete, then both switch.
+        Existing stores keep their ``rules``; only ``replace`` can change them.
         """
         records = source.stream()
+        rules = rules or self.rules()
         if replace:
-            name = uuid4().hex
-            self._generation(name).catch_up(records)
-            self._switch_to(name)
-        elif not interval:
+            rebuilt = Generation(self.folder, uuid4().hex, rules)
+            rebuilt.catch_up(records)
+            self._switch_to(rebuilt)
+        elif not self.exists():
+            self._switch_to(Generation(self.folder, uuid4().hex, rules))
+        elif rules.to_json() != self.rules().to_json():
+            raise ValueError("The stores were built by other rules and have to be replaced")
+
+        if interval:
+            return self.current().follow(records, interval)
+        if not replace:
             self.current().catch_up(records)
-        return self.current().follow(records, interval) if interval else []
+        return []
 
     def mirror(
         self,
@@ -115,21 +148,33 @@ class Ingestion:
         if history:
             copies.append((HistoryWriter(folder / "history", history), events))
         if state:
-            copies.append((StateSink(folder / "state", state, self.signals), changes))
+            copies.append((StateSink(folder / "state", state, current.rules.signals), changes))
         return [job.start(log.stream(), interval) for job, log in copies]
 
     def adopt(self, history: DataFrame, state: DataFrame) -> None:
         """Start from stores that were kept elsewhere. Logged events replace their rows."""
-        current = self.current()
-        if current.history.version() or current.state.version():
-            raise FileExistsError(f"There already are stores in {self.folder.path}")
-        current.history.replace(before_the_log(history))
-        current.state.replace(before_the_log(state))
+        if self.exists():
+            raise FileExistsError(f"There already are stores at {self.folder.path}")
+        generation = Generation(self.folder, uuid4().hex, StateRules())
+        generation.history.replace(before_the_log(history))
+        generation.state.replace(before_the_log(state))
+        self._switch_to(generation)
+
+    def exists(self) -> bool:
+        """Whether the stores have been set up."""
+        return self._last_switch() > 0
+
+    def rules(self) -> StateRules:
+        """The rules of the existing stores, or else the default ones."""
+        return self.current().rules if self.exists() else StateRules()
 
     def current(self) -> Generation:
         """The outputs that readers are meant to see."""
-        _, name = self._last_switch()
-        return self._generation(name)
+        number = self._last_switch()
+        if not number:
+            raise FileNotFoundError(f"There are no stores at {self.folder.path}")
+        saved = json.loads((self.folder / "current" / f"{number}.json").read_text())
+        return Generation(self.folder, saved["generation"], StateRules.from_json(saved))
 
     def history(self) -> DataFrame:
         """One row per vehicle, sensor and device time."""
@@ -143,14 +188,10 @@ class Ingestion:
         """The raw records that could not be decoded."""
         return self.current().normalizer.quarantine.read()
 
-    def _last_switch(self) -> tuple[int, str]:
-        """Each switch is an empty folder named for its number and the generation it leads to."""
-        number, name = max((self.folder / "current").names(), default="0-initial").split("-")
-        return int(number), name
-
-    def _switch_to(self, name: str) -> None:
-        number, _ = self._last_switch()
-        (self.folder / "current" / f"{number + 1:06d}-{name}").create()
+    def _last_switch(self) -> int:
+        names = (self.folder / "current").names()
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
 
-    def _generation(self, name: str) -> Generation:
-        return Generation(self.folder / "generations" / name, self.signals, self.recency)
+    def _switch_to(self, generation: Generation) -> None:
+        saved = json.dumps({"generation": generation.name, **generation.rules.to_json()})
+        (self.folder / "current").publish_text(f"{self._last_switch() + 1}.json", saved)

@@ -13,11 +13,11 @@ from signalstate.operators.decode import decode
 from signalstate.payloads import NORMALIZED_PAYLOAD
 from signalstate.plans.registry import all_jobs
 from signalstate.schemas import HISTORY, LOG_RECORD
-from signalstate.signals import state_schema
+from signalstate.signals import Signal, state_schema
 from signalstate.sources.logs import FileLog
 from signalstate.sources.stores import history_table, logged_state_table
 from signalstate.sources.tables import AppendTable
-from signalstate.streaming.ingestion import Ingestion
+from signalstate.streaming.ingestion import Ingestion, StateRules
 from signalstate.streaming.job import await_all
 from signalstate.streaming.writers import HistoryWriter, StateSink
 from tests.builders import START, frame, history_of, json_log, logged, time_text, tuples
@@ -82,6 +82,18 @@ def test_replace_switches_both_stores_only_when_it_is_complete(spark, source, in
         ingestion.adopt(ingestion.history(), old_state)
 
 
+def test_stores_remember_their_rules(spark, source, ingestion):
+    ingestion.run(source, StateRules([Signal("tyre_pressure", "kpa", "int_value")]))
+    with pytest.raises(ValueError, match="other rules"):
+        ingestion.run(source, StateRules())
+
+    source.append(json_log(spark, [event("a", "tyre_pressure", 230)], first_offset=3))
+    reopened = Ingestion(ingestion.folder)
+    reopened.run(source)
+    reopened.current().state.compact()
+    assert tuples(reopened.state(), "did", "kpa") == [("a", 230), ("b", None)]
+
+
 def test_following_picks_up_new_records_until_a_stage_fails(spark, source, ingestion):
     queries = ingestion.run(source, interval="500 milliseconds")
     source.append(json_log(spark, [event("a", "speed", 30)], first_offset=3))
