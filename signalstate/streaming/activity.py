@@ -20,7 +20,8 @@ from signalstate.sources.tables import KeyedTable
 from signalstate.streaming.job import Batch, StreamJob, cached
 
 SPAN = schema(did=STRING, first_instant=BIGINT, last_instant=BIGINT)
-SPAN_KEY = ("did", "first_instant")
+# Keyed by their end, spans that ended long ago can be skipped by the scan.
+SPAN_KEY = ("did", "last_instant")
 SESSION = schema(SPAN, n_events=BIGINT, speed_events=BIGINT)
 SILENCE = schema(did=STRING, silent_from=BIGINT, resumed_at=BIGINT)
 
@@ -44,7 +45,8 @@ class ActivitySessions(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         counts = ["n_events", "speed_events"]
         with cached(_short_spans(rows, self.max_gap_ms, counts)) as new:
-            stored = self.sessions.lookup(new.select("did"))
+            reach = new.select(F.min("first_instant") - self.max_gap_ms).first()[0]
+            stored = self.sessions.lookup(new.select("did")).where(F.col("last_instant") >= reach)
             merged = _merge_spans(stored.unionByName(new), self.max_gap_ms, counts)
             self.sessions.revise(stored, merged, batch.tag)
 
@@ -61,10 +63,11 @@ class SilenceAlerts(StreamJob):
         self.limit_ms = limit_ms
         self.spells = KeyedTable(folder / "spells", SPAN, SPAN_KEY)
         self.silences = KeyedTable(folder / "alerts", SILENCE, ["did", "silent_from"])
+        self._clock = KeyedTable(folder / "clock", schema(last_instant=BIGINT), ["last_instant"])
 
     def alerts(self) -> DataFrame:
         """The current alerts. One without ``resumed_at`` is still growing."""
-        until = F.coalesce("resumed_at", self.spells.read().select(F.max("last_instant")).scalar())
+        until = F.coalesce("resumed_at", F.lit(_newest(self._clock.read())))
         return self.silences.read().withColumn("silent_ms", until - F.col("silent_from"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -73,21 +76,25 @@ class SilenceAlerts(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(_short_spans(rows, self.limit_ms)) as new:
-            known = self.spells.read()
-            before, newest = _newest(known), _newest(new)
-            if newest is None:
-                return
-            before = newest if before is None else before
-            overdue_before = max(before, newest) - self.limit_ms
-
-            end = F.col("last_instant")
-            newly_overdue = known.where((end >= before - self.limit_ms) & (end < overdue_before))
-            affected = new.unionByName(newly_overdue).select("did")
-            stored = self.spells.lookup(affected)
-            with cached(_merge_spans(stored.unionByName(new), self.limit_ms)) as spells:
-                silences = _silences(spells, overdue_before)
-                self.silences.revise(self.silences.lookup(affected), silences, batch.tag)
-                self.spells.revise(stored, spells, batch.tag)
+            times = self._clock.read().union(new.select("last_instant"))
+            before, now = _newest(self._clock.read()), _newest(times)
+            if now is not None:
+                affected = new.unionByName(self._fallen_due(before, now)).select("did")
+                self._revise(new, affected, now, batch)
+                self._clock.replace(times.select(F.max("last_instant").alias("last_instant")))
+
+    def _fallen_due(self, before: int | None, now: int) -> DataFrame:
+        """The stored spells whose end came to lie too far back as the clock moved on."""
+        end = F.col("last_instant")
+        was_recent, is_recent = end >= F.lit(before) - self.limit_ms, end >= now - self.limit_ms
+        return self.spells.read().where(was_recent & ~is_recent)
+
+    def _revise(self, new: DataFrame, affected: DataFrame, now: int, batch: Batch) -> None:
+        stored = self.spells.lookup(affected)
+        with cached(_merge_spans(stored.unionByName(new), self.limit_ms)) as spells:
+            silences = _silences(spells, overdue_before=now - self.limit_ms)
+            self.silences.revise(self.silences.lookup(affected), silences, batch.tag)
+            self.spells.revise(stored, spells, batch.tag)
 
 
 def _newest(spans: DataFrame) -> int | None:

@@ -1,4 +1,4 @@
-"""Column expressions against plain Python."""
+"""Column expressions against plain Python. The malformed texts are made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone

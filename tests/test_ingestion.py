@@ -1,4 +1,4 @@
-"""The ingestion application, from Python and from the command line."""
+"""The ingestion application, from Python and the command line. All records are made up."""
 
 import json
 import time

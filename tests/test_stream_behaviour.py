@@ -1,4 +1,4 @@
-"""What the streams show between one batch and the next."""
+"""What the streams show between one batch and the next. All records are made up."""
 
 from unittest.mock import Mock, call, patch
 
