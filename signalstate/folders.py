@@ -53,8 +53,15 @@ class Folder:
         """The sorted names of the children that Spark does not treat as hidden."""
         if not self.exists():
             return []
-        children = self._file_system.listStatus(self._location)
-        names = (child.getPath().getName() for child in children)
+        # Fetching the paths one by one would take seconds in a long-lived table, so they come as
+        # one text like {parent/a,parent/b}, unless the file system spells the parent differently.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._location))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        parent = self._file_system.makeQualified(self._location).toString().rstrip("/")
+        names = f",{listing}".split(f",{parent}/")[1:]
+        if len(names) != len(paths):
+            names = [path.getName() for path in paths]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def draft(self) -> Folder:

@@ -36,9 +36,9 @@ def anomaly_scores(history: DataFrame, order: Order = BY_DEVICE_TIME) -> DataFra
     """Per vehicle and UTC day, a score for each symptom and the sensor behind the worst one."""
     outcomes = materialize(_count_outcomes(history, order), "sensor-outcomes")
     # The norms have at most 4 sensors x 2 x 34 gap bands x 35 outcomes rows.
-    judged = outcomes.join(F.broadcast(_fleet_norms(outcomes)), [*_SITUATION, "outcome"])
+    compared = outcomes.join(F.broadcast(_fleet_norms(outcomes)), [*_SITUATION, "outcome"])
     count = F.col("events")
-    per_sensor = judged.groupBy("did", "utc_day", "sensor_name").agg(
+    per_sensor = compared.groupBy("did", "utc_day", "sensor_name").agg(
         F.sum(count).alias("n_events"),
         *(
             _excess(count * F.col(name).cast("int"), count * F.col(f"{name}_rate")).alias(name)

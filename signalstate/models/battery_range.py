@@ -14,6 +14,7 @@ def fit_consumption(history: DataFrame) -> DataFrame:
     Each hour of plausible driving without a net gain in charge is one observation.
     """
     change = F.col("last_reading") - F.col("first_reading")
+    # One shuffle by vehicle serves both aggregations; a vehicle has two rows per hour at most.
     hours = (
         hourly_rollups(history, [ODOMETER, SOC])
         .where(F.col("n_samples") >= 2)

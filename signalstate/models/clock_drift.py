@@ -34,9 +34,9 @@ def fit_clocks(
 
     lines = _fit(points, F.lit(True))
     for _ in range(refits):
-        judged = join_per_key(points, materialize(lines, "clock-lines"), ["did"], _BY_INSTANT)
+        with_line = join_per_key(points, materialize(lines, "clock-lines"), ["did"], _BY_INSTANT)
         expected = F.col("offset") + F.col("slope") * (moment - F.col("origin"))
-        lines = _fit(judged, F.abs(F.col("error") - expected) <= max_residual_ms)
+        lines = _fit(with_line, F.abs(F.col("error") - expected) <= max_residual_ms)
 
     return lines.select(
         "did",

@@ -21,6 +21,7 @@ AGE_LIMITS_MS = (1, *(SECOND_MS * 4**power for power in range(1, 8)))
 AGES = ("odometer_age", "soc_age", "moving_age", "standing_age", "any_age")
 FEATURES = (*AGES, "is_moving")
 REGULARIZATION = 0.01
+MAX_ITERATIONS = 25
 
 
 def labelled_moments(history: DataFrame, order: Order = BY_DEVICE_TIME) -> DataFrame:
@@ -59,7 +60,7 @@ def predict(training: DataFrame, moments: DataFrame) -> DataFrame:
         return moments.withColumn("p_on", F.lit(((on or 0) + 1) / ((total or 0) + 2)))
 
     regression = LogisticRegression(
-        labelCol="ignition", weightCol="weight", regParam=REGULARIZATION, tol=1e-4
+        labelCol="ignition", weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
     )
     model = regression.fit(cells.withColumn("features", _feature_vector()))
     scored = model.transform(moments.withColumn("features", _feature_vector()))

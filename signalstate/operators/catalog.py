@@ -66,8 +66,8 @@ def validate(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(instant("event_time").isNull(), "bad_time")
         .otherwise("ok")
     )
-    judged = _with_catalog_values(events, catalog, "left")
-    return judged.select(*events.columns, verdict.alias("verdict"))
+    with_rules = _with_catalog_values(events, catalog, "left")
+    return with_rules.select(*events.columns, verdict.alias("verdict"))
 
 
 def report_and_faults(validated: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,13 +8,17 @@ This module is sent to executors by value, so it must import nothing else from t
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 _HOUR_MS = 3_600_000
 
+Vector = TypeVar("Vector", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class PlausibleRise:
@@ -24,7 +28,7 @@ class PlausibleRise:
     per_hour: float
     max_skipped: int = 3
 
-    def allows(self, rise, elapsed_ms):
+    def allows(self, rise: Vector, elapsed_ms: Vector) -> Vector:
         """Whether a rise is possible in that time. Takes Spark columns and NumPy arrays alike."""
         return (rise >= 0) & (rise <= self.slack + self.per_hour * elapsed_ms / _HOUR_MS)
 

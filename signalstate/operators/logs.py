@@ -26,6 +26,7 @@ def rekey_by_device(raw_records: DataFrame, partitions: int = LOG_PARTITIONS) ->
     offsets rise in arrival order, with gaps. ``source_partition`` and ``source_offset`` say where
     a record came from. Sorting comes before decoding, so that its sampling parses nothing.
     """
+    # Positions never tie, so a task that has to run again hands out the same numbers.
     numbered = raw_records.orderBy(*ARRIVAL).withColumn("place", F.monotonically_increasing_id())
     home = F.when(F.col("did").isNull(), partition_of(*POSITION, partitions=partitions)).otherwise(
         partition_of("did", partitions=partitions)

@@ -12,6 +12,8 @@ from signalstate.signals import SLOT_TAGS, VEHICLE_SIGNALS, Signal, Signals
 
 # No sensor reads this much; such values are uninitialised memory or error markers.
 MAX_MAGNITUDE = 1e15
+# Only identical events tie, so a task that has to run again hands out the same offsets.
+_LOG_ORDER = ("device_ts", "did", "value", "sensor_name", "row_time")
 
 
 def fragment(snapshots: DataFrame, signals: Signals = VEHICLE_SIGNALS) -> DataFrame:
@@ -26,7 +28,7 @@ def fragment(snapshots: DataFrame, signals: Signals = VEHICLE_SIGNALS) -> DataFr
         F.coalesce("received_ts", "device_ts").alias("row_time"),
         F.inline(F.array(*map(_fragment, signals))),
     )
-    ordered = events.where(F.abs("value") < MAX_MAGNITUDE).orderBy("device_ts", "did", "value")
+    ordered = events.where(F.abs("value") < MAX_MAGNITUDE).orderBy(*_LOG_ORDER)
     value, is_float = F.col("value"), F.col("value_type") == SLOT_TAGS["float_value"]
     filled = ordered.withColumns(
         {

@@ -34,7 +34,7 @@ def daily_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def odometer_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every odometer sample judged against the last trusted one, recovering after a reset."""
+    """Every odometer sample checked against the last trusted one, recovering after a reset."""
     return cleaning.clean_odometer(read_table(spark, data_dir, "history_store"))
 
 

@@ -17,7 +17,7 @@ from signalstate.operators.readings import timed
 from signalstate.schemas import BIGINT, STRING, schema
 from signalstate.signals import SPEED
 from signalstate.sources.tables import KeyedTable
-from signalstate.streaming.job import Batch, StreamJob, cached
+from signalstate.streaming.job import Batch, HighWaterMark, StreamJob, cached
 
 SPAN = schema(did=STRING, first_instant=BIGINT, last_instant=BIGINT)
 # Keyed by their end, spans that ended long ago can be skipped by the scan.
@@ -63,11 +63,11 @@ class SilenceAlerts(StreamJob):
         self.limit_ms = limit_ms
         self.spells = KeyedTable(folder / "spells", SPAN, SPAN_KEY)
         self.silences = KeyedTable(folder / "alerts", SILENCE, ["did", "silent_from"])
-        self._clock = KeyedTable(folder / "clock", schema(last_instant=BIGINT), ["last_instant"])
+        self._clock = HighWaterMark(folder / "clock")
 
     def alerts(self) -> DataFrame:
         """The current alerts. One without ``resumed_at`` is still growing."""
-        until = F.coalesce("resumed_at", F.lit(_newest(self._clock.read())))
+        until = F.coalesce("resumed_at", F.lit(self._clock.read()))
         return self.silences.read().withColumn("silent_ms", until - F.col("silent_from"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ class SilenceAlerts(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(_short_spans(rows, self.limit_ms)) as new:
-            times = self._clock.read().union(new.select("last_instant"))
-            before, now = _newest(self._clock.read()), _newest(times)
+            before = self._clock.read()
+            now = new.select(F.greatest(F.max("last_instant"), F.lit(before))).first()[0]
             if now is not None:
                 affected = new.unionByName(self._fallen_due(before, now)).select("did")
                 self._revise(new, affected, now, batch)
-                self._clock.replace(times.select(F.max("last_instant").alias("last_instant")))
+                self._clock.raise_to(now)
 
     def _fallen_due(self, before: int | None, now: int) -> DataFrame:
         """The stored spells whose end came to lie too far back as the clock moved on."""
@@ -97,10 +97,6 @@ class SilenceAlerts(StreamJob):
             self.spells.revise(stored, spells, batch.tag)
 
 
-def _newest(spans: DataFrame) -> int | None:
-    return spans.select(F.max("last_instant")).first()[0]
-
-
 def _silences(spells: DataFrame, overdue_before: int) -> DataFrame:
     """The gap after each spell of activity; after the last one only if it ended long enough ago."""
     next_spell = F.lead("first_instant").over(Window.partitionBy("did").orderBy("first_instant"))

@@ -36,6 +36,22 @@ class Batch:
         return f"{self.number:010d}-{self.stream_id}"
 
 
+@dataclass(frozen=True)
+class HighWaterMark:
+    """A number that only rises and outlives restarts, kept as the name of an empty folder."""
+
+    folder: Folder
+
+    def read(self) -> int | None:
+        """The greatest value so far."""
+        return max(map(int, self.folder.names()), default=None)
+
+    def raise_to(self, value: int | None) -> None:
+        """Record a value, if there is one."""
+        if value is not None:
+            (self.folder / str(value)).create()
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its progress, and any tables of its own, in ``folder``.
 

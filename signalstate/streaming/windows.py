@@ -22,7 +22,7 @@ from signalstate.schemas import (
 from signalstate.signals import SPEED
 from signalstate.sources.tables import AppendTable, KeyedTable
 from signalstate.streaming.deduplication import first_arrivals, with_key_counts
-from signalstate.streaming.job import Batch, StreamJob, cached
+from signalstate.streaming.job import Batch, HighWaterMark, StreamJob, cached
 
 SPEED_TOTALS = schema(
     utc_day=DATE, did=STRING, window_start=BIGINT, n_readings=BIGINT, total=BIGINT, max_speed=INT
@@ -82,8 +82,15 @@ class SpeedWindows(StreamJob):
         )
         start = F.unix_millis("window.start")
         entries = first_arrivals(rows, self._SAME_READING).select("did", "speed", window)
-        one_each = entries.select(utc_day(start), "did", start, F.lit(1), "speed", "speed")
-        with cached(self._add_up(one_each.toDF(*SPEED_TOTALS.fieldNames()))) as added:
+        one_each = entries.select(
+            utc_day(start).alias("utc_day"),
+            "did",
+            start.alias("window_start"),
+            F.lit(1).alias("n_readings"),
+            F.col("speed").alias("total"),
+            F.col("speed").alias("max_speed"),
+        )
+        with cached(self._add_up(one_each)) as added:
             stored = self._totals.lookup(added.select(*self._SAME_WINDOW), prune_by="utc_day")
             self._totals.upsert(self._add_up(stored.unionByName(added)), batch.tag)
 
@@ -119,9 +126,7 @@ class FinalWindows(StreamJob):
         self.max_clock_lead_ms = max_clock_lead_ms
         self.windows = AppendTable(folder / "windows", SIGNAL_WINDOW)
         self.diverted = AppendTable(folder / "diverted", DIVERTED_READING)
-        self._last_closed = KeyedTable(
-            folder / "last_closed", schema(window_start=BIGINT), ["window_start"]
-        )
+        self._last_closed = HighWaterMark(folder / "last_closed")
 
     def report(self) -> DataFrame:
         """The closed windows, each with the number of ``late_readings`` that it does not count."""
@@ -138,14 +143,14 @@ class FinalWindows(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         is_window, start = F.col("n_readings").isNotNull(), F.col("window_start")
-        last_closed = self._last_closed.read()
-        missed = ~is_window & (start <= last_closed.select(F.max(start)).first()[0])
-        judged = rows.withColumn("reason", F.coalesce("reason", F.when(missed, "late")))
-        with cached(judged.where(is_window | F.col("reason").isNotNull())) as kept:
+        closed_so_far = self._last_closed.read()
+        missed = ~is_window & (start <= closed_so_far)
+        screened = rows.withColumn("reason", F.coalesce("reason", F.when(missed, "late")))
+        with cached(screened.where(is_window | F.col("reason").isNotNull())) as kept:
+            closed = kept.where(is_window)
             self.diverted.append(kept.where(~is_window), batch.tag)
-            self.windows.append(kept.where(is_window & F.col("did").isNotNull()), batch.tag)
-            closed = last_closed.union(kept.where(is_window).select(start))
-            self._last_closed.replace(closed.select(F.max(start).alias("window_start")))
+            self.windows.append(closed.where(F.col("did").isNotNull()), batch.tag)
+            self._last_closed.raise_to(closed.select(F.max(start)).first()[0])
 
     def _screen(self, events: DataFrame) -> DataFrame:
         moment, logged = F.col("instant"), F.col("row_time")

@@ -1,5 +1,6 @@
 """Tables on plain Parquet."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -8,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from signalstate.folders import work_folder
+from signalstate.folders import Folder, work_folder
 from signalstate.operators.timeseries import end_of_day_states
 from signalstate.schemas import BIGINT, STRING, schema
 from signalstate.sources.dataset import read_table
@@ -101,6 +102,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder, rows):
     assert tuples(table.read()) == [("0", 1, "new")]
 
 
+def test_listing_shows_visible_names_however_the_path_is_spelled(folder):
+    parent = folder / "fleet a,b {1}" / "Prüf 100%"
+    assert parent.names() == []
+    for name in ("b", "a,c", "day=2026-03-07", "_draft", ".hidden"):
+        (parent / name).create()
+    for path in (parent.path, f"file://{parent.path}/", os.path.relpath(parent.path)):
+        assert Folder(folder.spark, path).names() == ["a,c", "b", "day=2026-03-07"]
+    assert (parent / "b").names() == []
+
+
 def test_a_published_folder_is_never_overwritten(folder, rows):
     folder.publish("part", rows(("a", 1, "first")))
     with pytest.raises(FileExistsError):
