@@ -20,6 +20,9 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Row groups of a quarter of the usual size let key filters skip more and scans split more evenly.
+_PARQUET_OPTIONS = {"parquet.block.size": 32 * 2**20}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -79,7 +82,7 @@ class Folder:
     def publish(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as the Parquet folder ``name``, which appears only once it is complete."""
         draft = self.draft()
-        rows.write.parquet(draft.path)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(draft.path)
         draft.rename(self / name)
 
     def publish_text(self, name: str, text: str) -> None:
@@ -96,7 +99,7 @@ class Folder:
 
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` here as a new Parquet table and return that table."""
-        rows.write.partitionBy(*partition_by).parquet(self.path)
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     @cached_property

@@ -26,13 +26,25 @@ def history_rows(events: DataFrame) -> DataFrame:
     return normalize(events).select(POSITIONED_HISTORY.fieldNames())
 
 
-def deduplicate(events: DataFrame) -> DataFrame:
-    """The history that a log of events leaves, and how many ``versions`` each row had.
+def deduplicate(events: DataFrame, flood_copies: int = 10_000) -> DataFrame:
+    """The history that a log of events leaves, in key order, with each row's ``versions``.
 
     Winners keep their position, so the result can be resolved against later batches.
+
+    Few keys repeat, so combining all events before the shuffle would cost more than it saves. The
+    one shuffle that lays the rows out also brings copies together, and only floods are combined
+    ahead of it.
     """
-    winners = last_arrivals(events.select(LOGGED_EVENT.fieldNames()), HISTORY_KEY)
-    return normalize(winners).select(*POSITIONED_HISTORY.fieldNames(), "versions")
+    rows = events.select(*LOGGED_EVENT.fieldNames(), F.lit(1).alias("versions"))
+    floods = _repeated_keys(rows, more_than=flood_copies)
+    if not floods.isEmpty():
+        marked, is_flood = _join_on_key(rows, floods, "left"), F.col("count").isNotNull()
+        ordinary = marked.where(~is_flood).select(rows.columns)
+        flooded = marked.where(is_flood).select(rows.columns)
+        rows = ordinary.unionByName(last_arrivals(flooded, HISTORY_KEY))
+    winners = last_arrivals(rows.repartitionByRange(*HISTORY_KEY), HISTORY_KEY)
+    in_key_order = normalize(winners.sortWithinPartitions(*HISTORY_KEY))
+    return in_key_order.select(*POSITIONED_HISTORY.fieldNames(), "versions")
 
 
 def overwrite_audit(events: DataFrame) -> DataFrame:
@@ -43,10 +55,7 @@ def overwrite_audit(events: DataFrame) -> DataFrame:
 
     Few keys repeat, so they are first picked out by their hash and only their events compared.
     """
-    hashed = events.withColumn("key_hash", F.xxhash64(*HISTORY_KEY))
-    repeats = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
-    suspects = join_per_key(hashed, materialize(repeats, "repeated-keys"), ["key_hash"], BY_ARRIVAL)
-
+    suspects = _join_on_key(events, _repeated_keys(events, more_than=1), "inner")
     record = F.struct(*ARRIVAL, "row_time")
     content = F.struct(*EVENT_CONTENT)
     per_content = suspects.groupBy(*HISTORY_KEY, *EVENT_CONTENT).agg(
@@ -71,3 +80,14 @@ def overwrite_audit(events: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return per_key.where(F.col("versions") > 1).withColumn("verdict", verdict).drop("old", "new")
+
+
+def _repeated_keys(events: DataFrame, more_than: int) -> DataFrame:
+    """A table of the hashes of the keys that occur this often, with their ``count``."""
+    counts = events.groupBy(F.xxhash64(*HISTORY_KEY).alias("key_hash")).count()
+    return materialize(counts.where(F.col("count") > more_than), "repeated-keys")
+
+
+def _join_on_key(events: DataFrame, repeated: DataFrame, how: str) -> DataFrame:
+    hashed = events.withColumn("key_hash", F.xxhash64(*HISTORY_KEY))
+    return join_per_key(hashed, repeated, ["key_hash"], BY_ARRIVAL, how)

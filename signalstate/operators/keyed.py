@@ -35,10 +35,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def last_arrivals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's last record to arrive, whole, and the number of its records as ``versions``."""
-    rest = F.struct(*(name for name in records.columns if name not in keys))
-    per_key = records.groupBy(*hash_first(keys)).agg(
-        F.max_by(rest, arrival()).alias("last"), F.count("*").alias("versions")
+    """Each key's last record to arrive, whole, with the sum of the key's ``versions`` column."""
+    rest = F.struct(*(name for name in records.columns if name not in (*keys, "versions")))
+    per_key = records.groupBy(*keys).agg(
+        F.max_by(rest, arrival()).alias("last"), F.sum("versions").alias("versions")
     )
     return per_key.select(*keys, "last.*", "versions")
 

@@ -61,7 +61,8 @@ def compact(records: DataFrame) -> DataFrame:
 
     A key whose last payload is null has been deleted and gets no row. Payloads are not decoded.
     """
-    survivors = last_arrivals(records.where(F.col("record_key").isNotNull()), ["record_key"])
+    keyed = records.where(F.col("record_key").isNotNull()).withColumn("versions", F.lit(1))
+    survivors = last_arrivals(keyed, ["record_key"])
     alive = survivors.where(F.col("payload").isNotNull())
     return alive.withColumn("superseded", F.col("versions") - 1).drop("versions")
 

@@ -16,7 +16,7 @@ PREVIEW_ROWS = 3
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the events into a history laid out by key, in which the last write wins."""
     winners = history.deduplicate(read_table(spark, data_dir, "signal_events"))
-    return materialize(clustered(winners, HISTORY_KEY), "history")
+    return materialize(winners, "history")
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from signalstate.operators import audits, battery, driving, logs, lookups, state, timeseries
 from signalstate.operators.decode import accepted, decode
+from signalstate.operators.history import deduplicate
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.sequences import BY_ARRIVAL, BY_DEVICE_TIME, previous, running
 from signalstate.sources.dataset import read_table
@@ -62,6 +63,11 @@ def test_the_latest_state_takes_one_scan_and_one_shuffle_of_partial_results(spar
     assert not re.search(r"Filter .*from_json|Python", plan)
 
 
+def test_deduplicating_and_laying_out_share_one_shuffle_of_the_rows(spark, odd_dir):
+    plan = plan_of(deduplicate(read_table(spark, odd_dir, "signal_events")))
+    assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning"]
+
+
 @pytest.mark.parametrize(("operator", "tables"), ORDERED_OPERATORS)
 def test_no_window_takes_all_rows_of_a_vehicle(spark, odd_dir, operator, tables):
     plan = plan_of(operator(*(read_table(spark, odd_dir, name) for name in tables)))

@@ -11,7 +11,7 @@ from signalstate.operators.history import deduplicate
 from signalstate.operators.keyed import latest_per_key
 from signalstate.operators.snapshots import fragment
 from signalstate.operators.state import latest_state, state_and_rejects, state_changelog
-from signalstate.schemas import ARRIVAL, POSITION, SNAPSHOT
+from signalstate.schemas import ARRIVAL, HISTORY_KEY, POSITION, SNAPSHOT
 from signalstate.signals import SPEED, Signal
 from signalstate.sources.dataset import read_table
 from tests import brute_force
@@ -72,6 +72,14 @@ def test_a_repeated_key_replaces_its_history_row(drive):
     assert history == [(n, 1 + (n == 7), that_morning(DRIVE[n][-1])) for n in (0, 1, 2, 4, 5, 6, 7)]
 
 
+def test_combining_floods_first_changes_neither_rows_nor_their_order(spark, odd_dir):
+    events = read_table(spark, odd_dir, "signal_events")
+    combined_first = deduplicate(events, flood_copies=2)
+    assert_same_rows(combined_first, deduplicate(events))
+    keys = [tuple(row[name] for name in HISTORY_KEY) for row in combined_first.collect()]
+    assert keys == tuples(combined_first, *HISTORY_KEY)
+
+
 def test_the_changelog_fills_the_state_signal_by_signal(drive):
     assert tuples(state_changelog(drive), "log_offset", *SIGNALS)[:4] == [
         (0, 101.5, None, None, None),
