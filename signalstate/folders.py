@@ -7,9 +7,11 @@ all. Like Spark's streaming checkpoints, this needs a file system with atomic re
 from __future__ import annotations
 
 import logging
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import count
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
@@ -20,6 +22,9 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows to the shared folder and returns the written table.
+Store = Callable[[DataFrame], DataFrame]
+
 # Row groups of a quarter of the usual size let key filters skip more and scans split more evenly.
 _PARQUET_OPTIONS = {"parquet.block.size": 32 * 2**20}
 
@@ -34,6 +39,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._file_system.exists(self._location)
@@ -61,7 +70,7 @@ class Folder:
         apache = self.spark._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._location))
         listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        parent = self._file_system.makeQualified(self._location).toString().rstrip("/")
+        parent = self.uri().rstrip("/")
         names = f",{listing}".split(f",{parent}/")[1:]
         if len(names) != len(paths):
             names = [path.getName() for path in paths]
@@ -86,10 +95,14 @@ class Folder:
         draft.rename(self / name)
 
     def publish_text(self, name: str, text: str) -> None:
+        """Write the small text file ``name``, which appears only once it is complete."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Write the small file ``name``, which appears only once it is complete."""
         draft = self.draft()
         with closing(self._file_system.create(draft._location)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.rename(self / name)
 
     def read_text(self) -> str:
@@ -137,6 +150,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return work_folder(rows.sparkSession, purpose).store(rows)
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Like :func:`materialize`, for tables that are needed only inside the ``with`` block.
+
+    They go to a new folder of the block's own, which is removed when the block ends.
+    """
+    folder, numbers = work_folder(spark, purpose), count()
+    try:
+        yield lambda rows: (folder / f"table-{next(numbers)}").store(rows)
+    finally:
+        folder._file_system.delete(folder._location, True)
+
+
 @cache
 def _local_root() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="signalstate-", ignore_cleanup_errors=True)

@@ -1,9 +1,16 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
 from collections.abc import Mapping
+from io import BytesIO
+from pathlib import Path
+from weakref import WeakSet
+from zipfile import ZipFile
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from signalstate.folders import work_folder
+
 SETTINGS = {
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,6 +35,8 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. The master and resources are left to ``spark-submit``."""
@@ -41,3 +50,21 @@ def local_session(
     """A session on this machine alone, for development and tests."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": "8"}
     return build_session({**LOCAL_DISK_SETTINGS, **local, **(overrides or {})})
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this package without having it installed.
+
+    It is sent once per application, and not at all if it already came as an archive.
+    """
+    package = Path(__file__).parent
+    if spark.sparkContext in _SUPPLIED or not package.is_dir():
+        return
+    content = BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    folder, name = work_folder(spark, "library"), f"{package.name}-library.zip"
+    folder.publish_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile((folder / name).uri())
+    _SUPPLIED.add(spark.sparkContext)
