@@ -5,6 +5,7 @@ against the cost of switching language, so a quotation in another language is la
 while an ambiguous short word follows its neighbours.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -74,7 +75,9 @@ class LanguageIdentifier:
         model = docs.sparkSession.sparkContext.broadcast(self)
         return annotate(docs, partial(_predict, model), _COLUMNS, _PORTION_BYTES, text=body())
 
-    def filter(self, docs: DataFrame, min_score: float = 0.5, *languages: str) -> DataFrame:
+    def filter(
+        self, docs: DataFrame, min_score: float = 0.5, languages: Sequence[str] = ()
+    ) -> DataFrame:
         """The unchanged rows whose language has ``min_score`` and, if any are named, is wanted."""
         wanted = F.col("lang_pred").isin(*(languages or self.languages))
         judged = self.predict(docs.select(F.struct("*").alias("row"), "text"))

@@ -21,7 +21,7 @@ _SECRET_NAMES = (
 _HARMLESS_NAMES = "id name host url path file user email version title class date source".split()
 _DIGEST_NAMES = "commit sha1 md5 checksum etag revision request_id".split()
 _PLACEHOLDERS = "YOUR_API_KEY_HERE", "${SECRET_VALUE}", "************", "xxxxxxxxxxxx", "os.environ["
-_FALLBACK_WORDS = "the data server index report client build update main config result value".split()
+_CODE_WORDS = "the data server index report client build update main config result value".split()
 _PROSE_CHARS = 32
 
 
@@ -43,7 +43,12 @@ def starter_findings(passages: Sequence[str], count: int, seed: int) -> list[Fin
 class _Maker:
     def __init__(self, prose: str, random: Random) -> None:
         self.prose, self.random = prose, random
-        self.words = re.findall(r"[A-Za-z]{2,20}", prose) + _FALLBACK_WORDS
+        # Random letters stand in for the words of languages that the prose does not show.
+        self.vocabularies = (
+            re.findall(r"[A-Za-z]{2,20}", prose) or _CODE_WORDS,
+            _CODE_WORDS + _HARMLESS_NAMES,
+            [self._draw(string.ascii_lowercase + "aeiou" * 2, 2, 12) for _ in range(2000)],
+        )
 
     def secret(self) -> Finding:
         pick, draw = self.random.choice, self._draw
@@ -94,7 +99,7 @@ class _Maker:
         return "".join(self.random.choices(alphabet, k=self.random.randint(shortest, longest)))
 
     def _phrase(self, glue: str, most: int) -> str:
-        source = self.random.choice([self.words, self.words, _FALLBACK_WORDS + _HARMLESS_NAMES])
+        source = self.random.choice(self.vocabularies)
         return glue.join(self.random.choices(source, k=self.random.randint((most + 1) // 2, most)))
 
     def _assignment(self, names: Sequence[str]) -> tuple[str, str]:
