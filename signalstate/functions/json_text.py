@@ -1,5 +1,6 @@
 """Strict JSON objects: their fields as text, and the JSON types of their fields."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,32 +16,59 @@ _STRICT = {
 }
 
 # What from_json leaves in a text field that held an array, an object, an overflowing number, a
-# fraction or minus zero. These tests run on every record, so patterns are the last resort.
+# fraction or minus zero. These tests run on every record, so patterns are the last resort. The
+# final one rules out a string that merely looks so: the value must follow its name, which may be
+# spelled with escapes, without a quote.
 _RESPELLED = r"""
-startswith({value}, '[') OR startswith({value}, '{{') OR startswith({value}, '"')
-OR (NOT contains({value}, ':') AND contains({value}, '.') AND {value} RLIKE '^[-0-9.E]+$')
+{value} IS NOT NULL AND (
+    startswith({value}, '[') OR startswith({value}, '{{') OR startswith({value}, '"')
+    OR (NOT contains({value}, ':') AND contains({value}, '.') AND {value} RLIKE '^[-0-9.E]+$')
+    OR ({value} = '0' AND {text} RLIKE r'-0[\s,}}]')
+)
+AND {text} RLIKE r'(?:"{name}|\\u\p{{XDigit}}{{4}}[^"\\]*+)"\s*+:\s*+[-0-9\[{{]'
 """
-_NEGATIVE_ZERO = r"('0' IN ({values}) AND {text} RLIKE r'-0[\s,}}]')"
 
-# Walks over the tokens of an object. A number or a bracketed value at the top level is gathered
-# in `open` and, once complete, moved to `done` as a JSON string.
-_QUOTE_VALUES = r"""
+# Walks over the tokens of an object: strings (a name takes its colon along), brackets, and what
+# lies between. The state has a fixed size, and holds where each wanted field's last value lies.
+_VALUE_TEXTS = r"""
 aggregate(
     transform(
-        regexp_extract_all({text}, r'"(?:[^"\\]++|\\.)*+"|[\[\]{{}}]|[\s,:]++|[-+.\w]++', 0),
-        text -> struct(text AS text, int(text IN ('[', '{{')) - int(text IN (']', '}}')) AS step)
+        regexp_extract_all(
+            {text}, r'"(?:[^"\\]++|\\.)*+"(?:\s*+:\s*+)?|[\[\]{{}}]|[^"\[\]{{}}]++', 0
+        ),
+        token -> struct(
+            length(token) AS size,
+            int(token IN ('[', '{{')) - int(token IN (']', '}}')) AS step,
+            if(
+                startswith(token, '"') AND NOT endswith(token, '"'),
+                array_position(array({names}), get(json_object_keys('{{' || token || '0}}'), 0)),
+                NULL
+            ) AS field
+        )
+    ),
+    struct(
+        false AS done, 0 AS depth, 1 AS place, 0L AS field, 1 AS start,
+        array_repeat(struct(1 AS start, 0 AS size), {count}) AS spans
     ),
-    struct(0 AS depth, '' AS done, '' AS open),
-    (seen, token) -> CASE
-        WHEN seen.depth + token.step > 1 THEN struct(
-            seen.depth + token.step AS depth, seen.done AS done, seen.open || token.text AS open)
-        WHEN seen.depth > 1 OR token.text RLIKE '^[-0-9]' THEN struct(
-            1 AS depth,
-            seen.done || btrim(to_json(array(seen.open || token.text)), '[]') AS done,
-            '' AS open)
-        ELSE struct(seen.depth + token.step AS depth, seen.done || token.text AS done, '' AS open)
-    END,
-    seen -> seen.done
+    (seen, token) -> if(seen.done, seen, struct(
+        token.step < 0 AND seen.depth = 1 AS done,
+        seen.depth + token.step AS depth,
+        seen.place + token.size AS place,
+        if(seen.depth + token.step = 1, coalesce(token.field, 0L), seen.field) AS field,
+        if(seen.depth + token.step = 1, seen.place + token.size, seen.start) AS start,
+        if(
+            seen.field > 0 AND seen.depth + token.step = 1,
+            transform(seen.spans, (span, index) -> if(
+                index + 1 = seen.field,
+                struct(seen.start AS start, seen.place + token.size - seen.start AS size),
+                span
+            )),
+            seen.spans
+        ) AS spans
+    )),
+    seen -> transform(seen.spans, span -> regexp_extract(
+        substring({text}, span.start, span.size), r'(?s)^(?:[\[{{].*|[-0-9][-+.\w]*)', 0
+    ))
 )
 """
 
@@ -58,23 +86,26 @@ def is_object(fields: Column) -> Column:
     return fields.isNotNull() & fields[_UNPARSED].isNull()
 
 
-def may_be_respelled(text_column: str, value_columns: Sequence[str]) -> Column:
-    """Whether the parser may have changed the spelling of one of these parsed values.
+def may_be_respelled(text_column: str, parsed_column: str, names: Sequence[str]) -> Column:
+    """Whether :func:`parse_fields` may have changed the spelling of one of the named fields.
 
     It writes ``1.50`` as ``1.5`` and ``-0`` as ``0``, and drops the spaces in arrays and objects.
     """
-    tests = [_RESPELLED.format(value=value) for value in value_columns]
-    zero = _NEGATIVE_ZERO.format(values=", ".join(value_columns), text=text_column)
-    return F.expr(" OR ".join([*tests, zero]))
+    tests = (
+        _RESPELLED.format(value=f"{parsed_column}.`{name}`", text=text_column, name=re.escape(name))
+        for name in names
+    )
+    return F.expr(" OR ".join(tests))
 
 
-def quote_values(text_column: str) -> Column:
-    """A valid JSON object with its top-level numbers, arrays and objects turned into strings.
+def bare_values(text_column: str, names: Sequence[str]) -> Column:
+    """For each named field of a valid JSON object, its number, array or object exactly as written.
 
-    Parsing the result gives every value exactly as it was written. This is slow, so keep it for
-    the rows that :func:`may_be_respelled` picks.
+    A field that is absent or holds anything else gives empty text. The time this takes is linear
+    in the text, but far more than parsing, so keep it for rows that :func:`may_be_respelled` picks.
     """
-    return F.expr(_QUOTE_VALUES.format(text=text_column))
+    listed = ", ".join(f"'{name}'" for name in names)
+    return F.expr(_VALUE_TEXTS.format(text=text_column, names=listed, count=len(names)))
 
 
 def tagged_members(text: Column) -> Column:

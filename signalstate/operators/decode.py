@@ -95,12 +95,17 @@ def salvage(rejects: DataFrame) -> DataFrame:
 def _with_field_text(records: DataFrame, fields: PayloadFormat) -> DataFrame:
     """Add ``_text``: the declared fields as written, or null if the payload is no object."""
     names = [field.name for field in fields]
-    payload, parsed = F.col("payload"), F.col("_parsed")
-    texts = [f"_parsed.`{field.name}`" for field in fields if field.is_text]
-    respelled = json_text.may_be_respelled("payload", texts)
-    verbatim = json_text.parse_fields(json_text.quote_values("payload"), names)
-    return records.withColumn("_parsed", json_text.parse_fields(payload, names)).withColumn(
-        "_text", F.when(json_text.is_object(parsed), F.when(respelled, verbatim).otherwise(parsed))
+    texts = [field.name for field in fields if field.is_text]
+    parsed, is_object = F.col("_parsed"), json_text.is_object(F.col("_parsed"))
+    respelled = is_object & json_text.may_be_respelled("payload", "_parsed", texts)
+    verbatim = parsed
+    for index, name in enumerate(texts):
+        bare = F.nullif(F.col("_bare")[index], F.lit(""))
+        verbatim = verbatim.withField(f"`{name}`", F.coalesce(bare, parsed[name]))
+    return (
+        records.withColumn("_parsed", json_text.parse_fields(F.col("payload"), names))
+        .withColumn("_bare", F.when(respelled, json_text.bare_values("payload", texts)))
+        .withColumn("_text", F.when(F.isnotnull("_bare"), verbatim).when(is_object, parsed))
     )
 
 
