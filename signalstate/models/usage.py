@@ -6,6 +6,8 @@ gives the same clusters on every run, and never worse ones than that plain split
 
 from collections.abc import Sequence
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from signalstate.operators.readings import samples
 from signalstate.operators.sequences import Order, rows_so_far, running
 from signalstate.signals import SPEED
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ("mean_speed", "stopped_percent")
 MIN_SAMPLES = 10
 MAX_ITERATIONS = 100
@@ -52,6 +56,8 @@ def cluster(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         earlier, centres = centres, _centres(stored, _nearest(centres))
         if _have_settled(earlier, centres):
             break
+    else:
+        logger.warning("The usage clusters were still moving after %d rounds", MAX_ITERATIONS)
     return stored.select(*profiles.columns, _nearest(centres).alias("cluster_no"))
 
 

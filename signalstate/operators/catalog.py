@@ -5,22 +5,20 @@ from pyspark.sql import functions as F
 
 from signalstate.folders import materialize
 from signalstate.functions.ranking import arrival
-from signalstate.functions.readings import only_for, slot_value
+from signalstate.functions.readings import slot_value
 from signalstate.functions.times import instant, utc_day
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.sequences import BY_ARRIVAL
 from signalstate.schemas import SERIES_KEY, STRING
 from signalstate.signals import Signal, Signals
 
-# Each signal becomes a column, and Spark plans wider tables poorly.
-MAX_STATE_COLUMNS = 2_000
-
 
 def catalog_signals(catalog: DataFrame) -> list[Signal]:
-    """The catalog as a signal list. A column name that is already taken gets a number."""
-    entries = catalog.orderBy("sensor_name").take(MAX_STATE_COLUMNS + 1)
-    if len(entries) > MAX_STATE_COLUMNS:
-        raise ValueError(f"A wide state holds {MAX_STATE_COLUMNS} signals at most")
+    """The catalog as a signal list. A column name that is already taken gets a number.
+
+    The list describes a table's columns, so like any schema it is held in memory.
+    """
+    entries = catalog.orderBy("sensor_name").collect()
     signals, taken = [], {"did"}
     for entry in entries:
         column, number = entry.state_column, 1
@@ -42,16 +40,20 @@ def latest_catalog_values(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def widen(values: DataFrame, signals: Signals) -> DataFrame:
-    """The result of :func:`latest_catalog_values` with one typed column per signal."""
-    if not signals:
-        return values.select("did").distinct()
-    columns = [
-        F.max(only_for(signal, "text_value" if signal.data_type == STRING else "number_value"))
-        .cast(signal.data_type)
+    """The result of :func:`latest_catalog_values` with one typed column per signal.
+
+    A vehicle's values are gathered into one map, so the aggregation does not widen with the list.
+    """
+    entry = F.struct("sensor_name", F.struct("number_value", "text_value"))
+    maps = values.groupBy("did").agg(F.map_from_entries(F.collect_list(entry)).alias("held"))
+    held = F.col("held")
+    columns = (
+        held[signal.sensor]["text_value" if signal.data_type == STRING else "number_value"]
+        .cast(signal.data_type.simpleString())
         .alias(signal.column)
         for signal in signals
-    ]
-    return values.groupBy("did").agg(*columns)
+    )
+    return maps.select("did", *columns)
 
 
 def validate(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from signalstate.operators.history import deduplicate
 from signalstate.operators.keyed import latest_per_key
 from signalstate.operators.snapshots import fragment
 from signalstate.operators.state import latest_state, state_and_rejects, state_changelog
-from signalstate.schemas import ARRIVAL, HISTORY_KEY, POSITION, SNAPSHOT
-from signalstate.signals import SPEED, Signal
+from signalstate.schemas import ARRIVAL, HISTORY, HISTORY_KEY, POSITION, SNAPSHOT
+from signalstate.signals import SLOT_TAGS, SPEED, Signal
 from signalstate.sources.dataset import read_table
 from tests import brute_force
 from tests.builders import START, event_log, frame, json_log, tuples
@@ -49,6 +49,7 @@ def drive(spark):
         payload = {"did": "981", "name": sensor, "float_value": 0, "int_value": "0"}
         payload[used_slot] = value
         payload.update(timestamp=str(brute_force.instant(clock)), eventTime=measured)
+        payload.update(value_type=SLOT_TAGS[used_slot], string_value="", receivedTime=logged)
         records.append((0, offset, brute_force.instant(logged), json.dumps(payload)))
     columns = "log_partition int, log_offset bigint, row_time bigint, payload string"
     return accepted(decode(spark.createDataFrame(records, columns)))
@@ -60,6 +61,19 @@ def test_four_events_make_one_state(drive):
     ]
 
 
+def test_four_events_are_stored_field_by_field(drive):
+    expected = [
+        ("ignition_status", 1761559636985, "1", "", "1", 0.0, "07:16.985", "07:18.363"),
+        ("odometer", 1761559635000, "0", "", "0", 101.5, "07:15.000", "07:16.334"),
+        ("soc", 1761559635234, "1", "", "100", 0.0, "07:15.234", "07:17.334"),
+        ("speed", 1761559636061, "1", "", "25", 0.0, "07:16.061", "07:18.334"),
+    ]
+    assert tuples(deduplicate(drive.where("log_offset < 4")), *HISTORY.fieldNames()) == [
+        ("981", *fields, *map(that_morning, (measured, logged, logged)))
+        for *fields, measured, logged in expected
+    ]
+
+
 @pytest.mark.parametrize(("recency", "speed"), [(Recency.ARRIVAL, 65), (Recency.EVENT_TIME, 25)])
 def test_a_late_reading_wins_only_by_arrival(drive, recency, speed):
     assert tuples(latest_state(drive, recency=recency)) == [
