@@ -73,7 +73,7 @@ def walk(
     Adds ``chosen``, and the last chosen row before each row as ``prior_ts`` and ``prior_reading``.
     """
     for rows, starts, ends in _whole_groups(batches, group):
-        successors = rule.successors(rows, ends).tolist()
+        successors = memoryview(rule.successors(rows, ends))
         chosen = np.zeros(len(rows), dtype=bool)
         row = 0
         while row < len(successors):
@@ -115,33 +115,6 @@ def link(
         yield links.filter(pa.array((here <= first_own) & (successors >= first_own)))
 
 
-def stitch(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], group: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Follow the links. Gives each slice the last row chosen before it; null for the first one."""
-    series = None
-    for links, starts, ends in _whole_groups(batches, group):
-        entries, afresh = _numbers(links, "device_ts"), ~_numbers(links, "borrowed")
-        exit_times, exit_readings = _numbers(links, "exit_ts"), _numbers(links, "exit_reading")
-        firsts = np.unique(starts)
-        taken, leaders = [], []
-        for first, key in zip(firsts, links.select(keys).take(firsts).to_pylist(), strict=True):
-            if key != series:
-                series, leader = key, (None, None)
-            own = slice(first, ends[first])
-            ways_in = first + np.flatnonzero((entries[own] == leader[0]) | afresh[own])
-            # A slice that has only borrowed samples may offer none, and is then passed over.
-            if len(ways_in):
-                taken.append(ways_in[0])
-                leaders.append(leader)
-                leader = exit_times[ways_in[0]], exit_readings[ways_in[0]]
-        yield _with_columns(
-            links.take(pa.array(taken, pa.int64())),
-            device_ts=pa.array([time for time, _ in leaders], pa.int64()),
-            reading=pa.array([value for _, value in leaders], pa.float64()),
-        )
-
-
 def _first_departures(values: np.ndarray, bands: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For each row, the first later row whose value is outside its band, or else its limit.
 

@@ -5,8 +5,8 @@ one is cut into slices of time and still gets the exact result, in three steps:
 
 1. Each slice borrows the earlier samples from which the chain could enter it, and works out for
    every one of them where the chain would leave the slice.
-2. These links are followed from slice to slice, which settles each slice's true entry. Only this
-   step spans a series; it streams over links and holds those of one slice at a time.
+2. These links are followed from the series' first slice, which settles each slice's true entry.
+   Joins double the distance covered in every round, so no task ever sees a whole series.
 3. Each slice is walked from its entry.
 """
 
@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalstate.folders import materialize
+from signalstate.folders import Store, materialize, scratch
 from signalstate.functions.times import HOUR_MS
 from signalstate.operators import chain_rules
 from signalstate.operators.chain_rules import Deadband, Rule
@@ -72,7 +72,7 @@ def _long_series(rows: DataFrame, keys: Sequence[str], limit: int | None) -> Dat
 def _walk(rows: DataFrame, group: Sequence[str], rule: Rule) -> DataFrame:
     marked = schema(rows.schema, chosen=BOOLEAN, prior_ts=BIGINT, prior_reading=DOUBLE)
     walk = partial(chain_rules.walk, group=group, rule=rule)
-    return _arranged(rows, group, group).mapInArrow(walk, marked).drop("skipped")
+    return _arranged(rows, group).mapInArrow(walk, marked).drop("skipped")
 
 
 def _entries(rows: DataFrame, keys: Sequence[str], rule: Rule, order: Order) -> DataFrame:
@@ -86,10 +86,56 @@ def _entries(rows: DataFrame, keys: Sequence[str], rule: Rule, order: Order) ->
 
     linked = schema(candidates.schema, exit_ts=BIGINT, exit_reading=DOUBLE).toNullable()
     link = partial(chain_rules.link, group=group, rule=rule)
-    links = _arranged(candidates, group, group).mapInArrow(link, linked)
-    stitch = partial(chain_rules.stitch, keys=list(keys), group=group)
-    leaders = _arranged(links, keys, group).mapInArrow(stitch, linked).dropna(subset="device_ts")
-    return leaders.withColumn("borrowed", F.lit(True)).select(rows.columns)
+    links = _arranged(candidates, group).mapInArrow(link, linked)
+    with scratch(rows.sparkSession, "chain-links") as store:
+        links = store(links.withColumn("link", F.monotonically_increasing_id()))
+        hops = store(_hops(links, keys))
+        entries = hops.join(_reached(hops, store), "link").withColumn("borrowed", F.lit(True))
+        return materialize(entries.select(rows.columns), "chain-entries")
+
+
+def _hops(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each link's exit as the entry of the next slice, and the link that it leads ``to`` there."""
+    afresh = links.where(~F.col("borrowed"))
+    series = Window.partitionBy(*keys).orderBy(SLICE)
+    following = afresh.select(
+        *keys,
+        SLICE,
+        F.row_number().over(series).alias("slice_no"),
+        F.lead(F.struct(SLICE, "link", "skipped")).over(series).alias("next"),
+    )
+    exits = links.join(following.dropna(), [*keys, SLICE]).select(
+        *keys,
+        f"next.{SLICE}",
+        F.col("exit_ts").alias("device_ts"),
+        F.col("exit_reading").alias("reading"),
+        "link",
+        "slice_no",
+        "next",
+    )
+    way_in = F.struct(SLICE, "link", "skipped").alias("way_in")
+    borrowed = links.where("borrowed").select(*keys, SLICE, "device_ts", way_in)
+    taken = F.coalesce("way_in", "next")
+    return (
+        exits.join(borrowed, [*keys, SLICE, "device_ts"], "left")
+        .withColumns({"to": taken["link"], "skipped": taken["skipped"]})
+        .drop("next", "way_in")
+    )
+
+
+def _reached(hops: DataFrame, store: Store) -> DataFrame:
+    """The links that the chains take, by pointer jumping."""
+    rounds = ((hops.select(F.max("slice_no")).first()[0] or 1) - 1).bit_length()
+    jumps = hops.select("link", "to", (F.col("slice_no") == 1).alias("reached"))
+    for _ in range(rounds):
+        onward = jumps.select(F.col("link").alias("to"), F.col("to").alias("further"))
+        landed = jumps.where("reached").select(F.col("to").alias("link"), F.lit(True).alias("hit"))
+        # A jump past the end points to a number that no link has, and that is no other's either.
+        further = F.coalesce("further", -1 - F.col("link")).alias("to")
+        reached = (F.col("reached") | F.isnotnull("hit")).alias("reached")
+        joined = jumps.join(onward, "to", "left").join(landed, "link", "left")
+        jumps = store(joined.select("link", further, reached))
+    return jumps.where("reached").select("link")
 
 
 def _borrow_time(rows: DataFrame, reach_ms: int, order: Order) -> DataFrame:
@@ -113,5 +159,5 @@ def _borrow_rows(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     )
 
 
-def _arranged(rows: DataFrame, together: Sequence[str], group: Sequence[str]) -> DataFrame:
-    return rows.repartition(*together).sortWithinPartitions(*group, "device_ts")
+def _arranged(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rows.repartition(*group).sortWithinPartitions(*group, "device_ts")
