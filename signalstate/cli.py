@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from signalstate.functions.ranking import Recency
 from signalstate.operators.catalog import catalog_signals
 from signalstate.payloads import state_payload
 from signalstate.plans.registry import all_jobs
+from signalstate.plans.series.jobs import daily_state_snapshots
 from signalstate.schemas import CATALOG_ENTRY, HISTORY_KEY, POSITION
 from signalstate.session import build_session
 from signalstate.sources.documents import HISTORY_DOCUMENT, DocumentCollection, DocumentShape
 from signalstate.sources.logs import FileLog, KafkaLog
 from signalstate.streaming.ingestion import Ingestion
+from signalstate.streaming.inspection import LOG_NAMES, Inspector
 from signalstate.streaming.job import await_all
 
 
@@ -35,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def ingest(options: Namespace) -> None:
     """Turn a raw log into an event history and a latest state."""
     if options.kafka:
-        source = KafkaLog(_spark(), options.kafka, options.source)
+        source = KafkaLog(_spark(), options.kafka, options.source, dict(options.kafka_option))
     else:
         source = FileLog(Folder(_spark(), options.source), file_format=options.format)
     ingestion = _ingestion(options)
@@ -53,8 +56,9 @@ def mirror(options: Namespace) -> None:
     ingestion, targets = _ingestion(options), {}
     if options.topics:
         servers, normalized_topic, state_topic = options.topics
-        targets["normalized_log"] = KafkaLog(_spark(), servers, normalized_topic)
-        targets["state_log"] = KafkaLog(_spark(), servers, state_topic)
+        settings = dict(options.kafka_option)
+        targets["normalized_log"] = KafkaLog(_spark(), servers, normalized_topic, settings)
+        targets["state_log"] = KafkaLog(_spark(), servers, state_topic, settings)
     if options.collections:
         uri, database, *collections = options.collections
         shapes = {
@@ -66,7 +70,12 @@ def mirror(options: Namespace) -> None:
             targets[store] = DocumentCollection(shape, place)
     if not targets:
         raise ValueError("mirror needs --topics, --collections or both")
-    await_all(ingestion.mirror(interval=options.follow, **targets))
+    mirrors = ingestion.mirrors(**targets)
+    if options.follow:
+        await_all(copy.start(options.follow) for copy in mirrors)
+    else:
+        for copy in mirrors:
+            copy.catch_up()
 
 
 def state(options: Namespace) -> None:
@@ -87,13 +96,40 @@ def rejects(options: Namespace) -> None:
     _show(_ingestion(options).rejects().orderBy(*POSITION), options)
 
 
+def describe(options: Namespace) -> None:
+    """Show what feeds each output of ingestion, its columns and how much it holds."""
+    inspector = Inspector(_ingestion(options).current())
+    for name, (source, columns) in inspector.describe().items():
+        print(f"{name}, fed by {source}: {columns.simpleString()}")
+    inspector.census().show(truncate=False)
+
+
+def log(options: Namespace) -> None:
+    """Show the first records, the partitions or live records of one of ingestion's own logs."""
+    inspector = Inspector(_ingestion(options).current())
+    views = {
+        "head": lambda: inspector.head(options.name, options.rows),
+        "profile": lambda: inspector.profile(options.name),
+        "peek": lambda: inspector.peek(options.name, options.rows, options.follow),
+    }
+    _show(views[options.view](), options)
+
+
 def compact(options: Namespace) -> None:
-    """Rewrite both stores in key order, and list the folders that are no longer needed."""
+    """Compact both stores and the changelog, and list the folders that are no longer needed."""
+    for path in _ingestion(options).compact():
+        print(path)
+
+
+def restore(options: Namespace) -> None:
+    """Rebuild a lost or damaged state from the changelog. Stop ingestion first."""
     current = _ingestion(options).current()
-    for table in (current.history, current.state):
-        table.compact()
-        for path in table.superseded():
-            print(path)
+    current.state_publisher.restore(current.state)
+
+
+def snapshot(options: Namespace) -> None:
+    """Write the end-of-day states of a dataset's history to daily folders, all days or some."""
+    daily_state_snapshots(_spark(), options.dataset, options.target, options.day)
 
 
 def jobs(_: Namespace) -> None:
@@ -118,6 +154,15 @@ def _parser() -> ArgumentParser:
     follows.add_argument("--follow", metavar="INTERVAL", help="keep running, as in '10 seconds'")
     shows = ArgumentParser(add_help=False)
     shows.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    kafka = ArgumentParser(add_help=False)
+    kafka.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a setting of the Kafka connector, such as maxOffsetsPerTrigger",
+    )
 
     parser = ArgumentParser(prog="signalstate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -128,7 +173,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    option = add(ingest, stores, follows).add_argument
+    option = add(ingest, stores, follows, kafka).add_argument
     option("--source", required=True, help="the raw log: a file, a folder or a topic")
     option("--format", choices=["parquet", "json"], default="parquet", help="of the source's files")
     option("--kafka", metavar="SERVERS", help="read the source as a topic on these brokers")
@@ -136,7 +181,7 @@ def _parser() -> ArgumentParser:
     option("--catalog", help="a Parquet signal catalog, in place of the four usual signals")
     option("--replace", action="store_true", help="rebuild both stores from the first record")
 
-    option = add(mirror, stores, follows).add_argument
+    option = add(mirror, stores, follows, kafka).add_argument
     option("--topics", nargs=3, metavar=("SERVERS", "NORMALIZED", "STATE"))
     option("--collections", nargs=4, metavar=("URI", "DATABASE", "HISTORY", "STATE"))
 
@@ -148,7 +193,20 @@ def _parser() -> ArgumentParser:
     option("--between", nargs=2, type=int, metavar=("FROM", "TO"), help="device time in epoch ms")
 
     add(rejects, stores, shows)
+    add(describe, stores)
+
+    option = add(log, stores, shows, follows).add_argument
+    option("name", choices=LOG_NAMES)
+    option("view", choices=["head", "profile", "peek"])
+
     add(compact, stores)
+    add(restore, stores)
+
+    option = add(snapshot).add_argument
+    option("dataset", help="the folder that holds the input tables")
+    option("target", help="the folder of the daily table")
+    option("--day", type=date.fromisoformat, action="append", help="replace only this UTC day")
+
     add(jobs)
 
     option = add(run, shows).add_argument

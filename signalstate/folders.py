@@ -2,11 +2,14 @@
 
 Writers fill a hidden draft folder and then rename it, so readers see a write wholly or not at
 all. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+
+Only folders that this very process has written can be removed.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -27,6 +30,10 @@ Store = Callable[[DataFrame], DataFrame]
 
 # Row groups of a quarter of the usual size let key filters skip more and scans split more evenly.
 _PARQUET_OPTIONS = {"parquet.block.size": 32 * 2**20}
+# Within a row group of a sorted table, a key filter reads only the pages that can hold the key.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+
+_WRITTEN_HERE: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -57,6 +64,17 @@ class Folder:
             raise FileNotFoundError(f"There is nothing at {self.path}")
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def age_seconds(self) -> float:
+        """How long ago the folder last changed."""
+        changed_at = self._file_system.getFileStatus(self._location).getModificationTime()
+        return max(time.time() - changed_at / 1_000, 0)
+
+    def discard(self) -> None:
+        """Remove the folder if this process has written it. Any other is left to its owner."""
+        if self.path in _WRITTEN_HERE:
+            self._file_system.delete(self._location, True)
+            _WRITTEN_HERE.discard(self.path)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._location)
@@ -88,11 +106,12 @@ class Folder:
         if not target.is_file() and (target / self._location.getName()).exists():
             raise FileExistsError(f"Another writer published {target.path} first")
 
-    def publish(self, name: str, rows: DataFrame) -> None:
+    def publish(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Write ``rows`` as the Parquet folder ``name``, which appears only once it is complete."""
-        draft = self.draft()
-        rows.write.options(**_PARQUET_OPTIONS).parquet(draft.path)
+        draft, writer = self.draft(), rows.write.options(**_PARQUET_OPTIONS, **_SMALL_PAGES)
+        writer.partitionBy(*partition_by).parquet(draft.path)
         draft.rename(self / name)
+        _WRITTEN_HERE.add((self / name).path)
 
     def publish_text(self, name: str, text: str) -> None:
         """Write the small text file ``name``, which appears only once it is complete."""
@@ -157,10 +176,11 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
     They go to a new folder of the block's own, which is removed when the block ends.
     """
     folder, numbers = work_folder(spark, purpose), count()
+    _WRITTEN_HERE.add(folder.path)
     try:
         yield lambda rows: (folder / f"table-{next(numbers)}").store(rows)
     finally:
-        folder._file_system.delete(folder._location, True)
+        folder.discard()
 
 
 @cache

@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,19 @@ def once(value: Column) -> Column:
     Use this as the whole expression of a ``withColumn`` or of one item in a ``select``.
     """
     return F.explode(F.array(value))
+
+
+def constant_array(values: Iterable[object], element_type: str = "long") -> Column:
+    """One or more values without commas. Sent as one text, even a million are quick to plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
+def range_number(value: Column, starts: Sequence[object], element_type: str = "long") -> Column:
+    """The place of the last of the sorted ``starts`` that ``value`` reaches, or else 0."""
+    table = constant_array(starts, element_type)
+    halves = constant_array((2**n for n in reversed(range(len(starts).bit_length()))), "int")
+    return F.aggregate(
+        halves,
+        F.lit(0),
+        lambda at, step: F.when(F.get(table, at + step) <= value, at + step).otherwise(at),
+    )

@@ -9,6 +9,7 @@ from signalstate.functions.ranking import arrival
 
 SALT = "_salt"
 _SALT_VALUES = 1_024
+MAX_PUSHED_VALUES = 1_000
 
 
 def hash_first(keys: Sequence[str]) -> list[Column]:
@@ -45,9 +46,26 @@ def last_arrivals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of ``wanted`` in all of its columns."""
-    renamed = {name: f"_wanted_{name}" for name in wanted.columns}
-    equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
-    return rows.join(wanted.distinct().withColumnsRenamed(renamed), equal, "left_semi")
+    return _filter_by(rows, wanted.distinct(), "left_semi")
+
+
+def unmatched(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``unwanted`` in all of its columns."""
+    return _filter_by(rows, unwanted, "left_anti")
+
+
+def pruned(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose ``column`` has a value that occurs in ``wanted``, null included.
+
+    A few values are pushed into the scan, which then skips the files and pages that hold none of
+    them. Many values would let it skip little, so then all rows are returned.
+    """
+    found = wanted.select(column).distinct().limit(MAX_PUSHED_VALUES + 1)
+    values = [row[0] for row in found.collect()]
+    if len(values) > MAX_PUSHED_VALUES:
+        return rows
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return rows.where(listed | F.isnull(column) if None in values else listed)
 
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,3 +74,9 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Ranges are cut over the whole key, which spreads one busy vehicle over many files.
     """
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = {name: f"_other_{name}" for name in keys.columns}
+    equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
+    return rows.join(keys.withColumnsRenamed(renamed), equal, how)

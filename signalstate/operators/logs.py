@@ -1,11 +1,13 @@
-"""Upkeep and inspection of logs: re-keying, compaction, profiles and completeness."""
+"""Upkeep and inspection of logs: re-keying, compaction, retention, profiles and completeness."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions import json_text
 from signalstate.functions.columns import ColumnOrName
 from signalstate.operators.decode import decode
+from signalstate.operators.joins import join_per_key
 from signalstate.operators.keyed import last_arrivals
 from signalstate.operators.sequences import BY_ARRIVAL, Order, previous, rows_so_far, running
 from signalstate.payloads import RAW_PAYLOAD, PayloadFormat
@@ -67,6 +69,38 @@ def compact(records: DataFrame) -> DataFrame:
     return alive.withColumn("superseded", F.col("versions") - 1).drop("versions")
 
 
+def range_starts(
+    records: DataFrame, column: str, range_records: int, min_ranges: int = 1
+) -> list[int]:
+    """Where ranges of a BIGINT column start that hold about ``range_records`` records at most."""
+    count = max(-(-records.count() // range_records), min_ranges)
+    shares, cuts = [number / count for number in range(1, count)], None
+    if shares:
+        quantiles = F.percentile_approx(column, shares, accuracy=max(100 * count, 10_000))
+        cuts = records.select(quantiles).first()[0]
+    return sorted({-(2**63), *(cuts or ())})
+
+
+def retention(records: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Per partition, the effect of dropping all before its first record from ``cutoff_ms`` on.
+
+    Only a beginning can go, or a replay would have holes; older records behind a newer one are
+    kept and counted as ``overdue_records``. ``start_offset`` is where the partition then begins.
+    """
+    offset, is_old = F.col("log_offset"), F.col("row_time") < cutoff_ms
+    start = F.coalesce(F.min(F.when(~is_old, offset)), F.max(offset) + 1).alias("start_offset")
+    starts = materialize(records.groupBy("log_partition").agg(start), "start-offsets")
+    kept = offset >= F.col("start_offset")
+    placed = join_per_key(records, starts, ["log_partition"], BY_ARRIVAL)
+    return placed.groupBy("log_partition").agg(
+        F.count_if(~kept).alias("removed_records"),
+        F.count_if(kept).alias("kept_records"),
+        F.count_if(kept & is_old).alias("overdue_records"),
+        F.max("start_offset").alias("start_offset"),
+        F.min(F.when(kept, F.col("row_time"))).alias("oldest_row_time"),
+    )
+
+
 def profile(records: DataFrame, *by: str) -> DataFrame:
     """Per partition, within the groups ``by``: its size, offset and time range and key skew."""
     extremes = {

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.folders import materialize
 from signalstate.functions.readings import only_for
 from signalstate.operators.joins import join_per_key
+from signalstate.operators.keyed import pruned
 from signalstate.operators.readings import readings
 from signalstate.operators.sequences import (
     BY_DEVICE_TIME,
@@ -14,7 +16,7 @@ from signalstate.operators.sequences import (
     rows_so_far,
     upcoming,
 )
-from signalstate.schemas import SERIES_KEY
+from signalstate.schemas import HISTORY_KEY, SERIES_KEY, VALUE_SLOTS
 from signalstate.signals import VEHICLE_SIGNALS, Signals
 
 # What an open bound of a request stands for.
@@ -56,7 +58,9 @@ def with_past_state(
 def states_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     """The state of each request's vehicle at ``to_ts``, or its last one if that is null."""
     moments = requests.select("request_id", "did", _bound("to_ts", _END_OF_TIME).alias("device_ts"))
-    return with_past_state(moments, history).drop("device_ts")
+    last_moment = moments.select(F.max("device_ts")).first()[0]
+    relevant = pruned(history, moments.dropna(), "did").where(F.col("device_ts") <= last_moment)
+    return with_past_state(moments, relevant).drop("device_ts")
 
 
 def freeze_frames(history: DataFrame, fault_sensor: str = "fault_code") -> DataFrame:
@@ -81,7 +85,7 @@ def range_summaries(
     slots = ("int_value", "float_value", "string_value")
     probed = as_of_join(
         probes,
-        history.where(F.col("device_ts").isNotNull()),
+        pruned(history, requests.dropna(subset=SERIES_KEY), "did").dropna(subset="device_ts"),
         SERIES_KEY,
         order,
         rank=rows_so_far(),
@@ -107,5 +111,22 @@ def range_summaries(
     )
 
 
+def series_and_states(requests: DataFrame, history: DataFrame, state: DataFrame) -> DataFrame:
+    """Per request: its series' rows within the bounds, its newest time, and the vehicle's state."""
+    slots = {name: F.lit(None).cast(history.schema[name].dataType) for name in VALUE_SLOTS}
+    # Resolving a live table costs a shuffle, so its keys are resolved once for both questions.
+    asked = pruned(history, requests.dropna(subset=SERIES_KEY), "did")
+    keys = materialize(asked.select(*HISTORY_KEY), "asked-keys")
+    newest = keys.groupBy(*SERIES_KEY).agg(F.max("device_ts").alias("newest_ts"))
+    dated = join_per_key(requests, newest, SERIES_KEY, _BY_REQUEST, "left")
+    signals = pruned(state, requests, "did").drop("event_time", "ingestion_time")
+    return (
+        range_summaries(requests, keys.withColumns(slots))
+        .select("request_id", "n_rows")
+        .join(dated.select("request_id", "newest_ts"), "request_id")
+        .join(current_states(requests, signals).drop("did", "is_found"), "request_id")
+    )
+
+
 def _bound(name: str, if_open: int) -> Column:
     return F.coalesce(name, F.lit(if_open))

@@ -131,6 +131,8 @@ def as_of_join(
     Both sides hold ``keys`` and the ``order``'s column; rows at the very moment count as before
     it. Probes are sorted in among the rows, so no pairs are formed, and only the slices that hold
     a probe are shuffled in full. A moment that is asked for very often is answered once per salt.
+
+    All of ``rows`` is summarised, so prune it first if the probes ask about only a few keys.
     """
     keys = list(keys)
     moment = [*keys, order.column]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalstate.folders import materialize, work_folder
 from signalstate.operators import history, lookups
-from signalstate.operators.keyed import clustered
 from signalstate.operators.listings import head, stack
 from signalstate.schemas import HISTORY_KEY, POSITION
 from signalstate.sources.dataset import read_table
+from signalstate.sources.history_layout import BucketedHistory
 from signalstate.sources.stores import before_the_log, history_table
 
 PREVIEW_ROWS = 3
@@ -35,9 +35,10 @@ def history_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_clustered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the history out by vehicle, sensor and time, and answer time-range requests from it."""
-    by_key = clustered(read_table(spark, data_dir, "history_store"), HISTORY_KEY)
+    table = BucketedHistory(work_folder(spark, "bucketed-history"))
+    table.write(read_table(spark, data_dir, "history_store"))
     requests = read_table(spark, data_dir, "lookup_requests")
-    return lookups.range_summaries(requests, materialize(by_key, "history"))
+    return lookups.range_summaries(requests, table.for_vehicles(requests))
 
 
 def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,112 @@
 """Jobs that run the ingestion application, or one of its stages, over a stored log."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalstate.folders import work_folder
+from signalstate.folders import materialize, work_folder
+from signalstate.operators.listings import stack
+from signalstate.operators.lookups import series_and_states
 from signalstate.payloads import NORMALIZED_PAYLOAD, payload_columns
-from signalstate.schemas import POSITION
-from signalstate.sources.dataset import json_log, read_table
+from signalstate.schemas import HISTORY_KEY, POSITION
+from signalstate.sources.dataset import read_table, stored_log
+from signalstate.sources.documents import HISTORY_DOCUMENT, STATE_DOCUMENT, DocumentFiles
 from signalstate.sources.stores import before_the_log, history_table, logged_state_table
 from signalstate.streaming.archive import Archive
 from signalstate.streaming.ingestion import Ingestion
-from signalstate.streaming.job import await_all
+from signalstate.streaming.inspection import LOG_NAMES, Inspector
+from signalstate.streaming.job import await_all, running
+from signalstate.streaming.mirrors import mirroring
+from signalstate.streaming.replay import Replay
 from signalstate.streaming.writers import HistorySink, Normalizer, StateSink
 
+logger = logging.getLogger(__name__)
+
+INTERVAL = "250 milliseconds"
+
 
 def ingest_history_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into both stores; return each vehicle's state and its history's size."""
     ingestion = Ingestion(work_folder(spark, "ingestion"))
-    ingestion.run(json_log(spark, data_dir, "raw_log"))
+    ingestion.run(stored_log(spark, data_dir, "raw_log"))
     sizes = ingestion.history().groupBy("did").agg(F.count("*").alias("history_rows"))
     return ingestion.state().join(sizes, "did", "right")
 
 
 def rebuild_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace copies of the stored history and state from the raw log; return the new history."""
-    ingestion = Ingestion(work_folder(spark, "rebuild"))
-    ingestion.adopt(
-        read_table(spark, data_dir, "history_store"), read_table(spark, data_dir, "state_store")
-    )
-    ingestion.run(json_log(spark, data_dir, "raw_log"), replace=True)
+    ingestion = _adopted(spark, data_dir)
+    ingestion.run(stored_log(spark, data_dir, "raw_log"), replace=True)
     return ingestion.history()
 
 
+def live_store_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer requests from the adopted stores while the raw log flows in and they are compacted."""
+    ingestion = _adopted(spark, data_dir)
+    replay = Replay(ingestion.folder / "replay", stored_log(spark, data_dir, "raw_log"))
+    with running(ingestion.run(replay, interval=INTERVAL)) as drain:
+        for _ in replay.release():
+            ingestion.compact()
+            drain()
+        requests = read_table(spark, data_dir, "lookup_requests")
+        answers = series_and_states(requests, ingestion.history(), ingestion.state())
+        return materialize(answers, "answers")
+
+
+def restore_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with a changelog that is kept compacted, then rebuild the state from that alone."""
+    ingestion = Ingestion(work_folder(spark, "ingestion"))
+    ingestion.adopt(None, read_table(spark, data_dir, "state_store"))
+    publisher = ingestion.current().state_publisher
+    replay = Replay(ingestion.folder / "replay", stored_log(spark, data_dir, "raw_log"))
+    with running(ingestion.run(replay, interval=INTERVAL)) as drain:
+        for _ in replay.release():
+            publisher.changelog.compact()
+            drain()
+    publisher.changelog.compact()
+    publisher.changelog.release()
+
+    restored = logged_state_table(work_folder(spark, "restored-state"))
+    publisher.restore(restored)
+    per_key = publisher.changelog.read().groupBy(F.col("record_key").alias("did"))
+    sizes = per_key.agg(F.count("*").alias("changelog_records"))
+    return restored.read().drop(*POSITION).join(sizes, "did")
+
+
+def replace_with_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace both stores under their running mirrors; return the two document collections."""
+    ingestion, folder = _adopted(spark, data_dir), work_folder(spark, "collections")
+    history = DocumentFiles(HISTORY_DOCUMENT, folder / "history")
+    state = DocumentFiles(STATE_DOCUMENT, folder / "state")
+    with mirroring(ingestion.mirrors(history=history, state=state), INTERVAL) as drain:
+        drain()
+        ingestion.run(stored_log(spark, data_dir, "raw_log"), replace=True)
+        drain()
+    ingestion_time = F.col("db_ingestion_time").alias("ingestion_time")
+    events = history.read().select(*HISTORY_KEY, "int_value", "float_value", ingestion_time)
+    documents = stack("store_name", {"history": events, "state": state.read().drop("event_time")})
+    return documents.select(*documents.drop("ingestion_time").columns, "ingestion_time")
+
+
+def inspect_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the running application's outputs, and log their columns and some records."""
+    ingestion = Ingestion(work_folder(spark, "ingestion"))
+    with running(ingestion.run(stored_log(spark, data_dir, "raw_log"), interval=INTERVAL)) as drain:
+        inspector = Inspector(ingestion.current())
+        for name, (source, columns) in inspector.describe().items():
+            logger.info("%s is fed by %s and holds %s", name, source, columns.simpleString())
+        drain()
+        for name in LOG_NAMES:
+            logger.info("First records of %s: %s", name, inspector.head(name).collect())
+            logger.info("Live records of %s: %s", name, inspector.peek(name).collect())
+        return materialize(inspector.census(), "census")
+
+
 def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into a normalized log keyed by vehicle; return what was published."""
     normalizer = Normalizer(work_folder(spark, "normalizer"))
-    normalizer.catch_up(json_log(spark, data_dir, "raw_log").stream())
+    normalizer.catch_up(stored_log(spark, data_dir, "raw_log").stream())
     key = F.col("record_key").alias("did_key")
     return normalizer.log.read().select(*POSITION, key, *payload_columns(NORMALIZED_PAYLOAD))
 
@@ -45,7 +116,7 @@ def stream_history_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "history-sink")
     history = history_table(folder / "history")
     history.replace(before_the_log(read_table(spark, data_dir, "history_store")))
-    HistorySink(folder, history).catch_up(json_log(spark, data_dir, "normalized_log").stream())
+    HistorySink(folder, history).catch_up(stored_log(spark, data_dir, "normalized_log").stream())
     return history.read().drop(*POSITION)
 
 
@@ -54,12 +125,20 @@ def stream_state_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "state-sink")
     state = logged_state_table(folder / "state")
     state.replace(before_the_log(read_table(spark, data_dir, "state_store")))
-    StateSink(folder, state).catch_up(json_log(spark, data_dir, "state_log").stream())
+    StateSink(folder, state).catch_up(stored_log(spark, data_dir, "state_log").stream())
     return state.read().drop(*POSITION)
 
 
 def archive_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every raw record, unchanged, into daily folders; return the archive's manifest."""
     archive = Archive(work_folder(spark, "archive"))
-    await_all([archive.start(json_log(spark, data_dir, "raw_log").stream())])
+    await_all([archive.start(stored_log(spark, data_dir, "raw_log").stream())])
     return archive.manifest()
+
+
+def _adopted(spark: SparkSession, data_dir: str) -> Ingestion:
+    ingestion = Ingestion(work_folder(spark, "ingestion"))
+    ingestion.adopt(
+        read_table(spark, data_dir, "history_store"), read_table(spark, data_dir, "state_store")
+    )
+    return ingestion

@@ -6,11 +6,13 @@ from signalstate.folders import work_folder
 from signalstate.operators.encode import normalize
 from signalstate.operators.listings import head
 from signalstate.schemas import HISTORY_KEY, POSITION
-from signalstate.sources.dataset import event_log, read_table
+from signalstate.sources.dataset import read_table, stored_log
 from signalstate.streaming.activity import ActivitySessions, SilenceAlerts
 from signalstate.streaming.feeds import AuditHistory, ChangeFeed, LowBatteryAlerts
+from signalstate.streaming.job import StreamJob
 from signalstate.streaming.pairing import SpeedOdometerPairs
 from signalstate.streaming.preview import peek
+from signalstate.streaming.replay import Replay
 from signalstate.streaming.state import FleetStatus, NewestReadings, StatePublisher
 from signalstate.streaming.windows import FinalWindows, SpeedWindows
 
@@ -42,21 +44,21 @@ def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed downstream systems a full state row for every event that changes a signal."""
     job = ChangeFeed(work_folder(spark, "change-feed"))
-    job.catch_up(_events(spark, data_dir, in_order=True))
+    _replay(job, data_dir)
     return job.feed.read()
 
 
 def stream_low_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once when charge falls below 20 percent, and again only after it has reached 30."""
     job = LowBatteryAlerts(work_folder(spark, "battery-alerts"))
-    job.catch_up(_events(spark, data_dir, in_order=True))
+    _replay(job, data_dir)
     return job.alerts.read()
 
 
 def stream_immutable_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an append-only history of each event's first arrival."""
     job = AuditHistory(work_folder(spark, "audit-history"))
-    job.catch_up(_events(spark, data_dir, in_order=True))
+    _replay(job, data_dir)
     return job.table.read()
 
 
@@ -70,7 +72,7 @@ def stream_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each hourly signal window once and divert late readings; return the closed windows."""
     job = FinalWindows(work_folder(spark, "final-windows"))
-    job.catch_up(_events(spark, data_dir, in_order=True))
+    _replay(job, data_dir, by="row_time")
     return job.report()
 
 
@@ -103,5 +105,10 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return head(peek(shown, PREVIEW_ROWS), POSITION, PREVIEW_ROWS)
 
 
-def _events(spark: SparkSession, data_dir: str, *, in_order: bool = False) -> DataFrame:
-    return event_log(spark, data_dir, in_order=in_order).stream()
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_log(spark, data_dir, "signal_events").stream()
+
+
+def _replay(job: StreamJob, data_dir: str, by: str = "log_offset") -> None:
+    events = stored_log(job.folder.spark, data_dir, "signal_events")
+    Replay(job.folder / "replay", events, by).feed(job)

@@ -1,5 +1,7 @@
 """Jobs that rewrite, describe or size up the logs."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalstate.folders import materialize, work_folder
@@ -7,10 +9,13 @@ from signalstate.operators import logs, sketches
 from signalstate.operators.decode import accepted, decode
 from signalstate.operators.listings import head, stack
 from signalstate.schemas import POSITION
-from signalstate.sources.dataset import json_log, read_table
+from signalstate.sources.dataset import read_table
+from signalstate.sources.managed_logs import RetainedLog
 
 JSON_LOGS = ("raw_log", "normalized_log", "state_log")
+EVENT_LOGS = ("raw_log", "normalized_log", "signal_events")
 HEAD_RECORDS = 10
+RETAINED_FROM = datetime(2026, 3, 10, tzinfo=timezone.utc)
 
 
 def rekey_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +29,18 @@ def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(logs.compact(read_table(spark, data_dir, "state_log")), "compacted-log")
 
 
+def expire_logs(spark: SparkSession, data_dir: str, cutoff: datetime = RETAINED_FROM) -> DataFrame:
+    """Drop each partition's expired beginning from copies of the event logs; say what went."""
+    folder, reports = work_folder(spark, "retained-logs"), {}
+    for name in EVENT_LOGS:
+        records = read_table(spark, data_dir, name)
+        log = RetainedLog(folder / name, records.schema)
+        log.append(records)
+        reports[name] = log.expire(round(cutoff.timestamp() * 1_000))
+        log.release()
+    return stack("log_name", reports)
+
+
 def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, offset range, time range and key skew of every partition of every log."""
     tables = {name: read_table(spark, data_dir, name) for name in JSON_LOGS}
@@ -44,12 +61,12 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles whose raw records are keyless, wrongly keyed or spread over partitions."""
-    return logs.key_audit(accepted(decode(json_log(spark, data_dir, "raw_log").read())))
+    return logs.key_audit(accepted(decode(read_table(spark, data_dir, "raw_log"))))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use, to spot schema drift."""
-    return logs.field_census(json_log(spark, data_dir, "raw_log").read())
+    return logs.field_census(read_table(spark, data_dir, "raw_log"))
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

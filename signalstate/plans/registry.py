@@ -25,9 +25,13 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def defining_sql(job: Job) -> str | None:
-    """A DuckDB statement over views named like the dataset's tables that gives the job's result."""
-    source = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def defining_sql(job: Job, part: str = "") -> str | None:
+    """A DuckDB statement over views named like the dataset's tables that gives the job's result.
+
+    Where SQL can state only a ``part`` of the result, that part's name follows the job's.
+    """
+    name = f"{job.__name__}_{part}" if part else job.__name__
+    source = Path(inspect.getfile(job)).with_name(f"{name}.sql")
     if not source.exists():
         return None
     common = (_HERE / "common_terms.sql").read_text(encoding="utf-8")

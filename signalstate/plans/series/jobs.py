@@ -1,8 +1,11 @@
 """Jobs that reshape, clean or shrink the history's time series."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from signalstate.folders import materialize, work_folder
+from signalstate.folders import Folder, materialize, work_folder
 from signalstate.operators import cleaning, timeseries
 from signalstate.operators.listings import stack
 from signalstate.sources.dataset import read_table
@@ -25,10 +28,16 @@ def resample_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.resample(read_table(spark, data_dir, "history_store"))
 
 
-def daily_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_state_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    days: Collection[date] | None = None,
+) -> DataFrame:
     """Write every vehicle's end-of-day state to daily folders that can be rerun one by one."""
-    states = timeseries.end_of_day_states(read_table(spark, data_dir, "history_store"))
-    table = DailyTable(work_folder(spark, "daily-states"), states.schema)
+    states = timeseries.end_of_day_states(read_table(spark, data_dir, "history_store"), days=days)
+    folder = Folder(spark, target) if target else work_folder(spark, "daily-states")
+    table = DailyTable(folder, states.schema)
     table.write(states)
     return table.read()
 

@@ -1,7 +1,5 @@
 """A dataset: a folder that holds the input tables as ``<name>.parquet`` files or folders."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from signalstate import schemas
@@ -21,33 +19,15 @@ TABLES = {
     "signal_catalog": schemas.CATALOG_ENTRY,
 }
 
-# Spark gives a scan one task per 4 MB at least. Decoding JSON already pays for a task at 256 KB.
-_SCAN_TASK_BYTES = 4 * 2**20
-_DECODING_TASK_BYTES = 256 * 2**10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(_location(spark, data_dir, name).path)
 
 
-def json_log(spark: SparkSession, data_dir: str, name: str) -> FileLog:
-    """A log whose payloads are to be decoded. A small one is spread over the idle cores."""
-    location = _location(spark, data_dir, name)
-    size = location.size()
-    tasks = min(size // _DECODING_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    worthwhile = tasks >= 2 * max(size // _SCAN_TASK_BYTES, 1)
-    return FileLog(location, tasks=tasks if worthwhile else None)
-
-
-def event_log(spark: SparkSession, data_dir: str, *, in_order: bool = False) -> FileLog:
-    """The log of typed events.
-
-    The files of a stored log can hold its records in any order. With ``in_order`` a stream takes
-    all waiting files as one batch, so that no record is overtaken by a later one.
-    """
-    log = FileLog(_location(spark, data_dir, "signal_events"), TABLES["signal_events"])
-    return replace(log, max_batch_bytes=None) if in_order else log
+def stored_log(spark: SparkSession, data_dir: str, name: str) -> FileLog:
+    """One log of a dataset, to be read as a stream."""
+    return FileLog(_location(spark, data_dir, name), TABLES[name])
 
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:

@@ -1,4 +1,4 @@
-"""History and state as documents: JSON lines for bulk loading, or a MongoDB collection."""
+"""History and state as documents: JSON lines, or a collection in MongoDB or in files."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,7 +11,8 @@ from signalstate.folders import Folder
 from signalstate.operators.encode import wire_columns
 from signalstate.operators.keyed import latest_per_key
 from signalstate.payloads import NORMALIZED_PAYLOAD, PayloadFormat, state_payload
-from signalstate.schemas import ARRIVAL, HISTORY_KEY, schema
+from signalstate.schemas import ARRIVAL, HISTORY_KEY, STRING, schema
+from signalstate.sources.tables import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -71,5 +72,29 @@ class DocumentCollection:
         documents.write.save(format="mongodb", mode="append", **options)
 
 
+@dataclass(frozen=True)
+class DocumentFiles:
+    """A collection of JSON documents in a folder. As in a database, the last write of an id wins."""
+
+    shape: DocumentShape
+    folder: Folder
+
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+        """Replace whole documents by ``_id``."""
+        documents = self.shape.documents(latest_per_key(rows, self.shape.keys, ARRIVAL))
+        texts = (F.to_json(part, {"ignoreNullFields": "false"}) for part in ("_id", F.struct("*")))
+        self._table.upsert(documents.select(*texts).toDF("id_json", "doc_json"), tag)
+
+    def read(self) -> DataFrame:
+        """The documents as typed rows."""
+        document = F.from_json("doc_json", self.shape.schema).alias("document")
+        columns = (F.col("document")[f.name].alias(f.column) for f in self.shape.fields)
+        return self._table.read().select(document).select(*columns)
+
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.folder, schema(id_json=STRING, doc_json=STRING), ["id_json"])
+
+
 def _wire_schema(fields: PayloadFormat) -> StructType:
     return schema(**{field.name: field.data_type for field in fields})

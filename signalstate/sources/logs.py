@@ -4,17 +4,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from signalstate.folders import Folder
-from signalstate.schemas import LOG_RECORD, POSITION
+from signalstate.schemas import LOG_RECORD
 
 # A stream that works off a backlog saves its progress after about this much input.
 BACKLOG_BATCH_BYTES = 256 * 2**30
+BACKLOG_BATCH_RECORDS = 200_000_000
+# A topic's busy partition is read by several tasks, each taking this many records at most.
+_TASK_RECORDS = 1_000_000
 # By default a file stream passes over files a week older than the newest one it has seen.
-_NO_AGE_LIMIT = "36500d"
+NO_AGE_LIMIT = "36500d"
 
 
 class Log(Protocol):
@@ -39,22 +43,19 @@ class FileLog:
     """A log kept as one file, or as a folder to which files are added.
 
     A stream takes files by modification time, up to ``max_batch_bytes`` at once. Without that
-    limit a batch holds every file not yet read. Jobs that need batches in arrival order must go
-    without it unless the files were written in that order.
-
-    ``tasks`` shuffles the records over that many tasks, for files too few to keep all cores busy.
+    limit a batch holds every file not yet read. Jobs that need batches in arrival order get them
+    from a :class:`~signalstate.streaming.replay.Replay`.
     """
 
     location: Folder
     schema: StructType = field(default_factory=lambda: LOG_RECORD)
     file_format: str = "parquet"
     max_batch_bytes: int | None = BACKLOG_BATCH_BYTES
-    tasks: int | None = None
 
     def read(self) -> DataFrame:
         """The records so far."""
         reader = self.location.spark.read.option("mode", "FAILFAST")
-        return self._spread(reader.load(self.location.path, self.file_format, self.schema))
+        return self._load(reader, self.location.path)
 
     def stream(self) -> DataFrame:
         """The records so far and those yet to come. Fails at once if the log does not exist."""
@@ -65,14 +66,13 @@ class FileLog:
             # A file stream refuses the path of a single file, but takes a pattern that matches it.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        reader = self.location.spark.readStream.options(maxFileAge=_NO_AGE_LIMIT, mode="FAILFAST")
+        reader = self.location.spark.readStream.options(maxFileAge=NO_AGE_LIMIT, mode="FAILFAST")
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return self._spread(reader.load(path, self.file_format, self.schema))
+        return self._load(reader, path)
 
-    def _spread(self, loaded: DataFrame) -> DataFrame:
-        records = loaded.select(self.schema.fieldNames())
-        return records.repartition(self.tasks, *POSITION) if self.tasks else records
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.load(path, self.file_format, self.schema).select(self.schema.fieldNames())
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,9 @@ class KafkaLog:
         return from_kafka(self.spark.read.load(format="kafka", **self._read_options()))
 
     def stream(self) -> DataFrame:
-        """The records so far and those yet to come."""
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._read_options()))
+        """The records so far and those yet to come, in batches of bounded size."""
+        options = {"maxOffsetsPerTrigger": str(BACKLOG_BATCH_RECORDS), **self._read_options()}
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Publish records at least once: a topic cannot recognise a retried batch by its tag."""
@@ -102,6 +103,7 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(_TASK_RECORDS),
             **self.options,
         }
 

@@ -1,8 +1,8 @@
 """Append-only, keyed and daily tables on plain Parquet.
 
 Parquet has no MERGE, and rewriting a table for every batch would not scale. So each write adds
-one folder, and a written file is never changed or removed: a failed write leaves the table as it
-was, and a running reader keeps its snapshot. Each table takes one writer at a time.
+one folder, and a written file is never changed: a failed write leaves the table as it was, and a
+running reader keeps its snapshot. Each table takes one writer at a time, and a compaction beside it.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalstate.folders import Folder
-from signalstate.operators.keyed import clustered, hash_first, latest_per_key, matching
+from signalstate.operators.keyed import clustered, hash_first, latest_per_key, matching, pruned
 from signalstate.schemas import ARRIVAL, BIGINT, BOOLEAN, schema
-from signalstate.sources.logs import BACKLOG_BATCH_BYTES
+from signalstate.sources.logs import BACKLOG_BATCH_BYTES, NO_AGE_LIMIT
 
-_VERSION = "_version"
+VERSION = "_version"
 _DELETED = "_deleted"
-_MAX_PUSHED_VALUES = 1_000
 
 
 class Upsertable(Protocol):
@@ -55,10 +54,19 @@ class AppendTable:
         reader = self.folder.spark.read.schema(self.schema)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return len(self.folder.names())
+
+    def written(self, after: int, upto: int) -> DataFrame:
+        """The rows of a span of writes. Their tags must have risen, as those of a stream do."""
+        paths = [(self.folder / name).path for name in self.folder.names()[after:upto]]
+        return _load(self.folder, self.schema, paths)
+
     def stream(self, *, in_order: bool = False) -> DataFrame:
         """All rows and those yet to come. With ``in_order`` no batch ends within one write."""
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(self.schema)
+        reader = self.folder.spark.readStream.schema(self.schema).option("maxFileAge", NO_AGE_LIMIT)
         if not in_order:
             reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
@@ -68,21 +76,24 @@ class AppendTable:
 class _Part:
     """A folder of a keyed table that stands for the writes ``first`` to ``last``.
 
-    A part that starts at 0 is a snapshot: it has one row per key and nothing older counts.
+    A part that starts at 0 is a snapshot: nothing older counts.
     """
 
     first: int
     last: int
     tag: str = ""
+    revision: int = 0
 
     @classmethod
     def named(cls, name: str) -> _Part:
         first, last, *tag = name.split("-", 2)
-        return cls(int(first), int(last), *tag)
+        last, _, revision = last.partition(".")
+        return cls(int(first), int(last), "".join(tag), int(revision or 0))
 
     @property
     def name(self) -> str:
-        return f"{self.first:010d}-{self.last:010d}" + (f"-{self.tag}" if self.tag else "")
+        span = f"{self.first:010d}-{self.last:010d}"
+        return span + f".{self.revision}" * bool(self.revision) + f"-{self.tag}" * bool(self.tag)
 
     @property
     def is_snapshot(self) -> bool:
@@ -94,62 +105,122 @@ class _Part:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """One row per key, with nulls in a key counting as equal.
+class VersionedTable:
+    """Numbered writes, of which several can be superseded by one folder that stands for them.
 
-    Of two rows with the same key the one with the greater ``order`` columns wins, nulls lowest,
-    and then the later write. An upsert costs only its own rows; readers pick the winners. After
-    ``merge_after`` small parts of one size they are merged, so a stream's parts stay few.
+    Every row remembers its write, so a reader can resume by that number across any such rewrite.
     """
 
     folder: Folder
     schema: StructType
-    keys: Sequence[str]
-    order: Sequence[str] = ()
-    merge_after: int = 16
 
     def version(self) -> int:
         """The number of writes so far."""
         return _version(self._parts())
 
+    def written(self, after: int = 0, upto: int | None = None) -> DataFrame:
+        """The rows that are still stored of a span of writes; by default of all."""
+        parts = [part for part in self._parts() if part.last > after]
+        wanted = F.col(VERSION).between(after + 1, _version(parts) if upto is None else upto)
+        return self._visible(self._scan(parts).where(wanted))
+
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need."""
+        return [(self.folder / part.name).path for part, _ in self._covered()]
+
+    def release(self, grace_seconds: float = 0) -> None:
+        """Remove the folders that have been superseded for so long, if this process wrote them.
+
+        The grace period lets running reads finish. What stays is listed by :meth:`superseded`.
+        """
+        for part, cover in self._covered():
+            if not grace_seconds or (self.folder / cover.name).age_seconds() >= grace_seconds:
+                (self.folder / part.name).discard()
+
+    def _add(self, rows: DataFrame, deleted: Column, tag: str) -> None:
+        parts = self._parts()
+        if tag and parts and parts[-1].tag == tag:
+            _discard(rows)
+        else:
+            version = _version(parts) + 1
+            stamped = self._stamp(rows, version, deleted)
+            self.folder.publish(_Part(version, version, tag).name, stamped)
+
+    def _parts(self) -> list[_Part]:
+        return _uncovered(self.folder.names())
+
+    def _covered(self) -> list[tuple[_Part, _Part]]:
+        """Each superseded part, with the part that now holds its last write."""
+        names = self.folder.names()
+        needed = _uncovered(names)
+        spare = (part for part in map(_Part.named, names) if part not in needed)
+        return [(part, next(n for n in needed if n.last >= part.last)) for part in spare]
+
+    def _stamp(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
+        stamp = F.lit(version).cast(BIGINT).alias(VERSION)
+        return rows.select(*_typed_columns(self.schema), stamp, deleted.alias(_DELETED))
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        stored = schema(self.schema, **{VERSION: BIGINT, _DELETED: BOOLEAN})
+        return _load(self.folder, stored, [(self.folder / part.name).path for part in parts])
+
+    def _rewrite(self, parts: list[_Part], rows: DataFrame) -> None:
+        """Put stamped ``rows`` in the place of the table's oldest ``parts``."""
+        revision = parts[-1].revision + 1 if parts[-1].is_snapshot else 0
+        self.folder.publish(_Part(0, parts[-1].last, parts[-1].tag, revision).name, rows)
+
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED)).drop(VERSION, _DELETED)
+
+
+@dataclass(frozen=True)
+class KeyedTable(VersionedTable):
+    """One row per key, with nulls in a key counting as equal.
+
+    Of two rows with the same key the one with the greater ``order`` columns wins, nulls lowest,
+    and then the later write. An upsert costs only its own rows; readers pick the winners. After
+    ``merge_after`` small parts of one size they are merged, so a stream's parts stay few. Every
+    file is sorted by key, so a filter on the first key column reads little even of fresh writes.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+    merge_after: int = 16
+
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan.
+        """The current rows, in one scan that filters on key columns reach.
 
-        Only the snapshot rows whose key was written again need a winner picked. While those keys
-        are few enough for Spark to broadcast, the rest of the snapshot is not shuffled at all.
+        Picking the winners takes one shuffle, and none if the table has just been compacted.
         """
         parts = self._parts()
-        snapshot = self._scan([part for part in parts if part.is_snapshot])
-        later = [part for part in parts if not part.is_snapshot]
-        if not later:
-            return self._visible(snapshot)
-        changes, key_hash = self._scan(later), F.xxhash64(*self.keys)
-        changed = changes.select(key_hash.alias("_changed")).distinct()
-        untouched = snapshot.join(changed, key_hash == F.col("_changed"), "left_anti")
-        contested = snapshot.join(changed, key_hash == F.col("_changed"), "left_semi")
-        return self._visible(untouched.union(self._winners(contested.union(changes))))
+        rows = self._scan(parts)
+        return self._visible(rows if _is_compact(parts) else self._winners(rows))
 
     def lookup(self, wanted: DataFrame, prune_by: str | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are part of the key.
 
-        If ``wanted`` has few values in the column ``prune_by``, they are pushed into the scan,
-        which then skips the row groups that hold none of them.
+        If ``wanted`` has few values in the column ``prune_by``, they are pushed into the scan.
         """
         parts = self._parts()
         rows = self._scan(parts)
         if parts and prune_by:
-            values = [row[0] for row in wanted.select(prune_by).distinct().take(_MAX_PUSHED_VALUES)]
-            if len(values) < _MAX_PUSHED_VALUES and None not in values:
-                rows = rows.where(F.col(prune_by).isin(values))
+            rows = pruned(rows, wanted, prune_by)
         return self._visible(self._winners(matching(rows, wanted)) if parts else rows)
 
+    def changed(self, since: int) -> DataFrame:
+        """The current row of each key that was written after version ``since``, winning or not."""
+        if not since:
+            return self.read()
+        return self.lookup(self.written(since).select(*self.keys), prune_by=self.keys[0])
+
     def outcomes(self, since: int, rewritten: str = "replaced") -> DataFrame:
         """The current rows, with what the writes after version ``since`` did to each.
 
         ``outcome`` is ``inserted``, ``kept``, or the word given as ``rewritten``.
         """
-        version = F.col(_VERSION)
-        rank = F.struct(*self.order, _VERSION)
+        version = F.col(VERSION)
+        rank = F.struct(*self.order, VERSION)
         values = [name for name in self.schema.fieldNames() if name not in self.keys]
         per_key = (
             self._scan(self._parts())
@@ -168,10 +239,14 @@ class KeyedTable:
         current = per_key.select(*self.keys, "winner.*", outcome.alias("outcome"))
         return current.where(~F.col(_DELETED)).select(*self.schema.fieldNames(), "outcome")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows``, which hold no key twice, the whole content of the table."""
         version = self.version() + 1
-        self.folder.publish(_Part(0, version).name, self._stamp(rows, version, F.lit(False)))
+        self.folder.publish(_Part(0, version, tag).name, self._stamp(rows, version, F.lit(False)))
+
+    def last_tag(self) -> str:
+        """The tag of the newest write."""
+        return "".join(part.tag for part in self._parts()[-1:])
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert rows, or wholly replace those with the same key.
@@ -193,28 +268,18 @@ class KeyedTable:
         self._add(changes.select("row.*", _DELETED), F.col(_DELETED), tag)
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot laid out by key, which reads without a shuffle."""
+        """Rewrite the table as one snapshot laid out by key, which reads without a shuffle.
+
+        The snapshot stands only for the writes that it has read, so upserts may go on meanwhile.
+        """
         parts = self._parts()
-        if parts:
+        if not _is_compact(parts):
             rows = self._winners(self._scan(parts)).where(~F.col(_DELETED))
-            snapshot = _Part(0, parts[-1].last, parts[-1].tag)
-            if snapshot not in parts:
-                self.folder.publish(snapshot.name, clustered(rows, self.keys))
-
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need. Removing them is left to the owner."""
-        needed = {part.name for part in self._parts()}
-        return [(self.folder / name).path for name in self.folder.names() if name not in needed]
+            self._rewrite(parts, clustered(rows, self.keys))
 
     def _add(self, rows: DataFrame, deleted: Column, tag: str) -> None:
-        parts = self._parts()
-        if tag and parts and parts[-1].tag == tag:
-            _discard(rows)
-            return
-        version = _version(parts) + 1
-        part = _Part(version, version, tag)
-        self.folder.publish(part.name, self._stamp(rows, version, deleted))
-        self._merge_small_parts([*parts, part])
+        super()._add(rows, deleted, tag)
+        self._merge_small_parts(self._parts())
 
     def _merge_small_parts(self, parts: list[_Part]) -> None:
         newest = parts[-1]
@@ -226,31 +291,11 @@ class KeyedTable:
             self.folder.publish(merged.name, clustered(self._winners(self._scan(small)), self.keys))
             self._merge_small_parts([*parts[: -len(small)], merged])
 
-    def _parts(self) -> list[_Part]:
-        """The parts that no other part covers, oldest first."""
-        parts: list[_Part] = []
-        for part in sorted(map(_Part.named, self.folder.names()), key=lambda p: (p.first, -p.last)):
-            if part.last > _version(parts):
-                parts.append(part)
-        return parts
-
     def _stamp(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
-        stamp = F.lit(version).cast(BIGINT).alias(_VERSION)
-        return rows.select(*_typed_columns(self.schema), stamp, deleted.alias(_DELETED))
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        stored = schema(self.schema, **{_VERSION: BIGINT, _DELETED: BOOLEAN})
-        if not parts:
-            return _empty(self.folder, stored)
-        paths = [(self.folder / part.name).path for part in parts]
-        return self.folder.spark.read.schema(stored).parquet(*paths)
+        return super()._stamp(rows, version, deleted).sortWithinPartitions(*self.keys)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.order, _VERSION])
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        return latest_per_key(rows, self.keys, [*self.order, VERSION])
 
 
 @dataclass(frozen=True)
@@ -304,6 +349,19 @@ class DailyTable:
         return reader.parquet(*paths).select(self.schema.fieldNames())
 
 
+def _uncovered(names: list[str]) -> list[_Part]:
+    """The parts that no other part covers, oldest first."""
+    parts: list[_Part] = []
+    for part in sorted(map(_Part.named, names), key=lambda p: (p.first, -p.last, -p.revision)):
+        if part.last > _version(parts):
+            parts.append(part)
+    return parts
+
+
+def _is_compact(parts: list[_Part]) -> bool:
+    return all(part.is_snapshot for part in parts)
+
+
 def _version(parts: list[_Part]) -> int:
     return parts[-1].last if parts else 0
 
@@ -312,6 +370,10 @@ def _typed_columns(declared: StructType) -> list[Column]:
     return [F.col(f.name).cast(f.dataType.simpleString()).alias(f.name) for f in declared]
 
 
+def _load(folder: Folder, declared: StructType, paths: list[str]) -> DataFrame:
+    return folder.spark.read.schema(declared).parquet(*paths) if paths else _empty(folder, declared)
+
+
 def _empty(folder: Folder, declared: StructType) -> DataFrame:
     # The limit tells the optimizer that there are no rows, so joins with them vanish.
     return folder.spark.createDataFrame([], declared).limit(0)

@@ -21,9 +21,10 @@ from signalstate.streaming.job import Batch, HighWaterMark, StreamJob, cached
 
 SPAN = schema(did=STRING, first_instant=BIGINT, last_instant=BIGINT)
 # Keyed by their end, spans that ended long ago can be skipped by the scan.
-SPAN_KEY = ("did", "last_instant")
+SPAN_KEY = ("last_instant", "did")
 SESSION = schema(SPAN, n_events=BIGINT, speed_events=BIGINT)
-SILENCE = schema(did=STRING, silent_from=BIGINT, resumed_at=BIGINT)
+SILENCE = schema(did=STRING, silent_from=BIGINT, silent_until=BIGINT)
+_STILL_SILENT = 2**63 - 1
 
 
 class ActivitySessions(StreamJob):
@@ -56,19 +57,23 @@ class SilenceAlerts(StreamJob):
 
     The clock is the newest record time of the whole log, so other vehicles' records raise the
     alert for a silent one. A late record that falls into a silence shortens or withdraws it.
+
+    A batch reads only the spells and silences that end near or after its own earliest record.
     """
 
     def __init__(self, folder: Folder, limit_ms: int = 12 * HOUR_MS):
         super().__init__(folder)
         self.limit_ms = limit_ms
         self.spells = KeyedTable(folder / "spells", SPAN, SPAN_KEY)
-        self.silences = KeyedTable(folder / "alerts", SILENCE, ["did", "silent_from"])
+        self.silences = KeyedTable(folder / "alerts", SILENCE, ["silent_until", "did"])
         self._clock = HighWaterMark(folder / "clock")
 
     def alerts(self) -> DataFrame:
         """The current alerts. One without ``resumed_at`` is still growing."""
-        until = F.coalesce("resumed_at", F.lit(self._clock.read()))
-        return self.silences.read().withColumn("silent_ms", until - F.col("silent_from"))
+        resumed_at = F.nullif("silent_until", F.lit(_STILL_SILENT))
+        length = F.coalesce(resumed_at, F.lit(self._clock.read())) - F.col("silent_from")
+        described = {"resumed_at": resumed_at, "silent_ms": length}
+        return self.silences.read().withColumns(described).drop("silent_until")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Records without a vehicle are kept, as one more sender, because they move the clock.
@@ -77,33 +82,36 @@ class SilenceAlerts(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(_short_spans(rows, self.limit_ms)) as new:
             before = self._clock.read()
-            now = new.select(F.greatest(F.max("last_instant"), F.lit(before))).first()[0]
+            earliest, now = new.select(
+                F.least(F.min("first_instant"), F.lit(before)),
+                F.greatest(F.max("last_instant"), F.lit(before)),
+            ).first()
             if now is not None:
-                affected = new.unionByName(self._fallen_due(before, now)).select("did")
-                self._revise(new, affected, now, batch)
+                self._revise(new, earliest - self.limit_ms, now, batch)
                 self._clock.raise_to(now)
 
-    def _fallen_due(self, before: int | None, now: int) -> DataFrame:
-        """The stored spells whose end came to lie too far back as the clock moved on."""
-        end = F.col("last_instant")
-        was_recent, is_recent = end >= F.lit(before) - self.limit_ms, end >= now - self.limit_ms
-        return self.spells.read().where(was_recent & ~is_recent)
-
-    def _revise(self, new: DataFrame, affected: DataFrame, now: int, batch: Batch) -> None:
-        stored = self.spells.lookup(affected)
+    def _revise(self, new: DataFrame, reach: int, now: int, batch: Batch) -> None:
+        """A spell that ended before ``reach`` cannot grow, and its silence has been raised."""
+        stored = self.spells.read().where(F.col("last_instant") >= reach)
         with cached(_merge_spans(stored.unionByName(new), self.limit_ms)) as spells:
-            silences = _silences(spells, overdue_before=now - self.limit_ms)
-            self.silences.revise(self.silences.lookup(affected), silences, batch.tag)
+            raised = self.silences.lookup(spells.select("did"))
+            raised, start = raised.where(F.col("silent_until") >= reach), F.col("silent_from")
+            earlier_ends = raised.where(start < reach).select("did", start, start)
+            silences = _silences(spells.union(earlier_ends), overdue_before=now - self.limit_ms)
+            self.silences.revise(raised, silences, batch.tag)
             self.spells.revise(stored, spells, batch.tag)
 
 
 def _silences(spells: DataFrame, overdue_before: int) -> DataFrame:
     """The gap after each spell of activity; after the last one only if it ended long enough ago."""
-    next_spell = F.lead("first_instant").over(Window.partitionBy("did").orderBy("first_instant"))
+    in_order = Window.partitionBy("did").orderBy("first_instant")
     gaps = spells.where(F.col("did").isNotNull()).select(
-        "did", F.col("last_instant").alias("silent_from"), next_spell.alias("resumed_at")
+        "did",
+        F.col("last_instant").alias("silent_from"),
+        F.lead("first_instant", default=_STILL_SILENT).over(in_order).alias("silent_until"),
     )
-    return gaps.where(F.col("resumed_at").isNotNull() | (F.col("silent_from") < overdue_before))
+    has_ended = F.col("silent_until") != _STILL_SILENT
+    return gaps.where(has_ended | (F.col("silent_from") < overdue_before))
 
 
 def _short_spans(events: DataFrame, max_gap_ms: int, counts: Sequence[str] = ()) -> DataFrame:

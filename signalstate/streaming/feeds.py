@@ -2,16 +2,23 @@
 
 ``applyInPandasWithState`` would hand all of a busy vehicle's events in a batch to one task. The
 change feed and the alerts keep their state in a keyed table instead, and fold each batch with
-the sliced windows of :mod:`signalstate.operators.sequences`.
+the sliced windows of :mod:`signalstate.operators.sequences`. For a stored log, a
+:class:`~signalstate.streaming.replay.Replay` makes batches that are in order and bounded.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.folders import Folder
 from signalstate.functions.ranking import arrival
 from signalstate.functions.readings import in_range, only_for
+from signalstate.functions.times import DAY_MS
 from signalstate.operators.history import history_rows
+from signalstate.operators.keyed import hash_first, unmatched
 from signalstate.operators.readings import readings
 from signalstate.operators.sequences import BY_ARRIVAL, previous, rows_so_far, running
 from signalstate.schemas import (
@@ -30,7 +37,6 @@ from signalstate.schemas import (
 )
 from signalstate.signals import SOC, VEHICLE_SIGNALS, Signals, signal_schema
 from signalstate.sources.tables import AppendTable, KeyedTable
-from signalstate.streaming.deduplication import first_arrivals, with_key_counts
 from signalstate.streaming.job import Batch, StreamJob, cached
 
 CHANGE = schema(LOG_POSITION, did=STRING, sensor_name=STRING, previous_reading=DOUBLE)
@@ -38,6 +44,10 @@ LAST_READING = schema(did=STRING, sensor_name=STRING, reading=DOUBLE)
 BATTERY_ALERT = schema(LOG_POSITION, did=STRING, row_time=BIGINT, soc=INT, alert_no=BIGINT)
 BATTERY_STATE = schema(did=STRING, armed=BOOLEAN, alerts=BIGINT)
 
+# Device times outside these days, which span 1970 to 2106, count as on the first or the last one.
+_FIRST_DAY, _LAST_DAY = 0, 50_000
+_MAX_TIME_RANGES = 32
+
 
 class ChangeFeed(StreamJob):
     """Appends to ``feed`` the vehicle's full state for every reading that changes a signal."""
@@ -114,19 +124,43 @@ class LowBatteryAlerts(StreamJob):
 
 
 class AuditHistory(StreamJob):
-    """Appends to ``table`` the first arrival of each history key, and never changes a row."""
+    """Appends to ``table`` the first arrival of each history key, and never changes a row.
 
-    output_mode = "update"
+    The table is its own memory. Its files are sorted by device time, and a batch reads back only
+    the keys of the days that it touches.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.table = AppendTable(folder / "table", POSITIONED_HISTORY)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return with_key_counts(stream.select(LOGGED_EVENT.fieldNames()), HISTORY_KEY)
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(history_rows(first_arrivals(rows, HISTORY_KEY)), batch.tag)
+        rest = F.struct(*(name for name in LOGGED_EVENT.fieldNames() if name not in HISTORY_KEY))
+        per_key = rows.groupBy(*hash_first(HISTORY_KEY)).agg(F.min_by(rest, arrival()).alias("first"))
+        firsts = per_key.select(*HISTORY_KEY, "first.*")
+        if self.table.version():
+            stored = self.table.read().where(_on_days_of(rows))
+            firsts = unmatched(firsts, stored.select(*HISTORY_KEY))
+        self.table.append(history_rows(firsts.sortWithinPartitions("device_ts")), batch.tag)
+
+
+def _on_days_of(events: DataFrame) -> Column:
+    """A test that a scan can skip by, and that every device time of the events passes."""
+    time = F.col("device_ts")
+    day = F.least(F.greatest(F.floor(time / DAY_MS), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
+    days, has_undated = events.select(
+        F.sort_array(F.collect_set(F.when(time.isNotNull(), day))), F.bool_or(time.isNull())
+    ).first()
+    widest_gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1]
+    edges = sorted([*days[:1], *days[-1:], *(day for gap in widest_gaps for day in gap)])
+    ranges = [
+        time.between(
+            first * DAY_MS if first > _FIRST_DAY else -(2**63),
+            (last + 1) * DAY_MS - 1 if last < _LAST_DAY else 2**63 - 1,
+        )
+        for first, last in zip(edges[::2], edges[1::2])
+    ]
+    return reduce(or_, ranges, time.isNull() & F.lit(has_undated))
 
 
 def _after_state(stored: DataFrame, rows: DataFrame) -> DataFrame:

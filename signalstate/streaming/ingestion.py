@@ -11,7 +11,9 @@ fail without holding back the other's data.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import attrgetter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -19,14 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalstate.folders import Folder
 from signalstate.functions.ranking import Recency
-from signalstate.schemas import POSITION
+from signalstate.operators.keyed import clustered
+from signalstate.schemas import HISTORY_KEY, POSITION
 from signalstate.signals import VEHICLE_SIGNALS, Signal, Signals, check_signals
 from signalstate.sources.logs import Log, LogSink
 from signalstate.sources.stores import before_the_log, history_table, logged_state_table
 from signalstate.sources.tables import Upsertable
 from signalstate.streaming.job import await_all
+from signalstate.streaming.mirrors import LogMirror, Mirror, TableMirror
 from signalstate.streaming.state import StatePublisher
-from signalstate.streaming.writers import Forwarder, HistoryWriter, Normalizer, StateSink
+from signalstate.streaming.writers import HistoryWriter, Normalizer, StateSink
 
 
 @dataclass(frozen=True)
@@ -63,14 +67,16 @@ class Generation:
         self.history_writer = HistoryWriter(folder / "history_writer", self.history)
         self.state_publisher = StatePublisher(folder / "publisher", rules.signals, rules.recency)
         self.state_sink = StateSink(folder / "state_sink", self.state, rules.signals)
+        self.normalized_log = self.normalizer.log
+        self.changelog = self.state_publisher.changelog
 
     def catch_up(self, records: DataFrame) -> None:
         """Run each stage until it has worked off what the stage before it produced."""
         self.normalizer.catch_up(records)
-        history = self.history_writer.start(self.normalizer.log.stream())
+        history = self.history_writer.start(self.normalized_log.stream())
         try:
-            self.state_publisher.catch_up(self.normalizer.log.stream())
-            self.state_sink.catch_up(self.state_publisher.changelog.stream())
+            self.state_publisher.catch_up(self.normalized_log.stream())
+            self.state_sink.catch_up(self.changelog.stream())
         finally:
             await_all([history])
 
@@ -78,9 +84,9 @@ class Generation:
         """Start all stages side by side."""
         return [
             self.normalizer.start(records, interval),
-            self.history_writer.start(self.normalizer.log.stream(), interval),
-            self.state_publisher.start(self.normalizer.log.stream(), interval),
-            self.state_sink.start(self.state_publisher.changelog.stream(), interval),
+            self.history_writer.start(self.normalized_log.stream(), interval),
+            self.state_publisher.start(self.normalized_log.stream(), interval),
+            self.state_sink.start(self.changelog.stream(), interval),
         ]
 
 
@@ -127,39 +133,56 @@ class Ingestion:
             self.current().catch_up(records)
         return []
 
-    def mirror(
+    def mirrors(
         self,
         *,
         normalized_log: LogSink | None = None,
         state_log: LogSink | None = None,
         history: Upsertable | None = None,
         state: Upsertable | None = None,
-        interval: str | None = None,
-    ) -> list[StreamingQuery]:
-        """Start one stream for each outside system that is to get a copy of an output."""
-        current = self.current()
-        folder = current.folder / "mirrors"
-        events, changes = current.normalizer.log, current.state_publisher.changelog
-        copies = []
-        if normalized_log:
-            copies.append((Forwarder(folder / "normalized_log", normalized_log), events))
-        if state_log:
-            copies.append((Forwarder(folder / "state_log", state_log), changes))
-        if history:
-            copies.append((HistoryWriter(folder / "history", history), events))
-        if state:
-            copies.append((StateSink(folder / "state", state, current.rules.signals), changes))
-        return [job.start(log.stream(), interval) for job, log in copies]
-
-    def adopt(self, history: DataFrame, state: DataFrame) -> None:
-        """Start from stores that were kept elsewhere. Logged events replace their rows."""
+    ) -> list[Mirror]:
+        """A mirror for each outside system that is to get a copy of an output.
+
+        Each keeps its own progress, and moves on to the rebuilt output after a replace.
+        """
+
+        def current(output: str) -> Callable:
+            return lambda: attrgetter("name", output)(self.current())
+
+        wanted = (
+            (LogMirror, "normalized_log", normalized_log),
+            (LogMirror, "changelog", state_log),
+            (TableMirror, "history", history),
+            (TableMirror, "state", state),
+        )
+        folder = self.folder / "mirrors"
+        return [kind(folder / name, current(name), to) for kind, name, to in wanted if to]
+
+    def adopt(self, history: DataFrame | None, state: DataFrame) -> None:
+        """Start from stores that were kept elsewhere.
+
+        A logged event replaces the history row of its key, and its own signal in the state.
+        """
         if self.exists():
             raise FileExistsError(f"There already are stores at {self.folder.path}")
         generation = Generation(self.folder, uuid4().hex, StateRules())
-        generation.history.replace(before_the_log(history))
+        if history is not None:
+            generation.history.replace(clustered(before_the_log(history), HISTORY_KEY))
         generation.state.replace(before_the_log(state))
+        generation.state_publisher.seed(state)
         self._switch_to(generation)
 
+    def compact(self) -> list[str]:
+        """Compact both stores and the changelog, and list the folders that are no longer needed.
+
+        Ingestion may go on meanwhile.
+        """
+        current = self.current()
+        outputs = current.history, current.state, current.changelog
+        for output in outputs:
+            output.compact()
+        return [path for output in outputs for path in output.superseded()]
+
     def exists(self) -> bool:
         """Whether the stores have been set up."""
         return self._last_switch() > 0

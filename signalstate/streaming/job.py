@@ -1,7 +1,7 @@
 """What all stream jobs share: saved progress, triggers and safely repeatable batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -118,6 +118,24 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
                 query.stop()
 
 
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Callable[[], None]]:
+    """Stop the queries when the block ends. Gives a function that waits until they have caught up.
+
+    List each query after the one that feeds it. The wait raises the error of a failed query.
+    """
+
+    def drain() -> None:
+        for query in queries:
+            query.processAllAvailable()
+
+    try:
+        yield drain
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows of a batch while several writes use them."""

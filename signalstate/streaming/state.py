@@ -9,26 +9,22 @@ from pyspark.sql import functions as F
 
 from signalstate.folders import Folder
 from signalstate.functions.ranking import Recency, arrival
+from signalstate.functions.times import instant
 from signalstate.operators.decode import accepted, decode
 from signalstate.operators.encode import encode
-from signalstate.operators.keyed import latest_per_key
 from signalstate.operators.state import fleet_status, latest_state, merge_state, newest_readings
-from signalstate.payloads import payload_columns, state_payload
-from signalstate.schemas import (
-    ARRIVAL,
-    BIGINT,
-    DOUBLE,
-    LOG_POSITION,
-    LOG_RECORD,
-    SERIES_KEY,
-    STRING,
-    schema,
-)
-from signalstate.signals import VEHICLE_SIGNALS, Signals
+from signalstate.payloads import state_payload
+from signalstate.schemas import BIGINT, DOUBLE, LOG_POSITION, SERIES_KEY, STRING, schema
+from signalstate.signals import VEHICLE_SIGNALS, Signals, state_schema
+from signalstate.sources.managed_logs import Changelog
 from signalstate.sources.stores import state_table
-from signalstate.sources.tables import AppendTable, KeyedTable
+from signalstate.sources.tables import KeyedTable
 from signalstate.streaming.job import Batch, StreamJob
 
+# A batch has at most one short row per vehicle, so a few partitions carry even a large fleet.
+CHANGELOG_PARTITIONS = 8
+# Superseded changelog files stay this long for the reads that are still using them.
+_READER_GRACE_SECONDS = 120
 # monotonically_increasing_id numbers the rows of one task within this range.
 _ROWS_PER_TASK = 2**33
 
@@ -68,23 +64,49 @@ class StateWriter(StateStream):
 
 
 class StatePublisher(StateStream):
-    """Publishes changed states to ``changelog``: the vehicle as key, the whole row as JSON."""
+    """Publishes changed states to ``changelog``: the vehicle as key, the whole row as JSON.
+
+    The changelog compacts itself as it grows, so its size follows the fleet and not the time.
+    """
 
     @property
-    def changelog(self) -> AppendTable:
+    def changelog(self) -> Changelog:
         """A log in which a vehicle keeps its partition, and its offset is a rising version."""
-        return AppendTable(self.folder / "log", LOG_RECORD)
+        return Changelog(self.folder / "log")
+
+    def seed(self, state: DataFrame) -> None:
+        """Publish a state that was kept elsewhere. Its values stand until events replace them."""
+        self._adopted.replace(state)
+        row_time = F.coalesce(instant("ingestion_time"), F.lit(0))
+        self._publish(self._adopted.read().withColumn("row_time", row_time), 0, "adopted")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        offset = batch.number * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
-        versions = rows.withColumns({"log_partition": F.spark_partition_id(), "log_offset": offset})
-        self.changelog.append(encode(versions, state_payload(self.signals)), batch.tag)
+        if self._adopted.version():
+            rows = merge_state(self._adopted.read().withColumn("row_time", F.lit(None)), rows)
+        self._publish(rows, batch.number + 1, batch.tag)
+        self.changelog.release(_READER_GRACE_SECONDS)
 
     def newest(self) -> DataFrame:
         """The last published state of every vehicle."""
-        fields = state_payload(self.signals)
-        records = latest_per_key(self.changelog.read(), ["record_key"], ARRIVAL)
-        return accepted(decode(records, fields)).select(payload_columns(fields))
+        return self._newest_records().select(state_schema(self.signals).fieldNames())
+
+    def restore(self, state: KeyedTable) -> None:
+        """Make a state table anew from nothing but the changelog."""
+        state.replace(self._newest_records())
+
+    @property
+    def _adopted(self) -> KeyedTable:
+        return state_table(self.folder / "adopted", self.signals)
+
+    def _newest_records(self) -> DataFrame:
+        return accepted(decode(self.changelog.newest(), state_payload(self.signals)))
+
+    def _publish(self, states: DataFrame, round_number: int, tag: str) -> None:
+        offset = round_number * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+        versions = states.repartition(CHANGELOG_PARTITIONS, "did").withColumns(
+            {"log_partition": F.spark_partition_id(), "log_offset": offset}
+        )
+        self.changelog.append(encode(versions, state_payload(self.signals)), tag)
 
 
 class NewestReadings(StreamJob):

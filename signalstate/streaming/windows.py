@@ -22,7 +22,7 @@ from signalstate.schemas import (
 from signalstate.signals import SPEED
 from signalstate.sources.tables import AppendTable, KeyedTable
 from signalstate.streaming.deduplication import first_arrivals, with_key_counts
-from signalstate.streaming.job import Batch, HighWaterMark, StreamJob, cached
+from signalstate.streaming.job import Batch, StreamJob, cached
 
 SPEED_TOTALS = schema(
     utc_day=DATE, did=STRING, window_start=BIGINT, n_readings=BIGINT, total=BIGINT, max_speed=INT
@@ -36,6 +36,10 @@ SIGNAL_WINDOW = schema(
     max_reading=DOUBLE,
     mean_reading=DOUBLE,
 )
+# ``clock`` is the newest record time that the window has had. The row without a vehicle is no
+# window, and its ``clock`` is the watermark.
+_OPEN_WINDOW = schema(SIGNAL_WINDOW, clock=BIGINT)
+_WINDOW_KEY = (*SERIES_KEY, "window_start")
 DIVERTED_READING = schema(
     ENVELOPE,
     did=STRING,
@@ -105,11 +109,15 @@ class SpeedWindows(StreamJob):
 class FinalWindows(StreamJob):
     """Appends each vehicle's hourly signal statistics to ``windows`` once, when they are final.
 
-    A watermark closes a window ``grace_ms`` after its end and evicts its state. Every reading is
-    either counted in its window or appended to ``diverted`` with a reason:
+    The watermark is the median, over the vehicles that are active, of each one's newest record
+    time, and it moves only while ``quorum`` vehicles are. Spark's own watermark follows the newest
+    time of all, so one sender with a wrong clock would make every other late.
+
+    A window closes when the watermark passes ``grace_ms`` after its end, and only open windows are
+    kept as state. Every reading is counted in its window or appended to ``diverted`` with a reason:
 
     * ``late``: it was logged after the grace period, or its window had already been closed;
-    * ``future``: it is dated well after its own record and would close windows too early;
+    * ``future``: it is dated well after its own record;
     * ``untimed``: its measurement time is unreadable.
     """
 
@@ -119,82 +127,92 @@ class FinalWindows(StreamJob):
         length_ms: int = HOUR_MS,
         grace_ms: int = 30 * MINUTE_MS,
         max_clock_lead_ms: int = 5 * MINUTE_MS,
+        quorum: int = 3,
     ):
         super().__init__(folder)
         self.length_ms = length_ms
         self.grace_ms = grace_ms
         self.max_clock_lead_ms = max_clock_lead_ms
+        self.quorum = quorum
         self.windows = AppendTable(folder / "windows", SIGNAL_WINDOW)
         self.diverted = AppendTable(folder / "diverted", DIVERTED_READING)
-        self._last_closed = HighWaterMark(folder / "last_closed")
+        self._state = KeyedTable(folder / "open", _OPEN_WINDOW, _WINDOW_KEY)
+
+    def open_windows(self) -> DataFrame:
+        """The statistics so far of the windows that are not final yet."""
+        return self._state.read().where(F.col("did").isNotNull()).drop("clock")
 
     def report(self) -> DataFrame:
-        """The closed windows, each with the number of ``late_readings`` that it does not count."""
-        key = [*SERIES_KEY, "window_start"]
+        """The closed windows, each with the number of ``late_readings`` that it does not count.
+
+        Late readings without a closed window get a row too, with ``n_readings`` 0.
+        """
         late = self.diverted.read().where(F.col("reason") == "late")
-        counts = late.groupBy(key).agg(F.count("*").alias("late_readings"))
-        return self.windows.read().join(counts, key, "left").fillna({"late_readings": 0})
+        counts = late.groupBy(*_WINDOW_KEY).agg(F.count("*").alias("late_readings"))
+        both = self.windows.read().join(counts, list(_WINDOW_KEY), "full")
+        return both.fillna({"n_readings": 0, "late_readings": 0})
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The windows that a batch closes, together with all of the batch's readings."""
-        readings = self._screen(stream)
-        closed = self._close_windows(readings.where(F.col("reason").isNull()))
-        return closed.unionByName(readings, allowMissingColumns=True)
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        is_window, start = F.col("n_readings").isNotNull(), F.col("window_start")
-        closed_so_far = self._last_closed.read()
-        missed = ~is_window & (start <= closed_so_far)
-        screened = rows.withColumn("reason", F.coalesce("reason", F.when(missed, "late")))
-        with cached(screened.where(is_window | F.col("reason").isNotNull())) as kept:
-            closed = kept.where(is_window)
-            self.diverted.append(kept.where(~is_window), batch.tag)
-            self.windows.append(closed.where(F.col("did").isNotNull()), batch.tag)
-            self._last_closed.raise_to(closed.select(F.max(start)).first()[0])
-
-    def _screen(self, events: DataFrame) -> DataFrame:
         moment, logged = F.col("instant"), F.col("row_time")
-        start = period_start(moment, self.length_ms)
         reason = (
             F.when(moment.isNull(), "untimed")
             .when(moment - self.max_clock_lead_ms > logged, "future")
-            .when(start + (self.length_ms + self.grace_ms) < logged, "late")
+            .when(self._is_closed_at(logged), "late")
         )
         return (
-            signal_rows(events)
+            signal_rows(stream)
             .where(in_range())
             .withColumn("instant", once(instant("event_time")))
-            .withColumns({"window_start": start, "reason": reason})
+            .withColumn("window_start", period_start(moment, self.length_ms))
+            .withColumn("reason", reason)
             .select(DIVERTED_READING.fieldNames())
         )
 
-    def _close_windows(self, readings: DataFrame) -> DataFrame:
-        # Spark does not say which rows its watermark drops. So each reading also leaves a marker
-        # without a vehicle in the last window that its own time closes. The markers come out with
-        # the results and show how far windows are closed, even over hours without any reading.
-        marked_at = F.col("instant") - (self.length_ms + self.grace_ms)
-        entries = F.array(
-            F.struct("instant", F.struct(*SERIES_KEY, "reading").alias("sample")),
-            F.struct(marked_at.alias("instant"), F.lit(None).alias("sample")),
-        )
-        return (
-            readings.select(F.inline(entries))
-            .select(F.timestamp_millis("instant").alias("measured"), "sample.*")
-            .withWatermark("measured", _duration(self.grace_ms))
-            .groupBy(*SERIES_KEY, F.window("measured", _duration(self.length_ms)))
-            .agg(*_statistics(F.col("reading")))
-            .withColumn("window_start", F.unix_millis("window.start"))
-            .drop("window")
-        )
-
-
-def _statistics(reading: Column) -> list[Column]:
-    return [
-        F.count(reading).alias("n_readings"),
-        F.min(reading).alias("min_reading"),
-        F.max(reading).alias("max_reading"),
-        F.avg(reading).alias("mean_reading"),
-    ]
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        if self._state.last_tag() == batch.tag:
+            return
+        stored, is_window = self._state.read(), F.col("did").isNotNull()
+        before = F.lit(stored.where(~is_window).select(F.max("clock")).first()[0])
+        reason = F.coalesce("reason", F.when(self._is_closed_at(before), "late"))
+        screened = rows.withColumn("reason", reason)
+        self.diverted.append(screened.where(F.col("reason").isNotNull()), batch.tag)
+
+        punctual = _as_windows(screened.where(F.col("reason").isNull()))
+        with cached(_combine(stored.where(is_window).unionByName(punctual))) as windows:
+            now = F.lit(self._watermark(windows, before))
+            self.windows.append(windows.where(self._is_closed_at(now)), batch.tag)
+            watermark = self.folder.spark.range(1, numPartitions=1).select(now.alias("clock"))
+            still_open = windows.where(~self._is_closed_at(now))
+            self._state.replace(still_open.unionByName(watermark, True), batch.tag)
+
+    def _is_closed_at(self, moment: Column) -> Column:
+        deadline = F.col("window_start") + (self.length_ms + self.grace_ms)
+        return F.coalesce(deadline < moment, F.lit(False))
+
+    def _watermark(self, windows: DataFrame, before: Column) -> int | None:
+        vehicles = windows.groupBy("did").agg(F.max("clock").alias("clock"))
+        median = F.when(F.count("*") >= self.quorum, F.percentile_approx("clock", 0.5))
+        return vehicles.select(F.greatest(median, before)).first()[0]
+
+
+def _as_windows(readings: DataFrame) -> DataFrame:
+    return readings.select(
+        *_WINDOW_KEY,
+        F.lit(1).alias("n_readings"),
+        *(F.col("reading").alias(f"{name}_reading") for name in ("min", "max", "mean")),
+        F.col("row_time").alias("clock"),
+    )
+
+
+def _combine(windows: DataFrame) -> DataFrame:
+    count = F.sum("n_readings")
+    return windows.groupBy(*_WINDOW_KEY).agg(
+        count.alias("n_readings"),
+        F.min("min_reading").alias("min_reading"),
+        F.max("max_reading").alias("max_reading"),
+        (F.sum(F.col("mean_reading") * F.col("n_readings")) / count).alias("mean_reading"),
+        F.max("clock").alias("clock"),
+    )
 
 
 def _duration(millis: int) -> str:

@@ -17,7 +17,6 @@ from signalstate.operators.history import history_rows
 from signalstate.payloads import NORMALIZED_PAYLOAD, RAW_PAYLOAD, PayloadFormat, state_payload
 from signalstate.schemas import HISTORY, LOG_RECORD, schema
 from signalstate.signals import VEHICLE_SIGNALS, Signals
-from signalstate.sources.logs import LogSink
 from signalstate.sources.stores import quarantine_table
 from signalstate.sources.tables import AppendTable, Upsertable
 from signalstate.streaming.job import Batch, StreamJob, cached
@@ -65,7 +64,8 @@ class DecodingJob(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            self.quarantine.append(rejected(rows), batch.tag)
+            if not rejected(rows).isEmpty():
+                self.quarantine.append(rejected(rows), batch.tag)
             self.write_valid(accepted(rows), batch)
 
     @abstractmethod
@@ -125,17 +125,3 @@ class HistoryWriter(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self.history.upsert(rows, batch.tag)
-
-
-class Forwarder(StreamJob):
-    """Copies a log's records to another log, such as a topic that other teams read."""
-
-    def __init__(self, folder: Folder, target: LogSink):
-        super().__init__(folder)
-        self.target = target
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(LOG_RECORD.fieldNames())
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.target.append(rows, batch.tag)

@@ -31,6 +31,8 @@ def test_a_topic_is_read_from_its_earliest_record(spark):
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "signals",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "200000000",
+        "maxRecordsPerPartition": "1000000",
         "minPartitions": "64",
     }
 

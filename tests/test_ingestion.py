@@ -1,27 +1,32 @@
 """The ingestion application, from Python and the command line. All records are made up."""
 
 import json
+import logging
 import time
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from signalstate.cli import main
+from signalstate.folders import Folder
 from signalstate.operators.decode import decode
 from signalstate.payloads import NORMALIZED_PAYLOAD
-from signalstate.plans.registry import all_jobs
+from signalstate.plans.ingestion.jobs import inspect_application
+from signalstate.plans.registry import all_jobs, defining_sql
 from signalstate.schemas import HISTORY, LOG_RECORD
 from signalstate.signals import Signal, state_schema
+from signalstate.sources.documents import HISTORY_DOCUMENT, DocumentFiles
 from signalstate.sources.logs import FileLog
 from signalstate.sources.stores import history_table, logged_state_table
 from signalstate.sources.tables import AppendTable
 from signalstate.streaming.ingestion import Ingestion, StateRules
 from signalstate.streaming.job import await_all
+from signalstate.streaming.mirrors import mirroring
 from signalstate.streaming.writers import HistoryWriter, StateSink
 from tests.builders import START, frame, history_of, json_log, logged, time_text, tuples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.streams import CRASH, crash_after
 
 
@@ -113,9 +118,9 @@ def test_mirrors_get_a_copy_of_every_output(folder, source, ingestion):
     ingestion.run(source)
     events, changes = (AppendTable(folder / name, LOG_RECORD) for name in ("events", "changes"))
     history, state = history_table(folder / "history"), logged_state_table(folder / "state")
-    await_all(
-        ingestion.mirror(normalized_log=events, state_log=changes, history=history, state=state)
-    )
+    targets = {"normalized_log": events, "state_log": changes, "history": history, "state": state}
+    for mirror in ingestion.mirrors(**targets) * 2:
+        mirror.catch_up()
 
     published = decode(events.read(), NORMALIZED_PAYLOAD)
     for log in (events, changes):
@@ -125,6 +130,72 @@ def test_mirrors_get_a_copy_of_every_output(folder, source, ingestion):
     assert_same_rows(state.read().select(state_schema().fieldNames()), ingestion.state())
 
 
+def test_mirrors_do_not_depend_on_how_the_log_falls_into_batches(spark, folder, ingestion):
+    raw = AppendTable(folder / "raw", LOG_RECORD)
+    for offset, speed in ((7, 99), (3, 10), (5, 50)):
+        raw.append(json_log(spark, [event("a", "speed", speed)], offset).coalesce(1))
+    documents, sent = DocumentFiles(HISTORY_DOCUMENT, folder / "documents"), []
+    topic = Mock(append=lambda rows, tag: sent.append(tuples(rows, "log_offset")))
+    with (
+        patch("signalstate.sources.tables.BACKLOG_BATCH_BYTES", 1),
+        patch("signalstate.streaming.mirrors.FORWARDED_RECORDS", 1),
+    ):
+        for _ in range(2):
+            ingestion.run(raw)
+            for mirror in ingestion.mirrors(normalized_log=topic, history=documents):
+                mirror.catch_up()
+            assert tuples(documents.read(), "int_value") == [("99",)]
+            raw.append(json_log(spark, [event("a", "speed", 1)], first_offset=1).coalesce(1))
+    assert sent == [[(3,)], [(5,)], [(7,)], [(1,)]]
+
+
+def test_a_mirror_whose_target_fails_ends_with_the_error(spark, ingestion):
+    ingestion.adopt(None, frame(spark, state_schema(), [{"did": "old"}]))
+    broken = Mock(upsert=Mock(side_effect=OSError(CRASH)))
+    with pytest.raises(StreamingQueryException, match=CRASH):
+        with mirroring(ingestion.mirrors(state=broken), "100 milliseconds") as drain:
+            drain()
+
+
+def test_an_event_leaves_the_other_adopted_signals_standing(spark, source, ingestion):
+    adopted = {"did": "a", "odo": 100.0, "soc": 80, "speed": 0, "ignition": 1}
+    ingestion.adopt(None, frame(spark, state_schema(), [adopted]))
+    for offset, speed in ((3, 10), (4, 20)):
+        restarted = Ingestion(ingestion.folder)
+        restarted.run(source)
+        assert tuples(restarted.state(), *adopted)[0] == ("a", 100.0, 80, speed, 1)
+        source.append(json_log(spark, [event("a", "speed", 20)], offset))
+
+    current = ingestion.current()
+    places = tuples(current.changelog.read().where("record_key = 'a'"), "log_partition")
+    assert len(places) == 3 and len(set(places)) == 1
+    assert current.normalizer.quarantine.version() == 1
+    assert current.state_sink.quarantine.version() == 0
+
+
+def test_the_census_of_a_running_application_matches_its_sql(spark, odd_dir, caplog):
+    with caplog.at_level(logging.INFO, "signalstate"):
+        census = inspect_application(spark, odd_dir)
+    expected = run_sql(defining_sql(inspect_application, "entries"), odd_dir)
+    assert_same_rows(census.drop("stored_records"), expected)
+    assert census.where("stored_records < n_entries").isEmpty()
+    assert [text.count("Row(") for text in caplog.messages if "records of" in text][:2] == [10, 10]
+
+
+def test_the_command_line_reruns_one_day_of_the_snapshots(spark, odd_dir, tmp_path):
+    main(["snapshot", odd_dir, str(tmp_path)])
+    main(["snapshot", odd_dir, str(tmp_path), "--day", "2026-03-09"])
+    assert [path.parent.name for path in tmp_path.glob("*/revision=*2")] == ["utc_day=2026-03-09"]
+    assert len(list(tmp_path.glob("*/revision=*1"))) > 1
+
+
+def test_the_command_line_passes_options_to_the_kafka_source(spark, tmp_path):
+    with patch.object(Ingestion, "run", return_value=[]) as run:
+        source = ["--kafka", "broker:9092", "--source", "raw"]
+        main(["ingest", str(tmp_path), *source, "--kafka-option", "maxOffsetsPerTrigger", "5"])
+    assert run.call_args.args[0].options == {"maxOffsetsPerTrigger": "5"}
+
+
 def test_the_command_line_ingests_json_lines_and_answers_lookups(spark, tmp_path, capsys):
     payloads = [event("a", "speed", 25, 9), event("a", "speed", 65, 2), event("b", "soc", 77)]
     payloads.append("ready")
@@ -138,6 +209,13 @@ def test_the_command_line_ingests_json_lines_and_answers_lookups(spark, tmp_path
 
     output("ingest", stores, "--source", str(log), "--format", "json", "--latest-by", "event-time")
     assert all(Path(line).is_dir() for line in output("compact", stores).splitlines())
+    assert "state,fedbychangelog" in output("describe", stores)
+    assert output("log", stores, "normalized", "head", "--rows", "2").count('{"did"') == 2
+    assert "top_key_records" in output("log", stores, "changelog", "profile")
+    assert '"soc":77' in output("log", stores, "changelog", "peek")
+    damaged = Ingestion(Folder(spark, stores)).current().state
+    damaged.replace(damaged.read().limit(0))
+    output("restore", stores)
     one_state = output("state", stores, "--did", "a")
     assert "|25|" in one_state and "|77|" not in one_state
     early = output("history", stores, "--did", "a", "--sensor", "speed", "--between", "0", "5")

@@ -4,18 +4,25 @@ import re
 from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalstate.operators import audits, battery, driving, logs, lookups, state, timeseries
+from signalstate.functions.times import HOUR_MS
+from signalstate.operators import audits, battery, chains, driving, logs, lookups, state, timeseries
+from signalstate.operators.cleaning import VEHICLE_DEADBAND
 from signalstate.operators.decode import accepted, decode
 from signalstate.operators.history import deduplicate
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.sequences import BY_ARRIVAL, BY_DEVICE_TIME, previous, running
+from signalstate.plans.history.jobs import history_clustered_lookup, state_as_of
+from signalstate.schemas import HISTORY, LOOKUP_REQUEST, SERIES_KEY
 from signalstate.sources.dataset import read_table
 from signalstate.sources.stores import before_the_log, history_table
+from tests.builders import frame, tuples
+from tests.compare import assert_same_rows
 
 ORDERED_OPERATORS = [
     (state.state_changelog, ["signal_events"]),
@@ -106,3 +113,77 @@ def test_lookups_reach_the_scan_and_a_compacted_table_needs_no_shuffle(spark, fo
     assert "EqualTo(did,busy)" in plan_of(table.read().where("did = 'busy'"))
     table.compact()
     assert "Exchange" not in plan_of(table.read())
+
+
+def scanned(rows: DataFrame, metric: str) -> int:
+    """Run a query, and add up a metric of its scans of history rows."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            is_history = "device_ts" in node.requiredSchema().toString()
+            return node.metrics().apply(metric).value() * is_history
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        return sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture(scope="module")
+def mixed_history(spark) -> DataFrame:
+    """A thousand vehicles with two hundred rows each, in time order."""
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in HISTORY}
+    filled = {"did": (F.col("id") % 1_000).cast("string"), "device_ts": F.col("id")}
+    rows = spark.range(200_000, numPartitions=2)
+    return rows.withColumns({**blank, **filled, "sensor_name": F.lit("soc")}).drop("id")
+
+
+def test_a_request_for_one_vehicle_opens_few_of_the_files(spark, tmp_path, mixed_history):
+    request = {"request_id": 1, "did": "417", "sensor_name": "soc"}
+    mixed_history.write.parquet(str(tmp_path / "history_store.parquet"))
+    frame(spark, LOOKUP_REQUEST, [request]).write.parquet(str(tmp_path / "lookup_requests.parquet"))
+    answers = history_clustered_lookup(spark, str(tmp_path))
+    files = [path for path in answers.inputFiles() if "lookup_requests" not in path]
+    assert 0 < scanned(answers, "numFiles") < len(files) / 6
+    assert scanned(answers, "numOutputRows") < 200_000 / 20
+    assert answers.first().n_rows == 200
+
+    filters = re.findall(r"PushedFilters: (.*device_ts.*)", plan_of(state_as_of(spark, str(tmp_path))))
+    assert filters and all("EqualTo(did,417)" in pushed for pushed in filters)
+
+
+def test_a_live_table_is_scanned_once_and_fresh_rows_can_be_read_by_key(folder, mixed_history):
+    table = history_table(folder)
+    table.replace(before_the_log(mixed_history.where("device_ts < 100000")))
+    table.upsert(before_the_log(mixed_history.where("device_ts >= 100000")))
+    plan = plan_of(table.read())
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert 200 <= scanned(table.read().where("did = '417'"), "numOutputRows") < 200_000 / 10
+
+
+def test_pruning_by_many_values_gives_the_same_answers(spark, odd_dir, monkeypatch):
+    tables = [read_table(spark, odd_dir, name) for name in ("lookup_requests", "history_store")]
+    pushed = lookups.range_summaries(*tables)
+    monkeypatch.setattr("signalstate.operators.keyed.MAX_PUSHED_VALUES", 1)
+    plain = lookups.range_summaries(*tables)
+    assert "In(did" in plan_of(pushed) and "In(did" not in plan_of(plain)
+    assert_same_rows(plain, pushed)
+
+
+def test_a_long_flat_series_is_only_ever_grouped_by_slice(spark):
+    flat = spark.range(800_000).select(
+        F.lit("a").alias("did"),
+        F.lit("soc").alias("sensor_name"),
+        (F.col("id") * 125).alias("device_ts"),
+        F.lit(50.0).alias("reading"),
+    )
+    with patch.object(chains, "_arranged", wraps=chains._arranged) as arranged:
+        marked = chains.follow_chains(flat, SERIES_KEY, VEHICLE_DEADBAND)
+    assert tuples(marked.where("chosen"), "device_ts") == [(t,) for t in range(0, 10**8, HOUR_MS)]
+    for (rows, group), _ in arranged.call_args_list:
+        largest = rows.groupBy(group).count().select(F.max("count")).first()[0]
+        assert largest <= (chains.CHAIN_ORDER.width + HOUR_MS) / 125

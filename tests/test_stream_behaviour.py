@@ -75,7 +75,7 @@ def test_the_audit_history_keeps_a_written_row_even_against_a_lower_offset(spark
 
 
 def test_final_windows_close_once_and_divert_what_comes_after(spark, folder):
-    job = FinalWindows(folder)
+    job = FinalWindows(folder, quorum=1)
     untimed, far_ahead = reading("a", "speed", 5), at(9_000, logged=30)
     feed(job, event_log(spark, [at(10, value=40), untimed, far_ahead, at(80)]))
     assert tuples(job.report()) == []
@@ -88,6 +88,7 @@ def test_final_windows_close_once_and_divert_what_comes_after(spark, folder):
     assert tuples(job.report(), "window_start", "n_readings", "mean_reading", "late_readings") == [
         (START, 2, 50.0, 2),
         (START + HOUR_MS, 1, 50.0, 0),
+        (START + 3 * HOUR_MS, 0, None, 1),
         (START + 6 * HOUR_MS, 2, 50.0, 0),
     ]
     assert tuples(job.diverted.read(), "log_offset", "reason") == [
@@ -95,6 +96,16 @@ def test_final_windows_close_once_and_divert_what_comes_after(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("comes_first", [True, False])
+def test_a_sender_whose_clock_is_a_year_ahead_makes_nobody_late(spark, folder, comes_first):
+    job, ahead = FinalWindows(folder), [at(365 * 24 * 60, "wrong clock")]
+    early, later = [at(10, did) for did in "abc"], [at(m, did) for did in "abc" for m in (20, 200)]
+    batches = [ahead, early, later] if comes_first else [early, ahead, later]
+    feed(job, *(event_log(spark, rows, 10 * number) for number, rows in enumerate(batches)))
+    assert tuples(job.diverted.read()) == []
+    assert tuples(job.report(), "did", "window_start", "n_readings") == [(d, START, 2) for d in "abc"]
+
+
 def test_a_failed_write_is_retried_five_times():
     table = Mock()
     with patch("signalstate.streaming.writers.time.sleep") as sleep:

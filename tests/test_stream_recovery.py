@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalstate.functions.readings import in_range
-from signalstate.functions.times import DAY_MS, HOUR_MS, period_start
+from signalstate.functions.times import HOUR_MS, period_start
 from signalstate.operators.readings import readings, timed
 from signalstate.plans.registry import all_jobs, defining_sql
 from signalstate.schemas import POSITION
@@ -16,7 +16,6 @@ from signalstate.streaming.pairing import SpeedOdometerPairs
 from signalstate.streaming.state import FleetStatus, NewestReadings, StatePublisher, StateWriter
 from signalstate.streaming.windows import FinalWindows, SpeedWindows
 from signalstate.streaming.writers import HistorySink, Normalizer, StateSink
-from tests.builders import START, event_log, reading, time_text
 from tests.compare import assert_same_rows, run_sql
 from tests.streams import feed, feed_through_crashes, portions
 
@@ -68,11 +67,9 @@ def test_fleet_status(spark, folder, odd_dir):
 def test_final_windows_account_for_every_reading_once(spark, folder, odd_dir, order):
     job = FinalWindows(folder)
     feed_through_crashes(job, batches(spark, odd_dir, "signal_events", order))
-    next_year = START + 365 * DAY_MS
-    closing = reading("a", "soc", 1, row_time=next_year, event_time=time_text(next_year))
-    feed(job, event_log(spark, [closing]))
+    assert not job.windows.read().isEmpty()
 
-    windows = job.windows.read()
+    windows = job.windows.read().union(job.open_windows())
     assert windows.dropDuplicates(["did", "sensor_name", "window_start"]).count() == windows.count()
     usable = readings(read_table(spark, odd_dir, "signal_events")).where(in_range())
     counted = timed(usable.join(job.diverted.read(), list(POSITION), "left_anti"))
