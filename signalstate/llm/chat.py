@@ -47,7 +47,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         openers = {marker[:1] for marker in self.markers} | {_ESCAPE}
         if any(len(m) < 2 or m[0] == _ESCAPE or openers & set(m[1:]) for m in self.markers):
-            raise ValueError("A marker needs a first character that is inside no marker, and a rest")
+            raise ValueError("Markers need two characters, the first of them inside no marker")
 
     def escape(self, text: Column) -> Column:
         """Double each backslash, and put one after the first character of each marker string."""
@@ -79,7 +79,10 @@ def format_chats(
     """
     stretch = F.coalesce(F.floor(F.col("turn") / turns_per_row), F.lit(2**63 - 1))
     rows = turns.select(
-        "conv_id", stretch.alias("stretch"), "turn", body("role").alias("role"), body().alias("text")
+        "conv_id",
+        stretch.alias("stretch"),
+        "turn",
+        *(body(name).alias(name) for name in ("role", "text")),
     )
     arranged = rows.repartition("conv_id", "stretch").sortWithinPartitions(
         "conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text"

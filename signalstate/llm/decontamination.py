@@ -93,9 +93,12 @@ class Decontaminator:
                 .agg(F.sort_array(F.collect_set(band)).alias("bands"))
             )
             lead = F.struct("item_id", "words", "bands")
-            leads = suspects.join(items, "item").groupBy("key").agg(F.collect_list(lead).alias("leads"))
+            per_text = suspects.join(items, "item").groupBy("key")
+            leads = per_text.agg(F.collect_list(lead).alias("leads"))
             cases = texts_for(texts, suspects).join(leads, "key")
-            columns = f"key binary, {item_id}, similarity double, score int, first_word int, end_word int"
+            columns = (
+                f"key binary, {item_id}, similarity double, score int, first_word int, end_word int"
+            )
             leaks = F.sort_array(F.collect_list(F.struct(*_LEAK_FIELDS))).alias("leaks")
             aligned = map_texts(cases, self._align, columns)
             return materialize(aligned.groupBy("key").agg(leaks), "leaks")
@@ -104,7 +107,8 @@ class Decontaminator:
         """The seeds of each item, without the wording that it shares with many others."""
         seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
         sharing = per_key(seeds, "seed", F.count_distinct("item").alias("items"))
-        limit = F.greatest(F.min("items").over(Window.partitionBy("item")), F.lit(self.max_seed_items))
+        least_shared = F.min("items").over(Window.partitionBy("item"))
+        limit = F.greatest(least_shared, F.lit(self.max_seed_items))
         return seeds.join(sharing, "seed").withColumn("limit", limit).where("items <= limit")
 
     def _rare(self, seeds: DataFrame, hits: DataFrame, n_docs: int) -> DataFrame:
@@ -133,7 +137,8 @@ class Decontaminator:
             passed = passed & cells >> (hashes >> shift & 63)
         places = np.flatnonzero(passed)
         rows = np.searchsorted(bounds, places, "right") - 1
-        return {"key": batch["key"].take(rows), "seed": hashes[places], "place": places - bounds[rows]}
+        keys = batch["key"].take(rows)
+        return {"key": keys, "seed": hashes[places], "place": places - bounds[rows]}
 
     def _align(self, cases: pa.RecordBatch) -> Columns:
         words = split_words(cases["text"])

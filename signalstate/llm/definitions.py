@@ -1,5 +1,28 @@
-"""DuckDB statements that define a job's result by brute force, over views named like its tables."""
+"""DuckDB statements that define a job's result by brute force, over views of its tables."""
 
-from importlib.resources import files
-
-EMBEDDING_DUPLICATES_SQL = (files(__package__) / "embedding_duplicates.sql").read_text("utf-8")
+# Links between all vectors with a cosine of at least 0.95, and the components that they form.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON len(a.vector) = len(b.vector) AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.95
+),
+reach AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION
+    SELECT reach.vec_id, links.other FROM reach JOIN links ON links.vec_id = reach.reached
+)
+SELECT
+    vec_id,
+    (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+    min(reached) AS component_id,
+    vec_id = min(reached) AS kept
+FROM reach
+GROUP BY vec_id
+"""

@@ -3,6 +3,9 @@
 Each of several hash tables files a vector under the signs of its products with random hyperplanes.
 Vectors that meet in a bucket are compared by their exact cosine in double precision, and a
 component is all that the resulting links connect.
+
+Only 256 further signs travel to every table. They rule out nearly all chance meetings, so whole
+vectors are sent just to the buckets in which they may have a partner.
 """
 
 import math
@@ -21,12 +24,16 @@ from signalstate.llm import buckets
 from signalstate.llm.buckets import BlockSize, Tile
 from signalstate.llm.components import connected_components
 from signalstate.llm.frames import attach, per_key
-from signalstate.llm.tasks import Columns, map_stream
+from signalstate.llm.kernels.arrays import binary_array, flat_bytes
+from signalstate.llm.tasks import Columns, groups, map_stream
 
 # A bucket's number holds, from the top, the vectors' length, the table and the signs.
 _TABLE_BITS, _MAX_SIGN_BITS = 12, 32
 _MIN_SIGN_BITS = 6
 _HASHED_ROWS = 1024
+_SKETCH_BITS = 256
+# The part of the miss probability that sketches may use up.
+_SKETCH_SHARE = 0.01
 _ROUNDING_ERROR = 1e-12
 
 
@@ -45,13 +52,18 @@ class Hyperplanes:
         codes = signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
         return (length << _TABLE_BITS | np.arange(self.tables)) << _MAX_SIGN_BITS | codes
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's packed signs for hyperplanes that belong to no table."""
+        normals = _normals(vectors.shape[1], _SKETCH_BITS, self.seed + 1)
+        return np.packbits(vectors @ normals > 0, axis=1)
+
 
 @dataclass(frozen=True)
 class EmbeddingDuplicates:
     """Finds near duplicates among rows with ``vec_id`` and ``embedding``.
 
     Tables get enough hyperplanes to leave about ``bucket_rows`` unrelated vectors in a bucket, and
-    there are enough tables that a pair right at the threshold meets in none of them only with
+    there are enough tables that a pair right at the threshold goes uncompared only with
     ``miss_probability``. Closer pairs are missed far less often.
     """
 
@@ -67,14 +79,24 @@ class EmbeddingDuplicates:
 
     def hyperplanes(self, n_vectors: int) -> Hyperplanes:
         """The tables for that many distinct vectors."""
-        same_side = 1 - math.acos(self.threshold) / math.pi
+        allowed = math.log(self.miss_probability * (1 - _SKETCH_SHARE))
         wanted = max((n_vectors // self.bucket_rows).bit_length(), _MIN_SIGN_BITS)
         for bits in range(min(wanted, _MAX_SIGN_BITS), 0, -1):
-            tables = math.ceil(math.log(self.miss_probability) / math.log1p(-(same_side**bits)))
+            tables = math.ceil(allowed / math.log1p(-((1 - self._parting) ** bits)))
             if tables <= 2**_TABLE_BITS:
                 break
         return Hyperplanes(tables, bits, self.seed)
 
+    def sketch_distance(self) -> int:
+        """In how many signs the sketches of two vectors may differ for them to be compared."""
+        beyond = 0.0
+        for differing in range(_SKETCH_BITS, 0, -1):
+            chance = self._parting**differing * (1 - self._parting) ** (_SKETCH_BITS - differing)
+            beyond += math.comb(_SKETCH_BITS, differing) * chance
+            if beyond > self.miss_probability * _SKETCH_SHARE:
+                break
+        return differing
+
     def classify(self, vectors: DataFrame) -> DataFrame:
         """Add ``n_links``, ``component_id`` and ``kept`` to every row.
 
@@ -109,11 +131,15 @@ class EmbeddingDuplicates:
             }
         )
 
+    @property
+    def _parting(self) -> float:
+        """The chance that a random hyperplane parts two vectors right at the threshold."""
+        return math.acos(self.threshold) / math.pi
+
     def _components(self, nodes: DataFrame, store: Store) -> DataFrame:
         planes = self.hyperplanes(nodes.count())
         points = nodes.select("node", "copies", "embedding")
-        entries = map_stream(points, partial(_hash, planes), "bucket long, node long")
-        members = store(buckets.shared_buckets(entries))
+        members = store(self._candidates(points, planes))
 
         leading = nodes.select("node", "embedding").toDF("leader", "leader_embedding")
         pairs = buckets.leaders(members).join(points, "node").join(leading, "leader")
@@ -142,6 +168,26 @@ class EmbeddingDuplicates:
             .select("key", n_links.alias("n_links"), "component_id")
         )
 
+    def _candidates(self, points: DataFrame, planes: Hyperplanes) -> DataFrame:
+        """The bucket entries that may have a partner. A crowded bucket passes whole, in parts."""
+        columns = "bucket long, node long, sketch binary"
+        entries = map_stream(points, partial(_hash, planes), columns)
+        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / (2 * self.block.rows)))
+        parted = buckets.shared_buckets(entries).withColumn("part", part)
+        arranged = parted.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+        return map_stream(arranged, self._screen, "bucket long, node long, members long")
+
+    def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        least_agreement = _SKETCH_BITS - 2 * self.sketch_distance()
+        for rows in groups(batches, ["bucket", "part"]):
+            size = rows["members"][0].as_py()
+            if size == len(rows):
+                bits = np.unpackbits(flat_bytes(rows["sketch"])[0]).reshape(size, -1)
+                signs = 2 * bits.astype(np.float32) - 1
+                rows = rows.filter((signs @ signs.T >= least_agreement).sum(axis=1) > 1)
+                size = len(rows)
+            yield {"bucket": rows["bucket"], "node": rows["node"], "members": [size] * len(rows)}
+
     def _follow(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The nodes within half the threshold angle of their leader. Any two of them are linked."""
         radius = math.cos(math.acos(self.threshold) / 2) + _ROUNDING_ERROR
@@ -183,9 +229,12 @@ def _usable(vector: Column) -> Column:
 
 def _hash(planes: Hyperplanes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows in _by_length(batches):
+        units = _units(rows["embedding"])
+        sketches = np.repeat(planes.sketches(units), planes.tables, axis=0).ravel()
         yield {
-            "bucket": planes.buckets(_units(rows["embedding"])).ravel(),
+            "bucket": planes.buckets(units).ravel(),
             "node": np.repeat(rows["node"].to_numpy(), planes.tables),
+            "sketch": binary_array(sketches, np.arange(0, len(sketches) + 1, _SKETCH_BITS // 8)),
         }
 
 

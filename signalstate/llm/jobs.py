@@ -59,7 +59,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     scanned = SecretScanner.bootstrap(docs).scan(docs)
     return scanned.select(
@@ -89,7 +90,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and its closest one."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    closest = F.array_max(F.transform("leaks", lambda leak: F.struct(leak.similarity, leak.item_id)))
+    ranked = F.transform("leaks", lambda leak: F.struct(leak.similarity, leak.item_id))
+    closest = F.array_max(ranked)
     scanned = Decontaminator().scan(docs.select("doc_id", "text"), benchmark)
     return scanned.select(
         "doc_id",
@@ -103,14 +105,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
-    predicted = LanguageIdentifier.fit(docs.where(~held_out())).predict(docs.select("doc_id", "text"))
+    identifier = LanguageIdentifier.fit(docs.where(~held_out()))
+    predicted = identifier.predict(docs.select("doc_id", "text"))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that the corpus repeats."""
-    cleaned = RepeatRemover().remove(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned, zero = RepeatRemover().remove(docs), F.lit(0).cast("long")
+    removed = F.aggregate("repeats", zero, lambda total, span: total + span.end - span.start)
     return cleaned.select(
         "doc_id",
         (F.length("remainder") + removed).alias("n_bytes"),
@@ -124,7 +128,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     pieces = Packer(Vocabulary.load(spark)).pack(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def stretches(data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: i
     """Cover all windows of all texts. A window's anchor is its substring with the lowest hash."""
     found = [np.empty((len(Stretches._fields), 0), np.int64)]
     for offset in range(0, len(data) - window + 1, _CHUNK_WINDOWS):
-        hashes = _substring_hashes(data[offset : offset + _CHUNK_WINDOWS + window - 1], anchor_bytes)
+        chunk = data[offset : offset + _CHUNK_WINDOWS + window - 1]
+        hashes = _substring_hashes(chunk, anchor_bytes)
         picked = _lowest_places(hashes, window - anchor_bytes + 1)
         opens = changes(picked)
         inner = slice(*np.searchsorted(bounds, [offset, offset + len(picked)]))

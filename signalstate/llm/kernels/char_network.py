@@ -61,7 +61,8 @@ class CharNetwork:
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "CharNetwork":
         """Random weights, except that the embedding starts out knowing the character classes."""
-        layers = (_WIDTH * _EMBEDDING, _FILTERS), ((len(_ZONES) - 1) * _FILTERS, _HIDDEN), (_HIDDEN, 1)
+        pooled = (len(_ZONES) - 1) * _FILTERS
+        layers = (_WIDTH * _EMBEDDING, _FILTERS), (pooled, _HIDDEN), (_HIDDEN, 1)
         parameters = [random.normal(0, 0.5, (_SYMBOLS, _EMBEDDING))]
         parameters[0][:, : len(_CLASSES)] = [
             [chr(symbol) in members for members in _CLASSES] for symbol in range(_SYMBOLS)

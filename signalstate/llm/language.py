@@ -89,7 +89,8 @@ def _sample(
 ) -> pa.Table:
     """Excerpts of the texts with the lowest draws. Only draws are ranked, so no text is sorted."""
     rows = labelled.select(F.col("lang").cast("string"), body().alias("text")).dropna()
-    rows = rows.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    rows = rows.where(F.col("text").rlike(_LETTER))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     # Spark applies the limit on the rank in every task before it shuffles by language.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     ranked = rows.select("lang", "draw").distinct().withColumn("rank", rank)
@@ -124,7 +125,8 @@ def _predict(model: Broadcast, batch: pa.RecordBatch) -> Columns:
     runs = run_bounds(changes(labels) | changes(rows))
     heads = runs[:-1]
     fields = pa.array(names[labels[heads]], pa.string()), heads - words.bounds[rows[heads]]
-    records = pa.StructArray.from_arrays([*fields, np.diff(runs)], ["lang", "first_word", "n_words"])
+    field_names = "lang", "first_word", "n_words"
+    records = pa.StructArray.from_arrays([*fields, np.diff(runs)], field_names)
     return {
         "lang_pred": names[np.where(counts > 0, expected.argmax(axis=1), -1)],
         "score": np.minimum(expected.max(axis=1) / np.maximum(counts, 1), 1.0).round(4),

@@ -58,7 +58,10 @@ COMMON_NOTICES: tuple[tuple[str, str], ...] = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *((name, f"GNU {title}, version {version}") for name, title, version in _GNU_LICENSES),
     *((name, _GNU_GRANT.format(title, version)) for name, title, version in _GNU_LICENSES),

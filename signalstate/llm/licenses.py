@@ -68,7 +68,8 @@ class LicenseScanner:
         """
         spark = docs.sparkSession
         with scratch(spark, "license-windows") as store:
-            notices = store(self._prepare(template_table(spark) if templates is None else templates))
+            templates = template_table(spark) if templates is None else templates
+            notices = store(self._prepare(templates))
             # The least similar match has just enough shingles in a window full of others.
             jaccard = F.col("needed") / (2 * F.col("stride") + F.size("wanted") - F.col("needed"))
             levels = notices.groupBy("stride").agg(F.min("needed"), F.min(jaccard)).collect()
@@ -103,15 +104,17 @@ class LicenseScanner:
 
     def _windows(self, docs: DataFrame, notices: DataFrame, levels: list[Row]) -> DataFrame:
         """The template shingles ``held`` by each window that has enough for some template."""
-        known = notices.select(F.explode(F.transform("wanted", lambda s: F.xxhash64(s))).alias("hash"))
+        known = notices.select(F.explode("wanted")).select(F.xxhash64("col").alias("hash"))
         # Passing through a generator has the words and the content hash computed once per text.
         split = F.array(F.struct(F.xxhash64("text").alias("content"), _words().alias("words")))
+        parts = self._shingles(F.col("words"))
         shingles = (
             docs.select("doc_id", F.inline(split))
-            .select(*_DOCUMENT, F.posexplode(self._shingles(F.col("words"))).alias("place", "parts"))
+            .select(*_DOCUMENT, F.posexplode(parts).alias("place", "parts"))
             .select(*_DOCUMENT, "place", self._spelled(F.col("parts")).alias("shingle"))
         )
-        hits = shingles.join(broadcast_if_small(known), F.xxhash64("shingle") == F.col("hash"), "semi")
+        is_known = F.xxhash64("shingle") == F.col("hash")
+        hits = shingles.join(broadcast_if_small(known), is_known, "left_semi")
 
         layouts = F.array(*(F.struct(F.lit(level[0]), F.lit(level[1])) for level in levels))
         latest = F.floor(F.col("place") / F.col("stride"))
@@ -150,7 +153,8 @@ class LicenseScanner:
         rows = chosen.select("*", "match.*").withColumn("first_word", -F.col("earliness"))
 
         def outdoes(rival: Column) -> Column:
-            overlaps = (-rival.earliness < F.col("end_word")) & (rival.end_word > F.col("first_word"))
+            starts_before_end = -rival.earliness < F.col("end_word")
+            overlaps = starts_before_end & (rival.end_word > F.col("first_word"))
             merit = F.col("containment") * F.col("n_shingles")
             return overlaps & (rival.containment * rival.n_shingles > merit)
 

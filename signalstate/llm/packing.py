@@ -103,7 +103,7 @@ class Packer:
                 repeats.append(seen[draw])
                 seen[draw] += 1
             ids, bounds = self.vocabulary.encoder().encode(docs["text"])
-            totals = np.diff(bounds) + 1
+            separated, totals = np.insert(ids, bounds[1:], self.separator_id), np.diff(bounds) + 1
             counts = -(-totals // self.capacity)
             rows, starts = owners(bounds_of(counts)), ranges(0 * counts, counts) * self.capacity
             lengths = np.minimum(totals[rows] - starts, self.capacity)
@@ -112,7 +112,7 @@ class Packer:
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": totals[rows],
-                "ids": binary_array(np.insert(ids, bounds[1:], self.separator_id), bounds_of(lengths)),
+                "ids": binary_array(separated, bounds_of(lengths)),
                 "draw": docs["draw"].take(rows),
                 "repeat": np.take(repeats, rows),
             }

@@ -19,7 +19,6 @@ steps again with whole windows as anchors, which strips the surroundings and let
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +71,7 @@ class RepeatRemover:
         return attach(docs, key, spans).withColumn("repeats", F.coalesce("repeats", F.array()))
 
     def remove(self, docs: DataFrame) -> DataFrame:
-        """Add ``repeats`` and ``remainder``, the other bytes, which a cut may leave invalid UTF-8."""
+        """Add ``repeats``, and the other bytes as ``remainder``, which need not be valid UTF-8."""
         inputs = {"text": _utf8(), "repeats": F.col("repeats")}
         return annotate(self.find(docs), _remainders, "remainder binary", **inputs)
 
@@ -161,10 +160,11 @@ class RepeatRemover:
         symbols, bounds = bwt.terminated(*flat_bytes(pieces["text"]))
         oversize = changes(bounds[:-1] // (bwt.MAX_SHARD_SYMBOLS // 2))
         cuts = bounds[run_bounds(changes(np.sort(shard_of)) | oversize)]
-        shards = [bwt.transform(symbols[start:end], self.min_bytes) for start, end in pairwise(cuts)]
+        shards = [bwt.transform(shard, self.min_bytes) for shard in np.split(symbols, cuts[1:-1])]
         interleave, common = bwt.merge([shard.before for shard in shards], self.min_bytes)
 
-        starts = np.concatenate([cut + shard.starts for cut, shard in zip(cuts, shards)])[interleave]
+        shard_starts = [cut + shard.starts for cut, shard in zip(cuts, shards)]
+        starts = np.concatenate(shard_starts)[interleave]
         intervals = run_bounds(common < self.min_bytes)
         copies = np.repeat(pieces["copies"].to_numpy(), np.diff(bounds))
         fits = np.arange(len(symbols)) + self.min_bytes < np.repeat(bounds[1:], np.diff(bounds))

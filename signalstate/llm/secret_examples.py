@@ -1,7 +1,7 @@
 """Labelled findings to start from, for a corpus whose own findings nobody has reviewed yet.
 
 All values are made up from random characters, in the shapes of credentials and of harmless things
-that resemble them. They are set into the corpus's own prose, so that a model learns to read past it.
+that resemble them. They are set into the corpus's own prose, which a model learns to read past.
 """
 
 import re
@@ -20,7 +20,7 @@ _SECRET_NAMES = (
 ).split()
 _HARMLESS_NAMES = "id name host url path file user email version title class date source".split()
 _DIGEST_NAMES = "commit sha1 md5 checksum etag revision request_id".split()
-_PLACEHOLDERS = "YOUR_API_KEY_HERE", "${SECRET_VALUE}", "************", "xxxxxxxxxxxx", "os.environ["
+_PLACEHOLDERS = "YOUR_API_KEY_HERE", "${SECRET_VALUE}", "*" * 12, "x" * 12, "os.environ["
 _CODE_WORDS = "the data server index report client build update main config result value".split()
 _PROSE_CHARS = 32
 
@@ -55,7 +55,8 @@ class _Maker:
         if self.random.random() < 0.25:
             password = pick([self._phrase("", 2), draw(_ALPHANUMERIC, 4, 10)])
             password += draw(_ALPHANUMERIC + "!#$%&*?" * 4 + string.digits * 3, 4, 8)
-            login = f"{pick(['postgres', 'mysql', 'https', 'amqp'])}://{self._phrase('', 1)}:", "@db."
+            scheme = pick(["postgres", "mysql", "https", "amqp"])
+            login = f"{scheme}://{self._phrase('', 1)}:", "@db."
             return self._set(password, pick([login, *[self._assignment(_SECRET_NAMES)] * 3]), True)
         token = pick(
             [

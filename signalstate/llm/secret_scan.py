@@ -90,7 +90,8 @@ class SecretScanner:
             raise ValueError("Training needs at least two secrets and two harmless findings")
         held_out, random = np.zeros(len(labels), bool), np.random.default_rng(seed)
         for members in np.flatnonzero(labels), np.flatnonzero(~labels):
-            held_out[random.permutation(members)[: math.ceil(len(members) * _HELD_OUT_SHARE)]] = True
+            count = math.ceil(len(members) * _HELD_OUT_SHARE)
+            held_out[random.permutation(members)[:count]] = True
 
         seen, unseen = ([findings[i][:3] for i in np.flatnonzero(s)] for s in (~held_out, held_out))
         network = CharNetwork.train(seen, labels[~held_out], steps, seed)
@@ -139,7 +140,11 @@ class SecretScanner:
         different rules may overlap; a candidate is left out if it overlaps a span before it in
         that list of kinds.
         """
-        return annotate(docs, lambda batch: {"secrets": self.find(batch["text"])}, _SPANS, text=body())
+
+        def describe(batch: pa.RecordBatch) -> Columns:
+            return {"secrets": self.find(batch["text"])}
+
+        return annotate(docs, describe, _SPANS, text=body())
 
     def redact(self, docs: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
         """Replace each run of secret characters in ``text``. Other texts, also null, stay as is."""
@@ -147,7 +152,7 @@ class SecretScanner:
 
         def rewrite(batch: pa.RecordBatch) -> Columns:
             found = zip(batch["text"], self.find(batch["text"]))
-            return {name: [_blot(t.as_py(), spans, placeholder) if spans else None for t, spans in found]}
+            return {name: [_blot(t.as_py(), s, placeholder) if s else None for t, s in found]}
 
         marked = annotate(docs, rewrite, f"{name} string", text=body())
         return marked.withColumn("text", F.coalesce(name, "text")).drop(name)
@@ -180,7 +185,8 @@ def _proposals(text: str) -> list[Span]:
 
 def _matches(text: str, kind: str, pattern: Pattern) -> Iterator[Span]:
     for match in re.finditer(pattern.expression, text, re.ASCII):
-        if len(match[1]) >= pattern.min_chars and (kind != "token" or re.search(_UNWORDLY, match[1])):
+        is_word = kind == "token" and not re.search(_UNWORDLY, match[1])
+        if len(match[1]) >= pattern.min_chars and not is_word:
             yield Span(kind, *match.span(1))
 
 

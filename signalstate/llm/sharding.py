@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalstate.folders import materialize
+from signalstate.functions.columns import constant_array, range_number
 from signalstate.llm.frames import spare_name
 
 _RANGES_PER_SHARD = 4
@@ -56,8 +57,8 @@ def assign_shards(
     key, weight = F.col(entry)["key"], F.col(entry)["size"]
 
     ranges = _balanced_ranges(stored.select(f"{entry}.*"), shards, range_bytes)
-    rows_before = _array(accumulate((found.rows for found in ranges), initial=0))
-    bytes_before = _array(accumulate((found.bytes for found in ranges), initial=0))
+    rows_before = _totals_before(found.rows for found in ranges)
+    bytes_before = _totals_before(found.bytes for found in ranges)
     total = max(sum(found.bytes for found in ranges), 1)
 
     in_order = Window.partitionBy(index).orderBy(key, weight)
@@ -70,7 +71,7 @@ def assign_shards(
         }
     )
     counts = dict(ranked.groupBy("shard").count().collect())
-    first_ranks = _array(accumulate((counts.get(shard, 0) for shard in range(shards)), initial=0))
+    first_ranks = _totals_before(counts.get(shard, 0) for shard in range(shards))
     slot = F.col(rank) - first_ranks[F.col("shard")]
     return ranked.withColumn("slot", slot).drop(entry, index, rank)
 
@@ -98,7 +99,8 @@ def _balanced_ranges(entries: DataFrame, shards: int, range_bytes: int) -> list[
 def _measure(entries: DataFrame, ranges: list[_Range]) -> list[_Range]:
     divisible = F.min(F.xxhash64("key")) != F.max(F.xxhash64("key"))
     grouped = entries.groupBy(_range_index(F.col("key"), ranges).alias("index"))
-    totals = {row[0]: row[1:] for row in grouped.agg(F.count("*"), F.sum("size"), divisible).collect()}
+    measured = grouped.agg(F.count("*"), F.sum("size"), divisible).collect()
+    totals = {index: figures for index, *figures in measured}
     return [_Range(found.start, *totals.get(index, ())) for index, found in enumerate(ranges)]
 
 
@@ -110,7 +112,7 @@ def _splitters(
     indexed = entries.where(F.rand(seed) * stride < F.col("size")).withColumn(
         "index", _range_index(F.col("key"), ranges)
     )
-    chosen = indexed.where(_array(overfull, "boolean")[F.col("index")])
+    chosen = indexed.where(constant_array(overfull, "boolean")[F.col("index")])
     weight = F.sum(F.greatest("size", F.lit(stride)))
     sample = sorted(chosen.groupBy("index", "key").agg(weight).collect())
 
@@ -129,16 +131,8 @@ def _splitters(
 
 
 def _range_index(key: Column, ranges: list[_Range]) -> Column:
-    """The number of the key's range, by binary search."""
-    starts = _array((found.start for found in ranges), "string")
-    steps = _array((2**power for power in reversed(range(len(ranges).bit_length()))), "int")
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(starts, at + step) <= key, at + step).otherwise(at),
-    )
+    return range_number(key, [found.start for found in ranges], "string")
 
 
-def _array(values: Iterable[object], element_type: str = "long") -> Column:
-    """A constant array. Sending it as one text is far quicker than an expression per element."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+def _totals_before(amounts: Iterable[int]) -> Column:
+    return constant_array(accumulate(amounts, initial=0))

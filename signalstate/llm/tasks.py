@@ -21,6 +21,7 @@ BatchFunction = Callable[[pa.RecordBatch], Columns]
 
 PORTION_BYTES = 2**20
 _ROW_BYTES = 64
+_TEXT_TYPES = pa.string(), pa.binary(), pa.large_string(), pa.large_binary()
 
 
 def map_stream(
@@ -65,15 +66,17 @@ def annotate(
     def derive(*arrays: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays(list(arrays), names)
         found = map(function, portions(batch, max_bytes))
-        table = pa.Table.from_batches((pa.RecordBatch.from_pydict(f, schema) for f in found), schema)
+        parts = [pa.RecordBatch.from_pydict(part, schema) for part in found]
+        table = pa.Table.from_batches(parts, schema)
         return table.to_struct_array().combine_chunks()
 
     return with_fields(rows, derive(*inputs.values()))
 
 
 def portions(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Slices with at most ``max_bytes`` of ``text``. A longer text is a slice of its own."""
-    ends = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+    """Slices with at most ``max_bytes`` in their text columns. A longer row is a slice alone."""
+    texts = (column for column in batch.columns if column.type in _TEXT_TYPES)
+    ends = bounds_of(sum(pc.binary_length(column).to_numpy() for column in texts) + _ROW_BYTES)
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)

@@ -71,16 +71,18 @@ class NearDuplicates:
         Null ids come last. Rows that tie on the id are told apart by their text's fingerprint;
         of rows with the same id and text, any one stays.
         """
-        key, winner = spare_name(), spare_name()
-        record = F.struct("class_id", "copies").alias(winner)
-        winners = self._classes(docs).where("represents").select("key", "class_id", "copies")
-        winners = broadcast_if_small(winners).select(F.col("key").alias(key), record)
-        rows = docs.withColumn(key, fingerprint(body())).join(winners, key)
-        chosen = rows.where(F.col("doc_id").eqNullSafe(F.col(winner).class_id))
+        key, verdict = spare_name(), spare_name()
+        facts = "represents", "class_id", "copies"
+        contested = self._classes(docs).where("class_size > 1").select("key", *facts)
+        verdicts = broadcast_if_small(contested).select("key", F.struct(*facts)).toDF(key, verdict)
+        rows = docs.withColumn(key, fingerprint(body())).join(verdicts, key, "left")
+        found = F.col(verdict)
+        is_first = found.represents & found.class_id.eqNullSafe(F.col("doc_id"))
+        chosen = rows.where(found.isNull() | is_first)
         # Only texts that occur several times can tie, so all others skip this shuffle.
-        alone = F.col(winner).copies == 1
-        kept = chosen.where(alone).union(chosen.where(~alone).dropDuplicates([key]))
-        return kept.drop(key, winner)
+        may_tie = (found.copies > 1).eqNullSafe(True)
+        kept = chosen.where(~may_tie).union(chosen.where(may_tie).dropDuplicates([key]))
+        return kept.drop(key, verdict)
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         """A stored row for each distinct text."""

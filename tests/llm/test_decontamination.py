@@ -73,10 +73,11 @@ def test_no_documents_or_no_items(spark):
 
 
 def test_the_job_finds_the_verbatim_items_of_the_sample_corpus(spark, corpus_dir):
+    read = jobs.read_table
     docs, items = (
-        {row[0]: " ".join(words(row.text)) for row in jobs.read_table(spark, corpus_dir, name).collect()}
+        {row[0]: " ".join(words(row.text)) for row in read(spark, corpus_dir, name).collect()}
         for name in ("documents", "benchmark")
     )
-    expected = {doc_id: sum(item in text for item in items.values()) for doc_id, text in docs.items()}
+    expected = {n: sum(item in text for item in items.values()) for n, text in docs.items()}
     found = jobs.benchmark_leaks(spark, corpus_dir).collect()
     assert any(expected.values()) and {row.doc_id: row.n_items for row in found} == expected

@@ -55,7 +55,8 @@ def test_the_job_matches_its_sql(spark, tmp_path):
     stored = table(spark, "vec_id long, embedding array<float>", rows)
     stored.write.parquet(str(tmp_path / "embeddings.parquet"))
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{tmp_path}/embeddings.parquet/*.parquet").create_view("embeddings")
+        files = f"{tmp_path}/embeddings.parquet/*.parquet"
+        connection.read_parquet(files).create_view("embeddings")
         expected = connection.sql(EMBEDDING_DUPLICATES_SQL).fetchall()
     assert sorted(jobs.embedding_duplicates(spark, str(tmp_path)).collect()) == sorted(expected)
 
@@ -64,7 +65,8 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
         *enumerate(unusable * 2),
-        *[(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1.0]), (22, [1.0, 1, 0])],
+        *[(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300])],
+        *[(21, [1.0]), (22, [1.0, 1.0, 0.0])],
     ]
     found = EmbeddingDuplicates().classify(with_clashing_columns(table(spark, COLUMNS, rows)))
     ordered = found.orderBy("vec_id").collect()

@@ -29,7 +29,8 @@ def identifier(spark) -> LanguageIdentifier:
 
 def test_words_of_code_switched_texts_get_their_own_language(spark, identifier):
     random = Random(2)
-    plans = [[(name, random.randint(3, 25)) for name in random.sample(list(SYLLABLES), 3)] for _ in range(40)]
+    orders = [random.sample(list(SYLLABLES), 3) for _ in range(40)]
+    plans = [[(name, random.randint(3, 25)) for name in order] for order in orders]
     texts = [" ".join(prose(random, size, name) for name, size in plan) for plan in plans]
     found = identifier.predict(documents(spark, texts)).orderBy("doc_id").collect()
     truth = [name for plan in plans for name, size in plan for _ in range(size)]
@@ -55,7 +56,7 @@ def test_the_filter_keeps_rows_with_a_clear_language_unchanged(spark, identifier
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows))
     docs = docs.withColumn("score", F.lit("mine"))
     kept = identifier.filter(docs).orderBy("doc_id").collect()
-    assert [(row.doc_id, row.score) for row in kept] == [(None, "mine"), (None, "mine"), (3, "mine")]
+    assert [(row.doc_id, row.score) for row in kept] == [(n, "mine") for n in (None, None, 3)]
     assert_clashing_columns_survive(kept)
     assert [row.doc_id for row in identifier.filter(docs, languages=["cc"]).collect()] == [3]
 
@@ -68,6 +69,7 @@ def test_nothing_to_learn_from_and_nothing_to_label(spark, identifier):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, corpus_dir):
     truth = jobs.read_table(spark, corpus_dir, "documents").select("doc_id", "lang")
-    rows = jobs.document_languages(spark, corpus_dir).where("held_out").join(truth, "doc_id").collect()
+    predicted = jobs.document_languages(spark, corpus_dir)
+    rows = predicted.where("held_out").join(truth, "doc_id").collect()
     assert 200 < len(rows) < 300
     assert sum(row.lang == row.lang_pred for row in rows) > 0.97 * len(rows)

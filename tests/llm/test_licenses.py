@@ -30,7 +30,7 @@ def brute_force(texts: list[str]) -> dict[tuple[int, str], float]:
 def test_edited_notices_at_any_offset_match_brute_force(spark):
     random = Random(1)
     texts = [
-        f"{prose(random, random.randint(0, 150))} {edited(random, notice, edits)} {prose(random, 9)}"
+        f"{prose(random, random.randrange(151))} {edited(random, notice, edits)} {prose(random, 9)}"
         for _, notice in COMMON_NOTICES
         for edits in (0, 1, 3)
     ]
@@ -60,7 +60,8 @@ def test_odd_rows_positions_and_rival_licenses(spark):
 
 def test_no_documents_or_no_usable_templates(spark):
     assert LicenseScanner().scan(documents(spark, [])).collect() == []
-    templates = table(spark, "license string, text string", [("short", "too short"), ("none", None)])
+    unusable = [("short", "too short"), ("none", None)]
+    templates = table(spark, "license string, text string", unusable)
     assert LicenseScanner().scan(documents(spark, ["too short"]), templates).collect() == []
 
 

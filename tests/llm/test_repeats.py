@@ -79,7 +79,7 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_the_job_matches_brute_force_on_the_sample_corpus(spark, corpus_dir):
     docs = jobs.read_table(spark, corpus_dir, "documents").orderBy("doc_id").collect()
     expected = [
-        (doc.doc_id, size := len(doc.text.encode()), size - len(kept), runs, sha256(kept).hexdigest())
+        (doc.doc_id, n := len(doc.text.encode()), n - len(kept), runs, sha256(kept).hexdigest())
         for doc, (kept, runs) in zip(docs, brute_force([doc.text for doc in docs], 200))
     ]
     assert sorted(jobs.repeated_bytes(spark, corpus_dir).collect()) == expected

@@ -19,7 +19,8 @@ from signalstate.llm.tokenizer import Encoder
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
-TRICKY = [*"ast'. \n\t7é漢😀  \u0085\x1c\x00", "  ", "'ll", "\r\n", "<|endoftext|>"]
+TRICKY = [*"ast'. \n\t7é漢😀  \u0085\x1c\x00", "  ", "'ll", "\r\n", "<|endoftext|>"]
+tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=12).map("".join)
 
 
 def plain_ids(vocabulary, text: str | None) -> list[int]:
@@ -27,7 +28,7 @@ def plain_ids(vocabulary, text: str | None) -> list[int]:
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join), min_size=1, max_size=4))
+@given(st.lists(tricky_texts, min_size=1, max_size=4))
 def test_encoding_by_fragments_gives_the_tokenizers_own_ids(vocabulary, texts):
     ids, bounds = vocabulary.encoder().encode(pa.array(texts))
     found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
@@ -106,7 +107,9 @@ def test_odd_rows_are_packed_token_for_token(spark, vocabulary):
     pieces = packed.collect()
 
     expected = Counter(
-        (doc_id, *token) for doc_id, text in rows for token in enumerate([*plain_ids(vocabulary, text), 0])
+        (doc_id, *token)
+        for doc_id, text in rows
+        for token in enumerate([*plain_ids(vocabulary, text), 0])
     )
     assert expected == Counter(
         (piece.doc_id, *token)
