@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalstate.folders import Folder
+from signalstate.folders import Folder, temporary_tables
 from signalstate.functions.ranking import Recency
 from signalstate.operators.catalog import catalog_signals
 from signalstate.payloads import state_payload
@@ -140,11 +140,12 @@ def jobs(_: Namespace) -> None:
 
 def run(options: Namespace) -> None:
     """Run a job on a dataset."""
-    result = all_jobs()[options.job](_spark(), options.dataset)
+    job = all_jobs()[options.job]
     if options.save:
-        result.write.parquet(options.save)
+        with temporary_tables():
+            job(_spark(), options.dataset).write.parquet(options.save)
     else:
-        _show(result, options)
+        _show(job(_spark(), options.dataset), options)
 
 
 def _parser() -> ArgumentParser:

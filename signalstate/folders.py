@@ -12,6 +12,7 @@ import logging
 import time
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import count
@@ -34,6 +35,7 @@ _PARQUET_OPTIONS = {"parquet.block.size": 32 * 2**20}
 _SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 _WRITTEN_HERE: set[str] = set()
+_TEMPORARY: ContextVar[list[Folder]] = ContextVar("temporary tables")
 
 
 @dataclass(frozen=True)
@@ -155,6 +157,7 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = _local_root().name
     folder = Folder(spark, root) / f"{purpose}-{uuid4().hex}"
+    _WRITTEN_HERE.add(folder.path)
     logger.info("Writing to %s", folder.path)
     return folder
 
@@ -166,7 +169,24 @@ def is_local(spark: SparkSession) -> bool:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a table in the shared folder, which outlives executors."""
-    return work_folder(rows.sparkSession, purpose).store(rows)
+    folder = work_folder(rows.sparkSession, purpose)
+    _TEMPORARY.get([]).append(folder)
+    return folder.store(rows)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """When the block ends, remove the tables that :func:`materialize` wrote for it.
+
+    Results may be computed from those tables, so save or collect them inside the block.
+    """
+    token = _TEMPORARY.set([])
+    try:
+        yield
+    finally:
+        for folder in _TEMPORARY.get():
+            folder.discard()
+        _TEMPORARY.reset(token)
 
 
 @contextmanager
@@ -176,7 +196,6 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
     They go to a new folder of the block's own, which is removed when the block ends.
     """
     folder, numbers = work_folder(spark, purpose), count()
-    _WRITTEN_HERE.add(folder.path)
     try:
         yield lambda rows: (folder / f"table-{next(numbers)}").store(rows)
     finally:

@@ -20,6 +20,9 @@ from signalstate.schemas import (
     VALUE_SLOTS,
 )
 
+# How many copies of the smallest flood a sample should hold.
+_SAMPLED_COPIES = 20
+
 
 def history_rows(events: DataFrame) -> DataFrame:
     """Events in the shape in which the history table stores them."""
@@ -33,10 +36,11 @@ def deduplicate(events: DataFrame, flood_copies: int = 10_000) -> DataFrame:
 
     Few keys repeat, so combining all events before the shuffle would cost more than it saves. The
     one shuffle that lays the rows out also brings copies together, and only floods are combined
-    ahead of it.
+    ahead of it. A sample finds them; one that it misses costs time, but changes no row.
     """
     rows = events.select(*LOGGED_EVENT.fieldNames(), F.lit(1).alias("versions"))
-    floods = _repeated_keys(rows, more_than=flood_copies)
+    share = min(_SAMPLED_COPIES / flood_copies, 1.0)
+    floods = _repeated_keys(rows.sample(share, seed=0), more_than=round(flood_copies * share))
     if not floods.isEmpty():
         marked, is_flood = _join_on_key(rows, floods, "left"), F.col("count").isNotNull()
         ordinary = marked.where(~is_flood).select(rows.columns)

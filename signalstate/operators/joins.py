@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from signalstate.operators.sequences import SLICE, Order
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+_FIELD_BYTES = 24
 
 
 def join_per_key(
@@ -24,13 +26,17 @@ def join_per_key(
     large one, each row is copied to the slices in which its key has rows, and the join runs on
     key and slice. ``how`` is ``inner`` or ``left``.
     """
-    if _size_as_text(summary) <= max_broadcast_bytes:
+    if _size(summary) <= max_broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys), how)
     sliced = rows.withColumn(SLICE, order.slice())
     copies = sliced.select(*keys, SLICE).distinct().join(summary, list(keys))
     return sliced.join(copies, [*keys, SLICE], how).drop(SLICE)
 
 
-def _size_as_text(rows: DataFrame) -> int:
+def _size(rows: DataFrame) -> int:
     """A generous estimate of the memory that rows take, unaffected by file compression."""
-    return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    row_bytes = F.lit(_FIELD_BYTES * len(rows.columns))
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType | BooleanType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return rows.select(F.sum(row_bytes)).first()[0] or 0

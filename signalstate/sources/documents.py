@@ -74,7 +74,7 @@ class DocumentCollection:
 
 @dataclass(frozen=True)
 class DocumentFiles:
-    """A collection of JSON documents in a folder. As in a database, the last write of an id wins."""
+    """JSON documents in a folder. As in a database, the last write of an id wins."""
 
     shape: DocumentShape
     folder: Folder

@@ -2,7 +2,7 @@
 
 Parquet has no MERGE, and rewriting a table for every batch would not scale. So each write adds
 one folder, and a written file is never changed: a failed write leaves the table as it was, and a
-running reader keeps its snapshot. Each table takes one writer at a time, and a compaction beside it.
+running reader keeps its snapshot. A table takes one writer at a time, and a compaction beside it.
 """
 
 from __future__ import annotations

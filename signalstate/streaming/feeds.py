@@ -136,7 +136,8 @@ class AuditHistory(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         rest = F.struct(*(name for name in LOGGED_EVENT.fieldNames() if name not in HISTORY_KEY))
-        per_key = rows.groupBy(*hash_first(HISTORY_KEY)).agg(F.min_by(rest, arrival()).alias("first"))
+        first = F.min_by(rest, arrival()).alias("first")
+        per_key = rows.groupBy(*hash_first(HISTORY_KEY)).agg(first)
         firsts = per_key.select(*HISTORY_KEY, "first.*")
         if self.table.version():
             stored = self.table.read().where(_on_days_of(rows))

@@ -33,7 +33,7 @@ class Inspector:
         }
 
     def census(self) -> DataFrame:
-        """Each output's current entries, their vehicles and record times, and all that it stores."""
+        """Each output's current entries, their vehicles and times, and how much it stores."""
         outputs, row_time = self.outputs, F.col("row_time")
         rejects, events = outputs.normalizer.quarantine.read(), outputs.normalized_log.read()
         history, state, changelog = outputs.history, outputs.state, outputs.changelog

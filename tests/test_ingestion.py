@@ -230,3 +230,10 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
     main(["run", "state_lookup", odd_dir, "--save", str(tmp_path / "answers")])
     assert spark.read.parquet(str(tmp_path / "answers")).count() == 150
+
+
+def test_a_saved_run_leaves_no_intermediate_tables(spark, odd_dir, tmp_path):
+    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    before = shared.names()
+    main(["run", "history_overwrite_audit", odd_dir, "--save", str(tmp_path / "audit")])
+    assert shared.names() == before and not spark.read.parquet(str(tmp_path / "audit")).isEmpty()

@@ -39,7 +39,8 @@ def test_small_ranges_and_a_crash_change_nothing(spark, folder, odd_dir, job_typ
 
 def test_the_state_of_final_windows_does_not_grow_with_the_days(spark, folder):
     times = range(START, START + 9 * 24 * HOUR_MS, HOUR_MS)
-    rows = [reading(d, "soc", 50, row_time=t, event_time=time_text(t)) for d in "abc" for t in times]
+    events = [reading(None, "soc", 50, row_time=t, event_time=time_text(t)) for t in times]
+    rows = [{**event, "did": did} for did in "abc" for event in events]
     event_log(spark, rows).write.parquet((folder / "log").path)
     job = FinalWindows(folder / "job")
     Replay(folder / "replay", FileLog(folder / "log", LOGGED_EVENT), "row_time", 250).feed(job)

@@ -11,10 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.functions.times import HOUR_MS
-from signalstate.operators import audits, battery, chains, driving, logs, lookups, state, timeseries
+from signalstate.operators import (
+    audits,
+    battery,
+    chains,
+    driving,
+    history,
+    logs,
+    lookups,
+    state,
+    timeseries,
+)
 from signalstate.operators.cleaning import VEHICLE_DEADBAND
 from signalstate.operators.decode import accepted, decode
-from signalstate.operators.history import deduplicate
 from signalstate.operators.joins import join_per_key
 from signalstate.operators.sequences import BY_ARRIVAL, BY_DEVICE_TIME, previous, running
 from signalstate.plans.history.jobs import history_clustered_lookup, state_as_of
@@ -71,8 +80,11 @@ def test_the_latest_state_takes_one_scan_and_one_shuffle_of_partial_results(spar
 
 
 def test_deduplicating_and_laying_out_share_one_shuffle_of_the_rows(spark, odd_dir):
-    plan = plan_of(deduplicate(read_table(spark, odd_dir, "signal_events")))
+    events = read_table(spark, odd_dir, "signal_events")
+    with patch.object(history, "_repeated_keys", wraps=history._repeated_keys) as counting:
+        plan = plan_of(history.deduplicate(events))
     assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning"]
+    assert counting.call_args.args[0].count() < events.count() / 100
 
 
 @pytest.mark.parametrize(("operator", "tables"), ORDERED_OPERATORS)
@@ -152,7 +164,8 @@ def test_a_request_for_one_vehicle_opens_few_of_the_files(spark, tmp_path, mixed
     assert scanned(answers, "numOutputRows") < 200_000 / 20
     assert answers.first().n_rows == 200
 
-    filters = re.findall(r"PushedFilters: (.*device_ts.*)", plan_of(state_as_of(spark, str(tmp_path))))
+    plan = plan_of(state_as_of(spark, str(tmp_path)))
+    filters = re.findall(r"PushedFilters: (.*device_ts.*)", plan)
     assert filters and all("EqualTo(did,417)" in pushed for pushed in filters)
 
 

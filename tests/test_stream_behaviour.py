@@ -103,7 +103,8 @@ def test_a_sender_whose_clock_is_a_year_ahead_makes_nobody_late(spark, folder, c
     batches = [ahead, early, later] if comes_first else [early, ahead, later]
     feed(job, *(event_log(spark, rows, 10 * number) for number, rows in enumerate(batches)))
     assert tuples(job.diverted.read()) == []
-    assert tuples(job.report(), "did", "window_start", "n_readings") == [(d, START, 2) for d in "abc"]
+    closed = tuples(job.report(), "did", "window_start", "n_readings")
+    assert closed == [(did, START, 2) for did in "abc"]
 
 
 def test_a_failed_write_is_retried_five_times():

@@ -17,7 +17,7 @@ from signalstate.streaming.state import FleetStatus, NewestReadings, StatePublis
 from signalstate.streaming.windows import FinalWindows, SpeedWindows
 from signalstate.streaming.writers import HistorySink, Normalizer, StateSink
 from tests.compare import assert_same_rows, run_sql
-from tests.streams import feed, feed_through_crashes, portions
+from tests.streams import feed_through_crashes, portions
 
 IN_ORDER, SHUFFLED = (0, 1, 2), (2, 0, 1)
 
