@@ -74,11 +74,11 @@ def range_starts(
 ) -> list[int]:
     """Where ranges of a BIGINT column start that hold about ``range_records`` records at most."""
     count = max(-(-records.count() // range_records), min_ranges)
-    shares, cuts = [number / count for number in range(1, count)], None
+    shares, lasts = [number / count for number in range(1, count)], None
     if shares:
         quantiles = F.percentile_approx(column, shares, accuracy=max(100 * count, 10_000))
-        cuts = records.select(quantiles).first()[0]
-    return sorted({-(2**63), *(cuts or ())})
+        lasts = records.select(quantiles).first()[0]
+    return sorted({-(2**63), *(last + 1 for last in lasts or () if last < 2**63 - 1)})
 
 
 def retention(records: DataFrame, cutoff_ms: int) -> DataFrame:
