@@ -13,7 +13,7 @@ from signalstate.operators.logs import retention
 from signalstate.operators.sequences import BY_ARRIVAL
 from signalstate.schemas import ARRIVAL, BIGINT, INT, LOG_RECORD, schema
 from signalstate.sources.logs import BACKLOG_BATCH_BYTES, NO_AGE_LIMIT
-from signalstate.sources.tables import VERSION, KeyedTable, VersionedTable
+from signalstate.sources.tables import VERSION, KeyedTable, Part, VersionedTable
 
 _START_OFFSET = schema(log_partition=INT, start_offset=BIGINT)
 
@@ -74,7 +74,7 @@ class RetainedLog(VersionedTable):
         starts = report.select(_START_OFFSET.fieldNames())
         is_expired = F.col("log_offset") < F.col("start_offset")
 
-        def placed(parts: list) -> DataFrame:
+        def placed(parts: list[Part]) -> DataFrame:
             return join_per_key(self._scan(parts), starts, ["log_partition"], BY_ARRIVAL)
 
         parts = self._parts()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import Protocol
 from uuid import uuid4
 
@@ -73,7 +73,7 @@ class AppendTable:
 
 
 @dataclass(frozen=True)
-class _Part:
+class Part:
     """A folder of a keyed table that stands for the writes ``first`` to ``last``.
 
     A part that starts at 0 is a snapshot: nothing older counts.
@@ -85,7 +85,7 @@ class _Part:
     revision: int = 0
 
     @classmethod
-    def named(cls, name: str) -> _Part:
+    def named(cls, name: str) -> Part:
         first, last, *tag = name.split("-", 2)
         last, _, revision = last.partition(".")
         return cls(int(first), int(last), "".join(tag), int(revision or 0))
@@ -122,7 +122,10 @@ class VersionedTable:
         """The rows that are still stored of a span of writes; by default of all."""
         parts = [part for part in self._parts() if part.last > after]
         wanted = F.col(VERSION).between(after + 1, _version(parts) if upto is None else upto)
-        return self._visible(self._scan(parts).where(wanted))
+        rows = self._scan(parts).where(wanted)
+        # A compaction and a merge that ran side by side can both hold the same row.
+        overlap = any(later.first <= earlier.last for earlier, later in pairwise(parts))
+        return self._visible(rows.distinct() if overlap else rows)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need."""
@@ -144,30 +147,30 @@ class VersionedTable:
         else:
             version = _version(parts) + 1
             stamped = self._stamp(rows, version, deleted)
-            self.folder.publish(_Part(version, version, tag).name, stamped)
+            self.folder.publish(Part(version, version, tag).name, stamped)
 
-    def _parts(self) -> list[_Part]:
+    def _parts(self) -> list[Part]:
         return _uncovered(self.folder.names())
 
-    def _covered(self) -> list[tuple[_Part, _Part]]:
+    def _covered(self) -> list[tuple[Part, Part]]:
         """Each superseded part, with the part that now holds its last write."""
         names = self.folder.names()
         needed = _uncovered(names)
-        spare = (part for part in map(_Part.named, names) if part not in needed)
+        spare = (part for part in map(Part.named, names) if part not in needed)
         return [(part, next(n for n in needed if n.last >= part.last)) for part in spare]
 
     def _stamp(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
         stamp = F.lit(version).cast(BIGINT).alias(VERSION)
         return rows.select(*_typed_columns(self.schema), stamp, deleted.alias(_DELETED))
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _scan(self, parts: list[Part]) -> DataFrame:
         stored = schema(self.schema, **{VERSION: BIGINT, _DELETED: BOOLEAN})
         return _load(self.folder, stored, [(self.folder / part.name).path for part in parts])
 
-    def _rewrite(self, parts: list[_Part], rows: DataFrame) -> None:
+    def _rewrite(self, parts: list[Part], rows: DataFrame) -> None:
         """Put stamped ``rows`` in the place of the table's oldest ``parts``."""
         revision = parts[-1].revision + 1 if parts[-1].is_snapshot else 0
-        self.folder.publish(_Part(0, parts[-1].last, parts[-1].tag, revision).name, rows)
+        self.folder.publish(Part(0, parts[-1].last, parts[-1].tag, revision).name, rows)
 
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:
@@ -242,7 +245,7 @@ class KeyedTable(VersionedTable):
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows``, which hold no key twice, the whole content of the table."""
         version = self.version() + 1
-        self.folder.publish(_Part(0, version, tag).name, self._stamp(rows, version, F.lit(False)))
+        self.folder.publish(Part(0, version, tag).name, self._stamp(rows, version, F.lit(False)))
 
     def last_tag(self) -> str:
         """The tag of the newest write."""
@@ -281,13 +284,13 @@ class KeyedTable(VersionedTable):
         super()._add(rows, deleted, tag)
         self._merge_small_parts(self._parts())
 
-    def _merge_small_parts(self, parts: list[_Part]) -> None:
+    def _merge_small_parts(self, parts: list[Part]) -> None:
         newest = parts[-1]
         small = list(
             takewhile(lambda p: not p.is_snapshot and p.writes <= newest.writes, reversed(parts))
         )
         if len(small) >= self.merge_after:
-            merged = _Part(small[-1].first, newest.last, newest.tag)
+            merged = Part(small[-1].first, newest.last, newest.tag)
             self.folder.publish(merged.name, clustered(self._winners(self._scan(small)), self.keys))
             self._merge_small_parts([*parts[: -len(small)], merged])
 
@@ -349,20 +352,20 @@ class DailyTable:
         return reader.parquet(*paths).select(self.schema.fieldNames())
 
 
-def _uncovered(names: list[str]) -> list[_Part]:
+def _uncovered(names: list[str]) -> list[Part]:
     """The parts that no other part covers, oldest first."""
-    parts: list[_Part] = []
-    for part in sorted(map(_Part.named, names), key=lambda p: (p.first, -p.last, -p.revision)):
+    parts: list[Part] = []
+    for part in sorted(map(Part.named, names), key=lambda p: (p.first, -p.last, -p.revision)):
         if part.last > _version(parts):
             parts.append(part)
     return parts
 
 
-def _is_compact(parts: list[_Part]) -> bool:
+def _is_compact(parts: list[Part]) -> bool:
     return all(part.is_snapshot for part in parts)
 
 
-def _version(parts: list[_Part]) -> int:
+def _version(parts: list[Part]) -> int:
     return parts[-1].last if parts else 0
 
 

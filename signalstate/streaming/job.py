@@ -46,10 +46,13 @@ class HighWaterMark:
         """The greatest value so far."""
         return max(map(int, self.folder.names()), default=None)
 
-    def raise_to(self, value: int | None) -> None:
-        """Record a value, if there is one."""
-        if value is not None:
-            (self.folder / str(value)).create()
+    def raise_to(self, value: int) -> None:
+        """Record a value, unless a greater one has been."""
+        before, mark = self.read(), self.folder / str(value)
+        if before is None:
+            mark.create()
+        elif value > before:
+            (self.folder / str(before)).rename(mark)
 
 
 class StreamJob(ABC):

@@ -11,7 +11,7 @@ from signalstate.schemas import LOG_RECORD, LOGGED_EVENT
 from signalstate.sources.dataset import read_table
 from signalstate.sources.logs import FileLog
 from signalstate.sources.stores import history_table, logged_state_table
-from signalstate.sources.tables import AppendTable
+from signalstate.sources.tables import AppendTable, KeyedTable
 from signalstate.streaming.activity import ActivitySessions, SilenceAlerts
 from signalstate.streaming.archive import Archive
 from signalstate.streaming.feeds import AuditHistory
@@ -67,6 +67,20 @@ def test_silence_is_raised_by_other_records_and_withdrawn_by_a_late_one(spark, f
     assert tuples(job.alerts()) == []
 
 
+def test_a_later_batch_of_silence_alerts_reads_back_no_more_than_an_earlier_one(spark, folder):
+    job, revise, read_back = SilenceAlerts(folder), KeyedTable.revise, []
+
+    def counting(table, old, *arguments):
+        read_back.append(old.count())
+        revise(table, old, *arguments)
+
+    months = ([at(day * 24 * 60) for day in range(first, first + 30)] for first in (0, 30, 60))
+    with patch.object(KeyedTable, "revise", counting):
+        feed(job, *(event_log(spark, month) for month in months))
+    assert read_back == [0, 0, 1, 1, 1, 1]
+    assert job.alerts().count() == 89
+
+
 def test_the_audit_history_keeps_a_written_row_even_against_a_lower_offset(spark, folder):
     job = AuditHistory(folder)
     feed(job, event_log(spark, [at(0, value=1)], first_offset=9))
