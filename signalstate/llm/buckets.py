@@ -87,7 +87,9 @@ def tile_entries(members: DataFrame, size: BlockSize) -> DataFrame:
     A bucket's largest circle gets blocks of its own, which are not paired with each other. Of
     buckets with the very same members, only the one with the lowest number is compared.
     """
-    loaded = members.withColumn("load", F.greatest("n_bytes", F.lit(size.bytes // size.rows)))
+    # However small or large a row is, it takes between a row's share of a block and a whole one.
+    load = F.least(F.greatest("n_bytes", F.lit(size.bytes // size.rows)), F.lit(size.bytes))
+    loaded = members.withColumn("load", load)
     circles = loaded.groupBy("bucket", "circle").agg(
         F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )

@@ -44,15 +44,16 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.agg(F.min(key).alias(key), *aggregates).drop("_group")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of numbers, fingerprints and arrays, and broadcast it if it is small.
-
-    A join with the corpus then moves no text. A larger table takes part in a shuffle join.
-    """
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a stored table of numbers, fingerprints and arrays may be broadcast."""
     arrays = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
     values = sum((F.array_size(name) for name in arrays), F.lit(len(table.columns)))
-    size = (table.select(F.sum(values)).first()[0] or 0) * _VALUE_BYTES
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return (table.select(F.sum(values)).first()[0] or 0) * _VALUE_BYTES <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Joining the corpus with a small table moves no text. A larger one takes a shuffle join."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
@@ -65,8 +66,10 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
 
 def texts_for(texts: DataFrame, wanted: DataFrame, *aggregates: Column) -> DataFrame:
     """One ``text`` for each ``key`` of the stored table ``wanted``; copies merge before moving."""
-    chosen = texts.join(broadcast_if_small(wanted.select("key")), "key", "left_semi")
-    return chosen.groupBy("key").agg(F.first("text").alias("text"), *aggregates)
+    keys, merged = wanted.select("key"), (F.first("text").alias("text"), *aggregates)
+    if is_small(keys):
+        return texts.join(F.broadcast(keys), "key", "left_semi").groupBy("key").agg(*merged)
+    return texts.groupBy("key").agg(*merged).join(keys, "key", "left_semi")
 
 
 def _unnest(rows: DataFrame, name: str) -> DataFrame:

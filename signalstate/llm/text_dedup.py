@@ -72,16 +72,17 @@ class NearDuplicates:
         of rows with the same id and text, any one stays.
         """
         key, verdict = spare_name(), spare_name()
-        facts = "represents", "class_id", "copies"
-        contested = self._classes(docs).where("class_size > 1").select("key", *facts)
+        facts = "key", "represents", "class_id", "copies"
+        contested = self._classes(docs).where("class_size > 1").select(*facts)
         verdicts = broadcast_if_small(contested).select("key", F.struct(*facts)).toDF(key, verdict)
         rows = docs.withColumn(key, fingerprint(body())).join(verdicts, key, "left")
         found = F.col(verdict)
         is_first = found.represents & found.class_id.eqNullSafe(F.col("doc_id"))
         chosen = rows.where(found.isNull() | is_first)
-        # Only texts that occur several times can tie, so all others skip this shuffle.
+        # Only texts that occur several times can tie, so all others skip this shuffle. Grouping
+        # by the join's own column would keep Spark from splitting a hot text in the join.
         may_tie = (found.copies > 1).eqNullSafe(True)
-        kept = chosen.where(~may_tie).union(chosen.where(may_tie).dropDuplicates([key]))
+        kept = chosen.where(~may_tie).union(chosen.where(may_tie).dropDuplicates([verdict]))
         return kept.drop(key, verdict)
 
     def _classes(self, docs: DataFrame) -> DataFrame:
