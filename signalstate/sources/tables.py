@@ -55,12 +55,12 @@ class AppendTable:
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def version(self) -> int:
-        """The number of writes so far."""
-        return len(self.folder.names())
+        """Of a table that a stream writes: one more than the last batch number, or 0."""
+        return max(self._by_version(), default=0)
 
     def written(self, after: int, upto: int) -> DataFrame:
-        """The rows of a span of writes. Their tags must have risen, as those of a stream do."""
-        paths = [(self.folder / name).path for name in self.folder.names()[after:upto]]
+        """The rows of a span of versions. Removing old batches does not shift their numbers."""
+        paths = [path for version, path in self._by_version().items() if after < version <= upto]
         return _load(self.folder, self.schema, paths)
 
     def stream(self, *, in_order: bool = False) -> DataFrame:
@@ -71,6 +71,10 @@ class AppendTable:
             reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
+    def _by_version(self) -> dict[int, str]:
+        names = self.folder.names()
+        return {int(name.partition("-")[0]) + 1: (self.folder / name).path for name in names}
+
 
 @dataclass(frozen=True)
 class Part:

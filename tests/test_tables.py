@@ -14,6 +14,7 @@ from signalstate.operators.timeseries import end_of_day_states
 from signalstate.schemas import BIGINT, STRING, schema
 from signalstate.sources.dataset import read_table
 from signalstate.sources.tables import AppendTable, DailyTable, KeyedTable
+from signalstate.streaming.job import Batch
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows
 
@@ -47,6 +48,14 @@ def test_a_repeated_tag_appends_nothing(folder, rows):
     assert tuples(table.read(), "value") == [("x",), ("z",)]
 
 
+def test_versions_follow_batch_numbers_even_if_early_batches_are_gone(folder, rows):
+    table = AppendTable(folder, ROW)
+    for number in (7, 9):
+        table.append(rows(("a", number, "x")), Batch("stream", "run", number).tag)
+    assert table.version() == 10
+    assert tuples(table.written(after=8, upto=10), "rank") == [(9,)]
+
+
 def test_order_columns_decide_before_the_order_of_writes(folder, rows):
     table = KeyedTable(folder, ROW, ["key"], ["rank"])
     ranks = {"a": 5, None: None, "c": 1, "d": 1}
