@@ -30,13 +30,24 @@ _SITUATION = ("sensor_name", "moving", "gap_band")
 _UNUSABLE, _FIRST, _UNCHANGED = -2, -1, 0
 _SMALLEST_STEP = 0.01
 _MAX_BAND = 32
+# Beside a baseline the scored days barely count, and only fill in what it has never seen.
+_BASELINE_WEIGHT = 100.0
 
 
-def anomaly_scores(history: DataFrame, order: Order = BY_DEVICE_TIME) -> DataFrame:
-    """Per vehicle and UTC day, a score for each symptom and the sensor behind the worst one."""
+def anomaly_scores(
+    history: DataFrame, order: Order = BY_DEVICE_TIME, baseline: DataFrame | None = None
+) -> DataFrame:
+    """Per vehicle and UTC day, a score for each symptom and the sensor behind the worst one.
+
+    A ``baseline`` is an earlier stretch of history that sets the norm without being scored. It
+    keeps a fault that has struck many vehicles from passing as normal.
+    """
     outcomes = materialize(_count_outcomes(history, order), "sensor-outcomes")
+    usual = _weighted(outcomes, 1.0)
+    if baseline is not None:
+        usual = usual.union(_weighted(_count_outcomes(baseline, order), _BASELINE_WEIGHT))
     # The norms have at most 4 sensors x 2 x 34 gap bands x 35 outcomes rows.
-    compared = outcomes.join(F.broadcast(_fleet_norms(outcomes)), [*_SITUATION, "outcome"])
+    compared = outcomes.join(F.broadcast(_fleet_norms(usual)), [*_SITUATION, "outcome"])
     count = F.col("events")
     per_sensor = compared.groupBy("did", "utc_day", "sensor_name").agg(
         F.sum(count).alias("n_events"),
@@ -99,17 +110,15 @@ def _count_outcomes(history: DataFrame, order: Order) -> DataFrame:
     ).agg(F.count("*").alias("events"))
 
 
-def _fleet_norms(outcomes: DataFrame) -> DataFrame:
-    """Per situation and outcome: which symptoms it shows, and their usual rates in the situation.
-
-    Every vehicle-day weighs the same, so that one flooding vehicle does not become the norm.
-    """
+def _weighted(outcomes: DataFrame, day_weight: float) -> DataFrame:
+    """Every vehicle-day weighs the same, so that one flooding vehicle does not become the norm."""
     of_the_day = F.sum("events").over(Window.partitionBy("did", "utc_day", "sensor_name"))
-    fleet = (
-        outcomes.withColumn("weight", F.col("events") / of_the_day)
-        .groupBy(*_SITUATION, "outcome")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    return outcomes.withColumn("weight", day_weight * F.col("events") / of_the_day)
+
+
+def _fleet_norms(weighted: DataFrame) -> DataFrame:
+    """Per situation and outcome: which symptoms it shows, and their usual rates there."""
+    fleet = weighted.groupBy(*_SITUATION, "outcome").agg(F.sum("weight").alias("weight"))
     situation = Window.partitionBy(*_SITUATION)
     outcome, weight = F.col("outcome"), F.col("weight")
     total = F.sum(weight).over(situation)

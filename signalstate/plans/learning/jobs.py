@@ -37,3 +37,9 @@ def ignition_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle-day scored for stuck, noisy and failing sensors against the fleet's norm."""
     return anomalies.anomaly_scores(read_table(spark, data_dir, "history_store"))
+
+
+def recent_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent vehicle-days, scored against the norm that the older history sets."""
+    older = read_table(spark, data_dir, "history_store")
+    return anomalies.anomaly_scores(read_table(spark, data_dir, "recent_history"), baseline=older)

@@ -13,6 +13,7 @@ TABLES = {
     "state_log": schemas.LOG_RECORD,
     "signal_events": schemas.LOGGED_EVENT,
     "history_store": schemas.HISTORY,
+    "recent_history": schemas.HISTORY,
     "state_store": state_schema(),
     "device_snapshots": schemas.SNAPSHOT,
     "lookup_requests": schemas.LOOKUP_REQUEST,

@@ -63,6 +63,7 @@ def write_odd_dataset(location: Path, seed: int = 0) -> None:
         "device_snapshots": [_snapshot(rng) for _ in range(150)] * 2,
         "lookup_requests": [_request(rng, number, history) for number in range(150)],
         "signal_catalog": [dict(zip(CATALOG_ENTRY.fieldNames(), entry)) for entry in CATALOG],
+        "recent_history": history[::2],
     }
     for name, rows in tables.items():
         shuffled = rng.sample(rows, len(rows))

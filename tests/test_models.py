@@ -113,3 +113,9 @@ def test_every_vehicle_day_gets_a_finite_score(spark, data_dir):
     assert not scores.duplicated(["did", "utc_day"]).any()
     assert np.isfinite(scores.anomaly_score).all()
     assert scores.is_anomalous.mean() < 0.1
+
+
+def test_the_faulty_recent_days_stand_out_from_the_sound_older_ones(spark, fleet_dir):
+    older = jobs.sensor_anomaly_scores(spark, fleet_dir).toPandas()
+    recent = jobs.recent_sensor_anomalies(spark, fleet_dir).toPandas()
+    assert 3 * older.is_anomalous.mean() < recent.is_anomalous.mean() < 0.2
