@@ -98,14 +98,13 @@ def _with_field_text(records: DataFrame, fields: PayloadFormat) -> DataFrame:
     texts = [field.name for field in fields if field.is_text]
     parsed, is_object = F.col("_parsed"), json_text.is_object(F.col("_parsed"))
     respelled = is_object & json_text.may_be_respelled("payload", "_parsed", texts)
-    verbatim = parsed
-    for index, name in enumerate(texts):
-        bare = F.nullif(F.col("_bare")[index], F.lit(""))
-        verbatim = verbatim.withField(f"`{name}`", F.coalesce(bare, parsed[name]))
+    bare = {name: f"nullif(_bare[{index}], '')" for index, name in enumerate(texts)}
+    values = (f"coalesce({bare.get(name, 'NULL')}, _parsed.`{name}`) AS `{name}`" for name in names)
+    verbatim = F.expr(f"struct({', '.join(values)})")
     return (
         records.withColumn("_parsed", json_text.parse_fields(F.col("payload"), names))
         .withColumn("_bare", F.when(respelled, json_text.bare_values("payload", texts)))
-        .withColumn("_text", F.when(F.isnotnull("_bare"), verbatim).when(is_object, parsed))
+        .withColumn("_text", F.when(is_object, verbatim))
     )
 
 
