@@ -13,7 +13,8 @@ window has the same anchor in both. So Spark splits the work by content:
    of suffixes that agree on ``min_bytes`` is a repeated window.
 
 A home grows too large when one passage occurs in very many surroundings. Its pieces take the same
-steps again with whole windows as anchors, which strips the surroundings and lets copies merge.
+steps again with whole windows as anchors and with regions of only ``min_bytes``. That strips the
+surroundings, so a home then holds nothing but excerpts of one short stretch, each of them once.
 """
 
 from collections.abc import Iterator
@@ -78,18 +79,18 @@ class RepeatRemover:
     def _repeated_windows(self, texts: DataFrame, anchor_bytes: int, store: Store) -> DataFrame:
         """For each text's ``key``, runs of repeated windows that start ``first`` to ``last``."""
         cuts = self._cut(texts, anchor_bytes, store)
-        ordinary, found = cuts, []
+        pieces, found = _pieces(cuts), []
         if anchor_bytes < self.min_bytes:
             distinct = cuts.select("home", "piece", "n_bytes").distinct()
             loads = distinct.groupBy("home").agg(F.sum("n_bytes").alias("load"))
             crowded = store(loads.where(F.col("load") > self.max_home_bytes).select("home"))
             if not crowded.isEmpty():
                 crowded = broadcast_if_small(crowded)
-                ordinary = cuts.join(crowded, "home", "left_anti")
-                again = store(_pieces(cuts.join(crowded, "home", "left_semi")).drop("home"))
+                again = store(pieces.join(crowded, "home", "left_semi").drop("home"))
+                pieces = pieces.join(crowded, "home", "left_anti")
                 found.append(self._repeated_windows(again, self.min_bytes, store))
 
-        arranged = _pieces(ordinary).repartition("home").sortWithinPartitions("home")
+        arranged = pieces.repartition("home").sortWithinPartitions("home")
         found.append(map_stream(arranged, self._search, "key binary, first long, last long"))
         in_pieces = reduce(DataFrame.union, found).withColumnRenamed("key", "piece")
         shifted = [(F.col("start") + F.col(name)).alias(name) for name in ("first", "last")]
@@ -97,10 +98,11 @@ class RepeatRemover:
 
     def _cut(self, texts: DataFrame, anchor_bytes: int, store: Store) -> DataFrame:
         """The pieces of each distinct text, with their ``home`` and their ``start`` in it."""
+        region_bytes = _REGION_BYTES if anchor_bytes < self.min_bytes else self.min_bytes
         with scratch(texts.sparkSession, "anchors") as briefly:
             columns = "anchor long, key binary, first int, last int, recurs boolean"
             stretches = briefly(map_texts(texts, partial(self._anchor, anchor_bytes), columns))
-            region = F.xxhash64("key", F.floor(F.col("first") / _REGION_BYTES))
+            region = F.xxhash64("key", F.floor(F.col("first") / region_bytes))
             recurs = (F.count("*") > 1) | F.bool_or("recurs")
             homes = per_key(stretches, "anchor", F.min(region).alias("home"), recurs.alias("twice"))
             routes = F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("routes")
@@ -108,7 +110,8 @@ class RepeatRemover:
         planned = texts_for(texts, plans, F.sum("copies").alias("copies")).join(plans, "key")
         columns = "home long, key binary, start long, text binary, copies long"
         described = {"piece": fingerprint(F.col("text")), "n_bytes": F.length("text")}
-        return store(map_texts(planned, self._slice, columns).withColumns(described))
+        cut = map_texts(planned, partial(self._slice, region_bytes), columns)
+        return store(cut.withColumns(described))
 
     def _spans(self, windows: DataFrame) -> DataFrame:
         """Join the bytes of windows that touch or overlap."""
@@ -129,7 +132,7 @@ class RepeatRemover:
         recurs = found.hits * batch["copies"].to_numpy()[found.row] > 1
         return {**found._asdict(), "key": batch["key"].take(found.row), "recurs": recurs}
 
-    def _slice(self, batch: pa.RecordBatch) -> Columns:
+    def _slice(self, region_bytes: int, batch: pa.RecordBatch) -> Columns:
         """Cut out each run of windows with one home, so that no window is in two pieces."""
         data, bounds = flat_bytes(batch["text"])
         rows, first, last, homes = _flat_records(batch["routes"])
@@ -137,8 +140,9 @@ class RepeatRemover:
         last = np.maximum.accumulate(bounds[rows] + last)
         taken = np.append(-1, last[:-1])
         first = np.maximum(bounds[rows] + first, taken + 1)
-        apart = changes(rows) | changes(homes) | changes((first - bounds[rows]) // _REGION_BYTES)
-        runs = run_bounds(apart | (first > taken + 1))
+        apart = changes(rows) | changes(homes) | (first > taken + 1)
+        into_run = first - np.maximum.accumulate(first * apart)
+        runs = run_bounds(apart | changes(into_run // region_bytes))
         filled = first[runs[:-1]] <= last[runs[1:] - 1]
         heads, ends = runs[:-1][filled], last[runs[1:] - 1][filled] + self.min_bytes
         return {

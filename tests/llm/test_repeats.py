@@ -6,9 +6,11 @@ from itertools import compress, groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalstate.llm import jobs
 from signalstate.llm.repeats import RepeatRemover
+from signalstate.llm.tasks import map_stream
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     documents,
@@ -58,6 +60,22 @@ def test_the_result_is_exact_however_the_work_is_split(spark, remover):
     assert outcome(found) == brute_force(texts, remover.min_bytes)
 
 
+def test_a_flood_of_near_copies_never_meets_in_one_home(spark, monkeypatch):
+    random, loads = Random(3), []
+    original = prose(random, 500)
+    texts = [edited(random, original, 3) for _ in range(150)]
+
+    def measuring(pieces, *arguments):
+        per_home = pieces.groupBy("home").agg(F.sum(F.length("text")))
+        loads.extend(load for _, load in per_home.collect())
+        return map_stream(pieces, *arguments)
+
+    monkeypatch.setattr("signalstate.llm.repeats.map_stream", measuring)
+    cleaned = RepeatRemover(max_home_bytes=30_000).remove(documents(spark, texts))
+    assert outcome(cleaned.orderBy("doc_id").collect()) == brute_force(texts, 200)
+    assert max(loads) <= 30_000 < sum(map(len, texts)) / 15
+
+
 def test_odd_rows_and_the_exact_length_limit(spark):
     random = Random(2)
     long, twice, short = prose(random, 40_000), prose(random, 9_000), prose(random, 80)
