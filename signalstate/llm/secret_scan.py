@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalstate.llm.frames import body, spare_name
@@ -121,16 +121,15 @@ class SecretScanner:
             F.left(body("after"), F.lit(AFTER_CHARS)).alias("after"),
             F.col("is_secret").cast("boolean"),
         )
-        sample = rows.distinct().orderBy(F.xxhash64(*rows.columns)).take(max_findings)
-        return cls.train([Finding(*row) for row in sample], **settings)
+        return cls.train([Finding(*row) for row in _sample(rows, max_findings)], **settings)
 
     @classmethod
     def bootstrap(
         cls, docs: DataFrame, n_passages: int = 500, n_findings: int = 10_000, seed: int = 0
     ) -> "SecretScanner":
-        """Train on made-up findings, set into 200 characters each of ``n_passages`` documents."""
-        passages = docs.select(F.xxhash64(body()).alias("draw"), F.left(body(), F.lit(200)))
-        sample = [passage for _, passage in passages.orderBy("draw").take(n_passages)]
+        """Train on made-up findings, set into 200 characters of at most ``n_passages`` texts."""
+        middle = F.substring(body(), (F.length(body()) / 2).cast("int"), 200).alias("passage")
+        sample = [row.passage for row in _sample(docs.select(middle), n_passages)]
         return cls.train(starter_findings(sample, n_findings, seed), seed=seed)
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -178,6 +177,16 @@ class SecretScanner:
         return found
 
 
+def _sample(rows: DataFrame, size: int) -> list[Row]:
+    """At most ``size`` distinct rows with the lowest hashes.
+
+    A plain top-k would have every task send that many, so nearly all rows are ruled out first.
+    """
+    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    likely = rows.where(draw * rows.count() <= 2 * size)
+    return likely.distinct().orderBy(draw).take(size)
+
+
 def _proposals(text: str) -> list[Span]:
     patterns = {**RULES, **CANDIDATES}
     return [span for kind, pattern in patterns.items() for span in _matches(text, kind, pattern)]
