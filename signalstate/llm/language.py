@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalstate.llm.frames import body
-from signalstate.llm.kernels.arrays import changes, list_array, owners, run_bounds
+from signalstate.llm.kernels.arrays import changes, list_array, owners, ranges, run_bounds
 from signalstate.llm.kernels.crf import WordTagger
 from signalstate.llm.kernels.words import split_words
 from signalstate.llm.tasks import Columns, annotate
@@ -31,6 +31,8 @@ _COLUMNS = (
 )
 # Chains advance together, so the steps of a portion's longest text are shared by all its texts.
 _PORTION_BYTES = 3 * 2**20
+# Margins for the error of an estimated count and for chance; the surplus is thrown away.
+_OVERSAMPLING, _SPARE_TEXTS = 1.5, 30
 
 
 @dataclass(frozen=True)
@@ -87,25 +89,28 @@ class LanguageIdentifier:
 def _sample(
     labelled: DataFrame, per_language: int, excerpt_chars: int, max_languages: int, seed: int
 ) -> pa.Table:
-    """Excerpts of the texts with the lowest draws. Only draws are ranked, so no text is sorted."""
+    """Excerpts of each language's texts with the lowest draws.
+
+    Draws are uniform, so a language's number of texts says how low they must be. That way no task
+    has to rank a whole language.
+    """
     rows = labelled.select(F.col("lang").cast("string"), body().alias("text")).dropna()
-    rows = rows.where(F.col("text").rlike(_LETTER))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    # Spark applies the limit on the rank in every task before it shuffles by language.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = rows.select("lang", "draw").distinct().withColumn("rank", rank)
-    cutoffs = ranked.where(F.col("rank") <= per_language).groupBy("lang").agg(F.max("draw"))
-    found = cutoffs.take(max_languages + 1)
-    if len(found) > max_languages:
+    draw = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5
+    rows = rows.where(F.col("text").rlike(_LETTER)).withColumn("draw", draw)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
         raise ValueError(f"The rows have more than {max_languages} languages")
-    if not found:
+    if not sizes:
         return rows.limit(0).toArrow()
 
-    cutoff = F.create_map(*(F.lit(value) for row in found for value in row))[F.col("lang")]
+    wanted = _OVERSAMPLING * per_language + _SPARE_TEXTS
+    shares = F.create_map(*(F.lit(part) for lang, size in sizes for part in (lang, wanted / size)))
     start = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
     excerpt = F.substring("text", start, excerpt_chars)
-    chosen = rows.where(F.col("draw") <= cutoff).withColumn("text", excerpt).distinct()
-    return chosen.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    chosen = rows.where(F.col("draw") <= shares[F.col("lang")]).withColumn("text", excerpt)
+    drawn = chosen.distinct().toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    bounds = run_bounds(changes(drawn["lang"].to_numpy()))
+    return drawn.take(ranges(bounds[:-1], np.minimum(np.diff(bounds), per_language)))
 
 
 def _predict(model: Broadcast, batch: pa.RecordBatch) -> Columns:
