@@ -24,8 +24,8 @@ _TILE = "bucket", "low", "high"
 class BlockSize:
     """How much of a bucket a block holds on average. A task has two blocks in memory."""
 
-    rows: int = 1024
-    bytes: int = 2 * 2**20
+    rows: int = 768
+    bytes: int = 2**20
 
 
 @dataclass(frozen=True)

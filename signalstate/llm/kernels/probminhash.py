@@ -17,7 +17,7 @@ _SHINGLE_BITS = np.uint64(48)
 # One random word gives an arrival both its register and its waiting time.
 _REGISTER_BITS = 24
 _MAX_ARRIVALS_PER_ROUND = 32
-_MATRIX_COLUMNS = 2048
+_MATRIX_COLUMNS = 1024
 
 
 @dataclass(frozen=True)

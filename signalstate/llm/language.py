@@ -29,8 +29,6 @@ _COLUMNS = (
     "lang_pred string, score double, "
     "lang_runs array<struct<lang: string, first_word: long, n_words: long>>"
 )
-# Chains advance together, so the steps of a portion's longest text are shared by all its texts.
-_PORTION_BYTES = 3 * 2**20
 # Margins for the error of an estimated count and for chance; the surplus is thrown away.
 _OVERSAMPLING, _SPARE_TEXTS = 1.5, 30
 
@@ -75,7 +73,7 @@ class LanguageIdentifier:
         if nothing was learned, is ``und`` with score 0 and no runs.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
-        return annotate(docs, partial(_predict, model), _COLUMNS, _PORTION_BYTES, text=body())
+        return annotate(docs, partial(_predict, model), _COLUMNS, text=body())
 
     def filter(
         self, docs: DataFrame, min_score: float = 0.5, languages: Sequence[str] = ()

@@ -18,7 +18,7 @@ from signalstate.llm.frames import body
 from signalstate.llm.kernels import differencing
 from signalstate.llm.kernels.arrays import binary_array, bounds_of, owners, ranges
 from signalstate.llm.kernels.differencing import Part
-from signalstate.llm.tasks import Columns, groups, map_stream, portions
+from signalstate.llm.tasks import PORTION_BYTES, Columns, groups, map_stream, portions
 from signalstate.llm.tokenizer import Vocabulary
 
 ID_BYTES = 4
@@ -26,7 +26,6 @@ ID_BYTES = 4
 # A rough guess, used only to choose the number of groups.
 _TEXT_BYTES_PER_TOKEN = 4
 _SEQUENCES_PER_GROUP = 2**24
-_PORTION_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -97,7 +96,7 @@ class Packer:
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # Numbering the repeats of a row keeps a flood of them from landing in one group.
         seen: Counter[int] = Counter()
-        for docs in (part for batch in batches for part in portions(batch, _PORTION_BYTES)):
+        for docs in (part for batch in batches for part in portions(batch, PORTION_BYTES)):
             repeats = []
             for draw in docs["draw"].to_numpy().tolist():
                 repeats.append(seen[draw])
@@ -118,6 +117,7 @@ class Packer:
             }
 
     def _place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        self.vocabulary.release()
         for pieces in groups(batches, ["group"]):
             full = pieces["length"].to_numpy() == self.capacity
             order, n_short = np.argsort(full, kind="stable"), np.count_nonzero(~full)

@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ Columns = Mapping[str, Any]
 BatchFunction = Callable[[pa.RecordBatch], Columns]
 
 PORTION_BYTES = 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 950_000
 _ROW_BYTES = 64
 _TEXT_TYPES = pa.string(), pa.binary(), pa.large_string(), pa.large_binary()
 
@@ -28,44 +29,39 @@ def map_stream(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """Turn each partition's batches into batches of the declared ``columns``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (pa.RecordBatch.from_pydict(found, schema) for found in function(batches))
-        return gathered(results, PORTION_BYTES)
+        yield from gathered(results, PORTION_BYTES)
+        # A worker outlives its task, and would otherwise stay as large as its largest task made it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(apply, columns)
 
 
-def map_texts(
-    rows: DataFrame, function: BatchFunction, columns: str, max_bytes: int = PORTION_BYTES
-) -> DataFrame:
+def map_texts(rows: DataFrame, function: BatchFunction, columns: str) -> DataFrame:
     """Turn portions of rows with a non-null ``text`` into any number of rows."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield from map(function, portions(batch, max_bytes))
+            yield from map(function, portions(batch, PORTION_BYTES))
 
     return map_stream(rows, apply, columns)
 
 
-def annotate(
-    rows: DataFrame,
-    function: BatchFunction,
-    columns: str,
-    max_bytes: int = PORTION_BYTES,
-    **inputs: Column,
-) -> DataFrame:
+def annotate(rows: DataFrame, function: BatchFunction, columns: str, **inputs: Column) -> DataFrame:
     """Add the ``columns`` that ``function`` derives row for row from ``text`` and other inputs."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     declared, names = StructType.fromDDL(columns), list(inputs)
     schema = to_arrow_schema(declared)
 
     @F.arrow_udf(declared)
     def derive(*arrays: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays(list(arrays), names)
-        found = map(function, portions(batch, max_bytes))
+        found = map(function, portions(batch, PORTION_BYTES))
         parts = [pa.RecordBatch.from_pydict(part, schema) for part in found]
         table = pa.Table.from_batches(parts, schema)
         return table.to_struct_array().combine_chunks()
@@ -113,5 +109,16 @@ def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
         yield _joined(held)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send this package to the executors, and make Arrow batches small unless the session chose.
+
+    A batch exists in several copies outside the executor's heap, which at Spark's default of 64 MB
+    outweighs the work done on it. The setting is read when a plan runs, so it has to stay set.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)

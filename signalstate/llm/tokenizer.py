@@ -19,8 +19,8 @@ from signalstate.llm.kernels.arrays import binary_array, bounds_of, flat_bytes,
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# About 70 MB per worker. Frequent fragments come early, so nothing is ever evicted.
-_MAX_REMEMBERED = 500_000
+# About 40 MB per worker. Frequent fragments come early, so nothing is ever evicted.
+_MAX_REMEMBERED = 250_000
 _MAX_REMEMBERED_BYTES = 32
 
 _BYTES = np.arange(256)
@@ -104,6 +104,10 @@ class Vocabulary:
         """This process's encoder, which lasts from task to task."""
         return _encoder(self)
 
+    def release(self) -> None:
+        """Free this process's encoder and what it remembers. It is rebuilt if needed again."""
+        _encoder.cache_clear()
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> Encoder:
