@@ -92,6 +92,11 @@ def newest_readings(events: DataFrame, signals: Signals = VEHICLE_SIGNALS) -> Da
 
 def fleet_status(state: DataFrame) -> DataFrame:
     """How many vehicles are off, moving, idle or in an unknown state, and their mean charge."""
+    return fleet_overview(fleet_totals(state))
+
+
+def fleet_totals(state: DataFrame) -> DataFrame:
+    """Per status, the whole numbers behind :func:`fleet_status`, which add and subtract exactly."""
     ignition, speed, soc = F.col("ignition"), F.col("speed"), F.col("soc")
     status = (
         F.when(ignition == 0, "off")
@@ -99,11 +104,29 @@ def fleet_status(state: DataFrame) -> DataFrame:
         .when((ignition == 1) & (speed <= 0), "idle")
         .otherwise("unknown")
     )
+    charge = F.when(soc.between(0, 100), soc)
     return state.groupBy(status.alias("vehicle_status")).agg(
-        F.count("*").alias("n_vehicles"), F.avg(F.when(soc.between(0, 100), soc)).alias("mean_soc")
+        F.count("*").alias("n_vehicles"),
+        F.count(charge).alias("n_charges"),
+        F.sum(charge).alias("total_soc"),
     )
 
 
+def shift_fleet_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The totals once the states ``before`` have become ``after``. An emptied status goes."""
+    figures = totals.drop("vehicle_status").columns
+    leaving = fleet_totals(before).withColumns({name: -F.col(name) for name in figures})
+    entries = totals.unionByName(leaving).unionByName(fleet_totals(after))
+    sums = entries.groupBy("vehicle_status").agg(*(F.sum(name).alias(name) for name in figures))
+    return sums.where(F.col("n_vehicles") > 0)
+
+
+def fleet_overview(totals: DataFrame) -> DataFrame:
+    """The number of vehicles and the mean charge of each status in :func:`fleet_totals`."""
+    mean = F.try_divide("total_soc", "n_charges").alias("mean_soc")
+    return totals.select("vehicle_status", "n_vehicles", mean)
+
+
 def _ranked_values(events: DataFrame, signals: Signals, recency: Recency) -> DataFrame:
     return events.withColumns({**signal_values(signals), "_rank": recency.rank()})
 

@@ -7,12 +7,20 @@ holds one row per key. There is no watermark, because a parked vehicle must keep
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalstate.folders import Folder
+from signalstate.folders import Folder, scratch
 from signalstate.functions.ranking import Recency, arrival
 from signalstate.functions.times import instant
 from signalstate.operators.decode import accepted, decode
 from signalstate.operators.encode import encode
-from signalstate.operators.state import fleet_status, latest_state, merge_state, newest_readings
+from signalstate.operators.state import (
+    fleet_overview,
+    fleet_status,
+    fleet_totals,
+    latest_state,
+    merge_state,
+    newest_readings,
+    shift_fleet_totals,
+)
 from signalstate.payloads import state_payload
 from signalstate.schemas import BIGINT, DOUBLE, LOG_POSITION, SERIES_KEY, STRING, schema
 from signalstate.signals import VEHICLE_SIGNALS, Signals, state_schema
@@ -32,6 +40,7 @@ NEWEST_READING = schema(
     schema(did=STRING, sensor_name=STRING, reading=DOUBLE, event_instant=BIGINT), LOG_POSITION
 )
 FLEET_OVERVIEW = schema(vehicle_status=STRING, n_vehicles=BIGINT, mean_soc=DOUBLE)
+_FLEET_TOTALS = schema(vehicle_status=STRING, n_vehicles=BIGINT, n_charges=BIGINT, total_soc=BIGINT)
 
 
 class StateStream(StreamJob):
@@ -127,7 +136,11 @@ class NewestReadings(StreamJob):
 
 
 class FleetStatus(StreamJob):
-    """Carries a stored state forward in ``vehicles`` and refreshes ``overview`` with each batch."""
+    """Carries a stored state forward in ``vehicles`` and refreshes ``overview`` with each batch.
+
+    The fleet is not counted again for that. A batch looks up the vehicles that it touched, and
+    moves them from the totals of their old status to those of their new one.
+    """
 
     output_mode = "update"
 
@@ -135,19 +148,27 @@ class FleetStatus(StreamJob):
         super().__init__(folder)
         self.vehicles = state_table(folder / "vehicles")
         self.overview = KeyedTable(folder / "overview", FLEET_OVERVIEW, ["vehicle_status"])
+        self._totals = KeyedTable(folder / "totals", _FLEET_TOTALS, ["vehicle_status"])
 
     def seed(self, state: DataFrame) -> None:
         """Start from a stored state, unless the job has run before."""
         if not self.overview.version():
             self.vehicles.replace(state)
-            self._refresh()
+            self.overview.replace(fleet_status(self.vehicles.read()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return latest_state(stream)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.vehicles.upsert(merge_state(self.vehicles.read(), rows), batch.tag)
-        self._refresh()
-
-    def _refresh(self) -> None:
-        self.overview.replace(fleet_status(self.vehicles.read()))
+        with scratch(self.folder.spark, "touched-vehicles") as store:
+            changes = store(rows)
+            before = store(self.vehicles.lookup(changes.select("did"), prune_by="did"))
+            after = merge_state(before, changes)
+            if self._totals.last_tag() != batch.tag:
+                totals = shift_fleet_totals(self._totals_so_far(), before, after)
+                self._totals.replace(totals, batch.tag)
+            self.overview.replace(fleet_overview(self._totals.read()))
+            self.vehicles.upsert(after, batch.tag)
+
+    def _totals_so_far(self) -> DataFrame:
+        return self._totals.read() if self._totals.version() else fleet_totals(self.vehicles.read())
