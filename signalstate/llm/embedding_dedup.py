@@ -23,7 +23,7 @@ from signalstate.folders import Store, materialize, scratch
 from signalstate.llm import buckets
 from signalstate.llm.buckets import BlockSize, Tile
 from signalstate.llm.components import connected_components
-from signalstate.llm.frames import attach, per_key
+from signalstate.llm.frames import attach, broadcast_if_small, per_key
 from signalstate.llm.kernels.arrays import binary_array, flat_bytes
 from signalstate.llm.tasks import Columns, groups, map_stream
 
@@ -138,17 +138,20 @@ class EmbeddingDuplicates:
 
     def _components(self, nodes: DataFrame, store: Store) -> DataFrame:
         planes = self.hyperplanes(nodes.count())
-        points = nodes.select("node", "copies", "embedding")
-        members = store(self._candidates(points, planes))
+        members = store(self._candidates(nodes.select("node", "embedding"), planes, store))
+        # Three joins need vectors, so those without a candidate are left behind first.
+        suspects = broadcast_if_small(store(members.select("node").distinct()))
+        points = store(nodes.drop("key", "vec_id").join(suspects, "node", "left_semi"))
 
-        leading = nodes.select("node", "embedding").toDF("leader", "leader_embedding")
+        leading = points.select("node", "embedding").toDF("leader", "leader_embedding")
         pairs = buckets.leaders(members).join(points, "node").join(leading, "leader")
         followers = map_stream(pairs, self._follow, "node long, leader long")
         circles = store(
-            nodes.join(followers, "node", "left")
+            nodes.withColumn("n_bytes", 8 * F.size("embedding"))
+            .drop("embedding")
+            .join(followers, "node", "left")
             .withColumn("circle", F.coalesce("leader", "node"))
-            .withColumn("n_bytes", 8 * F.size("embedding"))
-            .drop("embedding", "leader")
+            .drop("leader")
         )
 
         placed = members.join(circles.select("node", "circle", "n_bytes"), "node")
@@ -168,25 +171,31 @@ class EmbeddingDuplicates:
             .select("key", n_links.alias("n_links"), "component_id")
         )
 
-    def _candidates(self, points: DataFrame, planes: Hyperplanes) -> DataFrame:
-        """The bucket entries that may have a partner. A crowded bucket passes whole, in parts."""
+    def _candidates(self, points: DataFrame, planes: Hyperplanes, store: Store) -> DataFrame:
+        """The bucket entries that may have a partner.
+
+        Buckets are counted first. A crowded one passes whole and never meets in a task, and the
+        sketches of the others go straight to their bucket.
+        """
+        entries = map_stream(points, partial(_hash, planes, False), "bucket long, node long")
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
+        crowded = broadcast_if_small(store(sizes.where(F.col("members") > 2 * self.block.rows)))
+
         columns = "bucket long, node long, sketch binary"
-        entries = map_stream(points, partial(_hash, planes), columns)
-        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / (2 * self.block.rows)))
-        parted = buckets.shared_buckets(entries).withColumn("part", part)
-        arranged = parted.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-        return map_stream(arranged, self._screen, "bucket long, node long, members long")
+        sketched = map_stream(points, partial(_hash, planes, True), columns)
+        ordinary = sketched.join(crowded, "bucket", "left_anti")
+        arranged = ordinary.repartition("bucket").sortWithinPartitions("bucket")
+        screened = map_stream(arranged, self._screen, "bucket long, node long, members long")
+        return screened.unionByName(entries.join(crowded, "bucket"))
 
     def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         least_agreement = _SKETCH_BITS - 2 * self.sketch_distance()
-        for rows in groups(batches, ["bucket", "part"]):
-            size = rows["members"][0].as_py()
-            if size == len(rows):
-                bits = np.unpackbits(flat_bytes(rows["sketch"])[0]).reshape(size, -1)
-                signs = 2 * bits.astype(np.float32) - 1
-                rows = rows.filter((signs @ signs.T >= least_agreement).sum(axis=1) > 1)
-                size = len(rows)
-            yield {"bucket": rows["bucket"], "node": rows["node"], "members": [size] * len(rows)}
+        for rows in groups(batches, ["bucket"]):
+            bits = np.unpackbits(flat_bytes(rows["sketch"])[0]).reshape(len(rows), -1)
+            signs = 2 * bits.astype(np.float32) - 1
+            near = rows.filter((signs @ signs.T >= least_agreement).sum(axis=1) > 1)
+            sizes = np.full(len(near), len(near))
+            yield {"bucket": near["bucket"], "node": near["node"], "members": sizes}
 
     def _follow(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The nodes within half the threshold angle of their leader. Any two of them are linked."""
@@ -227,15 +236,20 @@ def _usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _hash(planes: Hyperplanes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _hash(
+    planes: Hyperplanes, with_sketches: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for rows in _by_length(batches):
         units = _units(rows["embedding"])
-        sketches = np.repeat(planes.sketches(units), planes.tables, axis=0).ravel()
-        yield {
+        entries = {
             "bucket": planes.buckets(units).ravel(),
             "node": np.repeat(rows["node"].to_numpy(), planes.tables),
-            "sketch": binary_array(sketches, np.arange(0, len(sketches) + 1, _SKETCH_BITS // 8)),
         }
+        if with_sketches:
+            sketches = np.repeat(planes.sketches(units), planes.tables, axis=0).ravel()
+            bounds = np.arange(0, len(sketches) + 1, _SKETCH_BITS // 8)
+            entries["sketch"] = binary_array(sketches, bounds)
+        yield entries
 
 
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

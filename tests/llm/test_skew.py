@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalstate.llm.buckets import BlockSize
+from signalstate.llm.embedding_dedup import EmbeddingDuplicates
 from signalstate.llm.frames import per_key, texts_for
 from signalstate.llm.text_dedup import NearDuplicates
+from tests.llm.corpus import table
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +56,13 @@ def test_the_join_back_to_an_aggregate_is_split(flood):
 def test_every_join_of_the_documents_is_split_when_deduplicating(flood):
     plan = final_plan(NearDuplicates().deduplicate(flood), 20)
     assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") > 0
+
+
+def test_crowded_and_ordinary_buckets_lose_no_link_without_broadcasts(spark):
+    random = np.random.default_rng(0)
+    groups = np.repeat(np.arange(4), [30, 2, 1, 1])
+    vectors = np.eye(16)[groups] + random.normal(0, 0.01, (len(groups), 16))
+    rows = table(spark, "vec_id long, embedding array<double>", enumerate(vectors.tolist()))
+    found = EmbeddingDuplicates(block=BlockSize(rows=8)).classify(rows).orderBy("vec_id")
+    expected = [(29, 0)] * 30 + [(1, 30)] * 2 + [(0, 32), (0, 33)]
+    assert found.select("n_links", "component_id").collect() == expected
