@@ -1,7 +1,7 @@
 """Finding training documents that contain test items, even in edited form.
 
-Short word n-grams of the items are *seeds*. One scan finds them in the corpus, the rare ones join
-documents to items, and the passage around each seed is aligned with its item by Smith-Waterman.
+Short word n-grams of the items are *seeds*. One scan finds them in the corpus, every hit joins
+its document to items, and the passage around each seed is aligned with its item by Smith-Waterman.
 The benchmark may be of any size: only a Bloom filter of bounded size is broadcast.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from signalstate.folders import materialize, scratch
 from signalstate.llm.frames import attach, body, fingerprint, per_key, texts_for
-from signalstate.llm.kernels.alignment import MATCH, Alignment, align
+from signalstate.llm.kernels.alignment import MATCH, Alignment, align, score_ceiling
 from signalstate.llm.kernels.arrays import list_array, run_bounds
 from signalstate.llm.kernels.words import split_words
 from signalstate.llm.tasks import Columns, map_texts
@@ -38,10 +38,9 @@ class Decontaminator:
     loses 1 for each replaced, added or missing one. It is a leak if it reaches ``min_similarity``
     of the item's perfect score, or the score of ``sufficient_words`` equal words.
 
-    A seed is rare if at most ``rare_share`` of the documents hold it. So that a widely copied item
-    is still found, each item also keeps the ``fallback_seeds`` rarest of its seeds that occur at
-    all. Wording that more than ``max_seed_items`` items share seeds an item only if it has nothing
-    more distinctive.
+    A seed is followed however many documents hold it, so a document's result does not depend on
+    the others. Wording that more than ``max_seed_items`` items share seeds an item only if it has
+    nothing more distinctive.
 
     Items with fewer than ``min_item_words`` words, null ones included, are too unspecific and are
     ignored. Items with equal text are reported under their smallest id.
@@ -51,8 +50,6 @@ class Decontaminator:
     sufficient_words: int = 13
     seed_words: int = 4
     min_item_words: int = 8
-    rare_share: float = 1e-4
-    fallback_seeds: int = 32
     max_seed_items: int = 32
 
     def scan(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ class Decontaminator:
 
             band = F.floor((F.col("place") - F.col("item_place")) / _BAND_WORDS)
             suspects = store(
-                hits.join(self._rare(seeds, hits, docs.count()), "seed")
+                hits.join(seeds, "seed")
                 .groupBy("key", "item")
                 .agg(F.sort_array(F.collect_set(band)).alias("bands"))
             )
@@ -111,14 +108,6 @@ class Decontaminator:
         limit = F.greatest(least_shared, F.lit(self.max_seed_items))
         return seeds.join(sharing, "seed").withColumn("limit", limit).where("items <= limit")
 
-    def _rare(self, seeds: DataFrame, hits: DataFrame, n_docs: int) -> DataFrame:
-        """The seeds worth following. Copies of one text count once towards a seed's frequency."""
-        frequencies = per_key(hits, "seed", F.count_distinct("key").alias("texts"))
-        rank = F.rank().over(Window.partitionBy("item").orderBy("texts"))
-        rare = (F.col("texts") <= self.rare_share * n_docs) | (rank <= self.fallback_seeds)
-        counted = seeds.join(frequencies, "seed").withColumn("rare", rare)
-        return counted.where("rare").select("seed", "item", "item_place")
-
     def _split(self, items: pa.RecordBatch) -> Columns:
         words = split_words(items["text"])
         seeds, bounds = words.shingles(self.seed_words)
@@ -147,12 +136,26 @@ class Decontaminator:
         for key, text, leads in zip(cases["key"].to_pylist(), texts, cases["leads"]):
             for lead in leads:
                 item, bands = lead["words"].values.to_numpy(), lead["bands"].values.to_numpy()
-                best = max(_alignments(item, text, bands), key=lambda found: found.score)
-                similarity = best.score / (MATCH * len(item))
-                if similarity >= self.min_similarity or best.score >= MATCH * self.sufficient_words:
+                best = self._best_alignment(item, text, bands)
+                if self._is_leak(best.score, item):
+                    similarity = best.score / (MATCH * len(item))
                     leaks.append((key, lead["item_id"].as_py(), similarity, *best))
         return {name: [leak[i] for leak in leaks] for i, name in enumerate(["key", *_LEAK_FIELDS])}
 
+    def _best_alignment(self, item: np.ndarray, text: np.ndarray, bands: np.ndarray) -> Alignment:
+        """Align the item with each seeded passage that has enough of its words to be a leak."""
+        best = Alignment(0, 0, 0)
+        for start, end in _passages(len(item), bands):
+            if self._is_leak(score_ceiling(item, text[start:end]), item):
+                found = align(item, text[start:end])
+                if found.score > best.score:
+                    best = Alignment(found.score, start + found.start, start + found.end)
+        return best
+
+    def _is_leak(self, score: int, item: np.ndarray) -> bool:
+        similarity = score / (MATCH * len(item))
+        return similarity >= self.min_similarity or score >= MATCH * self.sufficient_words
+
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:
     """The cells of a filter that lets all seeds pass. Past its size limit it only gets leakier."""
@@ -165,12 +168,10 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
     return cells
 
 
-def _alignments(item: np.ndarray, text: np.ndarray, bands: np.ndarray) -> Iterator[Alignment]:
-    """Align the item with each seeded passage, widened by half the item for added words."""
-    margin = len(item) // 2
+def _passages(item_words: int, bands: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each seeded passage, widened by half the item for added words."""
+    margin = item_words // 2
     starts = np.maximum(bands * _BAND_WORDS - margin, 0)
-    ends = (bands + 1) * _BAND_WORDS + len(item) + margin
+    ends = (bands + 1) * _BAND_WORDS + item_words + margin
     runs = run_bounds(starts > np.append(-1, ends[:-1]))
-    for start, end in zip(starts[runs[:-1]].tolist(), ends[runs[1:] - 1]):
-        found = align(item, text[start:end])
-        yield Alignment(found.score, start + found.start, start + found.end)
+    return zip(starts[runs[:-1]].tolist(), ends[runs[1:] - 1].tolist())

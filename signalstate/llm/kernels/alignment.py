@@ -36,3 +36,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
         if score > best.score:
             best = Alignment(score, start, end)
     return best
+
+
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A cheap score that no alignment exceeds: as if the item's words matched in any order."""
+    known = np.sort(item)
+    shared = known.searchsorted(passage, "left") < known.searchsorted(passage, "right")
+    totals = np.append(0, np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum())
+    return int((totals - np.minimum.accumulate(totals)).max())

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from signalstate.llm import decontamination, jobs
 from signalstate.llm.decontamination import Decontaminator
@@ -29,6 +30,35 @@ def reworded(random: Random, item: str, edits: int) -> str:
     return " ".join(parts)
 
 
+def with_one_seed(random: Random, passage: list[str]) -> str:
+    """Replace every third word from the fifth on, which leaves a single run of four."""
+    parts = list(passage)
+    parts[4::3] = prose(random, len(parts[4::3]), "bb").split()
+    return " ".join(parts)
+
+
+def brute_force_leaks(texts: list[str], items: list[str]) -> dict:
+    """The score and place of each leak, by document and item."""
+    leaks = {}
+    for doc_id, text in enumerate(map(words, texts)):
+        for item_id, item in enumerate(map(words, items)):
+            best = align(np.array(item), np.array(text))
+            if best.score >= min(26, 1.2 * len(item)):
+                leaks[doc_id, item_id] = tuple(best)
+    return leaks
+
+
+def assert_leaks(scanned: DataFrame, expected: dict) -> None:
+    """Each document has just the expected leaks, once each and ordered by item."""
+    found = [
+        ((row.doc_id, leak.item_id), (leak.score, leak.first_word, leak.end_word))
+        for row in sorted(scanned.where("contaminated").collect())
+        for leak in row.leaks
+    ]
+    assert len(found) == len(expected)
+    assert found == sorted(expected.items())
+
+
 @pytest.mark.parametrize("filter_cells", [2**21, 2])
 def test_leaks_match_brute_force_even_if_the_filter_lets_all_pass(spark, monkeypatch, filter_cells):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_CELLS", filter_cells)
@@ -52,6 +82,23 @@ def test_leaks_match_brute_force_even_if_the_filter_lets_all_pass(spark, monkeyp
     assert len(expected) >= 15
 
 
+@pytest.mark.parametrize("n_unrelated", [0, 20_000])
+def test_a_full_copy_hides_no_excerpt_at_any_table_size(spark, n_unrelated):
+    # The items, and the copies and corrupted excerpts of them, are made up for the test.
+    random = Random(4)
+    items = [prose(random, 60), prose(random, 60)]
+    popular, obscure = (item.split()[20:40] for item in items)
+    passages = [*items, *[" ".join(popular)] * 40, " ".join(obscure)]
+    passages.append(with_one_seed(random, items[0].split()[20:]))
+    texts = [f"{prose(random, random.randint(0, 60))} {p} {prose(random, 20)}" for p in passages]
+    unrelated = spark.range(-n_unrelated, 0).selectExpr("id", "concat('unrelated note ', id)")
+    docs = documents(spark, texts).union(unrelated)
+
+    expected = brute_force_leaks(texts, items)
+    assert len(expected) == len(texts)
+    assert_leaks(Decontaminator().scan(docs, table(spark, ITEMS, enumerate(items))), expected)
+
+
 def test_a_widely_copied_item_is_removed_from_odd_rows(spark):
     random = Random(2)
     item, long = prose(random, 20), prose(random, 150_000)

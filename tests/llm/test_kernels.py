@@ -114,6 +114,13 @@ def test_alignment_scores_match_the_plain_table(item, passage):
     assert found.score == plain(passage) == plain(passage[found.start : found.end])
 
 
+@unhurried
+@given(*[st.lists(st.integers(0, 9), max_size=25).map(np.array)] * 2)
+def test_no_alignment_exceeds_the_score_ceiling(item, passage):
+    assert alignment.align(item, passage).score <= alignment.score_ceiling(item, passage)
+    assert alignment.score_ceiling(item, passage + 10) == 0
+
+
 def test_forward_backward_matches_summing_over_all_labellings():
     random = np.random.default_rng(0)
     scores, transitions = random.normal(size=(5, 3)), random.normal(size=(3, 3))
