@@ -2,7 +2,7 @@
 
 Short word n-grams of the items are *seeds*. One scan finds them in the corpus, every hit joins
 its document to items, and the passage around each seed is aligned with its item by Smith-Waterman.
-The benchmark may be of any size: only a Bloom filter of bounded size is broadcast.
+The benchmark may be of any size: only a bounded Bloom filter and small tables are broadcast.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalstate.folders import materialize, scratch
-from signalstate.llm.frames import attach, body, fingerprint, per_key, texts_for
-from signalstate.llm.kernels.alignment import MATCH, Alignment, align, score_ceiling
+from signalstate.llm.frames import attach, body, broadcast_if_small, fingerprint, per_key, texts_for
+from signalstate.llm.kernels.alignment import MATCH, Alignment, align, max_span, score_ceiling
 from signalstate.llm.kernels.arrays import list_array, run_bounds
 from signalstate.llm.kernels.words import split_words
 from signalstate.llm.tasks import Columns, map_texts
@@ -25,8 +25,10 @@ from signalstate.llm.tasks import Columns, map_texts
 # The filter has a few 64-bit cells per seed, up to 16 MB. A seed sets three bits of one cell.
 _MAX_FILTER_CELLS = 2**21
 _PROBE_SHIFTS = 40, 46, 52
-# Seeds that place an item's start within the same few words point to one passage.
+# Seeds that start within the same few words of a text point to one passage.
 _BAND_WORDS = 16
+# A text meets its items in blocks of about this many words, so no row grows with the benchmark.
+_BLOCK_WORDS = 2**14
 _LEAK_FIELDS = "item_id", "similarity", "score", "first_word", "end_word"
 
 
@@ -38,9 +40,9 @@ class Decontaminator:
     loses 1 for each replaced, added or missing one. It is a leak if it reaches ``min_similarity``
     of the item's perfect score, or the score of ``sufficient_words`` equal words.
 
-    A seed is followed however many documents hold it, so a document's result does not depend on
-    the others. Wording that more than ``max_seed_items`` items share seeds an item only if it has
-    nothing more distinctive.
+    A document is compared with every item with which it shares a run of ``seed_words`` words,
+    however many documents or items hold that run. So no leak depends on other rows, and the work
+    grows with the number of such pairs.
 
     Items with fewer than ``min_item_words`` words, null ones included, are too unspecific and are
     ignored. Items with equal text are reported under their smallest id.
@@ -50,7 +52,6 @@ class Decontaminator:
     sufficient_words: int = 13
     seed_words: int = 4
     min_item_words: int = 8
-    max_seed_items: int = 32
 
     def scan(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Add ``contaminated``, and ``leaks`` with the best passage for each item found.
@@ -78,21 +79,21 @@ class Decontaminator:
                 .where(F.size("words") >= self.min_item_words)
                 .withColumn("item", F.monotonically_increasing_id())
             )
-            seeds = self._distinctive(items)
             sieve = spark.sparkContext.broadcast(_bloom_filter(items))
             columns = "key binary, seed long, place int"
             hits = store(map_texts(texts, partial(self._sift, sieve), columns))
 
-            band = F.floor((F.col("place") - F.col("item_place")) / _BAND_WORDS)
+            # Seeds of the same items form a family, whose hits merge before they meet those items.
+            # Two families with the same hash would only bring each other's items along.
+            seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
+            families = per_key(seeds, "seed", F.bit_xor(F.xxhash64("item")).alias("family"))
+            members = store(seeds.join(families, "seed").select("family", "item").distinct())
             suspects = store(
-                hits.join(seeds, "seed")
-                .groupBy("key", "item")
-                .agg(F.sort_array(F.collect_set(band)).alias("bands"))
+                hits.join(families, "seed")
+                .groupBy("key", "family")
+                .agg(F.collect_set(F.floor(F.col("place") / _BAND_WORDS)).alias("bands"))
             )
-            lead = F.struct("item_id", "words", "bands")
-            per_text = suspects.join(items, "item").groupBy("key")
-            leads = per_text.agg(F.collect_list(lead).alias("leads"))
-            cases = texts_for(texts, suspects).join(leads, "key")
+            cases = texts_for(texts, suspects).join(_leads(suspects, members, items), "key")
             columns = (
                 f"key binary, {item_id}, similarity double, score int, first_word int, end_word int"
             )
@@ -100,14 +101,6 @@ class Decontaminator:
             aligned = map_texts(cases, self._align, columns)
             return materialize(aligned.groupBy("key").agg(leaks), "leaks")
 
-    def _distinctive(self, items: DataFrame) -> DataFrame:
-        """The seeds of each item, without the wording that it shares with many others."""
-        seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
-        sharing = per_key(seeds, "seed", F.count_distinct("item").alias("items"))
-        least_shared = F.min("items").over(Window.partitionBy("item"))
-        limit = F.greatest(least_shared, F.lit(self.max_seed_items))
-        return seeds.join(sharing, "seed").withColumn("limit", limit).where("items <= limit")
-
     def _split(self, items: pa.RecordBatch) -> Columns:
         words = split_words(items["text"])
         seeds, bounds = words.shingles(self.seed_words)
@@ -168,10 +161,31 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
     return cells
 
 
+def _leads(suspects: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
+    """Blocks of each text's items, with the bands of the text in which their seeds start.
+
+    Texts are dealt out before they meet items, so the pairs of a small benchmark are not shuffled.
+    """
+    partitions = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = F.sort_array(F.array_distinct(F.flatten(F.collect_list("bands"))))
+    words_so_far = F.sum(F.size("words")).over(Window.partitionBy("key").orderBy("item"))
+    return (
+        suspects.repartition(partitions, "key")
+        .join(broadcast_if_small(members), "family")
+        .groupBy("key", "item")
+        .agg(bands.alias("bands"))
+        .join(broadcast_if_small(items.drop("seeds")), "item")
+        .withColumn("block", F.floor(words_so_far / _BLOCK_WORDS))
+        .groupBy("key", "block")
+        .agg(F.collect_list(F.struct("item_id", "words", "bands")).alias("leads"))
+        .drop("block")
+    )
+
+
 def _passages(item_words: int, bands: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The start and end of each seeded passage, widened by half the item for added words."""
-    margin = item_words // 2
+    """The start and end of each seeded passage, wide enough for any alignment through its seeds."""
+    margin = max_span(item_words)
     starts = np.maximum(bands * _BAND_WORDS - margin, 0)
-    ends = (bands + 1) * _BAND_WORDS + item_words + margin
+    ends = (bands + 1) * _BAND_WORDS + margin
     runs = run_bounds(starts > np.append(-1, ends[:-1]))
     return zip(starts[runs[:-1]].tolist(), ends[runs[1:] - 1].tolist())

@@ -38,6 +38,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return best
 
 
+def max_span(item_words: int) -> int:
+    """The most words of a passage that an alignment can cover before its score is used up."""
+    return item_words + item_words * MATCH // -GAP
+
+
 def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
     """A cheap score that no alignment exceeds: as if the item's words matched in any order."""
     known = np.sort(item)

@@ -99,6 +99,26 @@ def test_a_full_copy_hides_no_excerpt_at_any_table_size(spark, n_unrelated):
     assert_leaks(Decontaminator().scan(docs, table(spark, ITEMS, enumerate(items))), expected)
 
 
+@pytest.mark.parametrize("n_items, broadcast", [(32, True), (33, True), (300, True), (300, False)])
+def test_a_passage_leaks_all_items_that_share_it(spark, monkeypatch, n_items, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("signalstate.llm.frames.MAX_BROADCAST_BYTES", -1)
+    # The items, and the copies and corrupted excerpts of them, are made up for the test.
+    random = Random(5)
+    shared = prose(random, 54)
+    items = [f"{prose(random, n % 3)} {shared} {prose(random, 6)}" for n in range(n_items)]
+    parts = shared.split()
+    leaky = [shared, items[0], " ".join(parts[20:33]), with_one_seed(random, parts)]
+    leaky.append(f"{' '.join(parts[:15])} {prose(random, 500, 'cc')} {reworded(random, shared, 2)}")
+    passages = [*leaky, " ".join(parts[20:32])]
+    texts = [f"{prose(random, 30, 'cc')} {p} {prose(random, 20, 'cc')}" for p in passages]
+
+    expected = brute_force_leaks(texts, items)
+    assert len(expected) == len(leaky) * n_items
+    scanned = Decontaminator().scan(documents(spark, texts), table(spark, ITEMS, enumerate(items)))
+    assert_leaks(scanned, expected)
+
+
 def test_a_widely_copied_item_is_removed_from_odd_rows(spark):
     random = Random(2)
     item, long = prose(random, 20), prose(random, 150_000)
