@@ -16,7 +16,7 @@ from signalstate.llm.language import LanguageIdentifier
 from signalstate.llm.licenses import LicenseScanner
 from signalstate.llm.packing import Packer
 from signalstate.llm.repeats import RepeatRemover
-from signalstate.llm.secret_scan import RULES, SecretScanner
+from signalstate.llm.secret_scan import KINDS, RULES, SecretScanner
 from signalstate.llm.sharding import assign_shards
 from signalstate.llm.text_dedup import NearDuplicates
 from signalstate.llm.tokenizer import Vocabulary
@@ -52,15 +52,22 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those found by rule, and all spans."""
+    """Each document's secrets: counts and a digest of those found by rule, and all spans.
+
+    A rule's span is its whole match, so that of an assignment includes the name.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        start = F.when(span.kind.isin(*RULES), span.match_start).otherwise(span.start)
+        spelled = F.concat_ws(":", span.kind, start, span.end).alias("spelled")
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), span.kind), spelled)
+
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(spelled, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry)).spelled, ",")
 
     scanned = SecretScanner.bootstrap(docs).scan(docs)
     return scanned.select(

@@ -56,16 +56,22 @@ _UNWORDLY = r"[0-9]|[a-z][A-Z]"
 # Every match of every pattern has one of these, so that most prose needs a single quick pass.
 _SUSPICIOUS = rf"[:=]|AKIA|[a-f]{{32}}|{_UNWORDLY}"
 _HELD_OUT_SHARE = 0.25
-_SPANS = "secrets array<struct<kind: string, start: long, end: long, score: double>>"
+_SPANS = (
+    "secrets array<struct<kind: string, start: long, end: long, score: double, match_start: long>>"
+)
 
 
 class Span(NamedTuple):
-    """Code points of a text, from ``start`` up to ``end``, and the chance that they are secret."""
+    """Code points of a text, from ``start`` up to ``end``, and the chance that they are secret.
+
+    The match that found them begins at ``match_start``, which for ``assign`` is at the name.
+    """
 
     kind: str
     start: int
     end: int
-    score: float = math.nan
+    score: float
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -137,7 +143,7 @@ class SecretScanner:
 
         Spans count code points and are ordered by start, then by kind as in ``KINDS``. Those of
         different rules may overlap; a candidate is left out if it overlaps a span before it in
-        that list of kinds.
+        that list of kinds. A span holds the value alone; its whole match begins at ``match_start``.
         """
 
         def describe(batch: pa.RecordBatch) -> Columns:
@@ -169,10 +175,11 @@ class SecretScanner:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, (text, spans) in zip(rows, proposals):
             taken = np.zeros(len(text), bool)
-            for (kind, start, end, _), score in zip(spans, islice(scores, len(spans))):
+            for span, score in zip(spans, islice(scores, len(spans))):
+                kind, start, end = span[:3]
                 if kind in RULES or (score >= self.thresholds[kind] and not taken[start:end].any()):
                     taken[start:end] = True
-                    found[row].append(Span(kind, start, end, round(score, 4)))
+                    found[row].append(span._replace(score=round(score, 4)))
             found[row].sort(key=lambda span: span.start)
         return found
 
@@ -196,7 +203,7 @@ def _matches(text: str, kind: str, pattern: Pattern) -> Iterator[Span]:
     for match in re.finditer(pattern.expression, text, re.ASCII):
         is_word = kind == "token" and not re.search(_UNWORDLY, match[1])
         if len(match[1]) >= pattern.min_chars and not is_word:
-            yield Span(kind, *match.span(1))
+            yield Span(kind, *match.span(1), math.nan, match.start())
 
 
 def _sighting(text: str, span: Span) -> Sighting:
