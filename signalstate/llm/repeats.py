@@ -12,14 +12,18 @@ window has the same anchor in both. So Spark splits the work by content:
    interleave refinement. That gives the common prefix of neighbouring suffixes, and an interval
    of suffixes that agree on ``min_bytes`` is a repeated window.
 
-A home grows too large when one passage occurs in very many surroundings. Its pieces take the same
-steps again with whole windows as anchors and with regions of only ``min_bytes``. That strips the
-surroundings, so a home then holds nothing but excerpts of one short stretch, each of them once.
+A home grows too large when one passage occurs in very many surroundings. Its pieces are dealt into
+*blocks*, and step 3 settles the windows that repeat within a block. To find the repeats between
+blocks, each passes on one occurrence of every window that it holds, however often it holds it.
+Those take the same steps again with whole windows as anchors and with regions of only
+``min_bytes``. That strips the surroundings, so a home then holds nothing but excerpts of one short
+stretch, each of them once.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,31 @@ from signalstate.llm.kernels.arrays import (
 from signalstate.llm.tasks import Columns, annotate, gathered, groups, map_stream, map_texts
 
 _REGION_BYTES = 2**15
+# Blocks are dealt by hash, so their mean size is only this share of the largest allowed home.
+_BLOCK_SHARE = 0.25
+_RUNS = "key binary, first long, last long"
+
+
+class _Merged(NamedTuple):
+    """Pieces laid end to end, and for each place whether a window starts there that is
+    ``repeated`` among them, and one that is the ``earliest`` of those equal to it.
+    """
+
+    pieces: pa.RecordBatch
+    bounds: np.ndarray
+    repeated: np.ndarray
+    earliest: np.ndarray
+
+    def runs(self, marked: np.ndarray) -> Columns:
+        """The piece of each run of marked places, and the run's ``first`` and ``last`` in it."""
+        first, after = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        rows = np.searchsorted(self.bounds, first, "right") - 1
+        return {
+            "row": rows,
+            "key": self.pieces["key"].take(rows),
+            "first": first - self.bounds[rows],
+            "last": after - 1 - self.bounds[rows],
+        }
 
 
 @dataclass(frozen=True)
@@ -83,18 +112,28 @@ class RepeatRemover:
         if anchor_bytes < self.min_bytes:
             distinct = cuts.select("home", "piece", "n_bytes").distinct()
             loads = distinct.groupBy("home").agg(F.sum("n_bytes").alias("load"))
-            crowded = store(loads.where(F.col("load") > self.max_home_bytes).select("home"))
+            crowded = store(loads.where(F.col("load") > self.max_home_bytes))
             if not crowded.isEmpty():
                 crowded = broadcast_if_small(crowded)
-                again = store(pieces.join(crowded, "home", "left_semi").drop("home"))
+                found.append(self._crowded_windows(pieces.join(crowded, "home"), store))
                 pieces = pieces.join(crowded, "home", "left_anti")
-                found.append(self._repeated_windows(again, self.min_bytes, store))
 
-        arranged = pieces.repartition("home").sortWithinPartitions("home")
-        found.append(map_stream(arranged, self._search, "key binary, first long, last long"))
-        in_pieces = reduce(DataFrame.union, found).withColumnRenamed("key", "piece")
-        shifted = [(F.col("start") + F.col(name)).alias(name) for name in ("first", "last")]
-        return cuts.select("piece", "key", "start").join(in_pieces, "piece").select("key", *shifted)
+        found.append(map_stream(_by_home(pieces), self._search, _RUNS))
+        return _put_back(reduce(DataFrame.union, found), cuts)
+
+    def _crowded_windows(self, pieces: DataFrame, store: Store) -> DataFrame:
+        """The repeated windows in the pieces of homes whose ``load`` is too much for one merge."""
+        n_blocks = F.ceil(F.col("load") / max(self.max_home_bytes * _BLOCK_SHARE, 1))
+        block = F.xxhash64("home", F.pmod(F.xxhash64("key"), n_blocks))
+        blocks = _by_home(pieces.withColumn("home", block).drop("load"))
+        runs = store(map_stream(blocks, self._search_blocks, f"{_RUNS}, text binary"))
+        within = runs.where(F.col("text").isNull()).drop("text")
+        excerpts = runs.where(F.col("text").isNotNull()).withColumns(
+            {"piece": fingerprint(F.col("text")), "start": F.col("first"), "copies": F.lit(1)}
+        )
+        again = excerpts.select(F.col("piece").alias("key"), "text", "copies")
+        between = self._repeated_windows(again, self.min_bytes, store)
+        return within.union(_put_back(between, excerpts))
 
     def _cut(self, texts: DataFrame, anchor_bytes: int, store: Store) -> DataFrame:
         """The pieces of each distinct text, with their ``home`` and their ``start`` in it."""
@@ -154,9 +193,21 @@ class RepeatRemover:
         }
 
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (merged.runs(merged.repeated) for merged in self._merge_homes(batches))
+
+    def _search_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Runs of repeated windows, without ``text``, and excerpts that hold every window once."""
+        for merged in self._merge_homes(batches):
+            settled, kept = merged.runs(merged.repeated), merged.runs(merged.earliest)
+            yield {**settled, "text": [None] * len(settled["row"])}
+            texts = merged.pieces["text"].to_pylist()
+            places = zip(kept["row"], kept["first"], kept["last"] + self.min_bytes)
+            yield {**kept, "text": [texts[row][start:end] for row, start, end in places]}
+
+    def _merge_homes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Merged]:
         return map(self._merge_shards, gathered(groups(batches, ["home"]), self.merge_bytes))
 
-    def _merge_shards(self, pieces: pa.RecordBatch) -> Columns:
+    def _merge_shards(self, pieces: pa.RecordBatch) -> _Merged:
         """The repeated windows among the pieces of some whole homes."""
         # Dealing neighbours to different shards leaves few ties for a shard's own sort.
         shard_of = np.arange(len(pieces)) % (pieces["text"].nbytes // self.shard_bytes + 1)
@@ -175,14 +226,9 @@ class RepeatRemover:
         occurrences = np.add.reduceat((copies * fits)[starts], intervals[:-1])
         repeated = np.empty(len(symbols), bool)
         repeated[starts] = np.repeat(occurrences > 1, np.diff(intervals))
-
-        first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        rows = np.searchsorted(bounds, first, "right") - 1
-        return {
-            "key": pieces["key"].take(rows),
-            "first": first - bounds[rows],
-            "last": after - 1 - bounds[rows],
-        }
+        earliest = np.zeros(len(symbols), bool)
+        earliest[np.minimum.reduceat(starts, intervals[:-1])] = occurrences > 0
+        return _Merged(pieces, bounds, repeated, earliest)
 
 
 def _utf8() -> Column:
@@ -194,6 +240,17 @@ def _pieces(cuts: DataFrame) -> DataFrame:
     return distinct.agg(F.sum("copies").alias("copies"))
 
 
+def _by_home(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition("home").sortWithinPartitions("home")
+
+
+def _put_back(runs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move runs of windows from pieces to the texts that the pieces were cut from."""
+    in_pieces = runs.withColumnRenamed("key", "piece")
+    shifted = [(F.col("start") + F.col(name)).alias(name) for name in ("first", "last")]
+    return cuts.select("piece", "key", "start").join(in_pieces, "piece").select("key", *shifted)
+
+
 def _flat_records(lists: pa.Array) -> list[np.ndarray]:
     """The row of each record in a column of lists, followed by the records' fields."""
     rows = owners(bounds_of(lists.value_lengths().to_numpy()))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalstate.llm import jobs
+from signalstate.llm.frames import per_key
 from signalstate.llm.repeats import RepeatRemover
 from signalstate.llm.tasks import map_stream
 from tests.llm.corpus import (
@@ -76,6 +77,25 @@ def test_a_flood_of_near_copies_never_meets_in_one_home(spark, monkeypatch):
     assert max(loads) <= 30_000 < sum(map(len, texts)) / 15
 
 
+def test_a_common_passage_is_not_joined_once_per_byte_of_every_copy(spark, monkeypatch):
+    random, joined = Random(4), []
+    passage = prose(random, 100, "cc")
+    # Each ending follows the passage in just two texts, which seldom share a block.
+    endings = [prose(random, 6) for _ in range(300)] * 2
+    texts = [f"{prose(random, 6)} {passage} {ending}" for ending in endings]
+
+    def measuring(stretches, *arguments):
+        homes = per_key(stretches, *arguments)
+        joined.append(stretches.join(homes.where("twice"), "anchor").count())
+        return homes
+
+    monkeypatch.setattr("signalstate.llm.repeats.per_key", measuring)
+    cleaned = RepeatRemover(max_home_bytes=300_000).remove(documents(spark, texts))
+    assert outcome(cleaned.orderBy("doc_id").collect()) == brute_force(texts, 200)
+    assert len(joined) == 2
+    assert sum(joined) < sum(map(len, texts)) / 8
+
+
 def test_odd_rows_and_the_exact_length_limit(spark):
     random = Random(2)
     long, twice, short = prose(random, 40_000), prose(random, 9_000), prose(random, 80)
